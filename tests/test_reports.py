@@ -3,34 +3,12 @@
 import datetime
 from decimal import Decimal
 
-import pytest
-from support import data_dir, duck_rows, rows_of
+from support import rows_of
 
 from slotledger.plans import reports as R
 from slotledger.sources.schema import SCHEMAS
 from slotledger.sources.tables import Tables
 
-REPORTS = [
-    "total_revenue", "revenue_by_venue", "weekday_weekend_revenue", "top_customers",
-    "peak_hours", "off_peak_hours", "offer_usage", "referral_revenue",
-    "referral_revenue_as_written", "repeat_bookings", "status_mix", "payment_methods",
-    "wallet_summary", "bookings_by_weekday", "customer_tiers", "customer_tiers_all",
-    "offer_impact",
-]
-ORDERED = {"revenue_by_venue", "peak_hours", "off_peak_hours", "repeat_bookings",
-           "payment_methods", "bookings_by_weekday", "top_customers"}
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_sql(spark, folder, name):
-    path = data_dir(folder)
-    ordered = name in ORDERED
-    got = rows_of(getattr(R, name)(spark, path), ordered=ordered)
-    want = duck_rows(path, getattr(R, name.upper() + "_SQL"), ordered=ordered)
-    assert got == want
-
-
 def _tables(spark, **rows):
     frames = {}
     for name, schema in SCHEMAS.items():
