@@ -18,7 +18,10 @@ from slotledger.operators.facts import bookings_once, counted_payments, payments
 from slotledger.sources.tables import load_tables
 
 MONEY_SUM = "decimal(20,2)"
-ZERO = F.lit(0).cast(MONEY_SUM)
+
+
+def _zero() -> F.Column:
+    return F.lit(0).cast(MONEY_SUM)
 
 
 def _month(col) -> F.Column:
@@ -58,7 +61,7 @@ def owner_revenue(spark: SparkSession, source) -> DataFrame:
     v = t["venues"].where(F.col("owner_id").isNotNull()).select("venue_id", "owner_id")
     return (v.join(per_venue, "venue_id", "left").groupBy("owner_id").agg(
         F.count(F.lit(1)).cast("long").alias("venues"),
-        F.coalesce(F.sum("amount"), ZERO).cast(MONEY_SUM).alias("revenue"),
+        F.coalesce(F.sum("amount"), _zero()).cast(MONEY_SUM).alias("revenue"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("payments")))
 
 
@@ -212,7 +215,7 @@ def wallet_reconciliation(spark: SparkSession, source) -> DataFrame:
                       F.lit(0).alias("has_wallet"), signed.cast(MONEY_SUM).alias("signed")))
     g = w.unionByName(ledger).groupBy("user_id").agg(
         F.when(F.max("has_wallet") == 1, F.sum("w_amount")).cast("long").alias("balance"),
-        F.coalesce(F.sum("signed"), ZERO).cast(MONEY_SUM).alias("ledger_net"))
+        F.coalesce(F.sum("signed"), _zero()).cast(MONEY_SUM).alias("ledger_net"))
     return g.withColumn("difference", (F.col("balance") - F.col("ledger_net")).cast("decimal(21,2)"))
 
 
@@ -247,7 +250,7 @@ def booking_settlement(spark: SparkSession, source) -> DataFrame:
         F.count(F.when(paid, F.lit(1))).alias("paid_n"))
     b = bookings_once(t, columns=("final_price",))
     j = b.join(per, "booking_id", "left")
-    total = F.coalesce(F.col("paid_sum"), ZERO)
+    total = F.coalesce(F.col("paid_sum"), _zero())
     price = F.col("final_price")
     settlement = (F.when(F.coalesce(F.col("paid_n"), F.lit(0)) == 0, "unpaid")
                    .when(price.isNull(), "unpriced").when(total < price, "partial")
@@ -338,7 +341,7 @@ def venue_scorecard(spark: SparkSession, source) -> DataFrame:
         F.coalesce(F.col("n"), zero).cast("long").alias("bookings"),
         F.coalesce(F.col("c"), zero).cast("long").alias("confirmed"),
         F.coalesce(F.col("x"), zero).cast("long").alias("cancelled"),
-        F.coalesce(F.col("revenue"), ZERO).cast(MONEY_SUM).alias("revenue"),
+        F.coalesce(F.col("revenue"), _zero()).cast(MONEY_SUM).alias("revenue"),
         F.coalesce(F.col("reviews"), zero).cast("long").alias("reviews"),
         F.col("avg_rating").cast("double"))
 
@@ -383,7 +386,7 @@ def customer_profile(spark: SparkSession, source) -> DataFrame:
     return out.select(
         "user_id", F.coalesce(F.col("bookings"), F.lit(0)).cast("long").alias("bookings"),
         F.coalesce(F.col("confirmed"), F.lit(0)).cast("long").alias("confirmed"),
-        F.coalesce(F.col("paid"), ZERO).cast(MONEY_SUM).alias("paid_total"),
+        F.coalesce(F.col("paid"), _zero()).cast(MONEY_SUM).alias("paid_total"),
         F.col("bal").cast("long").alias("wallet_balance"), "first_booking_at", "last_booking_at")
 
 
@@ -414,7 +417,7 @@ def referral_program_summary(spark: SparkSession, source) -> DataFrame:
     return linked.groupBy(F.col("referred_by").alias("referrer_id")).agg(
         F.count(F.lit(1)).cast("long").alias("referred_users"),
         F.count("active").cast("long").alias("active_referred"),
-        F.coalesce(F.sum("spend"), ZERO).cast(MONEY_SUM).alias("referred_revenue"))
+        F.coalesce(F.sum("spend"), _zero()).cast(MONEY_SUM).alias("referred_revenue"))
 
 
 # ---------------------------------------------------------------------------
@@ -437,7 +440,7 @@ def monthly_revenue(spark: SparkSession, source) -> DataFrame:
     return p.groupBy(_month("created_at").alias("month")).agg(
         F.count(F.lit(1)).cast("long").alias("attempts"),
         F.count(F.when(paid, F.lit(1))).cast("long").alias("paid"),
-        F.coalesce(F.sum(F.when(paid, F.col("amount"))), ZERO).cast(MONEY_SUM).alias("paid_amount"))
+        F.coalesce(F.sum(F.when(paid, F.col("amount"))), _zero()).cast(MONEY_SUM).alias("paid_amount"))
 
 
 # ---------------------------------------------------------------------------
