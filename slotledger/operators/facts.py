@@ -13,10 +13,10 @@ def once_clustered(df: DataFrame, id_col: str, cluster_col: str) -> DataFrame:
     """Collapse repeated deliveries (equal ``id_col``) with one shuffle on ``cluster_col``.
 
     Copies share every column, so hash-partitioning on ``cluster_col`` puts them in one
-    partition; the de-duplication then runs there, and a following join or aggregate on
-    ``cluster_col`` needs no further exchange.
+    partition; a row-level ``distinct`` then runs there as a local hash aggregate, and a
+    following join or aggregate on ``cluster_col`` needs no further exchange.
     """
-    return df.repartition(cluster_col).dropDuplicates([cluster_col, id_col])
+    return df.repartition(cluster_col).distinct()
 
 
 def payments_by_booking(t: Tables, paid_only: bool = False, columns=None) -> DataFrame:
@@ -36,7 +36,7 @@ def bookings_once(t: Tables, confirmed_only: bool = False, columns=None) -> Data
         b = b.where(is_confirmed("status"))
     if columns is not None:
         b = b.select(*sorted(set(columns) | {"booking_id"}))
-    return b.dropDuplicates(["booking_id"])
+    return b.repartition("booking_id").distinct()
 
 
 def counted_payments(t: Tables, columns=("amount",)) -> DataFrame:

@@ -26,6 +26,12 @@ OUTPUT_DIR_CONF = "spark.slotledger.output.dir"
 def build_session(master: str = "local[8]", partitions: int = 8, app: str = "slotledger",
                   extra: dict | None = None) -> SparkSession:
     """A session with the settings above; used by tests, the benchmark and scripts."""
+    if master.startswith("local"):
+        # Local Python workers inherit this environment; make the package importable.
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+        if root not in paths:
+            os.environ["PYTHONPATH"] = os.pathsep.join([root] + paths)
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(partitions)

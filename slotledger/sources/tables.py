@@ -44,13 +44,14 @@ class Tables(Mapping):
     def once(self, name: str) -> DataFrame:
         """The table with each repeated delivery counted once.
 
-        Only the feeds in ``REPEATING_TABLES`` repeat rows, and a repeat carries the
-        same id, so dropping duplicates on the id is exact; it costs one shuffle on
-        the id, which later joins on that id reuse.
+        Only the feeds in ``REPEATING_TABLES`` repeat rows, and a repeat is identical
+        in every column, so a row-level ``distinct`` is exact. Hash-partitioning on the
+        id first makes the de-duplication a local hash aggregate and leaves the result
+        partitioned by id, which later joins and aggregates on that id reuse.
         """
         df = self[name]
         if name in REPEATING_TABLES:
-            return df.dropDuplicates([PRIMARY_KEYS[name]])
+            return df.repartition(PRIMARY_KEYS[name]).distinct()
         return df
 
     def replace(self, **frames: DataFrame) -> "Tables":

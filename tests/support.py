@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-from slotledger.sources.schema import TABLE_NAMES
+from slotledger.sources.schema import SCHEMAS, TABLE_NAMES
+from slotledger.sources.tables import Tables
 
 
 def data_dir(name: str) -> str:
@@ -45,3 +46,10 @@ def duck_rows(path: str, sql: str, ordered: bool = False) -> list[tuple]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet')")
     rows = [tuple(norm(v) for v in r) for r in con.execute(sql).fetchall()]
     return rows if ordered else sorted(rows, key=_sort_key)
+
+
+def make_tables(spark, **rows) -> Tables:
+    """A ``Tables`` of small hand-built frames; tables not given are empty."""
+    frames = {name: spark.createDataFrame(rows.get(name, []), schema)
+              for name, schema in SCHEMAS.items()}
+    return Tables(spark, frames)

@@ -3,17 +3,10 @@
 import datetime
 from decimal import Decimal
 
+from support import make_tables as _tables
 from support import rows_of
 
 from slotledger.plans import reports as R
-from slotledger.sources.schema import SCHEMAS
-from slotledger.sources.tables import Tables
-
-def _tables(spark, **rows):
-    frames = {}
-    for name, schema in SCHEMAS.items():
-        frames[name] = spark.createDataFrame(rows.get(name, []), schema)
-    return Tables(spark, frames)
 
 
 T = datetime.datetime(2025, 5, 1, 12, 0, tzinfo=datetime.timezone.utc)
