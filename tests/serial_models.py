@@ -122,3 +122,63 @@ def settle_serial(payments, topups, bookings, users, wallets) -> dict:
                 balance[payer] = None if amount is None else _round_half_up(balance[payer] - amount)
         out[eid] = (True, None, rewarded)
     return out
+
+
+def referral_walks(users: pd.DataFrame) -> dict:
+    """user_id -> (root_id, depth, cycle, broken) by walking each chain one link at a time."""
+    ref = {int(u): (None if pd.isna(r) else int(r)) for u, r in zip(users["user_id"], users["referred_by"])}
+    out = {}
+    for start in ref:
+        cur, seen, depth = start, {start}, 0
+        while True:
+            nxt = ref[cur]
+            if nxt is None:
+                out[start] = (cur, depth, False, False)
+                break
+            if nxt not in ref:
+                out[start] = (cur, depth, False, True)
+                break
+            if nxt in seen:
+                out[start] = (cur, depth, True, False)
+                break
+            seen.add(nxt)
+            cur, depth = nxt, depth + 1
+    return out
+
+
+def contact_clusters(users: pd.DataFrame) -> dict:
+    """user_id -> (cluster_id, size) for clusters of two or more, by union-find."""
+    import re
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owner = {}
+    for u, e, p in zip(users["user_id"], users["email"], users["phone"]):
+        u = int(u)
+        find(u)
+        keys = []
+        if _none(e) is not None and e.strip().lower() != "":
+            keys.append("e:" + e.strip().lower())
+        if _none(p) is not None and re.sub(r"[^0-9]", "", p) != "":
+            keys.append("p:" + re.sub(r"[^0-9]", "", p))
+        for k in keys:
+            if k in owner:
+                a, b = find(u), find(owner[k])
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                owner[k] = u
+    groups = {}
+    for u in parent:
+        groups.setdefault(find(u), []).append(u)
+    out = {}
+    for members in groups.values():
+        if len(members) >= 2:
+            for m in members:
+                out[m] = (min(members), len(members))
+    return out
