@@ -36,16 +36,14 @@ def _known(ids: DataFrame, col: str, flag: str) -> DataFrame:
     return ids.select(F.col(col).alias(f"_{flag}_id")).distinct().withColumn(flag, F.lit(True))
 
 
-def place_requests(requests: DataFrame, users: DataFrame, slots: DataFrame,
-                   pricing_rules: DataFrame, offers: DataFrame,
-                   held: DataFrame | None = None) -> DataFrame:
-    """Decide and price each request.
+def check_and_price(requests: DataFrame, users: DataFrame, slots: DataFrame,
+                    pricing_rules: DataFrame, offers: DataFrame) -> DataFrame:
+    """Add the early rejection reason (``early``, NULL when none) and the quote.
 
     ``requests`` carry ``booking_id, user_id, slot_id, booking_date, status, offer_id,
-    created_at``. ``held`` optionally lists slots already held by earlier batches
-    (``slot_id, booking_date, status``); they take precedence over every request.
-    Returns ``booking_id, accepted, reason, base_price, final_price, offer_id, status``
-    plus the request columns needed to store accepted rows.
+    created_at``. Adds ``base_price``, ``final_price`` and replaces ``offer_id`` by the
+    applied offer when there is one; ``status`` becomes its canonical form. Only joins
+    with dimension tables, so it works on a stream as well as a batch.
     """
     r = requests.withColumn("status", canon("status"))
     for ids, col, flag, key in ((users, "user_id", "_user_ok", "user_id"),
@@ -59,9 +57,19 @@ def place_requests(requests: DataFrame, users: DataFrame, slots: DataFrame,
                | (F.col("offer_id").isNotNull() & F.col("_offer_ok").isNull()))
     early = (F.when(bad_status, "invalid_status").when(unknown, "unknown_reference")
               .when(F.col("rule_count") >= 2, "ambiguous_price"))
-    priced = priced.withColumn("_early", early).withColumn(
-        "offer_id", F.coalesce(F.col("quote_offer_id"), F.col("offer_id")))
-    valid = priced.where(F.col("_early").isNull())
+    return priced.select(
+        "booking_id", "user_id", "slot_id", "booking_date", "status",
+        F.coalesce(F.col("quote_offer_id"), F.col("offer_id")).alias("offer_id"), "created_at",
+        "base_price", F.col("quoted_price").alias("final_price"), early.alias("early"))
+
+
+def resolve_conflicts(priced: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Let the first valid request per (slot, day) hold it and reject the later ones.
+
+    ``held`` optionally lists slots already held by earlier batches (``slot_id,
+    booking_date, status``); they take precedence over every request.
+    """
+    valid = priced.where(F.col("early").isNull())
     keyed = F.col("slot_id").isNotNull() & F.col("booking_date").isNotNull()
     order = F.struct("created_at", "booking_id", "status")
     holders = (valid.where(keyed).groupBy("slot_id", "booking_date")
@@ -79,12 +87,18 @@ def place_requests(requests: DataFrame, users: DataFrame, slots: DataFrame,
                           & (F.col("_holder.booking_id") != F.col("booking_id")))
     conflict = F.when(loses, F.when(holder_status.isin(*ACTIVE), "slot_reserved")
                       .otherwise("duplicate_key"))
-    checked = checked.withColumn("reason", conflict)
-    invalid = priced.where(F.col("_early").isNotNull()).withColumn("reason", F.col("_early"))
     cols = ["booking_id", "user_id", "slot_id", "booking_date", "status", "offer_id", "created_at",
-            "base_price", F.col("quoted_price").alias("final_price")]
-    out = checked.select(*cols, "reason").unionByName(invalid.select(*cols, "reason"))
-    return out.withColumn("accepted", F.col("reason").isNull())
+            "base_price", "final_price"]
+    decided = checked.select(*cols, conflict.alias("reason"))
+    invalid = priced.where(F.col("early").isNotNull()).select(*cols, F.col("early").alias("reason"))
+    return decided.unionByName(invalid).withColumn("accepted", F.col("reason").isNull())
+
+
+def place_requests(requests: DataFrame, users: DataFrame, slots: DataFrame,
+                   pricing_rules: DataFrame, offers: DataFrame,
+                   held: DataFrame | None = None) -> DataFrame:
+    """Decide and price each request: ``check_and_price`` then ``resolve_conflicts``."""
+    return resolve_conflicts(check_and_price(requests, users, slots, pricing_rules, offers), held)
 
 
 def create_bookings(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:

@@ -1,0 +1 @@
+"""Structured Streaming versions of the ingest jobs and live monitors."""
