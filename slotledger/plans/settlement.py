@@ -59,6 +59,9 @@ FOLD_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
     T.StructField("rewarded_user", T.LongType()),
     T.StructField("balance", T.LongType()),
+    T.StructField("has_wallet", T.BooleanType()),
+    T.StructField("confirmed", T.IntegerType()),
+    T.StructField("first_booking", T.LongType()),
 ])
 
 # The per-account fold runs in Python workers; shipping this module by value lets
@@ -72,13 +75,19 @@ def _units(cents: int) -> int:
 
 
 class _Account:
-    __slots__ = ("user", "balance", "first_booking", "confirmed")
+    """Running state of one account: balance and confirmed-booking progress.
 
-    def __init__(self, user, has_wallet, has_opening, opening):
+    ``confirmed`` counts distinct confirmed bookings up to 2 (only "exactly one"
+    matters), and ``first_booking`` is the first one confirmed.
+    """
+    __slots__ = ("user", "has_wallet", "balance", "first_booking", "confirmed")
+
+    def __init__(self, user, has_wallet, has_opening, opening, confirmed, first_booking):
         self.user = user
+        self.has_wallet = has_wallet
         self.balance = int(opening) if has_wallet and has_opening else None
-        self.first_booking = None
-        self.confirmed = 0
+        self.confirmed = int(confirmed)
+        self.first_booking = int(first_booking) if self.confirmed else None
 
 
 def fold_sorted(batches):
@@ -102,18 +111,24 @@ def fold_sorted(batches):
         has_wallet = pdf["has_wallet"].to_numpy()
         has_opening = pdf["has_opening"].to_numpy()
         opening = pdf["opening"].to_numpy()
-        out_user, out_id, out_kind, out_ok, out_reason, out_rew, out_bal = [], [], [], [], [], [], []
+        init_confirmed = pdf["confirmed"].to_numpy()
+        init_first = pdf["first_booking"].to_numpy()
+        rows = []
 
         def emit(u, i, k, ok, reason, rew, bal):
-            out_user.append(u), out_id.append(i), out_kind.append(k), out_ok.append(ok)
-            out_reason.append(reason), out_rew.append(rew), out_bal.append(bal)
+            rows.append((u, i, k, ok, reason, rew, bal, None, None, None))
+
+        def close(a):
+            rows.append((a.user, None, "closing", None, None, None, a.balance, a.has_wallet,
+                         a.confirmed, a.first_booking))
 
         for n in range(len(users)):
             user = int(users[n])
             if acct is None or acct.user != user:
                 if acct is not None:
-                    emit(acct.user, None, "closing", None, None, None, acct.balance)
-                acct = _Account(user, bool(has_wallet[n]), bool(has_opening[n]), opening[n])
+                    close(acct)
+                acct = _Account(user, bool(has_wallet[n]), bool(has_opening[n]), opening[n],
+                                init_confirmed[n], init_first[n])
             kind, eid = kinds[n], int(ids[n])
             amount = int(cents[n]) if has_amount[n] else None
             if kind == TOPUP:
@@ -143,17 +158,25 @@ def fold_sorted(batches):
                 if pays_wallet and acct.balance is not None:
                     acct.balance = None if amount is None else _units(acct.balance * 100 - amount)
                 emit(user, eid, kind, True, None, rewarded, acct.balance)
-        yield pd.DataFrame({
-            "user_id": pd.array(out_user, dtype="Int64"), "id": pd.array(out_id, dtype="Int64"),
-            "kind": out_kind, "accepted": pd.array(out_ok, dtype="boolean"), "reason": out_reason,
-            "rewarded_user": pd.array(out_rew, dtype="Int64"),
-            "balance": pd.array(out_bal, dtype="Int64")})
+        yield _frame(rows)
     if acct is not None:
-        yield pd.DataFrame({
-            "user_id": pd.array([acct.user], dtype="Int64"), "id": pd.array([None], dtype="Int64"),
-            "kind": ["closing"], "accepted": pd.array([None], dtype="boolean"), "reason": [None],
-            "rewarded_user": pd.array([None], dtype="Int64"),
-            "balance": pd.array([acct.balance], dtype="Int64")})
+        rows = []
+        close(acct)
+        yield _frame(rows)
+
+
+_DTYPES = {"user_id": "Int64", "id": "Int64", "accepted": "boolean", "rewarded_user": "Int64",
+           "balance": "Int64", "has_wallet": "boolean", "confirmed": "Int32",
+           "first_booking": "Int64"}
+
+
+def _frame(rows) -> pd.DataFrame:
+    cols = list(zip(*rows)) if rows else [[] for _ in FOLD_SCHEMA.fields]
+    data = {}
+    for field, values in zip(FOLD_SCHEMA.fields, cols):
+        dtype = _DTYPES.get(field.name)
+        data[field.name] = pd.array(list(values), dtype=dtype) if dtype else list(values)
+    return pd.DataFrame(data)
 
 
 def _opening_balances(wallets: DataFrame) -> DataFrame:
@@ -161,7 +184,8 @@ def _opening_balances(wallets: DataFrame) -> DataFrame:
     w = wallets.where(F.col("user_id").isNotNull())
     first = w.groupBy("user_id").agg(F.min(F.struct("wallet_id", "amount")).alias("_w"))
     return first.select("user_id", F.lit(True).alias("has_wallet"),
-                        F.col("_w.amount").cast("long").alias("opening"))
+                        F.col("_w.amount").cast("long").alias("opening"),
+                        F.lit(0).alias("confirmed"), F.lit(None).cast("long").alias("first_booking"))
 
 
 def settlement_events(payments: DataFrame, topups: DataFrame, bookings: DataFrame,
@@ -209,7 +233,9 @@ def _with_openings(events: DataFrame, openings: DataFrame) -> DataFrame:
         F.col("referrer").isNotNull().alias("has_referrer"),
         F.coalesce(F.col("has_wallet"), F.lit(False)).alias("has_wallet"),
         F.coalesce(F.col("opening"), F.lit(0)).alias("opening"),
-        F.col("opening").isNotNull().alias("has_opening"))
+        F.col("opening").isNotNull().alias("has_opening"),
+        F.coalesce(F.col("confirmed"), F.lit(0)).alias("confirmed"),
+        F.coalesce(F.col("first_booking"), F.lit(0)).alias("first_booking"))
 
 
 def _fold(events: DataFrame) -> DataFrame:

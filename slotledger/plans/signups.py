@@ -91,8 +91,11 @@ def screen_signups(users: DataFrame, roles: DataFrame, accepted_before: DataFram
         F.col("referred_by").alias("ref"), F.lit("U").alias("status"),
         F.lit(None).cast("string").alias("reason"))
     if accepted_before is not None:
+        # Accounts of earlier batches precede every row of this one.
+        first = F.lit("0001-01-01 00:00:00").cast("timestamp")
         prior = accepted_before.select(
-            "user_id", F.struct("created_at", "user_id").alias("o"), F.lower("email").alias("ekey"),
+            "user_id", F.struct(first.alias("created_at"), "user_id").alias("o"),
+            F.lower("email").alias("ekey"),
             F.col("phone").alias("pkey"), F.lit(None).cast("long").alias("ref"),
             F.lit("P").alias("status"), F.lit(None).cast("string").alias("reason"))
         cand = cand.unionByName(prior)
@@ -140,12 +143,20 @@ def _decide_round(state: DataFrame) -> DataFrame:
     return state.where(F.col("status") != "U").unionByName(decided_now)
 
 
-def bonuses(users: DataFrame, decisions: DataFrame, codes: DataFrame) -> DataFrame:
-    """``user_id, bonus``: 50.00 for accepted referred sign-ups whose code matches the referrer's."""
+def bonuses(users: DataFrame, decisions: DataFrame, codes: DataFrame,
+            prior_codes: DataFrame | None = None) -> DataFrame:
+    """``user_id, bonus``: 50.00 for accepted referred sign-ups whose code matches the referrer's.
+
+    ``prior_codes`` (``user_id, referral_code``) adds the stored codes of accounts
+    registered by earlier batches.
+    """
     u = (users.select("user_id", "referred_by").join(decisions, "user_id")
               .join(codes.select("user_id", F.col("referral_code").alias("_code")), "user_id"))
-    ref_codes = codes.select(F.col("user_id").alias("referred_by"),
-                             F.col("referral_code").alias("_ref_code"))
+    all_codes = codes.select("user_id", "referral_code")
+    if prior_codes is not None:
+        all_codes = all_codes.unionByName(prior_codes.select("user_id", "referral_code"))
+    ref_codes = all_codes.select(F.col("user_id").alias("referred_by"),
+                                 F.col("referral_code").alias("_ref_code"))
     u = u.join(ref_codes, "referred_by", "left")
     match = (F.col("accepted") & F.col("referred_by").isNotNull()
              & (F.lower("_code") == F.lower("_ref_code")))
@@ -153,11 +164,15 @@ def bonuses(users: DataFrame, decisions: DataFrame, codes: DataFrame) -> DataFra
     return u.select("user_id", bonus.cast("decimal(10,2)").alias("bonus"))
 
 
-def registration(users: DataFrame, roles: DataFrame) -> DataFrame:
-    """Per sign-up: ``user_id, accepted, reason, referral_code, wallet, bonus``."""
-    decisions = screen_signups(users, roles)
+def registration(users: DataFrame, roles: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Per sign-up: ``user_id, accepted, reason, referral_code, wallet, bonus``.
+
+    ``prior`` optionally holds accounts registered earlier (``user_id, email, phone,
+    created_at, referral_code``); they count as accepted sign-ups before this batch.
+    """
+    decisions = screen_signups(users, roles, accepted_before=prior)
     codes = stored_codes(users)
-    b = bonuses(users, decisions, codes)
+    b = bonuses(users, decisions, codes, prior)
     role = users.select("user_id", "role_id")
     return (decisions.join(codes, "user_id").join(b, "user_id").join(role, "user_id")
             .select("user_id", "accepted", "reason", "referral_code",
