@@ -67,7 +67,8 @@ def resolve_conflicts(priced: DataFrame, held: DataFrame | None = None) -> DataF
     """Let the first valid request per (slot, day) hold it and reject the later ones.
 
     ``held`` optionally lists slots already held by earlier batches (``slot_id,
-    booking_date, status``); they take precedence over every request.
+    booking_date, holder_id, status``); they take precedence over every request, except
+    that a repeated delivery of a holder is accepted again.
     """
     valid = priced.where(F.col("early").isNull())
     keyed = F.col("slot_id").isNotNull() & F.col("booking_date").isNotNull()
@@ -75,16 +76,20 @@ def resolve_conflicts(priced: DataFrame, held: DataFrame | None = None) -> DataF
     holders = (valid.where(keyed).groupBy("slot_id", "booking_date")
                     .agg(F.min(order).alias("_holder"), F.count(F.lit(1)).alias("_n")))
     if held is not None:
-        prior = held.select("slot_id", "booking_date", F.col("status").alias("_held_status"))
+        prior = held.select("slot_id", "booking_date", F.col("holder_id").alias("_held_id"),
+                            F.lit(True).alias("_is_held"),
+                            F.col("status").alias("_held_status"))
         holders = holders.join(prior, ["slot_id", "booking_date"], "left")
     else:
-        holders = holders.withColumn("_held_status", F.lit(None).cast("string"))
-    holders = holders.where((F.col("_n") > 1) | F.col("_held_status").isNotNull())
+        holders = (holders.withColumn("_held_id", F.lit(None).cast("long"))
+                          .withColumn("_is_held", F.lit(None).cast("boolean"))
+                          .withColumn("_held_status", F.lit(None).cast("string")))
+    holders = holders.where((F.col("_n") > 1) | F.col("_is_held").isNotNull())
     checked = valid.join(holders, ["slot_id", "booking_date"], "left")
-    prior_held = F.col("_held_status").isNotNull()
+    prior_held = F.col("_is_held").isNotNull()
     holder_status = F.when(prior_held, F.col("_held_status")).otherwise(F.col("_holder.status"))
-    loses = prior_held | (F.col("_holder").isNotNull()
-                          & (F.col("_holder.booking_id") != F.col("booking_id")))
+    loses = F.when(prior_held, F.col("_held_id") != F.col("booking_id")).otherwise(
+        F.col("_holder").isNotNull() & (F.col("_holder.booking_id") != F.col("booking_id")))
     conflict = F.when(loses, F.when(holder_status.isin(*ACTIVE), "slot_reserved")
                       .otherwise("duplicate_key"))
     cols = ["booking_id", "user_id", "slot_id", "booking_date", "status", "offer_id", "created_at",

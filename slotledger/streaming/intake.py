@@ -1,31 +1,38 @@
 """Booking requests as a stream: price, then accept or reject as they arrive.
 
-Requests are checked and priced against static dimensions (stream-static joins),
-exactly as the batch intake does. Slot holding is keyed state per (slot, day) kept by
-``applyInPandasWithState``: the first request to arrive holds the slot, requests of an
-earlier micro-batch take precedence over later ones, and within a micro-batch the
-order is ``(created_at, booking_id)``. A late request never displaces a holder, and no
-request is dropped for lateness. A repeated delivery of the holder is accepted again,
-and a repeat of a rejected request gets the same rejection, so reading the outcomes
-once per ``booking_id`` is exact. Held slots live in the checkpoint, so a restart
-keeps them.
+Each micro-batch is checked and priced against the static dimensions exactly as the
+batch intake does, then resolved against the slots held by earlier micro-batches:
+requests of an earlier micro-batch take precedence, and within a micro-batch the
+order is ``(created_at, booking_id)``. A late request never displaces a holder and no
+request is dropped for lateness. A repeated delivery of a holder is accepted again
+and a repeat of a rejected request gets the same rejection, so reading outcomes once
+per ``booking_id`` is exact.
+
+Held slots are state kept as a table beside the stream's checkpoint: every batch adds
+its new holders under its own batch folder, with a marker written last. A replayed
+batch whose marker exists is skipped, and a restart reads the same held slots, so it
+gives the same outcomes as an uninterrupted run. Each batch looks up only the held
+slots its own requests touch (a semi-join on the batch's keys), so the set-based
+resolution stays proportional to the batch.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from slotledger.plans.intake import ACTIVE, CREATE_BOOKINGS_SQL, check_and_price
-from slotledger.session import new_run_dir
+from slotledger.plans.intake import CREATE_BOOKINGS_SQL, check_and_price, resolve_conflicts
+from slotledger.session import checkpoint_dir, new_run_dir
+from slotledger.sources.snapshot import write_marker
 from slotledger.sources.tables import read_table
-from slotledger.streaming.sinks import read_batches, run_available, write_batch
+from slotledger.streaming.sinks import (
+    BATCH_MARKER,
+    batch_folder,
+    batch_written,
+    read_batches,
+    run_available,
+)
 from slotledger.streaming.sources import read_stream
 
 OUTCOME_SCHEMA = T.StructType([
@@ -38,83 +45,72 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
-HOLDER_SCHEMA = T.StructType([
+HELD_SCHEMA = T.StructType([
+    T.StructField("slot_id", T.LongType()),
+    T.StructField("booking_date", T.DateType()),
     T.StructField("holder_id", T.LongType()),
-    T.StructField("holder_status", T.StringType()),
+    T.StructField("status", T.StringType()),
 ])
 
-# Runs in Python workers; shipped by value so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def hold_slots(key, batches, state):
-    """Decide one (slot, day) key's requests of a micro-batch against its holder."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["created_at", "booking_id"], kind="mergesort")
-    keyed = key[0] is not None
-    holder_id, holder_status = (state.get if state.exists else (None, None)) if keyed else (None, None)
-    accepted, reasons = [], []
-    for bid, early, status in zip(pdf["booking_id"], pdf["early"], pdf["status"]):
-        if early is not None and not (isinstance(early, float) and pd.isna(early)):
-            accepted.append(False)
-            reasons.append(early)
-        elif not keyed or holder_id is None or int(bid) == holder_id:
-            if keyed and holder_id is None:
-                holder_id = int(bid)
-                holder_status = None if status is None or pd.isna(status) else status
-            accepted.append(True)
-            reasons.append(None)
-        else:
-            accepted.append(False)
-            reasons.append("slot_reserved" if holder_status in ACTIVE else "duplicate_key")
-    if keyed and holder_id is not None:
-        state.update((holder_id, holder_status))
-    out = pdf[["booking_id", "base_price", "final_price", "offer_id", "status"]].copy()
-    out["accepted"] = accepted
-    out["reason"] = reasons
-    yield out[[f.name for f in OUTCOME_SCHEMA.fields]]
-
-
-def booking_outcomes(requests: DataFrame, users: DataFrame, slots: DataFrame,
-                     pricing_rules: DataFrame, offers: DataFrame) -> DataFrame:
-    """Streaming per-request outcomes."""
-    priced = check_and_price(requests, users, slots, pricing_rules, offers)
-    valid_keyed = (F.col("early").isNull() & F.col("slot_id").isNotNull()
-                   & F.col("booking_date").isNotNull())
-    # Requests that cannot conflict get their own key and never touch the slot state.
-    keyed = priced.select(
-        F.when(valid_keyed, F.col("slot_id")).alias("k_slot"),
-        F.when(valid_keyed, F.col("booking_date")).alias("k_date"),
-        F.when(valid_keyed, F.lit(None).cast("long")).otherwise(F.col("booking_id")).alias("k_row"),
-        "booking_id", "created_at", "early", "base_price", "final_price", "offer_id", "status")
-    return keyed.groupBy("k_slot", "k_date", "k_row").applyInPandasWithState(
-        hold_slots, OUTCOME_SCHEMA, HOLDER_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+def _write(spark, df: DataFrame, folder: str, batch_id: int) -> None:
+    target = batch_folder(folder, batch_id)
+    df.write.mode("overwrite").parquet(target)
+    write_marker(spark, target, BATCH_MARKER)
+
+
+def place_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
+                batch_id: int) -> None:
+    """Decide one micro-batch of requests against the slots already held, once."""
+    if batch_written(spark, f"{folder}/outcomes", batch_id):
+        return
+    checkpoint_dir(spark)
+    priced = check_and_price(batch, dims["users"], dims["slots"], dims["pricing_rules"],
+                             dims["offers"]).checkpoint()
+    keys = priced.select("slot_id", "booking_date").distinct()
+    held = (read_batches(spark, f"{folder}/held", HELD_SCHEMA).drop("batch")
+            .join(keys, ["slot_id", "booking_date"], "left_semi"))
+    decided = resolve_conflicts(priced, held).checkpoint()
+    new_holders = (decided.where(F.col("accepted") & F.col("slot_id").isNotNull()
+                                 & F.col("booking_date").isNotNull())
+                          .join(held.select("slot_id", "booking_date"), ["slot_id", "booking_date"],
+                                "left_anti")
+                          .select("slot_id", "booking_date", F.col("booking_id").alias("holder_id"),
+                                  "status")
+                          .dropDuplicates(["slot_id", "booking_date"]))
+    _write(spark, new_holders, f"{folder}/held", batch_id)
+    # Written last: the outcome marker is what marks the batch as done.
+    _write(spark, decided.select(*OUTCOME_SCHEMA.names), f"{folder}/outcomes", batch_id)
+
+
+def run_booking_stream(requests: DataFrame, dims: dict, folder: str, checkpoint: str):
+    spark = requests.sparkSession
+    writer = requests.writeStream.foreachBatch(
+        lambda df, batch_id: place_batch(spark, df, dims, folder, batch_id))
+    return run_available(writer, checkpoint)
 
 
 def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes written so far, once per request."""
-    return (read_batches(spark, folder, OUTCOME_SCHEMA).drop("batch")
+    return (read_batches(spark, f"{folder}/outcomes", OUTCOME_SCHEMA).drop("batch")
             .dropDuplicates(["booking_id"]))
 
 
-def run_booking_stream(outcomes: DataFrame, folder: str, checkpoint: str):
-    writer = (outcomes.writeStream.outputMode("append")
-                      .foreachBatch(lambda df, batch_id: write_batch(df, folder, batch_id)))
-    return run_available(writer, checkpoint)
+def booking_dims(spark: SparkSession, path: str) -> dict:
+    return {name: read_table(spark, path, name)
+            for name in ("users", "slots", "pricing_rules", "offers")}
 
 
 def stream_bookings(spark: SparkSession, source, out_root: str | None = None,
-                    checkpoint: str | None = None) -> DataFrame:
+                    checkpoint: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the booking stream over the requests available now; return every outcome."""
     run = new_run_dir(spark, "stream_bookings", out_root)
     path = str(source)
-    requests = read_stream(spark, path, "bookings").drop("final_price")
-    outcomes = booking_outcomes(requests, read_table(spark, path, "users"),
-                                read_table(spark, path, "slots"),
-                                read_table(spark, path, "pricing_rules"),
-                                read_table(spark, path, "offers"))
-    run_booking_stream(outcomes, f"{run}/outcomes", checkpoint or f"{run}/checkpoint")
-    return read_outcomes(spark, f"{run}/outcomes")
+    requests = read_stream(spark, path, "bookings", max_files_per_trigger).drop("final_price")
+    run_booking_stream(requests, booking_dims(spark, path), f"{run}/out",
+                       checkpoint or f"{run}/checkpoint")
+    return read_outcomes(spark, f"{run}/out")
 
 
 # With the whole table in one micro-batch the stream equals the batch intake.

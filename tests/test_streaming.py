@@ -114,12 +114,11 @@ def test_booking_stream_keeps_held_slots_across_restart(spark, landing, tmp_path
     _copy_dims(src, landing, ["users", "slots", "pricing_rules", "offers"])
     staged = _land(src, landing, "bookings", ["created_at", "booking_id"])
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    dims = [spark.read.parquet(f"{landing}/{n}.parquet")
-            for n in ("users", "slots", "pricing_rules", "offers")]
+    dims = stream_intake.booking_dims(spark, str(landing))
 
     def run():
         requests = read_stream(spark, str(landing), "bookings", 1).drop("final_price")
-        stream_intake.run_booking_stream(stream_intake.booking_outcomes(requests, *dims), out, ck)
+        stream_intake.run_booking_stream(requests, dims, out, ck)
 
     _release(staged, 1)
     run()
