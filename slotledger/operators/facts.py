@@ -44,3 +44,14 @@ def counted_payments(t: Tables, columns=("amount",)) -> DataFrame:
     pay = payments_by_booking(t, paid_only=True, columns=columns)
     confirmed = t["bookings"].where(is_confirmed("status")).select("booking_id")
     return pay.join(confirmed, "booking_id", "left_semi")
+
+
+def counted_with_booking(t: Tables, booking_columns, payment_columns=("amount",)) -> DataFrame:
+    """Counted payments joined to their confirmed booking's ``booking_columns``.
+
+    One scan of bookings serves both the confirmed filter and the looked-up columns;
+    both sides are de-duplicated with a shuffle on ``booking_id``, which the join reuses.
+    """
+    pay = payments_by_booking(t, paid_only=True, columns=payment_columns)
+    b = bookings_once(t, confirmed_only=True, columns=booking_columns)
+    return pay.join(b, "booking_id")

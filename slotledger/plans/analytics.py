@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from slotledger.functions import booking_status, canon, is_confirmed, is_paid, start_hour
-from slotledger.operators.facts import bookings_once, counted_payments, payments_by_booking
+from slotledger.operators.facts import bookings_once, counted_with_booking, payments_by_booking
 from slotledger.sources.tables import load_tables
 
 MONEY_SUM = "decimal(20,2)"
@@ -46,10 +46,9 @@ WHERE v.owner_id IS NOT NULL GROUP BY v.owner_id
 
 
 def _counted_per_venue(t) -> DataFrame:
-    pay = counted_payments(t)
-    b = t["bookings"].where(F.col("slot_id").isNotNull()).select("booking_id", "slot_id")
-    per_slot = (pay.join(b.dropDuplicates(["booking_id"]), "booking_id").groupBy("slot_id")
-                   .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")))
+    pay = counted_with_booking(t, ("slot_id",)).where(F.col("slot_id").isNotNull())
+    per_slot = pay.groupBy("slot_id").agg(F.sum("amount").alias("amount"),
+                                          F.count(F.lit(1)).alias("n"))
     return (per_slot.join(t["slots"].select("slot_id", "venue_id"), "slot_id")
                     .groupBy("venue_id").agg(F.sum("amount").alias("amount"), F.sum("n").alias("n")))
 

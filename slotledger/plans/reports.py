@@ -32,7 +32,12 @@ from slotledger.functions import (
     percent_text,
     start_hour,
 )
-from slotledger.operators.facts import bookings_once, counted_payments, payments_by_booking
+from slotledger.operators.facts import (
+    bookings_once,
+    counted_payments,
+    counted_with_booking,
+    payments_by_booking,
+)
 from slotledger.sources.tables import load_tables
 
 MONEY_SUM = "decimal(20,2)"
@@ -82,11 +87,9 @@ ORDER BY total_revenue DESC NULLS LAST, name NULLS FIRST
 def revenue_by_venue(spark: SparkSession, source) -> DataFrame:
     """Counted revenue per venue name, highest first; venues without revenue are absent."""
     t = load_tables(spark, source)
-    pay = counted_payments(t)
-    b = t["bookings"].where(F.col("slot_id").isNotNull()).select("booking_id", "slot_id")
+    pay = counted_with_booking(t, ("slot_id",)).where(F.col("slot_id").isNotNull())
     # Partial sums per slot: one row per slot reaches the slot and venue joins.
-    per_slot = (pay.join(b.dropDuplicates(["booking_id"]), "booking_id")
-                   .groupBy("slot_id").agg(F.sum("amount").alias("amount")))
+    per_slot = pay.groupBy("slot_id").agg(F.sum("amount").alias("amount"))
     per_venue = (per_slot.join(t["slots"].select("slot_id", "venue_id"), "slot_id")
                          .groupBy("venue_id").agg(F.sum("amount").alias("amount")))
     named = per_venue.join(t["venues"].select("venue_id", "name"), "venue_id")
@@ -137,9 +140,8 @@ LIMIT 3
 
 
 def _spend_per_user(t, pay: DataFrame) -> DataFrame:
-    b = t["bookings"].where(F.col("user_id").isNotNull()).select("booking_id", "user_id")
-    return (pay.join(b.dropDuplicates(["booking_id"]), "booking_id")
-               .groupBy("user_id").agg(F.sum("amount").alias("amount")))
+    b = bookings_once(t, columns=("user_id",)).where(F.col("user_id").isNotNull())
+    return pay.join(b, "booking_id").groupBy("user_id").agg(F.sum("amount").alias("amount"))
 
 
 def top_customers(spark: SparkSession, source, n: int = 3) -> DataFrame:
@@ -172,8 +174,8 @@ GROUP BY 1 ORDER BY booking_count ASC, playing_hour NULLS FIRST
 
 
 def _bookings_per_hour(t) -> DataFrame:
-    b = t["bookings"].where(F.col("slot_id").isNotNull()).select("booking_id", "slot_id")
-    per_slot = b.dropDuplicates(["booking_id"]).groupBy("slot_id").count()
+    b = bookings_once(t, columns=("slot_id",)).where(F.col("slot_id").isNotNull())
+    per_slot = b.groupBy("slot_id").count()
     return (per_slot.join(t["slots"].select("slot_id", "start_time"), "slot_id")
                     .groupBy(start_hour("start_time").alias("playing_hour"))
                     .agg(F.sum("count").cast("long").alias("booking_count")))
@@ -207,8 +209,8 @@ GROUP BY lower(o.offer_name)
 def offer_usage(spark: SparkSession, source) -> DataFrame:
     """Bookings carrying each offer name; unused offers show 0."""
     t = load_tables(spark, source)
-    b = t["bookings"].where(F.col("offer_id").isNotNull()).select("booking_id", "offer_id")
-    per_offer = b.dropDuplicates(["booking_id"]).groupBy("offer_id").count()
+    b = bookings_once(t, columns=("offer_id",)).where(F.col("offer_id").isNotNull())
+    per_offer = b.groupBy("offer_id").count()
     joined = t["offers"].select("offer_id", "offer_name").join(per_offer, "offer_id", "left")
     return (_name_groups(joined, "offer_name",
                          F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("booking_with_offer"))

@@ -239,47 +239,66 @@ def _with_openings(events: DataFrame, openings: DataFrame) -> DataFrame:
 
 
 def _fold(events: DataFrame) -> DataFrame:
-    """Hash-partition by account, sort each partition by time, and stream it through the fold."""
-    ordered = (events.repartition("user_id")
+    """Hash-partition by account, sort each partition by time, and stream it through the fold.
+
+    The fold needs every event of an account in one sorted run. Partitioning by a hash
+    expression of the account (rather than the bare column) forces one exchange over
+    the whole input: Spark may otherwise skip a repartition when the inputs of a union
+    already report partitioning on the account, leaving one account's rows apart.
+    """
+    ordered = (events.repartition(F.xxhash64("user_id"))
                      .sortWithinPartitions("user_id", "t", "rank", "id"))
     return ordered.mapInPandas(fold_sorted, FOLD_SCHEMA)
 
 
 def _reward_events(folded: DataFrame, events: DataFrame) -> DataFrame:
-    """Rewards paid to other accounts, as timed credit events of the referrer."""
+    """Rewards paid to other accounts, as timed credit events of the referrer.
+
+    ``payer`` records the account whose payment paid the reward.
+    """
     paid = folded.where((F.col("kind") == PAYMENT) & F.col("rewarded_user").isNotNull()
                         & (F.col("rewarded_user") != F.col("user_id")))
     times = events.where(F.col("kind") == PAYMENT).select("id", "t")
     return (paid.join(times, "id")
                 .select(F.col("rewarded_user").alias("user_id"), "t", F.lit(1).alias("rank"), "id",
-                        F.lit(REWARD).alias("kind"), F.lit(REFERRAL_REWARD).cast("decimal(10,2)").alias("amount"),
+                        F.lit(REWARD).alias("kind"),
+                        F.lit(REFERRAL_REWARD).cast("decimal(10,2)").alias("amount"),
                         F.lit(None).cast("long").alias("booking_id"), F.lit(False).alias("is_wallet"),
-                        F.lit(None).cast("long").alias("referrer")))
+                        F.lit(None).cast("long").alias("referrer"),
+                        F.col("user_id").alias("payer")))
 
 
 def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Fold every account, repeating until the set of cross-account rewards is stable."""
+    """Fold every account, repeating until the set of cross-account rewards is stable.
+
+    Round one folds all accounts without rewards. Each later round refolds only the
+    accounts whose incoming rewards changed, and only the rewards those accounts pay
+    out can change in turn, so the work shrinks round by round.
+    """
     spark = events.sparkSession
     checkpoint_dir(spark)
     base = _with_openings(events, openings).checkpoint()
-    rewards = None
+    folded = _fold(base).checkpoint()
+    rewards = _reward_events(folded, base).checkpoint()
+    applied = rewards.limit(0)
     for _ in range(max_rounds):
-        todo = base if rewards is None else base.unionByName(_with_openings(rewards, openings))
-        folded = _fold(todo).checkpoint()
-        new_rewards = _reward_events(folded, base).checkpoint()
-        if rewards is not None and _same_ids(rewards, new_rewards):
-            return folded
-        if rewards is None and new_rewards.isEmpty():
+        key = ["id", "user_id"]
+        diff = (rewards.select(*key).exceptAll(applied.select(*key))
+                       .unionByName(applied.select(*key).exceptAll(rewards.select(*key))))
+        changed = diff.select("user_id").distinct().checkpoint()
+        if changed.isEmpty():
             return folded
-        rewards = new_rewards
+        inputs = base.join(changed, "user_id", "left_semi").unionByName(
+            _with_openings(rewards.join(changed, "user_id", "left_semi").drop("payer"), openings))
+        refolded = _fold(inputs).checkpoint()
+        folded = folded.join(changed, "user_id", "left_anti").unionByName(refolded).checkpoint()
+        applied = rewards
+        payers = changed.select(F.col("user_id").alias("payer"))
+        rewards = (rewards.join(payers, "payer", "left_anti")
+                          .unionByName(_reward_events(refolded, base))).checkpoint()
     raise RuntimeError(f"reward settlement did not settle in {max_rounds} rounds")
 
 
-def _same_ids(a: DataFrame, b: DataFrame) -> bool:
-    ka, kb = a.select("id", "user_id"), b.select("id", "user_id")
-    return ka.exceptAll(kb).isEmpty() and kb.exceptAll(ka).isEmpty()
-
-
 def settle(t) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(outcomes, folded, events)`` for the tables in ``t``."""
     payments = t.once("payments")
