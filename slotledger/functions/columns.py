@@ -89,3 +89,16 @@ def referral_code_for(name, role_id, supplied, id_part=None) -> Column:
     suffix = F.lit("1000") if id_part is None else (_c(id_part) * 739 + 1000).cast("string")
     built = F.concat(F.left(first, F.lit(3)), F.left(last, F.lit(2)), suffix)
     return F.coalesce(_c(supplied), F.when(_c(role_id) == 2, built))
+
+
+def update_where(df, cond, assignments: dict):
+    """Conditional update of a DataFrame: ``col = value`` where ``cond`` holds.
+
+    A NULL condition leaves the row unchanged, as an SQL ``UPDATE ... WHERE`` does.
+    Stored Parquet tables are not updated in place; write the result as a new version.
+    """
+    # The condition is evaluated once, before any column changes.
+    out = df.withColumn("_update_hit", F.coalesce(_c(cond), F.lit(False)))
+    new = {name: F.when(F.col("_update_hit"), value if isinstance(value, Column) else F.lit(value))
+                  .otherwise(F.col(name)) for name, value in assignments.items()}
+    return out.withColumns(new).drop("_update_hit")

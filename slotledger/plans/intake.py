@@ -63,9 +63,14 @@ def check_and_price(requests: DataFrame, users: DataFrame, slots: DataFrame,
         "base_price", F.col("quoted_price").alias("final_price"), early.alias("early"))
 
 
-def resolve_conflicts(priced: DataFrame, held: DataFrame | None = None) -> DataFrame:
+def resolve_conflicts(priced: DataFrame, held: DataFrame | None = None,
+                      allow_rebook: bool = False) -> DataFrame:
     """Let the first valid request per (slot, day) hold it and reject the later ones.
 
+    With ``allow_rebook`` only a pending or confirmed request holds a slot: a request is
+    rejected (``slot_reserved``) only when an earlier accepted request on its key is
+    active, so cancelled bookings free their slot.
+
     ``held`` optionally lists slots already held by earlier batches (``slot_id,
     booking_date, holder_id, status``); they take precedence over every request, except
     that a repeated delivery of a holder is accepted again.
@@ -73,6 +78,8 @@ def resolve_conflicts(priced: DataFrame, held: DataFrame | None = None) -> DataF
     valid = priced.where(F.col("early").isNull())
     keyed = F.col("slot_id").isNotNull() & F.col("booking_date").isNotNull()
     order = F.struct("created_at", "booking_id", "status")
+    if allow_rebook:
+        return _resolve_rebookable(priced, valid, keyed, order, held)
     holders = (valid.where(keyed).groupBy("slot_id", "booking_date")
                     .agg(F.min(order).alias("_holder"), F.count(F.lit(1)).alias("_n")))
     if held is not None:
@@ -99,14 +106,38 @@ def resolve_conflicts(priced: DataFrame, held: DataFrame | None = None) -> DataF
     return decided.unionByName(invalid).withColumn("accepted", F.col("reason").isNull())
 
 
+def _resolve_rebookable(priced, valid, keyed, order, held) -> DataFrame:
+    """Conflicts when only active holders block: the first active request holds."""
+    active = F.col("status").isin(*ACTIVE)
+    firsts = (valid.where(keyed & active).groupBy("slot_id", "booking_date")
+                   .agg(F.min(order).alias("_holder")))
+    if held is not None:
+        blocked = (held.where(F.col("status").isin(*ACTIVE))
+                       .select("slot_id", "booking_date", F.col("holder_id").alias("_held_id")))
+        firsts = firsts.join(blocked, ["slot_id", "booking_date"], "full_outer")
+    else:
+        firsts = firsts.withColumn("_held_id", F.lit(None).cast("long"))
+    checked = valid.join(firsts, ["slot_id", "booking_date"], "left")
+    me = F.struct("created_at", "booking_id", "status")
+    loses = (F.col("_held_id").isNotNull() & (F.col("_held_id") != F.col("booking_id"))) | (
+        F.col("_holder").isNotNull() & (me > F.col("_holder")))
+    cols = ["booking_id", "user_id", "slot_id", "booking_date", "status", "offer_id", "created_at",
+            "base_price", "final_price"]
+    decided = checked.select(*cols, F.when(loses, F.lit("slot_reserved")).alias("reason"))
+    invalid = priced.where(F.col("early").isNotNull()).select(*cols, F.col("early").alias("reason"))
+    return decided.unionByName(invalid).withColumn("accepted", F.col("reason").isNull())
+
+
 def place_requests(requests: DataFrame, users: DataFrame, slots: DataFrame,
                    pricing_rules: DataFrame, offers: DataFrame,
-                   held: DataFrame | None = None) -> DataFrame:
+                   held: DataFrame | None = None, allow_rebook: bool = False) -> DataFrame:
     """Decide and price each request: ``check_and_price`` then ``resolve_conflicts``."""
-    return resolve_conflicts(check_and_price(requests, users, slots, pricing_rules, offers), held)
+    priced = check_and_price(requests, users, slots, pricing_rules, offers)
+    return resolve_conflicts(priced, held, allow_rebook)
 
 
-def create_bookings(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
+def create_bookings(spark: SparkSession, source, out_root: str | None = None,
+                    allow_rebook: bool = False) -> DataFrame:
     """Replay the bookings table as requests into an empty booking store.
 
     Writes the accepted bookings (with computed prices and offers) and the rejected
@@ -115,7 +146,8 @@ def create_bookings(spark: SparkSession, source, out_root: str | None = None) ->
     """
     t = load_tables(spark, source)
     requests = t.once("bookings").drop("final_price")
-    decided = place_requests(requests, t["users"], t["slots"], t["pricing_rules"], t["offers"])
+    decided = place_requests(requests, t["users"], t["slots"], t["pricing_rules"], t["offers"],
+                             allow_rebook=allow_rebook)
     # Materialise the decisions once; the three outputs below are cheap projections.
     checkpoint_dir(spark)
     decided = decided.checkpoint()

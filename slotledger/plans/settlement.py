@@ -28,6 +28,7 @@ settled inside the payer's own fold, between the guard and the debit.
 
 from __future__ import annotations
 
+import functools
 import sys
 
 import pandas as pd
@@ -90,9 +91,12 @@ class _Account:
         self.first_booking = int(first_booking) if self.confirmed else None
 
 
-def fold_sorted(batches):
+def fold_sorted(batches, once: bool = False):
     """Fold account events that arrive sorted by (user_id, t, rank, id).
 
+    With ``once`` a referrer is rewarded only by the payment that confirms the payer's
+    first booking, not by further payments on that booking.
+
     Consumes Arrow batches as an iterator, keeping only the current account's state
     (balance and confirmed-booking count), so memory does not grow with an account's
     history. Emits one row per event and a closing balance row per account.
@@ -146,12 +150,13 @@ def fold_sorted(batches):
                     emit(user, eid, kind, False, "insufficient_balance", None, acct.balance)
                     continue
                 booking = int(bookings[n])
-                if acct.confirmed == 0:
+                first_now = acct.confirmed == 0
+                if first_now:
                     acct.first_booking, acct.confirmed = booking, 1
                 elif acct.confirmed == 1 and booking != acct.first_booking:
                     acct.confirmed = 2
                 rewarded = None
-                if has_ref[n] and acct.confirmed == 1:
+                if has_ref[n] and acct.confirmed == 1 and (first_now or not once):
                     rewarded = int(refs[n])
                     if rewarded == user and acct.balance is not None:
                         acct.balance += REFERRAL_REWARD
@@ -238,7 +243,7 @@ def _with_openings(events: DataFrame, openings: DataFrame) -> DataFrame:
         F.coalesce(F.col("first_booking"), F.lit(0)).alias("first_booking"))
 
 
-def _fold(events: DataFrame) -> DataFrame:
+def _fold(events: DataFrame, once: bool = False) -> DataFrame:
     """Hash-partition by account, sort each partition by time, and stream it through the fold.
 
     The fold needs every event of an account in one sorted run. Partitioning by a hash
@@ -248,7 +253,8 @@ def _fold(events: DataFrame) -> DataFrame:
     """
     ordered = (events.repartition(F.xxhash64("user_id"))
                      .sortWithinPartitions("user_id", "t", "rank", "id"))
-    return ordered.mapInPandas(fold_sorted, FOLD_SCHEMA)
+    fold = functools.partial(fold_sorted, once=once) if once else fold_sorted
+    return ordered.mapInPandas(fold, FOLD_SCHEMA)
 
 
 def _reward_events(folded: DataFrame, events: DataFrame) -> DataFrame:
@@ -268,7 +274,8 @@ def _reward_events(folded: DataFrame, events: DataFrame) -> DataFrame:
                         F.col("user_id").alias("payer")))
 
 
-def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUNDS,
+             once: bool = False) -> DataFrame:
     """Fold every account, repeating until the set of cross-account rewards is stable.
 
     Round one folds all accounts without rewards. Each later round refolds only the
@@ -278,7 +285,7 @@ def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUND
     spark = events.sparkSession
     checkpoint_dir(spark)
     base = _with_openings(events, openings).checkpoint()
-    folded = _fold(base).checkpoint()
+    folded = _fold(base, once).checkpoint()
     rewards = _reward_events(folded, base).checkpoint()
     applied = rewards.limit(0)
     for _ in range(max_rounds):
@@ -290,7 +297,7 @@ def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUND
             return folded
         inputs = base.join(changed, "user_id", "left_semi").unionByName(
             _with_openings(rewards.join(changed, "user_id", "left_semi").drop("payer"), openings))
-        refolded = _fold(inputs).checkpoint()
+        refolded = _fold(inputs, once).checkpoint()
         folded = folded.join(changed, "user_id", "left_anti").unionByName(refolded).checkpoint()
         applied = rewards
         payers = changed.select(F.col("user_id").alias("payer"))
@@ -299,12 +306,12 @@ def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUND
     raise RuntimeError(f"reward settlement did not settle in {max_rounds} rounds")
 
 
-def settle(t) -> tuple[DataFrame, DataFrame, DataFrame]:
+def settle(t, once: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(outcomes, folded, events)`` for the tables in ``t``."""
     payments = t.once("payments")
     events, decided = settlement_events(payments, t.once("topups"), t.once("bookings"),
                                         t["users"], t["wallets"])
-    folded = fold_all(events, _opening_balances(t["wallets"]))
+    folded = fold_all(events, _opening_balances(t["wallets"]), once=once)
     from_fold = folded.where(F.col("kind") == PAYMENT).select(
         F.col("id").alias("payment_id"), "accepted", "reason", "rewarded_user")
     return from_fold.unionByName(decided), folded, events
@@ -313,7 +320,8 @@ def settle(t) -> tuple[DataFrame, DataFrame, DataFrame]:
 SETTLEMENT_COLUMNS = ("payment_id", "accepted", "reason", "rewarded_user")
 
 
-def settle_payments(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
+def settle_payments(spark: SparkSession, source, out_root: str | None = None,
+                    once: bool = False) -> DataFrame:
     """Replay payments and top-ups against wallet balances and store every effect.
 
     Writes a new version with the payments and their accepted flag, booking statuses
@@ -322,7 +330,7 @@ def settle_payments(spark: SparkSession, source, out_root: str | None = None) ->
     ``payment_id, accepted, reason, rewarded_user`` read back from it.
     """
     t = load_tables(spark, source)
-    outcomes, folded, events = settle(t)
+    outcomes, folded, events = settle(t, once)
     outcomes = outcomes.checkpoint()
     payments = t.once("payments").join(outcomes, "payment_id")
     accepted_bookings = (payments.where("accepted").select("booking_id").distinct()

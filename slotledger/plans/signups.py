@@ -48,19 +48,25 @@ FROM users
 """
 
 
-def stored_codes(users: DataFrame) -> DataFrame:
-    """``user_id, referral_code, generated`` for every account."""
-    code = referral_code_for("name", "role_id", "referral_code")
+def stored_codes(users: DataFrame, explicit_ids: bool = False) -> DataFrame:
+    """``user_id, referral_code, generated`` for every account.
+
+    A code is built before the account's id is assigned, so its number is always 1000;
+    ``explicit_ids`` builds it from the id instead (``id * 739 + 1000``), as for rows
+    inserted with their id supplied.
+    """
+    code = referral_code_for("name", "role_id", "referral_code",
+                             F.col("user_id") if explicit_ids else None)
     generated = (F.col("referral_code").isNull() & (F.col("role_id") == 2)
                  & F.col("name").isNotNull())
     return users.select("user_id", code.alias("referral_code"),
                         F.coalesce(generated, F.lit(False)).alias("generated"))
 
 
-def referral_codes(spark: SparkSession, source) -> DataFrame:
+def referral_codes(spark: SparkSession, source, explicit_ids: bool = False) -> DataFrame:
     """The referral code each account keeps: the supplied one, else one built for customers."""
     t = load_tables(spark, source)
-    return stored_codes(t["users"])
+    return stored_codes(t["users"], explicit_ids)
 
 
 def _static_reason(roles: DataFrame) -> F.Column:

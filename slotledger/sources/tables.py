@@ -9,8 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from slotledger.sources.schema import PRIMARY_KEYS, REPEATING_TABLES, SCHEMAS, TABLE_NAMES
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Calendar days, hours and months are defined in UTC; align the session clock."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one table with its declared schema (``<path>/<name>.parquet``)."""
+    use_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
@@ -66,6 +73,7 @@ class Tables(Mapping):
 
 def load_tables(spark: SparkSession, source) -> Tables:
     """A ``Tables`` over a folder path, or the given ``Tables`` unchanged."""
+    use_utc(spark)
     if isinstance(source, Tables):
         return source
     return Tables(spark, path=str(source))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotledger.sources.schema import SCHEMAS
+from slotledger.sources.tables import use_utc
 
 
 def stream_path(spark: SparkSession, path: str, name: str) -> str:
@@ -23,6 +24,7 @@ def stream_path(spark: SparkSession, path: str, name: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

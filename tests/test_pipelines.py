@@ -8,7 +8,7 @@ import pytest
 from serial_models import referral_code, register_serial, settle_serial
 from support import data_dir, make_tables
 
-from slotledger.plans import settlement, signups
+from slotledger.plans import intake, settlement, signups
 
 
 def _frame(path, name):
@@ -102,3 +102,48 @@ def test_repeat_payment_on_first_booking_rewards_again(spark):
     t = make_tables(spark, users=users, bookings=bookings, payments=payments)
     got = {r.payment_id: r.rewarded_user for r in settlement.settle(t)[0].collect()}
     assert got == {1: 1, 2: 1, 3: None, 4: None}
+
+
+def test_reward_once_pays_only_for_the_first_confirmation(spark):
+    users = [(1, "A", None, "x", "a@x", 2, None, None, T0),
+             (2, "B", None, "x", "b@x", 2, 1, None, T0)]
+    bookings = [(1, 2, 1, datetime.date(2025, 7, 1), Decimal("100"), "pending", None, T0)]
+    payments = [(1, 1, Decimal("5"), "paid", "CARD", _at(1)),
+                (2, 1, Decimal("5"), "paid", "CARD", _at(2))]
+    t = make_tables(spark, users=users, bookings=bookings, payments=payments)
+    every = {r.payment_id: r.rewarded_user for r in settlement.settle(t)[0].collect()}
+    once = {r.payment_id: r.rewarded_user for r in settlement.settle(t, once=True)[0].collect()}
+    assert every == {1: 1, 2: 1}
+    assert once == {1: 1, 2: None}
+
+
+def test_codes_from_explicit_ids(spark):
+    t = make_tables(spark, users=[(3, "Ada King Noel", None, "x", "a@x", 2, None, None, T0)])
+    got = [r.referral_code for r in signups.referral_codes(spark, t, explicit_ids=True).collect()]
+    assert got == ["ADANO3217"]
+
+
+def test_cancelled_holder_blocks_unless_rebooking_is_allowed(spark, tmp_path):
+    day = datetime.date(2025, 7, 1)
+    users = [(1, "A", None, "x", "a@x", 2, None, None, T0)]
+    slots = [(1, 1, 6 * 3600, 7 * 3600)]
+    bookings = [(1, 1, 1, day, None, "cancelled", None, _at(1)),
+                (2, 1, 1, day, None, "pending", None, _at(2)),
+                (3, 1, 1, day, None, "pending", None, _at(3))]
+    t = make_tables(spark, users=users, slots=slots, bookings=bookings,
+                    venues=[(1, None, "V", None, None, T0)])
+    strict = {r.booking_id: r.reason for r in
+              intake.create_bookings(spark, t, out_root=str(tmp_path / "a")).collect()}
+    rebook = {r.booking_id: r.reason for r in
+              intake.create_bookings(spark, t, out_root=str(tmp_path / "b"), allow_rebook=True).collect()}
+    assert strict == {1: None, 2: "duplicate_key", 3: "duplicate_key"}
+    assert rebook == {1: None, 2: None, 3: "slot_reserved"}
+
+
+def test_update_where_evaluates_the_condition_once(spark):
+    from pyspark.sql import functions as F
+
+    from slotledger.functions import update_where
+    df = spark.createDataFrame([(1, "pending"), (2, "confirmed"), (3, None)], "id long, status string")
+    out = update_where(df, F.col("status") == "pending", {"status": "cancelled", "id": F.col("id") * 10})
+    assert sorted(out.collect()) == sorted([(10, "cancelled"), (2, "confirmed"), (3, None)])
