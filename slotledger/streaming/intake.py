@@ -30,6 +30,7 @@ from slotledger.streaming.sinks import (
     BATCH_MARKER,
     batch_folder,
     batch_written,
+    compact,
     read_batches,
     run_available,
 )
@@ -81,6 +82,7 @@ def place_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
     _write(spark, new_holders, f"{folder}/held", batch_id)
     # Written last: the outcome marker is what marks the batch as done.
     _write(spark, decided.select(*OUTCOME_SCHEMA.names), f"{folder}/outcomes", batch_id)
+    compact(spark, f"{folder}/held", HELD_SCHEMA, batch_id)
 
 
 def run_booking_stream(requests: DataFrame, dims: dict, folder: str, checkpoint: str):

@@ -32,6 +32,7 @@ from slotledger.streaming.sinks import (
     BATCH_MARKER,
     batch_folder,
     batch_written,
+    compact,
     latest_per_key,
     read_batches,
     run_available,
@@ -110,6 +111,8 @@ def settle_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
     _write(spark, fresh.select("kind", "id").distinct(), f"{folder}/seen", batch_id)
     # Written last: the outcome marker is what marks the batch as done.
     _write(spark, outcomes, f"{folder}/outcomes", batch_id)
+    compact(spark, f"{folder}/accounts", ACCOUNT_SCHEMA, batch_id, keys=["user_id"])
+    compact(spark, f"{folder}/seen", SEEN_SCHEMA, batch_id)
 
 
 def run_settlement_stream(events: DataFrame, dims: dict, folder: str, checkpoint: str):

@@ -23,6 +23,7 @@ from slotledger.streaming.sinks import (
     BATCH_MARKER,
     batch_folder,
     batch_written,
+    compact,
     read_batches,
     run_available,
 )
@@ -73,6 +74,7 @@ def register_batch(spark: SparkSession, batch: DataFrame, roles: DataFrame, fold
     # The outcomes marker is written last: it is what marks the batch as done.
     result.write.mode("overwrite").parquet(batch_folder(f"{folder}/outcomes", batch_id))
     write_marker(spark, batch_folder(f"{folder}/outcomes", batch_id), BATCH_MARKER)
+    compact(spark, f"{folder}/users", SCHEMAS["users"], batch_id)
 
 
 def run_signup_stream(signups: DataFrame, roles: DataFrame, folder: str, checkpoint: str):

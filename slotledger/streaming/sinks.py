@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slotledger.sources.snapshot import has_marker, write_marker
 
@@ -31,23 +32,75 @@ def batch_written(spark: SparkSession, folder: str, batch_id: int) -> bool:
     return has_marker(spark, batch_folder(folder, batch_id), BATCH_MARKER)
 
 
-def finished_batches(spark: SparkSession, folder: str) -> list[str]:
-    """Folders of the batches whose marker exists."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/batch=*")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    paths = [str(st.getPath().toString()) for st in found]
-    return sorted(p for p in paths if has_marker(spark, p, BATCH_MARKER))
+COMPACT_EVERY = 20
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(st.getPath().toString()) for st in (fs.globStatus(jpath) or [])]
+
+
+def _number(path: str) -> int:
+    return int(path.rstrip("/").rsplit("=", 1)[1])
+
+
+def finished_batches(spark: SparkSession, folder: str, after: int = -1) -> list[str]:
+    """Folders of the batches numbered above ``after`` whose marker exists."""
+    paths = _glob(spark, f"{folder.rstrip('/')}/batch=*")
+    return sorted(p for p in paths
+                  if _number(p) > after and has_marker(spark, p, BATCH_MARKER))
+
+
+def latest_compaction(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """The newest finished compaction: ``(last batch it covers, folder)``."""
+    done = [p for p in _glob(spark, f"{folder.rstrip('/')}/compact=*")
+            if has_marker(spark, p, BATCH_MARKER)]
+    if not done:
+        return -1, None
+    best = max(done, key=_number)
+    return _number(best), best
 
 
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Rows of all finished batches, with their ``batch`` number as a column."""
-    paths = finished_batches(spark, folder)
-    if not paths:
+    """Rows of all finished batches, with their ``batch`` number as a column.
+
+    Reads the newest compaction (if any) and the batches written after it.
+    """
+    upto, compacted = latest_compaction(spark, folder)
+    parts = []
+    if compacted is not None:
+        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+        parts.append(spark.read.schema(with_batch).parquet(compacted))
+    paths = finished_batches(spark, folder, after=upto)
+    if paths:
+        parts.append(spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+                          .withColumn("batch", F.col("batch").cast("long")))
+    if not parts:
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
-    return (spark.read.schema(schema).option("basePath", folder).parquet(*paths)
-                 .withColumn("batch", F.col("batch").cast("long")))
+    out = parts[0].select(*schema.names, "batch") if "batch" not in schema.names else parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
+def compact(spark: SparkSession, folder: str, schema, batch_id: int, keys=None,
+            every: int = COMPACT_EVERY) -> None:
+    """Every ``every`` batches, rewrite a state folder as one compaction.
+
+    With ``keys`` only the latest row per key is kept (for updated states); otherwise
+    all rows are kept. Earlier batch folders stay in place and are simply no longer
+    read; a compaction is visible only once its marker exists.
+    """
+    if (batch_id + 1) % every:
+        return
+    rows = read_batches(spark, folder, schema)
+    if keys:
+        last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+        rows = rows.join(last, [*keys, "batch"])
+    target = f"{folder.rstrip('/')}/compact={batch_id}"
+    rows.write.mode("overwrite").parquet(target)
+    write_marker(spark, target, BATCH_MARKER)
 
 
 def latest_per_key(df: DataFrame, keys) -> DataFrame:
