@@ -15,7 +15,7 @@ offers carry one row per key instead of one row per booking.
 
 Every function takes ``(spark, source)``, where ``source`` is a folder of tables or a
 ``Tables``; the ``*_SQL`` constants state the same results in plain SQL over the raw
-tables and serve as test references.
+tables; the tests run them in DuckDB to check the queries.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: result normalisation and DuckDB references."""
+"""Helpers shared by the tests: result normalisation and running SQL in DuckDB."""
 
 from __future__ import annotations
 

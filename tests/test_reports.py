@@ -1,4 +1,4 @@
-"""Reports against their plain-SQL references, on generated and irregular tables."""
+"""Reports on small hand-built tables: empty input, NULL statuses, tiers, repeats."""
 
 import datetime
 from decimal import Decimal
