@@ -43,7 +43,7 @@ SELECT user_id,
          left(split_part(upper(name), ' ', 1), 3)
          || left(split_part(upper(name), ' ', len(string_split(name, ' '))), 2) || '1000'
   END AS referral_code,
-  (referral_code IS NULL AND role_id = 2 AND name IS NOT NULL) AS generated
+  COALESCE(referral_code IS NULL AND role_id = 2 AND name IS NOT NULL, false) AS generated
 FROM users
 """
 
