@@ -81,10 +81,11 @@ class _Account:
     ``confirmed`` counts distinct confirmed bookings up to 2 (only "exactly one"
     matters), and ``first_booking`` is the first one confirmed.
     """
-    __slots__ = ("user", "has_wallet", "balance", "first_booking", "confirmed")
+    __slots__ = ("user", "unit", "has_wallet", "balance", "first_booking", "confirmed")
 
-    def __init__(self, user, has_wallet, has_opening, opening, confirmed, first_booking):
+    def __init__(self, user, unit, has_wallet, has_opening, opening, confirmed, first_booking):
         self.user = user
+        self.unit = unit
         self.has_wallet = has_wallet
         self.balance = int(opening) if has_wallet and has_opening else None
         self.confirmed = int(confirmed)
@@ -92,7 +93,9 @@ class _Account:
 
 
 def fold_sorted(batches, once: bool = False):
-    """Fold account events that arrive sorted by (user_id, t, rank, id).
+    """Fold account events that arrive sorted by (user_id, chunk, t, rank, id).
+
+    A fold unit is one account, or one time chunk of a large account (``chunk``).
 
     With ``once`` a referrer is rewarded only by the payment that confirms the payer's
     first booking, not by further payments on that booking.
@@ -104,6 +107,7 @@ def fold_sorted(batches, once: bool = False):
     acct = None
     for pdf in batches:
         users = pdf["user_id"].to_numpy()
+        chunks = pdf["chunk"].to_numpy()
         ids = pdf["id"].to_numpy()
         kinds = pdf["kind"].to_numpy()
         cents = pdf["cents"].to_numpy()
@@ -128,10 +132,11 @@ def fold_sorted(batches, once: bool = False):
 
         for n in range(len(users)):
             user = int(users[n])
-            if acct is None or acct.user != user:
+            unit = (user, int(chunks[n]))
+            if acct is None or acct.unit != unit:
                 if acct is not None:
                     close(acct)
-                acct = _Account(user, bool(has_wallet[n]), bool(has_opening[n]), opening[n],
+                acct = _Account(user, unit, bool(has_wallet[n]), bool(has_opening[n]), opening[n],
                                 init_confirmed[n], init_first[n])
             kind, eid = kinds[n], int(ids[n])
             amount = int(cents[n]) if has_amount[n] else None
@@ -226,6 +231,200 @@ def settlement_events(payments: DataFrame, topups: DataFrame, bookings: DataFram
     return events, unknown.unionByName(orphan)
 
 
+# ---------------------------------------------------------------------------
+# Large accounts: time chunks folded in parallel
+
+# Accounts with more events than this (and no referrer) are split into time chunks.
+HOT_ACCOUNT_EVENTS = 200_000
+# Target number of events per chunk of a large account.
+CHUNK_EVENTS = 50_000
+
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("chunk", T.IntegerType()),
+    T.StructField("delta", T.LongType()),
+    T.StructField("need", T.LongType()),
+    T.StructField("nullifies", T.BooleanType()),
+    T.StructField("first_paid_booking", T.LongType()),
+    T.StructField("other_booking", T.BooleanType()),
+])
+
+PLAN_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("chunk", T.IntegerType()),
+    T.StructField("mode", T.StringType()),
+    T.StructField("balance", T.LongType()),
+    T.StructField("has_balance", T.BooleanType()),
+    T.StructField("confirmed", T.IntegerType()),
+    T.StructField("first_booking", T.LongType()),
+    T.StructField("has_wallet", T.BooleanType()),
+])
+
+
+def summarize_sorted(batches):
+    """Summarise each (account, chunk) assuming every wallet payment in it is accepted.
+
+    ``delta`` is the whole-unit balance change, and ``need`` the smallest opening
+    balance for which that assumption holds: every wallet payment is covered, and no
+    step takes the balance below zero before rounding (so each step's rounding does not
+    depend on the balance). A wallet payment with no amount makes the balance unknown
+    (NULL) from there on, after which nothing constrains the chunk.
+    """
+    cur = None
+    for pdf in batches:
+        users, chunks = pdf["user_id"].to_numpy(), pdf["chunk"].to_numpy()
+        kinds, cents = pdf["kind"].to_numpy(), pdf["cents"].to_numpy()
+        has_amount, wallet = pdf["has_amount"].to_numpy(), pdf["is_wallet"].to_numpy()
+        bookings = pdf["booking_id"].to_numpy()
+        out = []
+        for n in range(len(users)):
+            unit = (int(users[n]), int(chunks[n]))
+            if cur is None or cur[0] != unit:
+                if cur is not None:
+                    out.append(_summary_row(cur))
+                cur = [unit, 0, None, False, None, False]
+            kind = kinds[n]
+            if kind == PAYMENT:
+                booking = int(bookings[n])
+                if cur[4] is None:
+                    cur[4] = booking
+                elif booking != cur[4]:
+                    cur[5] = True
+            if cur[3]:
+                continue
+            delta = cur[1]
+            if kind == TOPUP:
+                x = int(cents[n])
+                bound = -(x // 100) - delta
+                cur[2] = bound if cur[2] is None else max(cur[2], bound)
+                cur[1] = delta + (x + 50) // 100
+            elif kind == REWARD:
+                cur[1] = delta + REFERRAL_REWARD
+            elif bool(wallet[n]):
+                if not has_amount[n]:
+                    cur[3] = True
+                    continue
+                a = int(cents[n])
+                bound = -((-a) // 100) - delta
+                cur[2] = bound if cur[2] is None else max(cur[2], bound)
+                cur[1] = delta + (50 - a) // 100
+        yield _summary_frame(out)
+    if cur is not None:
+        yield _summary_frame([_summary_row(cur)])
+
+
+def _summary_row(cur):
+    (user, chunk), delta, need, nullifies, first, other = cur
+    return (user, chunk, delta, need, nullifies, first, other)
+
+
+def _summary_frame(rows) -> pd.DataFrame:
+    cols = list(zip(*rows)) if rows else [[] for _ in SUMMARY_SCHEMA.fields]
+    types = {"user_id": "Int64", "chunk": "Int32", "delta": "Int64", "need": "Int64",
+             "nullifies": "boolean", "first_paid_booking": "Int64", "other_booking": "boolean"}
+    return pd.DataFrame({f.name: pd.array(list(v), dtype=types[f.name])
+                         for f, v in zip(SUMMARY_SCHEMA.fields, cols)})
+
+
+def plan_account(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Scan one large account's chunk summaries in time order.
+
+    Gives each chunk its opening state while the opening balance clears the chunk's
+    ``need`` (such chunks fold in parallel). From the first chunk that does not, the
+    rest of the account is folded in order from that chunk's opening state.
+    """
+    pdf = pdf.sort_values("chunk")
+    first = pdf.iloc[0]
+    user, has_wallet = int(first["user_id"]), bool(first["has_wallet"])
+    balance = (int(first["opening"]) if has_wallet and not pd.isna(first["opening"])
+               and bool(first["has_opening"]) else None)
+    confirmed = int(first["confirmed"])
+    booking = int(first["first_booking"]) if confirmed else None
+    rows, slow = [], False
+    for chunk, delta, need, nullifies, paid, other in zip(
+            pdf["chunk"], pdf["delta"], pdf["need"], pdf["nullifies"], pdf["first_paid_booking"],
+            pdf["other_booking"]):
+        if slow:
+            continue
+        if balance is None or pd.isna(need) or balance >= int(need):
+            rows.append((user, int(chunk), "fast", balance, balance is not None, confirmed, booking,
+                         has_wallet))
+            if balance is not None:
+                balance = None if bool(nullifies) else balance + int(delta)
+            if not pd.isna(paid):
+                if confirmed == 0:
+                    confirmed, booking = 1, int(paid)
+                if confirmed == 1 and (bool(other) or int(paid) != booking):
+                    confirmed = 2
+        else:
+            slow = True
+            rows.append((user, int(chunk), "slow", balance, True, confirmed, booking, has_wallet))
+    if not slow:
+        rows.append((user, -1, "final", balance, balance is not None, confirmed, booking, has_wallet))
+    types = {"user_id": "Int64", "chunk": "Int32", "balance": "Int64", "has_balance": "boolean",
+             "confirmed": "Int32", "first_booking": "Int64", "has_wallet": "boolean"}
+    cols = list(zip(*rows))
+    return pd.DataFrame({f.name: (pd.array(list(v), dtype=types[f.name]) if f.name in types
+                                  else list(v)) for f, v in zip(PLAN_SCHEMA.fields, cols)})
+
+
+def _sorted_units(events: DataFrame) -> DataFrame:
+    return (events.repartition(F.xxhash64("user_id", "chunk"))
+                  .sortWithinPartitions("user_id", "chunk", "t", "rank", "id"))
+
+
+def _with_state(events: DataFrame, plan: DataFrame) -> DataFrame:
+    """Events with the opening state the plan assigns to their unit."""
+    return events.drop("opening", "has_opening", "confirmed", "first_booking", "has_wallet").join(
+        plan.select("user_id", "chunk",
+                    F.coalesce(F.col("balance"), F.lit(0)).alias("opening"),
+                    F.col("has_balance").alias("has_opening"), "has_wallet", "confirmed",
+                    F.coalesce(F.col("first_booking"), F.lit(0)).alias("first_booking")),
+        ["user_id", "chunk"])
+
+
+def fold_large(events: DataFrame, sizes: DataFrame, chunk_events: int) -> DataFrame:
+    """Fold large accounts (no referrer) chunk by chunk.
+
+    Events are cut into time chunks of about ``chunk_events``. Each chunk is summarised
+    in parallel; a scan over one account's summaries (a few rows per chunk) fixes every
+    chunk's opening balance as long as chunks keep the balance clear of their guards,
+    and those chunks fold in parallel. The remaining suffix, if any, folds in order.
+    The results equal folding the whole account in order.
+    """
+    micros = F.unix_micros("t")
+    pieces = F.ceil(F.col("_n") / F.lit(chunk_events))
+    width = F.floor((F.unix_micros("_t1") - F.unix_micros("_t0")) / pieces) + 1
+    chunk = F.least(F.floor((micros - F.unix_micros("_t0")) / width), pieces - 1).cast("int")
+    ev = (events.drop("chunk").join(sizes.select("user_id", "_n", "_t0", "_t1"), "user_id")
+                .withColumn("chunk", chunk).drop("_n", "_t0", "_t1")).checkpoint()
+    summaries = _sorted_units(ev).mapInPandas(summarize_sorted, SUMMARY_SCHEMA)
+    openings = (ev.groupBy("user_id")
+                  .agg(F.first("has_wallet").alias("has_wallet"), F.first("opening").alias("opening"),
+                       F.first("has_opening").alias("has_opening"),
+                       F.first("confirmed").alias("confirmed"),
+                       F.first("first_booking").alias("first_booking")))
+    plan = (summaries.join(openings, "user_id").groupBy("user_id")
+                     .applyInPandas(plan_account, PLAN_SCHEMA)).checkpoint()
+    fast = _with_state(ev, plan.where(F.col("mode") == "fast"))
+    first_slow = plan.where(F.col("mode") == "slow").select(
+        "user_id", F.col("chunk").alias("_from"), "balance", "has_balance", "confirmed",
+        "first_booking", "has_wallet")
+    rest = (ev.join(first_slow.select("user_id", "_from"), "user_id")
+              .where(F.col("chunk") >= F.col("_from")).drop("_from")
+              .withColumn("chunk", F.lit(-1)))
+    rest = _with_state(rest, first_slow.withColumn("chunk", F.lit(-1)).drop("_from"))
+    fast_rows = (_sorted_units(fast).mapInPandas(fold_sorted, FOLD_SCHEMA)
+                 .where(F.col("kind") != "closing"))
+    rest_rows = _sorted_units(rest).mapInPandas(fold_sorted, FOLD_SCHEMA)
+    closing = plan.where(F.col("mode") == "final").select(
+        "user_id", F.lit(None).cast("long").alias("id"), F.lit("closing").alias("kind"),
+        F.lit(None).cast("boolean").alias("accepted"), F.lit(None).cast("string").alias("reason"),
+        F.lit(None).cast("long").alias("rewarded_user"), "balance", "has_wallet", "confirmed",
+        "first_booking")
+    return fast_rows.unionByName(rest_rows).unionByName(closing)
+
+
 def _with_openings(events: DataFrame, openings: DataFrame) -> DataFrame:
     """Events with the account's opening balance, in the flat, NULL-free form the fold reads."""
     e = events.join(openings, "user_id", "left")
@@ -240,10 +439,11 @@ def _with_openings(events: DataFrame, openings: DataFrame) -> DataFrame:
         F.coalesce(F.col("opening"), F.lit(0)).alias("opening"),
         F.col("opening").isNotNull().alias("has_opening"),
         F.coalesce(F.col("confirmed"), F.lit(0)).alias("confirmed"),
-        F.coalesce(F.col("first_booking"), F.lit(0)).alias("first_booking"))
+        F.coalesce(F.col("first_booking"), F.lit(0)).alias("first_booking"),
+        F.lit(0).alias("chunk"))
 
 
-def _fold(events: DataFrame, once: bool = False) -> DataFrame:
+def _fold_units(events: DataFrame, once: bool = False) -> DataFrame:
     """Hash-partition by account, sort each partition by time, and stream it through the fold.
 
     The fold needs every event of an account in one sorted run. Partitioning by a hash
@@ -251,12 +451,28 @@ def _fold(events: DataFrame, once: bool = False) -> DataFrame:
     the whole input: Spark may otherwise skip a repartition when the inputs of a union
     already report partitioning on the account, leaving one account's rows apart.
     """
-    ordered = (events.repartition(F.xxhash64("user_id"))
-                     .sortWithinPartitions("user_id", "t", "rank", "id"))
+    ordered = (events.repartition(F.xxhash64("user_id", "chunk"))
+                     .sortWithinPartitions("user_id", "chunk", "t", "rank", "id"))
     fold = functools.partial(fold_sorted, once=once) if once else fold_sorted
     return ordered.mapInPandas(fold, FOLD_SCHEMA)
 
 
+def _fold(events: DataFrame, once: bool = False, hot_events: int | None = None,
+          chunk_events: int | None = None) -> DataFrame:
+    """Fold every account; large accounts without a referrer go through ``fold_large``."""
+    hot_events = HOT_ACCOUNT_EVENTS if hot_events is None else hot_events
+    sizes = events.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.col("has_referrer").cast("int")).alias("_ref"),
+        F.min("t").alias("_t0"), F.max("t").alias("_t1"))
+    hot = sizes.where((F.col("_n") > hot_events) & (F.col("_ref") == 0)).checkpoint()
+    if hot.isEmpty():
+        return _fold_units(events, once)
+    normal = _fold_units(events.join(hot.select("user_id"), "user_id", "left_anti"), once)
+    large = fold_large(events.join(hot, "user_id", "left_semi"), hot,
+                       chunk_events or CHUNK_EVENTS)
+    return normal.unionByName(large)
+
+
 def _reward_events(folded: DataFrame, events: DataFrame) -> DataFrame:
     """Rewards paid to other accounts, as timed credit events of the referrer.
 
@@ -275,7 +491,8 @@ def _reward_events(folded: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUNDS,
-             once: bool = False) -> DataFrame:
+             once: bool = False, hot_events: int | None = None,
+             chunk_events: int | None = None) -> DataFrame:
     """Fold every account, repeating until the set of cross-account rewards is stable.
 
     Round one folds all accounts without rewards. Each later round refolds only the
@@ -285,7 +502,7 @@ def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUND
     spark = events.sparkSession
     checkpoint_dir(spark)
     base = _with_openings(events, openings).checkpoint()
-    folded = _fold(base, once).checkpoint()
+    folded = _fold(base, once, hot_events, chunk_events).checkpoint()
     rewards = _reward_events(folded, base).checkpoint()
     applied = rewards.limit(0)
     for _ in range(max_rounds):
@@ -297,7 +514,7 @@ def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUND
             return folded
         inputs = base.join(changed, "user_id", "left_semi").unionByName(
             _with_openings(rewards.join(changed, "user_id", "left_semi").drop("payer"), openings))
-        refolded = _fold(inputs, once).checkpoint()
+        refolded = _fold(inputs, once, hot_events, chunk_events).checkpoint()
         folded = folded.join(changed, "user_id", "left_anti").unionByName(refolded).checkpoint()
         applied = rewards
         payers = changed.select(F.col("user_id").alias("payer"))
@@ -306,12 +523,14 @@ def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUND
     raise RuntimeError(f"reward settlement did not settle in {max_rounds} rounds")
 
 
-def settle(t, once: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+def settle(t, once: bool = False, hot_events: int | None = None,
+           chunk_events: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(outcomes, folded, events)`` for the tables in ``t``."""
     payments = t.once("payments")
     events, decided = settlement_events(payments, t.once("topups"), t.once("bookings"),
                                         t["users"], t["wallets"])
-    folded = fold_all(events, _opening_balances(t["wallets"]), once=once)
+    folded = fold_all(events, _opening_balances(t["wallets"]), once=once,
+                      hot_events=hot_events, chunk_events=chunk_events)
     from_fold = folded.where(F.col("kind") == PAYMENT).select(
         F.col("id").alias("payment_id"), "accepted", "reason", "rewarded_user")
     return from_fold.unionByName(decided), folded, events

@@ -147,3 +147,36 @@ def test_update_where_evaluates_the_condition_once(spark):
     df = spark.createDataFrame([(1, "pending"), (2, "confirmed"), (3, None)], "id long, status string")
     out = update_where(df, F.col("status") == "pending", {"status": "cancelled", "id": F.col("id") * 10})
     assert sorted(out.collect()) == sorted([(10, "cancelled"), (2, "confirmed"), (3, None)])
+
+
+def _fold_rows(folded):
+    return sorted((tuple(r) for r in folded.select(
+        "user_id", "id", "kind", "accepted", "rewarded_user", "balance", "has_wallet",
+        "confirmed", "first_booking").collect()), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_chunked_fold_of_large_accounts_equals_the_ordered_fold(spark, folder):
+    from slotledger.sources.tables import load_tables
+    t = load_tables(spark, data_dir(folder))
+    _, ordered, _ = settlement.settle(t)
+    _, chunked, _ = settlement.settle(t, hot_events=5, chunk_events=3)
+    assert _fold_rows(chunked) == _fold_rows(ordered)
+
+
+def test_chunked_fold_runs_low_then_loses_track_of_the_balance(spark):
+    users = [(1, "Ann", None, "x", "a@x", 2, None, None, T0)]
+    bookings = [(b, 1, b, datetime.date(2025, 7, 1), Decimal("1"), "pending", None, T0)
+                for b in range(1, 13)]
+    amounts = ["30", "30", "30.50", "20", "5", "60", "10", None, "99", "0.49", "1", "2"]
+    payments = [(i + 1, i + 1, None if a is None else Decimal(a), "paid", "WALLET", _at(10 * i))
+                for i, a in enumerate(amounts)]
+    # A negative top-up and a top-up landing between payments.
+    topups = [(1, 1, Decimal("-3.50"), _at(15)), (2, 1, Decimal("40.49"), _at(35))]
+    t = make_tables(spark, users=users, bookings=bookings, payments=payments, topups=topups,
+                    wallets=[(1, 1, 100)])
+    _, ordered, _ = settlement.settle(t)
+    _, chunked, _ = settlement.settle(t, hot_events=2, chunk_events=2)
+    assert _fold_rows(chunked) == _fold_rows(ordered)
+    refused = [r.id for r in ordered.where("kind = 'payment' AND NOT accepted").collect()]
+    assert refused
