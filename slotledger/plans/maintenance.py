@@ -131,13 +131,17 @@ def top_up_wallets(spark: SparkSession, source, out_root: str | None = None) ->
     return spark.read.parquet(f"{folder}/wallets.parquet").select("wallet_id", "user_id", "amount")
 
 
-def write_snapshot(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
+def write_snapshot(spark: SparkSession, source, out_root: str | None = None,
+                   once: bool = False) -> DataFrame:
     """Write all twelve tables, unchanged, as a new clustered version with a marker.
 
+    With ``once`` repeated deliveries of bookings, payments and top-ups are written once,
+    giving a clean snapshot that later reports can read without de-duplicating again.
     Returns rows written per table, counted from the written files.
     """
     t = load_tables(spark, source)
-    folder = write_version(spark, {name: t[name] for name in TABLE_NAMES},
+    frames = {name: (t.once(name) if once else t[name]) for name in TABLE_NAMES}
+    folder = write_version(spark, frames,
                            new_run_dir(spark, "write_snapshot", out_root))
     for name in TABLE_NAMES:
         read_version(spark, folder, name)
