@@ -395,7 +395,9 @@ def fold_large(events: DataFrame, sizes: DataFrame, chunk_events: int) -> DataFr
     micros = F.unix_micros("t")
     pieces = F.ceil(F.col("_n") / F.lit(chunk_events))
     width = F.floor((F.unix_micros("_t1") - F.unix_micros("_t0")) / pieces) + 1
-    chunk = F.least(F.floor((micros - F.unix_micros("_t0")) / width), pieces - 1).cast("int")
+    # Clamped at both ends: reward events of later rounds may fall outside the span.
+    chunk = F.greatest(F.lit(0), F.least(F.floor((micros - F.unix_micros("_t0")) / width),
+                                         pieces - 1)).cast("int")
     ev = (events.drop("chunk").join(sizes.select("user_id", "_n", "_t0", "_t1"), "user_id")
                 .withColumn("chunk", chunk).drop("_n", "_t0", "_t1")).checkpoint()
     summaries = _sorted_units(ev).mapInPandas(summarize_sorted, SUMMARY_SCHEMA)
@@ -457,18 +459,24 @@ def _fold_units(events: DataFrame, once: bool = False) -> DataFrame:
     return ordered.mapInPandas(fold, FOLD_SCHEMA)
 
 
-def _fold(events: DataFrame, once: bool = False, hot_events: int | None = None,
-          chunk_events: int | None = None) -> DataFrame:
-    """Fold every account; large accounts without a referrer go through ``fold_large``."""
+def large_accounts(events: DataFrame, hot_events: int | None = None) -> DataFrame | None:
+    """Accounts with more than ``hot_events`` events and no referrer, with their event
+    count and time span; ``None`` when there are none."""
     hot_events = HOT_ACCOUNT_EVENTS if hot_events is None else hot_events
     sizes = events.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_n"), F.max(F.col("has_referrer").cast("int")).alias("_ref"),
         F.min("t").alias("_t0"), F.max("t").alias("_t1"))
     hot = sizes.where((F.col("_n") > hot_events) & (F.col("_ref") == 0)).checkpoint()
-    if hot.isEmpty():
+    return None if hot.isEmpty() else hot
+
+
+def _fold(events: DataFrame, once: bool = False, hot: DataFrame | None = None,
+          chunk_events: int | None = None) -> DataFrame:
+    """Fold every account; the ``hot`` accounts go through ``fold_large``."""
+    if hot is None:
         return _fold_units(events, once)
     normal = _fold_units(events.join(hot.select("user_id"), "user_id", "left_anti"), once)
-    large = fold_large(events.join(hot, "user_id", "left_semi"), hot,
+    large = fold_large(events.join(hot.select("user_id"), "user_id", "left_semi"), hot,
                        chunk_events or CHUNK_EVENTS)
     return normal.unionByName(large)
 
@@ -502,7 +510,8 @@ def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUND
     spark = events.sparkSession
     checkpoint_dir(spark)
     base = _with_openings(events, openings).checkpoint()
-    folded = _fold(base, once, hot_events, chunk_events).checkpoint()
+    hot = large_accounts(base, hot_events)
+    folded = _fold(base, once, hot, chunk_events).checkpoint()
     rewards = _reward_events(folded, base).checkpoint()
     applied = rewards.limit(0)
     for _ in range(max_rounds):
@@ -514,7 +523,7 @@ def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUND
             return folded
         inputs = base.join(changed, "user_id", "left_semi").unionByName(
             _with_openings(rewards.join(changed, "user_id", "left_semi").drop("payer"), openings))
-        refolded = _fold(inputs, once, hot_events, chunk_events).checkpoint()
+        refolded = _fold(inputs, once, hot, chunk_events).checkpoint()
         folded = folded.join(changed, "user_id", "left_anti").unionByName(refolded).checkpoint()
         applied = rewards
         payers = changed.select(F.col("user_id").alias("payer"))
