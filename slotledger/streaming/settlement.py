@@ -39,9 +39,6 @@ from slotledger.streaming.sinks import (
 )
 from slotledger.streaming.sources import read_stream
 
-EVENT_COLUMNS = ("kind", "id", "booking_id", "user_id", "amount", "status", "payment_method",
-                 "created_at")
-
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("payment_id", T.LongType()),
     T.StructField("accepted", T.BooleanType()),
