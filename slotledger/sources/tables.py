@@ -11,7 +11,7 @@ from slotledger.sources.schema import PRIMARY_KEYS, REPEATING_TABLES, SCHEMAS, T
 
 def use_utc(spark: SparkSession) -> None:
     """Calendar days, hours and months are defined in UTC; align the session clock."""
-    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
