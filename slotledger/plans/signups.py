@@ -213,14 +213,16 @@ def register_users(spark: SparkSession, source, out_root: str | None = None) ->
                              ["created_at", "user_id"], "wallet_id")
     wallets = wallet_rows.select("wallet_id", "user_id", F.col("bonus").cast("int").alias("amount"))
     rewarded = accepted.where(F.col("bonus") > 0).select("user_id", "referred_by", "created_at", "bonus")
-    referral_rows = assign_ids(rewarded, ["created_at", "user_id"], "referral_id")
-    referrals = referral_rows.select(
+    # Referrals and their bonus credits are numbered over the same rows in the same
+    # order, and both stores start empty, so one numbering serves both.
+    numbered = assign_ids(rewarded, ["created_at", "user_id"], "referral_id")
+    referrals = numbered.select(
         "referral_id", F.col("referred_by").alias("referrer_id"),
         F.col("user_id").alias("referred_user_id"), F.lit(0).alias("reward_amount"),
         F.lit("pending").alias("status"))
-    ledger = assign_ids(rewarded, ["created_at", "user_id"], "txn_id").select(
-        "txn_id", "user_id", F.col("bonus").alias("amount"), F.lit("credit").alias("type"),
-        F.lit(BONUS_DESCRIPTION).alias("description"), "created_at")
+    ledger = numbered.select(
+        F.col("referral_id").alias("txn_id"), "user_id", F.col("bonus").alias("amount"),
+        F.lit("credit").alias("type"), F.lit(BONUS_DESCRIPTION).alias("description"), "created_at")
     rejected = result.where(~F.col("accepted")).select("user_id", "reason")
     folder = write_version(spark, {
         "users": stored_users, "wallets": wallets, "referrals": referrals,
