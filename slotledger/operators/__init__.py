@@ -1,0 +1 @@
+"""Reusable Spark building blocks: de-duplicated facts, pricing, offers, ids, graph loops."""
