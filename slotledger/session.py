@@ -18,6 +18,10 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Long sessions run many iterative jobs: release shuffle files, broadcasts and
+    # checkpoints of finished jobs promptly instead of every 30 minutes.
+    "spark.cleaner.periodicGC.interval": "2min",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 OUTPUT_DIR_CONF = "spark.slotledger.output.dir"
