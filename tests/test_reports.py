@@ -52,3 +52,15 @@ def test_repeated_deliveries_count_once(spark):
     assert rows_of(R.total_revenue(spark, t)) == [(200.0,)]
     assert rows_of(R.top_customers(spark, t)) == [("Ram", 300.0)]
     assert rows_of(R.customer_tiers(spark, t)) == [("Ram", 500.0, "SILVER")]
+
+
+def test_months_are_utc_whatever_the_session_zone(spark):
+    from slotledger.plans import analytics
+    late = datetime.datetime(2025, 5, 31, 23, 30, tzinfo=datetime.timezone.utc)
+    t = _tables(spark, payments=[(1, 1, Decimal("10"), "paid", "UPI", late)])
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = rows_of(analytics.monthly_revenue(spark, t))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows == [("2025-05-01", 1, 1, 10.0)]
