@@ -103,11 +103,23 @@ class Words:
         return places, kinds, bounds, words
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The words from some count on, at most ``limit``.
+
+    The least count follows from how many words there are on each step of a logarithmic scale,
+    so only the words asked for leave Spark, however many partitions there are.
+    """
+    step = F.floor(F.log2("n") * 16)
+    steps = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).toPandas()
+    fitting = steps["step"][steps["count"].cumsum() <= limit]
+    return counts.where(step >= int(fitting.min()) if len(fitting) else F.lit(False))
+
+
 def learn_words(documents: DataFrame) -> tuple[DataFrame, Words]:
     """The table of all word counts, and the bounded part of it that travels with a model."""
     counts = word_counts(documents).checkpoint()
     texts = documents.count()
-    top = counts.orderBy(F.desc("n"), "word").limit(LISTED).toPandas()
+    top = most_frequent(counts, LISTED).toPandas().sort_values(["n", "word"], ascending=[False, True])
     listed = [bytes(w) for w in top["word"]]
     ending = F.crc32(F.substring(F.col("word"), -2, 2)) % ENDINGS
     sums = counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
