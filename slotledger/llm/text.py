@@ -127,13 +127,14 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit: int,
                     id_column: str = "doc_id") -> DataFrame:
-    """``documents`` that carry a label, with it as column ``label``: at most ``limit`` rows.
+    """``documents`` that carry a label, with it as column ``label``: about ``limit`` rows.
 
     Rows are picked by a hash of their id, the same on every run. Only ids and labels of
-    the picked rows are broadcast, so the size is bounded by ``limit``; texts stay in place.
+    the picked rows are broadcast, so their size follows ``limit``; texts stay in place.
     Columns returned: id, ``text``, ``label``.
     """
-    picked = (labels.where(F.col(id_column).isNotNull() & F.col(label).isNotNull())
-              .groupBy(id_column).agg(F.max(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64(F.col(id_column)), F.col(id_column)).limit(limit))
+    known = labels.where(F.col(id_column).isNotNull() & F.col(label).isNotNull())
+    share = min(1.0, limit / max(1, known.count()))
+    picked = (known.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < int(share * (1 << 30)))
+              .groupBy(id_column).agg(F.max(label).cast("int").alias("label")))
     return documents.select(id_column, "text").join(F.broadcast(picked), id_column)
