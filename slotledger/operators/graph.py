@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from slotledger.session import checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def follow_to_end(nodes: DataFrame) -> DataFrame:
     """Walk each node's pointer chain to its end.
@@ -33,9 +31,7 @@ def follow_to_end(nodes: DataFrame) -> DataFrame:
         F.when(done, F.col("node")).alias("end"),
         F.when(done, F.col("stop")).alias("stop")).checkpoint()
     pending = state.where(F.col("jump").isNotNull()).count()
-    for _ in range(MAX_ROUNDS):
-        if pending == 0:
-            break
+    while pending:
         hop = state.select(F.col("node").alias("jump"), F.col("jump").alias("_hj"),
                            F.col("steps").alias("_hs"), F.col("end").alias("_he"),
                            F.col("stop").alias("_hstop"))
@@ -65,9 +61,7 @@ def walk_until_repeat(starts: DataFrame, nodes: DataFrame) -> DataFrame:
     nxt = nodes.select(F.col("node").alias("cur"), F.col("next").alias("_nx"))
     walk = starts.select("node", F.col("node").alias("cur"), F.array("node").alias("path"),
                          F.lit(0).alias("steps"), F.lit(False).alias("done")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        if walk.where(~F.col("done")).isEmpty():
-            break
+    while not walk.where(~F.col("done")).isEmpty():
         stepped = walk.join(nxt, "cur", "left")
         stops = F.col("_nx").isNull() | F.array_contains("path", F.col("_nx"))
         go = ~F.col("done") & ~stops
@@ -92,7 +86,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
     e = edges.select("node", "key").distinct().checkpoint()
     labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         key_label = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("_kl"))
         new = (e.join(key_label, "key").groupBy("node").agg(F.min("_kl").alias("_nl"))
                 .join(labels, "node")
@@ -101,4 +95,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if new.where("_changed").isEmpty():
             return new.select("node", F.col("label").alias("component"))
         labels = new.select("node", "label")
-    raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")

@@ -434,7 +434,7 @@ FROM p GROUP BY 1
 def monthly_revenue(spark: SparkSession, source) -> DataFrame:
     """Attempts, paid attempts and paid amount per UTC calendar month of payment time."""
     t = load_tables(spark, source)
-    p = t.once("payments").select("created_at", "status", "amount")
+    p = t.once("payments", "created_at", "status", "amount")
     paid = is_paid("status")
     return p.groupBy(_month("created_at").alias("month")).agg(
         F.count(F.lit(1)).cast("long").alias("attempts"),

@@ -48,7 +48,7 @@ FROM bookings
 def booking_statuses(spark: SparkSession, source, bookings: DataFrame | None = None) -> DataFrame:
     """Canonical status and creation time of every booking."""
     t = load_tables(spark, source)
-    b = _narrow(t.once("bookings"), bookings, "booking_id")
+    b = _narrow(t.once("bookings", "status", "created_at"), bookings, "booking_id")
     return b.select("booking_id", booking_status("status").alias("status"), "created_at")
 
 

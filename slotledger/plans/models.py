@@ -210,7 +210,7 @@ def demand_backtest(spark: SparkSession, source, horizon_days: int = HORIZON_DAY
     """Held-out check: forecast the last ``horizon_days`` of play from the weeks before.
 
     Returns the mean absolute error of the forecast and of the naive forecast that
-    repeats the same weekday of the week before, over all venues and days.
+    repeats the last known week on every day, over all venues and days.
     """
     t = load_tables(spark, source)
     end = _history_end(t)
@@ -219,14 +219,12 @@ def demand_backtest(spark: SparkSession, source, horizon_days: int = HORIZON_DAY
     fc = _seasonal_forecast(t, daily, cut, F.date_add(cut, 1), F.date_add(cut, horizon_days))
     actual = fc.join(daily, ["venue_id", "day"], "left").withColumn(
         "bookings", F.coalesce(F.col("bookings"), F.lit(0)).cast("double"))
-    week_before = daily.select("venue_id", F.date_add("day", 7).alias("day"),
-                               F.col("bookings").cast("double").alias("_naive"))
-    naive = F.when(F.col("day") <= F.date_add(cut, 7), F.coalesce(F.col("_naive"), F.lit(0.0)))
-    scored = actual.join(week_before, ["venue_id", "day"], "left")
-    # The naive forecast may only use days of play up to the cut.
-    scored = scored.withColumn("_naive_ok", naive)
+    last_week = daily.select("venue_id", F.col("day").alias("_known"), F.col("bookings").cast("double").alias("_naive"))
+    # The same weekday in the last seven days of play up to the cut.
+    known = F.date_add(cut, F.pmod(F.datediff("day", cut) - 1, F.lit(7)) - 6)
+    scored = actual.withColumn("_known", known).join(last_week, ["venue_id", "_known"], "left")
     return scored.agg(
         F.avg(F.abs(F.col("expected_bookings") - F.col("bookings"))).alias("model_mae"),
-        F.avg(F.abs(F.coalesce(F.col("_naive_ok"), F.col("weekday_mean")) - F.col("bookings")))
+        F.avg(F.abs(F.coalesce(F.col("_naive"), F.lit(0.0)) - F.col("bookings")))
          .alias("naive_mae"),
         F.count(F.lit(1)).alias("days"))

@@ -43,7 +43,7 @@ FROM quoted
 def quote_prices(spark: SparkSession, source) -> DataFrame:
     """Price every booking from the current rules and offers (stored prices ignored)."""
     t = load_tables(spark, source)
-    b = t.once("bookings").select("booking_id", "slot_id", "booking_date")
+    b = t.once("bookings", "slot_id", "booking_date")
     q = quote(b, t["slots"], t["pricing_rules"], t["offers"])
     return q.select("booking_id", "rule_count", "base_price",
                     F.col("quote_offer_id").alias("offer_id"),
@@ -62,7 +62,7 @@ GROUP BY venue_id
 def price_drift(spark: SparkSession, source) -> DataFrame:
     """Per venue: how many stored booking prices differ from today's quote, and by how much."""
     t = load_tables(spark, source)
-    b = t.once("bookings").select("booking_id", "slot_id", "booking_date", "final_price")
+    b = t.once("bookings", "slot_id", "booking_date", "final_price")
     q = quote(b, t["slots"], t["pricing_rules"], t["offers"])
     q = q.where(F.col("venue_id").isNotNull() & F.col("final_price").isNotNull()
                 & F.col("quoted_price").isNotNull())

@@ -335,7 +335,7 @@ ORDER BY total_amount DESC NULLS LAST, payment_method NULLS FIRST
 def payment_methods(spark: SparkSession, source) -> DataFrame:
     """Payment attempts and their total per method, largest total first."""
     t = load_tables(spark, source)
-    p = t.once("payments").select("payment_method", "amount")
+    p = t.once("payments", "payment_method", "amount")
     return (p.groupBy(payment_method("payment_method").alias("payment_method"))
              .agg(F.count(F.lit(1)).cast("long").alias("transaction_count"),
                   F.sum("amount").cast(MONEY_SUM).alias("total_amount"))

@@ -565,6 +565,7 @@ def settle_payments(spark: SparkSession, source, out_root: str | None = None,
                                  .withColumn("_confirmed", F.lit(True)))
     b = t.once("bookings").join(accepted_bookings, "booking_id", "left")
     bookings = b.withColumn("status", F.when(F.col("_confirmed"), F.lit("confirmed"))
+                            .when(booking_status("status") == "confirmed", F.lit("pending"))
                             .otherwise(booking_status("status"))).drop("_confirmed")
     closing = folded.where(F.col("kind") == "closing").select("user_id", F.col("balance").alias("_close"))
     openings = _opening_balances(t["wallets"]).select("user_id", "opening")

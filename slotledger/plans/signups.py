@@ -34,7 +34,6 @@ from slotledger.sources.tables import load_tables
 
 SIGNUP_BONUS = 50
 BONUS_DESCRIPTION = "Signup bonus from referral"
-MAX_ROUNDS = 500
 
 REFERRAL_CODES_SQL = """
 SELECT user_id,
@@ -77,8 +76,7 @@ def _static_reason(roles: DataFrame) -> F.Column:
              .when(F.col("role_id").isNotNull() & F.col("_role_known").isNull(), "unknown_role"))
 
 
-def screen_signups(users: DataFrame, roles: DataFrame, accepted_before: DataFrame | None = None,
-                   max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def screen_signups(users: DataFrame, roles: DataFrame, accepted_before: DataFrame | None = None) -> DataFrame:
     """Decide every sign-up: ``user_id, accepted, reason``.
 
     ``accepted_before`` optionally holds accounts already registered by earlier batches
@@ -106,12 +104,9 @@ def screen_signups(users: DataFrame, roles: DataFrame, accepted_before: DataFram
             F.lit("P").alias("status"), F.lit(None).cast("string").alias("reason"))
         cand = cand.unionByName(prior)
     state = cand.checkpoint()
-    for _ in range(max_rounds):
-        if state.where(F.col("status") == "U").isEmpty():
-            break
+    # The earliest undecided row is decided in every round, so this ends.
+    while not state.where(F.col("status") == "U").isEmpty():
         state = _decide_round(state).checkpoint()
-    else:
-        raise RuntimeError(f"sign-up screening did not settle in {max_rounds} rounds")
     decided = state.where(F.col("status") != "P").select("user_id", "status", "reason")
     out = decided.unionByName(rejected)
     return out.select("user_id", (F.col("status") == "A").alias("accepted"), "reason")

@@ -48,17 +48,19 @@ class Tables(Mapping):
     def __len__(self) -> int:
         return len(list(iter(self)))
 
-    def once(self, name: str) -> DataFrame:
-        """The table with each repeated delivery counted once.
+    def once(self, name: str, *columns: str) -> DataFrame:
+        """The table (or some columns of it and its id) with each repeated delivery counted once.
 
         Only the feeds in ``REPEATING_TABLES`` repeat rows, and a repeat is identical
         in every column, so a row-level ``distinct`` is exact. Hash-partitioning on the
         id first makes the de-duplication a local hash aggregate and leaves the result
         partitioned by id, which later joins and aggregates on that id reuse.
         """
-        df = self[name]
+        df, key = self[name], PRIMARY_KEYS[name]
+        if columns:
+            df = df.select(key, *[c for c in columns if c != key])
         if name in REPEATING_TABLES:
-            return df.repartition(PRIMARY_KEYS[name]).distinct()
+            return df.repartition(key).distinct()
         return df
 
     def replace(self, **frames: DataFrame) -> "Tables":

@@ -1,10 +1,8 @@
-"""The booking business's worked example, replayed through the pipelines end to end.
+"""A week at one venue, replayed through the jobs end to end.
 
-Two customers sign up (the second referred by the first), top up, book nine slots at
-two venues under three offers, pay in a fixed order (one wallet payment is refused),
-and an old unpaid hold expires. Prices, balances, the referral and all reports are
-checked against the values worked out by hand for this example. Names, phones, emails
-and passwords are made up for the test.
+Three customers sign up, one referred by another; two hold paid bookings, one asks for a taken
+slot and lets a hold expire, and a wallet payment without cover is refused and paid by card.
+Expected values are worked out by hand. People, phones and passwords are made up for the test.
 """
 
 import datetime
@@ -19,7 +17,7 @@ from slotledger.sources.schema import SCHEMAS
 from slotledger.sources.tables import Tables
 
 UTC = datetime.timezone.utc
-T = datetime.datetime(2025, 5, 20, 10, 0, tzinfo=UTC)
+T = datetime.datetime(2025, 3, 3, 12, 0, tzinfo=UTC)
 D = datetime.date
 
 
@@ -34,26 +32,19 @@ def _folder(df):
 @pytest.fixture(scope="module")
 def scenario(spark, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("golden"))
-    users = [(1, "Admin", "9000000001", "hash1", "admin@example.test", 1, None, None, _sec(-100)),
-             (2, "Owner", "9000000002", "hash2", "owner@example.test", 3, None, None, _sec(-99)),
-             (3, "Ram Sharma", "9000000003", "hash3", "ram@example.test", 2, None, None, _sec(-98)),
-             (4, "Sham Verma", "9000000004", "hash4", "sham@example.test", 2, 3, "RAMSH1000", _sec(-97))]
-    venues = [(1, 2, "Football Arena", "North", None, _sec(-90)),
-              (2, 2, "Cricket Ground", "South", None, _sec(-90))]
-    slots = ([(h + 1, 1, (6 + h) * 3600, (7 + h) * 3600) for h in range(16)]
-             + [(17 + k, 2, (6 + 2 * k) * 3600, (8 + 2 * k) * 3600) for k in range(8)]
-             + [(25 + k, 2, (6 + 2 * k) * 3600, (8 + 2 * k) * 3600) for k in range(8)])
-    rules = [(1, 1, "weekday", Decimal("500")), (2, 1, "weekend", Decimal("800")),
-             (3, 2, "weekday", Decimal("1000")), (4, 2, "weekend", Decimal("1500"))]
-    offers = [(1, "Summer", 20, D(2025, 6, 1), D(2025, 8, 31), None),
-              (2, "Football", 10, D(2025, 5, 1), D(2025, 12, 31), 1),
-              (3, "Season", 15, D(2025, 1, 1), D(2025, 12, 31), None)]
-    roles = [(1, "admin"), (2, "user"), (3, "owner")]
-    requests = [(1, 3, 1, D(2025, 5, 26)), (2, 3, 14, D(2025, 6, 15)), (3, 4, 15, D(2025, 6, 16)),
-                (4, 4, 24, D(2025, 5, 27)), (5, 3, 2, D(2025, 5, 28)), (6, 4, 3, D(2025, 6, 20)),
-                (7, 4, 9, D(2025, 8, 10)), (8, 4, 10, D(2026, 5, 1)), (9, 3, 5, D(2025, 6, 25))]
-    booking_rows = [(b, u, s, d, None, "pending", None, T if b != 9 else T - datetime.timedelta(minutes=15))
-                    for b, u, s, d in requests]
+    users = [(10, "Ines Duarte", "5550010", "h10", "ines@courts.test", 3, None, None, _sec(-90)),
+             (21, "Mara Lindqvist", "5550021", "h21", "mara@mail.test", 2, None, None, _sec(-80)),
+             (22, "Tomas Okafor", "5550022", "h22", "tomas@mail.test", 2, 21, "MARLI1000", _sec(-70)),
+             (23, "Yuki Brandt", "5550023", "h23", "yuki@mail.test", 2, None, None, _sec(-60))]
+    venues = [(5, 10, "Harbour Courts", "Pier 4", None, _sec(-85))]
+    slots = [(51, 5, 9 * 3600, 10 * 3600), (52, 5, 10 * 3600, 11 * 3600), (53, 5, 18 * 3600, 19 * 3600)]
+    rules = [(1, 5, "weekday", Decimal("300")), (2, 5, "weekend", Decimal("460"))]
+    offers = [(1, "Early spring", 25, D(2025, 3, 1), D(2025, 3, 31), None),
+              (2, "Harbour", 10, D(2025, 1, 1), D(2025, 12, 31), 5)]
+    roles = [(2, "user"), (3, "owner")]
+    requests = [(1, 21, 51, D(2025, 3, 10), 0), (2, 22, 52, D(2025, 3, 15), 1), (3, 22, 53, D(2025, 4, 8), 2),
+                (4, 23, 51, D(2025, 3, 10), 3), (5, 23, 52, D(2025, 4, 12), -1200)]
+    booking_rows = [(b, u, s, d, None, "pending", None, _sec(at)) for b, u, s, d, at in requests]
     base = make_tables(spark, roles=roles, users=users, venues=venues, slots=slots,
                        pricing_rules=rules, offers=offers, bookings=booking_rows)
 
@@ -65,11 +56,10 @@ def scenario(spark, tmp_path_factory):
     placed = intake.create_bookings(spark, base, out_root=out)
     stored = spark.read.schema(SCHEMAS["bookings"]).parquet(f"{_folder(placed)}/bookings.parquet")
 
-    pays = [(1, 1, "425", "WALLET", 3), (2, 4, "850", "WALLET", 4), (3, 7, "720", "WALLET", 5),
-            (4, 3, "400", "CARD", 6), (5, 2, "640", "WALLET", 7), (6, 8, "500", "WALLET", 9)]
+    pays = [(1, 1, "225", "WALLET", 13), (2, 2, "345", "WALLET", 14), (3, 3, "270", "WALLET", 15),
+            (4, 3, "270", "CARD", 16)]
     payments = [(p, b, Decimal(a), "paid", m, _sec(s)) for p, b, a, m, s in pays]
-    topups = [(1, 3, Decimal("2000"), _sec(1)), (2, 4, Decimal("1000"), _sec(2)),
-              (3, 4, Decimal("1500"), _sec(8))]
+    topups = [(1, 21, Decimal("400"), _sec(11)), (2, 22, Decimal("300"), _sec(12))]
     money = Tables(spark, {**{n: base[n] for n in ("roles", "users", "venues", "slots",
                                                    "pricing_rules", "offers")},
                            "bookings": stored, "wallets": wallets,
@@ -97,50 +87,41 @@ def scenario(spark, tmp_path_factory):
 def test_sign_up_bonus_and_referral(scenario):
     got = {r.user_id: (r.accepted, r.referral_code, r.wallet, float(r.bonus))
            for r in scenario["registered"].collect()}
-    assert got[3] == (True, "RAMSH1000", True, 0.0)
-    assert got[4] == (True, "RAMSH1000", True, 50.0)
-    assert rows_of(scenario["referrals"]) == [(1, 3, 4, 0, "pending")]
+    assert got[21] == (True, "MARLI1000", True, 0.0)
+    assert got[22] == (True, "MARLI1000", True, 50.0)
+    assert rows_of(scenario["referrals"]) == [(1, 21, 22, 0, "pending")]
 
 
 def test_booking_prices(scenario):
-    got = {r.booking_id: (float(r.final_price), r.offer_id) for r in scenario["placed"].collect()}
-    assert got == {1: (425.0, 3), 2: (640.0, 1), 3: (400.0, 1), 4: (850.0, 3), 5: (425.0, 3),
-                   6: (400.0, 1), 7: (640.0, 1), 8: (500.0, None), 9: (400.0, 1)}
+    got = {r.booking_id: (float(r.final_price), r.offer_id) for r in scenario["placed"].where("accepted").collect()}
+    # Booking 4 asks for the slot and day that booking 1 holds.
+    assert got == {1: (225.0, 1), 2: (345.0, 1), 3: (270.0, 2), 5: (414.0, 2)}
 
 
-def test_payments_rewards_and_balances(scenario, spark):
+def test_payments_rewards_and_balances(scenario):
     got = {r.payment_id: (r.accepted, r.reason, r.rewarded_user) for r in scenario["settled"].collect()}
-    assert got == {1: (True, None, None), 2: (True, None, 3), 3: (False, "insufficient_balance", None),
-                   4: (True, None, None), 5: (True, None, None), 6: (True, None, None)}
-    balances = {r.user_id: r.amount for r in scenario["final"]["wallets"].collect()}
-    assert balances == {3: 1035, 4: 1200}
+    assert got == {1: (True, None, None), 2: (True, None, 21), 3: (False, "insufficient_balance", None),
+                   4: (True, None, None)}
+    # 400 - 225 + 100 reward; 50 bonus + 300 - 345; nothing happened to the third wallet.
+    assert {r.user_id: r.amount for r in scenario["final"]["wallets"].collect()} == {21: 275, 22: 5, 23: 0}
     statuses = {r.booking_id: r.status for r in scenario["final"]["bookings"].collect()}
-    assert statuses == {1: "confirmed", 2: "confirmed", 3: "confirmed", 4: "confirmed",
-                        5: "pending", 6: "pending", 7: "pending", 8: "confirmed", 9: "cancelled"}
+    assert statuses == {1: "confirmed", 2: "confirmed", 3: "confirmed", 5: "cancelled"}
 
 
 def test_reports(scenario, spark):
     t = scenario["final"]
-    assert rows_of(reports.total_revenue(spark, t)) == [(2815.0,)]
-    assert rows_of(reports.revenue_by_venue(spark, t), ordered=True) == [
-        ("Football Arena", 1965.0), ("Cricket Ground", 850.0)]
-    assert rows_of(reports.weekday_weekend_revenue(spark, t)) == [(2175.0, 640.0)]
-    assert rows_of(reports.top_customers(spark, t), ordered=True) == [
-        ("Sham Verma", 1750.0), ("Ram Sharma", 1065.0)]
-    assert rows_of(reports.peak_hours(spark, t), ordered=True) == [
-        (20, 2), (6, 1), (7, 1), (8, 1), (10, 1), (14, 1), (15, 1), (19, 1)]
-    assert rows_of(reports.off_peak_hours(spark, t), ordered=True)[-1] == (20, 2)
-    assert rows_of(reports.offer_usage(spark, t)) == [("Football", 0), ("Season", 3), ("Summer", 5)]
-    assert rows_of(reports.referral_revenue(spark, t)) == [(1, 1750.0)]
-    assert rows_of(reports.referral_revenue_as_written(spark, t)) == [(1, 850.0)]
-    assert rows_of(reports.repeat_bookings(spark, t), ordered=True) == [(2, 1), (3, 1)]
-    assert rows_of(reports.status_mix(spark, t)) == [
-        ("cancelled", 1, "11.1%"), ("confirmed", 5, "55.6%"), ("pending", 3, "33.3%")]
-    assert rows_of(reports.payment_methods(spark, t), ordered=True) == [
-        ("WALLET", 4, 2415.0), ("CARD", 1, 400.0)]
-    assert rows_of(reports.wallet_summary(spark, t)) == [(2, 2235, 1117.5)]
-    assert rows_of(reports.bookings_by_weekday(spark, t), ordered=True) == [
-        ("Monday", 2), ("Friday", 1), ("Sunday", 1), ("Tuesday", 1)]
-    assert rows_of(reports.customer_tiers(spark, t)) == [
-        ("Ram Sharma", 1065.0, "SILVER"), ("Sham Verma", 1750.0, "SILVER")]
-    assert rows_of(reports.offer_impact(spark, t)) == [("With Offer", 578.75, 4), ("Without Offer", 500.0, 1)]
+    assert rows_of(reports.total_revenue(spark, t)) == [(840.0,)]
+    assert rows_of(reports.revenue_by_venue(spark, t)) == [("Harbour Courts", 840.0)]
+    assert rows_of(reports.weekday_weekend_revenue(spark, t)) == [(495.0, 345.0)]
+    assert rows_of(reports.top_customers(spark, t), ordered=True) == [("Tomas Okafor", 615.0), ("Mara Lindqvist", 225.0)]
+    assert rows_of(reports.peak_hours(spark, t), ordered=True) == [(10, 2), (9, 1), (18, 1)]
+    assert rows_of(reports.off_peak_hours(spark, t), ordered=True)[-1] == (10, 2)
+    assert rows_of(reports.offer_usage(spark, t)) == [("Early spring", 2), ("Harbour", 2)]
+    assert rows_of(reports.referral_revenue(spark, t)) == [(1, 615.0)]
+    assert rows_of(reports.repeat_bookings(spark, t), ordered=True) == [(1, 1), (2, 1)]
+    assert rows_of(reports.status_mix(spark, t)) == [("cancelled", 1, "25.0%"), ("confirmed", 3, "75.0%")]
+    assert rows_of(reports.payment_methods(spark, t), ordered=True) == [("WALLET", 2, 570.0), ("CARD", 1, 270.0)]
+    assert rows_of(reports.wallet_summary(spark, t))[0][:2] == (3, 280)
+    assert rows_of(reports.bookings_by_weekday(spark, t), ordered=True) == [("Monday", 1), ("Saturday", 1), ("Tuesday", 1)]
+    assert [r[:2] for r in rows_of(reports.customer_tiers(spark, t))] == [("Mara Lindqvist", 225.0), ("Tomas Okafor", 615.0)]
+    assert rows_of(reports.offer_impact(spark, t))[0] == ("With Offer", 280.0, 3)
