@@ -44,7 +44,6 @@ from slotledger.sources.snapshot import write_version
 from slotledger.sources.tables import load_tables
 
 REFERRAL_REWARD = 100
-MAX_ROUNDS = 64
 REWARD_DESCRIPTION = "Referral reward for referring "
 DEBIT_DESCRIPTION = "Payment for Booking"
 TOPUP_DESCRIPTION = "Wallet Top-up"
@@ -498,7 +497,7 @@ def _reward_events(folded: DataFrame, events: DataFrame) -> DataFrame:
                         F.col("user_id").alias("payer")))
 
 
-def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUNDS,
+def fold_all(events: DataFrame, openings: DataFrame,
              once: bool = False, hot_events: int | None = None,
              chunk_events: int | None = None) -> DataFrame:
     """Fold every account, repeating until the set of cross-account rewards is stable.
@@ -514,7 +513,7 @@ def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUND
     folded = _fold(base, once, hot, chunk_events).checkpoint()
     rewards = _reward_events(folded, base).checkpoint()
     applied = rewards.limit(0)
-    for _ in range(max_rounds):
+    while True:
         key = ["id", "user_id"]
         diff = (rewards.select(*key).exceptAll(applied.select(*key))
                        .unionByName(applied.select(*key).exceptAll(rewards.select(*key))))
@@ -529,7 +528,6 @@ def fold_all(events: DataFrame, openings: DataFrame, max_rounds: int = MAX_ROUND
         payers = changed.select(F.col("user_id").alias("payer"))
         rewards = (rewards.join(payers, "payer", "left_anti")
                           .unionByName(_reward_events(refolded, base))).checkpoint()
-    raise RuntimeError(f"reward settlement did not settle in {max_rounds} rounds")
 
 
 def settle(t, once: bool = False, hot_events: int | None = None,
