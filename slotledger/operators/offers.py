@@ -5,12 +5,9 @@ venues) and ``valid_from <= day <= valid_to``. The best is the largest discount,
 going to the lowest ``offer_id``.
 
 A literal range join plans as a nested-loop join. Instead, each offer is listed under
-every calendar month its range touches, and offers are grouped into one small array
-per (venue, month) and one per month for venue-wide offers. Requests then find their
-candidates with two equi-joins on (venue, month) and month against these small
-tables, which Spark broadcasts when their measured size allows, and pick the best with
-``array_max`` over structs ordered ``(discount, -offer_id)``. No shuffle of the
-requests and no per-request fan-out is needed.
+every day it is valid on, and one aggregate keeps the best offer per (venue, day) and the
+best venue-wide offer per day. Requests meet these tables by equality, so what a request
+carries never grows with the number of offers.
 """
 
 from __future__ import annotations
@@ -19,46 +16,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _offer_struct() -> F.Column:
-    return F.struct(F.col("discount_percent").alias("discount"),
-                    (-F.col("offer_id")).alias("neg_id"),
-                    F.col("valid_from").alias("valid_from"),
-                    F.col("valid_to").alias("valid_to"))
+def best_offers(offers: DataFrame) -> DataFrame:
+    """``venue_id, day, best``: the best offer of each venue (NULL: all venues) and day.
 
-
-def offer_buckets(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(by_venue_month, by_month)`` arrays of applicable-offer structs.
-
-    Offers whose ``valid_to`` precedes ``valid_from``, or with a NULL bound or discount,
-    never apply and are left out.
+    ``best`` is a struct ``(discount, neg_id)`` that orders by preference. Offers whose
+    ``valid_to`` precedes ``valid_from``, or with a NULL bound or discount, never apply.
     """
-    o = offers.where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull()
-                     & (F.col("valid_to") >= F.col("valid_from"))
-                     & F.col("discount_percent").isNotNull())
-    months = F.explode(F.sequence(F.trunc("valid_from", "month"), F.trunc("valid_to", "month"),
-                                  F.expr("INTERVAL 1 MONTH")))
-    o = o.select("venue_id", months.alias("month"), _offer_struct().alias("offer"))
-    by_venue = (o.where(F.col("venue_id").isNotNull()).groupBy("venue_id", "month")
-                 .agg(F.collect_list("offer").alias("venue_offers")))
-    by_month = (o.where(F.col("venue_id").isNull()).groupBy("month")
-                 .agg(F.collect_list("offer").alias("global_offers")))
-    return by_venue, by_month
+    valid = offers.where((F.col("valid_to") >= F.col("valid_from"))
+                         & F.col("discount_percent").isNotNull())
+    days = valid.select("venue_id", F.explode(F.sequence("valid_from", "valid_to")).alias("day"),
+                        F.struct(F.col("discount_percent").alias("discount"),
+                                 (-F.col("offer_id")).alias("neg_id")).alias("offer"))
+    return days.groupBy("venue_id", "day").agg(F.max("offer").alias("best"))
 
 
 def with_best_offer(requests: DataFrame, offers: DataFrame, venue_col: str = "venue_id",
                     date_col: str = "booking_date") -> DataFrame:
     """Add ``best_offer_id`` and ``best_discount`` to each request row."""
-    by_venue, by_month = offer_buckets(offers)
-    r = requests.withColumn("_month", F.trunc(F.col(date_col), "month"))
-    r = r.join(by_venue.withColumnRenamed("venue_id", "_ov").withColumnRenamed("month", "_mv"),
-               (F.col(venue_col) == F.col("_ov")) & (F.col("_month") == F.col("_mv")), "left")
-    r = r.join(by_month.withColumnRenamed("month", "_mg"), F.col("_month") == F.col("_mg"), "left")
-    day = F.col(date_col)
-    candidates = F.concat(F.coalesce(F.col("venue_offers"), F.array()),
-                          F.coalesce(F.col("global_offers"), F.array()))
-    applying = F.filter(candidates, lambda o: (o["valid_from"] <= day) & (o["valid_to"] >= day))
-    best = F.array_max(applying)
-    return (r.withColumn("_best", best)
-             .withColumn("best_offer_id", -F.col("_best.neg_id"))
-             .withColumn("best_discount", F.col("_best.discount"))
-             .drop("_month", "_ov", "_mv", "_mg", "venue_offers", "global_offers", "_best"))
+    own = best_offers(offers.where(F.col("venue_id").isNotNull())).select(
+        F.col("venue_id").alias("_ov"), F.col("day").alias("_od"), F.col("best").alias("_own"))
+    everywhere = best_offers(offers.where(F.col("venue_id").isNull())).select(
+        F.col("day").alias("_gd"), F.col("best").alias("_all"))
+    joined = (requests.join(own, (F.col(venue_col) == F.col("_ov")) & (F.col(date_col) == F.col("_od")),
+                            "left")
+                      .join(everywhere, F.col(date_col) == F.col("_gd"), "left")
+                      .withColumn("_best", F.greatest("_own", "_all")))
+    return (joined.withColumn("best_offer_id", -F.col("_best.neg_id"))
+                  .withColumn("best_discount", F.col("_best.discount"))
+                  .drop("_ov", "_od", "_own", "_gd", "_all", "_best"))

@@ -545,6 +545,116 @@ def settle(t, once: bool = False, hot_events: int | None = None,
 
 SETTLEMENT_COLUMNS = ("payment_id", "accepted", "reason", "rewarded_user")
 
+# The order in which ledger rows are appended: by event, a reward before its debit.
+LEDGER_ORDER = ("created_at", "_rank", "_event", "_step")
+LEDGER_ROW = "struct<user_id:bigint,amount:decimal(10,2),type:string,description:string,_step:int>"
+
+
+def ledger_entries(outcomes: DataFrame, payments: DataFrame, topups: DataFrame,
+                   bookings: DataFrame, users: DataFrame) -> DataFrame:
+    """The ledger rows that settled events append, with the columns of ``LEDGER_ORDER``.
+
+    A top-up with a user and an amount credits its user. An accepted payment first credits
+    the referrer it rewards, then, if paid from the wallet, debits the payer (also when the
+    booking names none).
+    """
+    payers = bookings.select("booking_id", F.col("user_id").alias("_payer")).distinct()
+    names = users.select(F.col("user_id").alias("_payer"), F.col("name").alias("_name"))
+    paid = (payments.join(outcomes.where("accepted").select("payment_id", "rewarded_user"), "payment_id")
+                    .join(payers, "booking_id").join(names, "_payer", "left"))
+    reward = F.when(F.col("rewarded_user").isNotNull(), F.struct(
+        "rewarded_user", F.lit(REFERRAL_REWARD), F.lit("credit"),
+        F.concat(F.lit(REWARD_DESCRIPTION), "_name"), F.lit(0)).cast(LEDGER_ROW))
+    debit = F.when(payment_method("payment_method") == "WALLET", F.struct(
+        "_payer", "amount", F.lit("debit"), F.lit(DEBIT_DESCRIPTION), F.lit(1)).cast(LEDGER_ROW))
+    from_payments = paid.select(
+        "payment_id", F.lit(None).cast("long").alias("topup_id"), "created_at", F.lit(1).alias("_rank"),
+        F.col("payment_id").alias("_event"), F.inline(F.array_compact(F.array(reward, debit))))
+    credited = topups.where(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
+    from_topups = credited.select(
+        F.lit(None).cast("long").alias("payment_id"), "topup_id", "created_at", F.lit(0).alias("_rank"),
+        F.col("topup_id").alias("_event"), "user_id", F.col("amount").cast("decimal(10,2)").alias("amount"),
+        F.lit("credit").alias("type"), F.lit(TOPUP_DESCRIPTION).alias("description"),
+        F.lit(0).alias("_step"))
+    return from_payments.unionByName(from_topups)
+
+
+LEDGER_COLUMNS = ("position", "user_id", "amount", "type", "description", "payment_id", "topup_id",
+                  "created_at")
+
+
+def settlement_ledger(spark: SparkSession, source) -> DataFrame:
+    """Every ledger row that settling all payments and top-ups appends, numbered in order."""
+    t = load_tables(spark, source)
+    outcomes, _, _ = settle(t)
+    entries = ledger_entries(outcomes, t.once("payments"), t.once("topups"), t.once("bookings"), t["users"])
+    return assign_ids(entries, LEDGER_ORDER, "position").select(*LEDGER_COLUMNS)
+
+
+def replay_wallets(batches):
+    """Closing balance per wallet from its ledger steps, sorted by wallet and order."""
+    wallet = balance = None
+
+    def closed(rows):
+        return pd.DataFrame({"wallet_id": pd.array([r[0] for r in rows], dtype="Int64"),
+                             "_replayed": pd.array([r[1] for r in rows], dtype="Int64")})
+
+    for pdf in batches:
+        rows = []
+        for number, opening, cents in zip(pdf["wallet_id"], pdf["_opening"], pdf["_cents"]):
+            if number != wallet:
+                if wallet is not None:
+                    rows.append((wallet, balance))
+                wallet, balance = number, None if pd.isna(opening) else int(opening)
+            if balance is not None:
+                balance = None if pd.isna(cents) else _units(balance * 100 + int(cents))
+        yield closed(rows)
+    if wallet is not None:
+        yield closed([(wallet, balance)])
+
+
+def closing_wallets(wallets: DataFrame, folded: DataFrame, entries: DataFrame) -> DataFrame:
+    """``wallet_id, user_id, amount`` after the last event.
+
+    The first wallet of an account carries the balance that decided its payments. Any
+    further wallet takes the same ledger steps from its own stored amount.
+    """
+    firsts = (wallets.where(F.col("user_id").isNotNull()).groupBy("user_id")
+                     .agg(F.min("wallet_id").alias("_first")))
+    closing = folded.where(F.col("kind") == "closing").select(
+        "user_id", F.col("balance").alias("_closing"), F.lit(True).alias("_settled"))
+    w = wallets.join(firsts, "user_id", "left").join(closing, "user_id", "left")
+    further = w.where(F.col("_settled") & (F.col("wallet_id") != F.col("_first"))).select(
+        "wallet_id", "user_id", F.col("amount").alias("_opening"))
+    sign = F.when(F.col("type") == "debit", -1).otherwise(1)
+    steps = further.join(entries.withColumn("_cents", (F.col("amount") * 100 * sign).cast("long")),
+                         "user_id")
+    replayed = (steps.repartition("wallet_id").sortWithinPartitions("wallet_id", *LEDGER_ORDER)
+                     .select("wallet_id", "_opening", "_cents")
+                     .mapInPandas(replay_wallets, "wallet_id long, _replayed long"))
+    amount = (F.when(F.col("_settled") & (F.col("wallet_id") == F.col("_first")), F.col("_closing"))
+               .when(F.col("_settled"), F.col("_replayed")).otherwise(F.col("amount")))
+    return w.join(replayed, "wallet_id", "left").select("wallet_id", "user_id",
+                                                        amount.cast("long").alias("amount"))
+
+
+def wallet_closing_balances(spark: SparkSession, source) -> DataFrame:
+    """Balance of every wallet after all payments, rewards and top-ups are settled."""
+    t = load_tables(spark, source)
+    outcomes, folded, _ = settle(t)
+    entries = ledger_entries(outcomes, t.once("payments"), t.once("topups"), t.once("bookings"), t["users"])
+    return closing_wallets(t["wallets"], folded, entries)
+
+
+def confirmed_statuses(bookings: DataFrame, settled: DataFrame) -> DataFrame:
+    """Bookings with an accepted payment in ``settled`` as confirmed, and no others."""
+    paid = (settled.where("accepted").select("booking_id").distinct()
+                   .withColumn("_confirmed", F.lit(True)))
+    status = (F.when(F.col("_confirmed"), F.lit("confirmed"))
+               .when(booking_status("status") == "confirmed", F.lit("pending"))
+               .otherwise(booking_status("status")))
+    return bookings.join(paid, "booking_id", "left").withColumn("status", status).drop("_confirmed")
+
 
 def settle_payments(spark: SparkSession, source, out_root: str | None = None,
                     once: bool = False) -> DataFrame:
@@ -556,48 +666,21 @@ def settle_payments(spark: SparkSession, source, out_root: str | None = None,
     ``payment_id, accepted, reason, rewarded_user`` read back from it.
     """
     t = load_tables(spark, source)
-    outcomes, folded, events = settle(t, once)
+    outcomes, folded, _ = settle(t, once)
     outcomes = outcomes.checkpoint()
     payments = t.once("payments").join(outcomes, "payment_id")
-    accepted_bookings = (payments.where("accepted").select("booking_id").distinct()
-                                 .withColumn("_confirmed", F.lit(True)))
-    b = t.once("bookings").join(accepted_bookings, "booking_id", "left")
-    bookings = b.withColumn("status", F.when(F.col("_confirmed"), F.lit("confirmed"))
-                            .when(booking_status("status") == "confirmed", F.lit("pending"))
-                            .otherwise(booking_status("status"))).drop("_confirmed")
-    closing = folded.where(F.col("kind") == "closing").select("user_id", F.col("balance").alias("_close"))
-    openings = _opening_balances(t["wallets"]).select("user_id", "opening")
-    w = t["wallets"].join(closing.join(openings, "user_id"), "user_id", "left")
-    wallets = w.select("wallet_id", "user_id", F.when(
-        F.col("_close").isNull() & F.col("opening").isNull(), F.col("amount"))
-        .otherwise(F.col("amount") + (F.col("_close") - F.col("opening"))).cast("int").alias("amount"))
-    names = t["users"].select(F.col("user_id").alias("_payer"), F.col("name").alias("_payer_name"))
-    ev = events.select("id", "kind", "t", "amount", "user_id")
-    rewards = (folded.where((F.col("kind") == PAYMENT) & F.col("rewarded_user").isNotNull())
-               .join(ev.where(F.col("kind") == PAYMENT), ["id", "kind", "user_id"])
-               .join(names, F.col("user_id") == F.col("_payer"), "left")
-               .select(F.col("rewarded_user").alias("user_id"),
-                       F.lit(REFERRAL_REWARD).cast("decimal(10,2)").alias("amount"),
-                       F.lit("credit").alias("type"),
-                       F.concat(F.lit(REWARD_DESCRIPTION), F.col("_payer_name")).alias("description"),
-                       F.col("t").alias("created_at"), F.lit(0).alias("_step"), F.col("id").alias("_eid")))
-    debits = (folded.where((F.col("kind") == PAYMENT) & F.col("accepted"))
-              .join(events.where(F.col("is_wallet")).select("id", "t", "amount"), "id")
-              .select("user_id", "amount", F.lit("debit").alias("type"),
-                      F.lit(DEBIT_DESCRIPTION).alias("description"), F.col("t").alias("created_at"),
-                      F.lit(1).alias("_step"), F.col("id").alias("_eid")))
-    credits = (events.where(F.col("kind") == TOPUP)
-               .select("user_id", "amount", F.lit("credit").alias("type"),
-                       F.lit(TOPUP_DESCRIPTION).alias("description"), F.col("t").alias("created_at"),
-                       F.lit(-1).alias("_step"), F.col("id").alias("_eid")))
+    entries = ledger_entries(outcomes, t.once("payments"), t.once("topups"), t.once("bookings"),
+                             t["users"]).checkpoint()
     base = t["wallet_transactions"].agg(F.coalesce(F.max("txn_id"), F.lit(0)))
-    appended = assign_ids(rewards.unionByName(debits).unionByName(credits),
-                          ["created_at", "_step", "_eid"], "txn_id", base)
+    appended = assign_ids(entries, LEDGER_ORDER, "txn_id", base)
     ledger = t["wallet_transactions"].unionByName(
         appended.select("txn_id", "user_id", "amount", "type", "description", "created_at"))
-    rejected = outcomes.where(~F.col("accepted")).select("payment_id", "reason")
+    wallets = closing_wallets(t["wallets"], folded, entries)
     folder = write_version(spark, {
-        "payment_outcomes": outcomes, "payments": payments, "bookings": bookings,
-        "wallets": wallets, "wallet_transactions": ledger, "rejected_payments": rejected,
+        "payment_outcomes": outcomes, "payments": payments,
+        "bookings": confirmed_statuses(t.once("bookings"), payments),
+        "wallets": wallets.withColumn("amount", F.col("amount").cast("int")),
+        "wallet_transactions": ledger,
+        "rejected_payments": outcomes.where(~F.col("accepted")).select("payment_id", "reason"),
     }, new_run_dir(spark, "settle_payments", out_root))
     return spark.read.parquet(f"{folder}/payment_outcomes.parquet").select(*SETTLEMENT_COLUMNS)

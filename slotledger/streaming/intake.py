@@ -9,9 +9,9 @@ and a repeat of a rejected request gets the same rejection, so reading outcomes
 per ``booking_id`` is exact.
 
 Held slots are state kept as a table beside the stream's checkpoint: every batch adds
-its new holders under its own batch folder, with a marker written last. A replayed
-batch whose marker exists is skipped, and a restart reads the same held slots, so it
-gives the same outcomes as an uninterrupted run. Each batch looks up only the held
+its new holders under its own batch folder, and its outcomes last. A replayed batch
+reads only the slots held before it, so it gives the same outcomes as an uninterrupted
+run. Each batch looks up only the held
 slots its own requests touch (a semi-join on the batch's keys), so the set-based
 resolution stays proportional to the batch.
 """
@@ -23,16 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotledger.plans.intake import CREATE_BOOKINGS_SQL, check_and_price, resolve_conflicts
-from slotledger.session import checkpoint_dir, new_run_dir
-from slotledger.sources.snapshot import write_marker
+from slotledger.session import checkpoint_dir
 from slotledger.sources.tables import read_table
 from slotledger.streaming.sinks import (
-    BATCH_MARKER,
-    batch_folder,
     batch_written,
     compact,
     read_batches,
     run_available,
+    stream_folders,
+    write_batch,
 )
 from slotledger.streaming.sources import read_stream
 
@@ -54,12 +53,6 @@ HELD_SCHEMA = T.StructType([
 ])
 
 
-def _write(spark, df: DataFrame, folder: str, batch_id: int) -> None:
-    target = batch_folder(folder, batch_id)
-    df.write.mode("overwrite").parquet(target)
-    write_marker(spark, target, BATCH_MARKER)
-
-
 def place_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
                 batch_id: int) -> None:
     """Decide one micro-batch of requests against the slots already held, once."""
@@ -69,7 +62,7 @@ def place_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
     priced = check_and_price(batch, dims["users"], dims["slots"], dims["pricing_rules"],
                              dims["offers"]).checkpoint()
     keys = priced.select("slot_id", "booking_date").distinct()
-    held = (read_batches(spark, f"{folder}/held", HELD_SCHEMA).drop("batch")
+    held = (read_batches(spark, f"{folder}/held", HELD_SCHEMA, before=batch_id).drop("batch")
             .join(keys, ["slot_id", "booking_date"], "left_semi"))
     decided = resolve_conflicts(priced, held).checkpoint()
     new_holders = (decided.where(F.col("accepted") & F.col("slot_id").isNotNull()
@@ -79,9 +72,9 @@ def place_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
                           .select("slot_id", "booking_date", F.col("booking_id").alias("holder_id"),
                                   "status")
                           .dropDuplicates(["slot_id", "booking_date"]))
-    _write(spark, new_holders, f"{folder}/held", batch_id)
-    # Written last: the outcome marker is what marks the batch as done.
-    _write(spark, decided.select(*OUTCOME_SCHEMA.names), f"{folder}/outcomes", batch_id)
+    write_batch(new_holders, f"{folder}/held", batch_id)
+    # Written last: finished outcomes mark the whole batch as done.
+    write_batch(decided.select(*OUTCOME_SCHEMA.names), f"{folder}/outcomes", batch_id)
     compact(spark, f"{folder}/held", HELD_SCHEMA, batch_id)
 
 
@@ -103,16 +96,17 @@ def booking_dims(spark: SparkSession, path: str) -> dict:
             for name in ("users", "slots", "pricing_rules", "offers")}
 
 
-def stream_bookings(spark: SparkSession, source, out_root: str | None = None,
-                    checkpoint: str | None = None,
+def stream_bookings(spark: SparkSession, source, folder: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the booking stream over the requests available now; return every outcome."""
-    run = new_run_dir(spark, "stream_bookings", out_root)
+    """Run the booking stream over the requests available now; return every outcome so far.
+
+    Another call with the same ``folder`` goes on with what has arrived since.
+    """
+    out, checkpoint = stream_folders(spark, "stream_bookings", folder)
     path = str(source)
     requests = read_stream(spark, path, "bookings", max_files_per_trigger).drop("final_price")
-    run_booking_stream(requests, booking_dims(spark, path), f"{run}/out",
-                       checkpoint or f"{run}/checkpoint")
-    return read_outcomes(spark, f"{run}/out")
+    run_booking_stream(requests, booking_dims(spark, path), out, checkpoint)
+    return read_outcomes(spark, out)
 
 
 # With the whole table in one micro-batch the stream equals the batch intake.

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotledger.functions import is_paid
-from slotledger.session import new_run_dir
 from slotledger.sources.tables import read_table
-from slotledger.streaming.sinks import latest_per_key, read_batches, run_available, write_batch
+from slotledger.streaming.sinks import (
+    latest_per_key,
+    read_batches,
+    run_available,
+    stream_folders,
+    write_batch,
+)
 from slotledger.streaming.sources import read_stream
 
 LATENESS = "4 days"
@@ -65,23 +70,28 @@ def run_updates(agg: DataFrame, folder: str, checkpoint: str):
     return run_available(writer, checkpoint)
 
 
-def stream_hourly_revenue(spark: SparkSession, source, out_root: str | None = None,
-                          checkpoint: str | None = None) -> DataFrame:
-    """Run the hourly revenue monitor over the payments available now; return its windows."""
-    run = new_run_dir(spark, "stream_hourly_revenue", out_root)
-    run_updates(hourly_revenue(read_stream(spark, str(source), "payments")),
-                f"{run}/windows", checkpoint or f"{run}/checkpoint")
-    return latest_per_key(read_batches(spark, f"{run}/windows", HOURLY_SCHEMA), ["window_start"])
+def stream_hourly_revenue(spark: SparkSession, source, folder: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the hourly revenue monitor over the payments available now; return its windows.
 
+    Another call with the same ``folder`` goes on with what has arrived since.
+    """
+    out, checkpoint = stream_folders(spark, "stream_hourly_revenue", folder)
+    payments = read_stream(spark, str(source), "payments", max_files_per_trigger)
+    run_updates(hourly_revenue(payments), out, checkpoint)
+    return latest_per_key(read_batches(spark, out, HOURLY_SCHEMA), ["window_start"])
 
-def stream_venue_demand(spark: SparkSession, source, out_root: str | None = None,
-                        checkpoint: str | None = None) -> DataFrame:
-    """Run the venue demand board over the bookings available now; return its counts."""
-    run = new_run_dir(spark, "stream_venue_demand", out_root)
-    slots = read_table(spark, str(source), "slots")
-    run_updates(venue_demand(read_stream(spark, str(source), "bookings"), slots),
-                f"{run}/counts", checkpoint or f"{run}/checkpoint")
-    return latest_per_key(read_batches(spark, f"{run}/counts", DEMAND_SCHEMA), ["venue_id", "day"])
+
+def stream_venue_demand(spark: SparkSession, source, folder: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the venue demand board over the bookings available now; return its counts.
+
+    Another call with the same ``folder`` goes on with what has arrived since.
+    """
+    out, checkpoint = stream_folders(spark, "stream_venue_demand", folder)
+    bookings = read_stream(spark, str(source), "bookings", max_files_per_trigger)
+    run_updates(venue_demand(bookings, read_table(spark, str(source), "slots")), out, checkpoint)
+    return latest_per_key(read_batches(spark, out, DEMAND_SCHEMA), ["venue_id", "day"])
 
 
 STREAM_HOURLY_REVENUE_SQL = """

@@ -5,10 +5,9 @@ Each micro-batch is settled like the batch replay, starting from the account sta
 applies on arrival: events of an earlier micro-batch apply before those of later
 ones, and within a micro-batch in ``(created_at, id)`` order with top-ups first on
 equal times. Ids already settled by an earlier micro-batch are skipped, so repeated
-deliveries count once even across batches. Every output of a micro-batch goes under
-its batch folder and the outcome marker is written last; a replayed batch whose marker
-exists is skipped, so a restart neither loses nor repeats a balance change or ledger
-row.
+deliveries count once even across batches. Every output of a micro-batch goes under its
+batch folder, the outcomes last, and a replayed batch reads only what earlier batches
+left, so a restart neither loses nor repeats a balance change or ledger row.
 """
 
 from __future__ import annotations
@@ -17,25 +16,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotledger.operators.ids import assign_ids
 from slotledger.plans.settlement import (
+    LEDGER_COLUMNS,
+    LEDGER_ORDER,
     PAYMENT,
     SETTLEMENT_COLUMNS,
     TOPUP,
     _opening_balances,
     fold_all,
+    ledger_entries,
     settlement_events,
 )
-from slotledger.session import checkpoint_dir, new_run_dir
-from slotledger.sources.snapshot import write_marker
+from slotledger.session import checkpoint_dir
 from slotledger.sources.tables import read_table
 from slotledger.streaming.sinks import (
-    BATCH_MARKER,
-    batch_folder,
     batch_written,
     compact,
     latest_per_key,
     read_batches,
+    read_last_batch,
     run_available,
+    stream_folders,
+    write_batch,
 )
 from slotledger.streaming.sources import read_stream
 
@@ -54,6 +57,20 @@ ACCOUNT_SCHEMA = T.StructType([
     T.StructField("first_booking", T.LongType()),
 ])
 
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("position", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("amount", T.DecimalType(10, 2)),
+    T.StructField("type", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("topup_id", T.LongType()),
+    T.StructField("created_at", T.TimestampType()),
+])
+
+# The last ledger position given out, one row per batch.
+POSITION_SCHEMA = T.StructType([T.StructField("position", T.LongType())])
+
 SEEN_SCHEMA = T.StructType([T.StructField("kind", T.StringType()), T.StructField("id", T.LongType())])
 
 
@@ -69,26 +86,21 @@ def money_events(payments: DataFrame, topups: DataFrame) -> DataFrame:
     return p.unionByName(t)
 
 
-def _write(spark, df: DataFrame, folder: str, batch_id: int) -> None:
-    target = batch_folder(folder, batch_id)
-    df.write.mode("overwrite").parquet(target)
-    write_marker(spark, target, BATCH_MARKER)
-
-
 def settle_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
                  batch_id: int) -> None:
     """Settle one micro-batch against the account states of earlier ones, once."""
     if batch_written(spark, f"{folder}/outcomes", batch_id):
         return
     checkpoint_dir(spark)
-    seen = read_batches(spark, f"{folder}/seen", SEEN_SCHEMA).drop("batch")
+    seen = read_batches(spark, f"{folder}/seen", SEEN_SCHEMA, before=batch_id).drop("batch")
     fresh = batch.distinct().join(seen, ["kind", "id"], "left_anti").checkpoint()
     payments = fresh.where(F.col("kind") == PAYMENT).select(
         F.col("id").alias("payment_id"), "booking_id", "amount", "status", "payment_method",
         "created_at")
     topups = fresh.where(F.col("kind") == TOPUP).select(
         F.col("id").alias("topup_id"), "user_id", "amount", "created_at")
-    states = latest_per_key(read_batches(spark, f"{folder}/accounts", ACCOUNT_SCHEMA), ["user_id"])
+    states = latest_per_key(read_batches(spark, f"{folder}/accounts", ACCOUNT_SCHEMA, before=batch_id),
+                            ["user_id"])
     from_wallets = _opening_balances(dims["wallets"]).join(states.select("user_id"), "user_id",
                                                            "left_anti")
     openings = states.unionByName(from_wallets)
@@ -103,11 +115,18 @@ def settle_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
         F.col("balance").alias("opening"), "confirmed", "first_booking")
     confirmed = (outcomes.where("accepted").join(payments, "payment_id")
                          .select("booking_id").distinct())
-    _write(spark, accounts, f"{folder}/accounts", batch_id)
-    _write(spark, confirmed, f"{folder}/confirmed_bookings", batch_id)
-    _write(spark, fresh.select("kind", "id").distinct(), f"{folder}/seen", batch_id)
-    # Written last: the outcome marker is what marks the batch as done.
-    _write(spark, outcomes, f"{folder}/outcomes", batch_id)
+    last = read_last_batch(spark, f"{folder}/last_position", POSITION_SCHEMA, before=batch_id)
+    base = last.agg(F.coalesce(F.max("position"), F.lit(0)).alias("position")).first()[0]
+    entries = ledger_entries(outcomes, payments, topups, dims["bookings"], dims["users"])
+    ledger = assign_ids(entries, LEDGER_ORDER, "position", base).select(*LEDGER_COLUMNS)
+    position = ledger.agg(F.coalesce(F.max("position"), F.lit(base)).cast("long").alias("position"))
+    write_batch(accounts, f"{folder}/accounts", batch_id)
+    write_batch(confirmed, f"{folder}/confirmed_bookings", batch_id)
+    write_batch(ledger, f"{folder}/ledger", batch_id)
+    write_batch(position, f"{folder}/last_position", batch_id)
+    write_batch(fresh.select("kind", "id").distinct(), f"{folder}/seen", batch_id)
+    # Written last: finished outcomes mark the whole batch as done.
+    write_batch(outcomes, f"{folder}/outcomes", batch_id)
     compact(spark, f"{folder}/accounts", ACCOUNT_SCHEMA, batch_id, keys=["user_id"])
     compact(spark, f"{folder}/seen", SEEN_SCHEMA, batch_id)
 
@@ -123,16 +142,32 @@ def read_settlement(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/outcomes", OUTCOME_SCHEMA).select(*SETTLEMENT_COLUMNS)
 
 
-def stream_settlement(spark: SparkSession, source, out_root: str | None = None,
-                      checkpoint: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Settle the payments and top-ups available now as a stream; return every outcome."""
-    run = new_run_dir(spark, "stream_settlement", out_root)
-    path = str(source)
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return read_batches(spark, f"{folder}/ledger", LEDGER_SCHEMA).select(*LEDGER_COLUMNS)
+
+
+def _settle_available(spark: SparkSession, path: str, folder: str | None,
+                      max_files_per_trigger: int | None) -> str:
+    """Settle what has arrived by now; returns the folder of the outputs."""
+    out, checkpoint = stream_folders(spark, "stream_settlement", folder)
     events = money_events(read_stream(spark, path, "payments", max_files_per_trigger),
                           read_stream(spark, path, "topups", max_files_per_trigger))
     dims = {"bookings": read_table(spark, path, "bookings"), "users": read_table(spark, path, "users"),
             "wallets": read_table(spark, path, "wallets")}
-    run_settlement_stream(events, dims, f"{run}/out", checkpoint or f"{run}/checkpoint")
-    return read_settlement(spark, f"{run}/out")
+    run_settlement_stream(events, dims, out, checkpoint)
+    return out
+
+
+def stream_settlement(spark: SparkSession, source, folder: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Settle the payments and top-ups available now as a stream; return every outcome so far.
+
+    Another call with the same ``folder`` goes on with what has arrived since.
+    """
+    return read_settlement(spark, _settle_available(spark, str(source), folder, max_files_per_trigger))
+
 
+def stream_ledger(spark: SparkSession, source, folder: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Settle what is available now as ``stream_settlement`` does; return the ledger so far."""
+    return read_ledger(spark, _settle_available(spark, str(source), folder, max_files_per_trigger))

@@ -3,9 +3,9 @@
 Each micro-batch is screened like the batch registration, with every account accepted
 by an earlier micro-batch counting as an earlier sign-up (for duplicate emails and
 phones, and as a referrer). The batch writes its outcomes, accepted accounts, wallets,
-referrals and bonus credits under its own batch folder with a marker written last; a
-batch replayed after a failure finds its marker and is skipped, so a restart from the
-checkpoint neither loses nor repeats any effect.
+referrals and bonus credits under its own batch folders and its outcomes last. A batch
+replayed after a crash reads only accounts of the batches before it and completes what is
+missing, so a restart neither loses nor repeats any effect.
 """
 
 from __future__ import annotations
@@ -15,17 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotledger.plans.signups import BONUS_DESCRIPTION, registration
-from slotledger.session import checkpoint_dir, new_run_dir
+from slotledger.session import checkpoint_dir
 from slotledger.sources.schema import SCHEMAS
 from slotledger.sources.tables import read_table
-from slotledger.sources.snapshot import write_marker
 from slotledger.streaming.sinks import (
-    BATCH_MARKER,
-    batch_folder,
     batch_written,
     compact,
     read_batches,
     run_available,
+    stream_folders,
+    write_batch,
 )
 from slotledger.streaming.sources import read_stream
 
@@ -39,8 +38,8 @@ OUTCOME_SCHEMA = T.StructType([
 ])
 
 
-def _prior_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    users = read_batches(spark, f"{folder}/users", SCHEMAS["users"])
+def _prior_accounts(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    users = read_batches(spark, f"{folder}/users", SCHEMAS["users"], before=batch_id)
     return users.select("user_id", "email", "phone", "created_at", "referral_code")
 
 
@@ -51,7 +50,7 @@ def register_batch(spark: SparkSession, batch: DataFrame, roles: DataFrame, fold
         return
     checkpoint_dir(spark)
     users = batch.checkpoint()
-    prior = _prior_accounts(spark, folder)
+    prior = _prior_accounts(spark, folder, batch_id)
     result = registration(users, roles, prior).checkpoint()
     full = users.join(result.select("user_id", "accepted", "wallet", "bonus",
                                     F.col("referral_code").alias("_stored")), "user_id")
@@ -69,11 +68,9 @@ def register_batch(spark: SparkSession, batch: DataFrame, roles: DataFrame, fold
         "rejected": result.where(~F.col("accepted")).select("user_id", "reason"),
     }
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(batch_folder(f"{folder}/{name}", batch_id))
-        write_marker(spark, batch_folder(f"{folder}/{name}", batch_id), BATCH_MARKER)
-    # The outcomes marker is written last: it is what marks the batch as done.
-    result.write.mode("overwrite").parquet(batch_folder(f"{folder}/outcomes", batch_id))
-    write_marker(spark, batch_folder(f"{folder}/outcomes", batch_id), BATCH_MARKER)
+        write_batch(df, f"{folder}/{name}", batch_id)
+    # Written last: finished outcomes mark the whole batch as done.
+    write_batch(result, f"{folder}/outcomes", batch_id)
     compact(spark, f"{folder}/users", SCHEMAS["users"], batch_id)
 
 
@@ -88,12 +85,14 @@ def read_signup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/outcomes", OUTCOME_SCHEMA).drop("batch")
 
 
-def stream_signups(spark: SparkSession, source, out_root: str | None = None,
-                   checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Register the sign-ups available now as a stream; return every outcome."""
-    run = new_run_dir(spark, "stream_signups", out_root)
+def stream_signups(spark: SparkSession, source, folder: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Register the sign-ups available now as a stream; return every outcome so far.
+
+    Another call with the same ``folder`` goes on with what has arrived since.
+    """
+    out, checkpoint = stream_folders(spark, "stream_signups", folder)
     path = str(source)
     signups = read_stream(spark, path, "users", max_files_per_trigger)
-    run_signup_stream(signups, read_table(spark, path, "roles"), f"{run}/out",
-                      checkpoint or f"{run}/checkpoint")
-    return read_signup_outcomes(spark, f"{run}/out")
+    run_signup_stream(signups, read_table(spark, path, "roles"), out, checkpoint)
+    return read_signup_outcomes(spark, out)

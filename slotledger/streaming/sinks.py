@@ -1,87 +1,80 @@
-"""Exactly-once micro-batch outputs.
-
-Each micro-batch writes its rows to ``<folder>/batch=<id>/`` and then a marker file.
-A batch replayed after a failure overwrites its own folder, so nothing is lost or
-doubled; readers only take batches with a marker. For aggregates in update mode, the
-current value of a key is its row from the latest batch.
+"""Exactly-once micro-batch outputs and the state that streams keep in them.
+
+Each micro-batch writes its rows to a new folder ``<folder>/batch=<id>/run-<random>`` and
+then a marker file; readers only take runs with a marker. A batch replayed after a crash
+leaves finished outputs as they are and writes the missing ones anew. While batch N is
+processed, state is read from the batches below N only, so a replay sees exactly what the
+first attempt saw. For aggregates in update mode, the current value of a key is its row
+from the latest batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slotledger.sources.snapshot import has_marker, write_marker
+from slotledger.session import new_run_dir
+from slotledger.sources.snapshot import write_marker
 
 BATCH_MARKER = "_BATCH_COMPLETE"
-
-
-def batch_folder(folder: str, batch_id: int) -> str:
-    return f"{folder.rstrip('/')}/batch={batch_id}"
-
-
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows idempotently."""
-    target = batch_folder(folder, batch_id)
-    df.write.mode("overwrite").parquet(target)
-    write_marker(df.sparkSession, target, BATCH_MARKER)
-
-
-def batch_written(spark: SparkSession, folder: str, batch_id: int) -> bool:
-    return has_marker(spark, batch_folder(folder, batch_id), BATCH_MARKER)
-
-
 COMPACT_EVERY = 20
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
+def _finished(spark: SparkSession, folder: str, kind: str) -> dict[int, str]:
+    """Finished folders of a ``kind`` (``batch`` or ``compact``) by batch number."""
+    pattern = f"{folder.rstrip('/')}/{kind}=*/run-*/{BATCH_MARKER}"
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [str(st.getPath().toString()) for st in (fs.globStatus(jpath) or [])]
+    runs = sorted(st.getPath().getParent().toString() for st in (fs.globStatus(jpath) or []))
+    return {int(run.split("/")[-2].split("=")[1]): run for run in runs}
 
 
-def _number(path: str) -> int:
-    return int(path.rstrip("/").rsplit("=", 1)[1])
+def _write_run(df: DataFrame, folder: str) -> None:
+    target = f"{folder}/run-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(target)
+    write_marker(df.sparkSession, target, BATCH_MARKER)
 
 
-def finished_batches(spark: SparkSession, folder: str, after: int = -1) -> list[str]:
-    """Folders of the batches numbered above ``after`` whose marker exists."""
-    paths = _glob(spark, f"{folder.rstrip('/')}/batch=*")
-    return sorted(p for p in paths
-                  if _number(p) > after and has_marker(spark, p, BATCH_MARKER))
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch's rows, unless an earlier attempt finished them."""
+    if not batch_written(df.sparkSession, folder, batch_id):
+        _write_run(df, f"{folder.rstrip('/')}/batch={batch_id}")
 
 
-def latest_compaction(spark: SparkSession, folder: str) -> tuple[int, str | None]:
-    """The newest finished compaction: ``(last batch it covers, folder)``."""
-    done = [p for p in _glob(spark, f"{folder.rstrip('/')}/compact=*")
-            if has_marker(spark, p, BATCH_MARKER)]
-    if not done:
-        return -1, None
-    best = max(done, key=_number)
-    return _number(best), best
+def batch_written(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    return batch_id in _finished(spark, folder, "batch")
 
 
-def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Rows of all finished batches, with their ``batch`` number as a column.
+def read_batches(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
+    """Rows of the finished batches numbered below ``before`` (all by default).
 
-    Reads the newest compaction (if any) and the batches written after it.
+    Their ``batch`` number is a column. Reads the newest compaction that fits, if any, and
+    the batches written after it.
     """
-    upto, compacted = latest_compaction(spark, folder)
-    parts = []
-    if compacted is not None:
-        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-        parts.append(spark.read.schema(with_batch).parquet(compacted))
-    paths = finished_batches(spark, folder, after=upto)
+    def fits(number: int) -> bool:
+        return before is None or number < before
+
+    compactions = {n: p for n, p in _finished(spark, folder, "compact").items() if fits(n)}
+    upto = max(compactions, default=-1)
+    paths = [p for n, p in _finished(spark, folder, "batch").items() if n > upto and fits(n)]
+    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+    rows = spark.createDataFrame([], with_batch)
+    if compactions:
+        rows = rows.unionByName(spark.read.schema(with_batch).parquet(compactions[upto]))
     if paths:
-        parts.append(spark.read.schema(schema).option("basePath", folder).parquet(*paths)
-                          .withColumn("batch", F.col("batch").cast("long")))
-    if not parts:
-        return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
-    out = parts[0].select(*schema.names, "batch") if "batch" not in schema.names else parts[0]
-    for extra in parts[1:]:
-        out = out.unionByName(extra)
-    return out
+        rows = rows.unionByName(spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+                                     .withColumn("batch", F.col("batch").cast("long")))
+    return rows
+
+
+def read_last_batch(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
+    """Rows of the newest finished batch below ``before``, for state rewritten every batch."""
+    done = {n: p for n, p in _finished(spark, folder, "batch").items() if before is None or n < before}
+    return (spark.read.schema(schema).parquet(done[max(done)]) if done
+            else spark.createDataFrame([], schema))
 
 
 def compact(spark: SparkSession, folder: str, schema, batch_id: int, keys=None,
@@ -94,13 +87,11 @@ def compact(spark: SparkSession, folder: str, schema, batch_id: int, keys=None,
     """
     if (batch_id + 1) % every:
         return
-    rows = read_batches(spark, folder, schema)
+    rows = read_batches(spark, folder, schema, before=batch_id + 1)
     if keys:
         last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
         rows = rows.join(last, [*keys, "batch"])
-    target = f"{folder.rstrip('/')}/compact={batch_id}"
-    rows.write.mode("overwrite").parquet(target)
-    write_marker(spark, target, BATCH_MARKER)
+    _write_run(rows, f"{folder.rstrip('/')}/compact={batch_id}")
 
 
 def latest_per_key(df: DataFrame, keys) -> DataFrame:
@@ -109,9 +100,17 @@ def latest_per_key(df: DataFrame, keys) -> DataFrame:
     return df.join(last, [*keys, "batch"]).drop("batch")
 
 
+def stream_folders(spark: SparkSession, job: str, folder: str | None) -> tuple[str, str]:
+    """``(outputs, checkpoint)`` under ``folder``, or under a new folder if there is none.
+
+    They belong together: a stream started again on the same folder goes on where it stopped.
+    """
+    base = (folder or new_run_dir(spark, job)).rstrip("/")
+    return f"{base}/out", f"{base}/checkpoint"
+
+
 def run_available(query_builder, checkpoint: str):
     """Start a query that processes all data available now, and wait for it."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
-

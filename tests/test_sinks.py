@@ -14,7 +14,7 @@ def test_compaction_keeps_every_row_and_the_latest_per_key(spark, tmp_path):
         rows = [(batch % 2, batch), (10 + batch, batch)]
         write_batch(spark.createDataFrame(rows, SCHEMA), folder, batch)
         compact(spark, folder, SCHEMA, batch, every=2)
-    # A replayed batch overwrites its own folder.
+    # A replayed batch adds nothing to its finished folder.
     write_batch(spark.createDataFrame([(0, 4), (14, 4)], SCHEMA), folder, 4)
     everything = rows_of(read_batches(spark, folder, SCHEMA))
     assert len(everything) == 10
@@ -29,3 +29,11 @@ def test_keyed_compaction_keeps_only_latest_rows(spark, tmp_path):
         write_batch(spark.createDataFrame([(1, batch), (2, 100 + batch)], SCHEMA), folder, batch)
         compact(spark, folder, SCHEMA, batch, keys=["k"], every=2)
     assert rows_of(read_batches(spark, folder, SCHEMA).select("k", "v")) == [(1, 3), (2, 103)]
+
+
+def test_a_replay_reads_only_earlier_batches(spark, tmp_path):
+    folder = str(tmp_path / "state")
+    for batch in range(4):
+        write_batch(spark.createDataFrame([(batch, batch)], SCHEMA), folder, batch)
+        compact(spark, folder, SCHEMA, batch, every=2)
+    assert [len(rows_of(read_batches(spark, folder, SCHEMA, before=n))) for n in range(5)] == [0, 1, 2, 3, 4]

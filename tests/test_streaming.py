@@ -22,6 +22,7 @@ from slotledger.streaming import expiry, monitors
 from slotledger.streaming import intake as stream_intake
 from slotledger.streaming import settlement as stream_settlement
 from slotledger.streaming import signups as stream_signups
+from slotledger.streaming.sinks import read_batches
 from slotledger.streaming.sources import read_stream
 
 PARTS = 3
@@ -68,15 +69,12 @@ def test_signup_stream_restart_equals_batch(spark, landing, tmp_path):
     src = data_dir("sf0.001")
     _copy_dims(src, landing, ["roles"])
     staged = _land(src, landing, "users", ["created_at", "user_id"])
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    out = str(tmp_path / "run")
     _release(staged, 1)
-    stream_signups.run_signup_stream(read_stream(spark, str(landing), "users", 1),
-                                     spark.read.parquet(f"{landing}/roles.parquet"), out, ck)
+    stream_signups.stream_signups(spark, str(landing), out, 1)
     _release(staged, PARTS)
-    stream_signups.run_signup_stream(read_stream(spark, str(landing), "users", 1),
-                                     spark.read.parquet(f"{landing}/roles.parquet"), out, ck)
     got = {r.user_id: (r.accepted, r.reason, r.referral_code, r.wallet, float(r.bonus))
-           for r in stream_signups.read_signup_outcomes(spark, out).collect()}
+           for r in stream_signups.stream_signups(spark, str(landing), out, 1).collect()}
     assert got == register_serial(pd.read_parquet(f"{src}/users.parquet"),
                                   pd.read_parquet(f"{src}/roles.parquet"))
 
@@ -113,18 +111,11 @@ def test_booking_stream_keeps_held_slots_across_restart(spark, landing, tmp_path
     src = data_dir("sf0.001")
     _copy_dims(src, landing, ["users", "slots", "pricing_rules", "offers"])
     staged = _land(src, landing, "bookings", ["created_at", "booking_id"])
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    dims = stream_intake.booking_dims(spark, str(landing))
-
-    def run():
-        requests = read_stream(spark, str(landing), "bookings", 1).drop("final_price")
-        stream_intake.run_booking_stream(requests, dims, out, ck)
-
+    out = str(tmp_path / "run")
     _release(staged, 1)
-    run()
+    stream_intake.stream_bookings(spark, str(landing), out, 1)
     _release(staged, PARTS)
-    run()
-    got = {r[0]: r for r in rows_of(stream_intake.read_outcomes(spark, out))}
+    got = {r[0]: r for r in rows_of(stream_intake.stream_bookings(spark, str(landing), out, 1))}
     want = {r[0]: r for r in duck_rows(src, intake.CREATE_BOOKINGS_SQL)}
     assert [(got.get(k), v) for k, v in want.items() if got.get(k) != v] == []
     assert len(got) == len(want)
@@ -135,24 +126,15 @@ def test_monitors_restart_equals_batch(spark, landing, tmp_path):
     _copy_dims(src, landing, ["slots"])
     pay = _land(src, landing, "payments", ["created_at", "payment_id"])
     book = _land(src, landing, "bookings", ["created_at", "booking_id"])
-    hourly, demand = str(tmp_path / "hourly"), str(tmp_path / "demand")
-    slots = spark.read.parquet(f"{landing}/slots.parquet")
-
-    def run():
-        monitors.run_updates(monitors.hourly_revenue(read_stream(spark, str(landing), "payments", 1)),
-                             f"{hourly}/w", f"{hourly}/ck")
-        monitors.run_updates(monitors.venue_demand(read_stream(spark, str(landing), "bookings", 1),
-                                                   slots), f"{demand}/c", f"{demand}/ck")
-
     _release(pay, 1)
     _release(book, 1)
-    run()
+    hourly, demand = str(tmp_path / "hourly"), str(tmp_path / "demand")
+    monitors.stream_hourly_revenue(spark, str(landing), hourly, 1)
+    monitors.stream_venue_demand(spark, str(landing), demand, 1)
     _release(pay, PARTS)
     _release(book, PARTS)
-    run()
-    from slotledger.streaming.sinks import latest_per_key, read_batches
-    got_h = latest_per_key(read_batches(spark, f"{hourly}/w", monitors.HOURLY_SCHEMA), ["window_start"])
-    got_d = latest_per_key(read_batches(spark, f"{demand}/c", monitors.DEMAND_SCHEMA), ["venue_id", "day"])
+    got_h = monitors.stream_hourly_revenue(spark, str(landing), hourly, 1)
+    got_d = monitors.stream_venue_demand(spark, str(landing), demand, 1)
     assert rows_of(got_h) == duck_rows(src, monitors.STREAM_HOURLY_REVENUE_SQL)
     assert rows_of(got_d) == duck_rows(src, monitors.STREAM_VENUE_DEMAND_SQL)
 
@@ -161,7 +143,7 @@ T0 = datetime.datetime(2025, 6, 1, 10, 0, tzinfo=datetime.timezone.utc)
 
 
 def test_expiry_hold_boundary(spark, tmp_path):
-    """Paid exactly at ten minutes: kept; one second later: cancelled; closing rows flush."""
+    """Paid exactly at ten minutes, or days before: kept; one second later: cancelled."""
     def at(minutes, seconds=0):
         return T0 + datetime.timedelta(minutes=minutes, seconds=seconds)
 
@@ -170,18 +152,33 @@ def test_expiry_hold_boundary(spark, tmp_path):
                     bookings=[(1, 1, 1, None, None, "pending", None, T0),
                               (2, 1, 2, None, None, "pending", None, T0),
                               (3, 1, 3, None, None, "confirmed", None, T0),
-                              (99, None, None, None, None, None, None, far)],
+                              (4, 1, 4, None, None, "pending", None, T0),
+                              (5, 1, 5, None, None, "pending", None, far)],
                     payments=[(1, 1, Decimal("5"), "paid", "UPI", at(10)),
                               (2, 2, Decimal("5"), "paid", "UPI", at(10, 1)),
-                              (99, 99, None, None, None, far)])
+                              (4, 4, Decimal("5"), "paid", "UPI", T0 - datetime.timedelta(days=5)),
+                              (99, None, None, None, None, far)])
     folder = tmp_path / "in"
     t["bookings"].coalesce(1).write.parquet(str(folder / "bookings.parquet"))
     t["payments"].coalesce(1).write.parquet(str(folder / "payments.parquet"))
-    cancels = expiry.expiry_cancellations(read_stream(spark, str(folder), "bookings"),
-                                          read_stream(spark, str(folder), "payments"))
-    out = str(tmp_path / "out")
-    expiry.run_expiry(cancels, t["bookings"], out, str(tmp_path / "ck"))
-    got = sorted(r.booking_id for r in expiry.read_cancellations(spark, out).collect())
+    out = str(tmp_path / "run")
+    got = sorted(r.booking_id for r in expiry.stream_expiry(spark, str(folder), out).collect())
     assert got == [2, 3]
-    changes = rows_of(spark.read.parquet(f"{out}/status_changes/batch=*"))
-    assert changes == [(2, "cancelled")]
+    changes = read_batches(spark, f"{out}/out/status_changes", expiry.STATUS_SCHEMA).drop("batch")
+    assert rows_of(changes) == [(2, "cancelled")]
+    ended = sorted(r.booking_id for r in expiry.stream_expiry_to_end(spark, str(folder), out).collect())
+    assert ended == [2, 3, 5]
+
+
+def test_expiry_across_files_and_restarts_equals_one_run(spark, landing, tmp_path):
+    src = data_dir("sf0.001")
+    pay = _land(src, landing, "payments", ["created_at", "payment_id"])
+    book = _land(src, landing, "bookings", ["created_at", "booking_id"])
+    out = str(tmp_path / "run")
+    _release(pay, 1)
+    _release(book, 1)
+    expiry.stream_expiry(spark, str(landing), out, 1)
+    _release(pay, PARTS)
+    _release(book, PARTS)
+    got = rows_of(expiry.stream_expiry_to_end(spark, str(landing), out, 1))
+    assert got == duck_rows(src, expiry.STREAM_EXPIRY_TO_END_SQL)
