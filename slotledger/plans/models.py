@@ -137,7 +137,8 @@ def cancellation_holdout(spark: SparkSession, source, train_share: float = 0.8)
 # ---------------------------------------------------------------------------
 # Demand forecast
 
-HISTORY_WEEKS = 8
+# A day of play counts half as much for every this many weeks of age.
+HALF_LIFE_WEEKS = 4
 HORIZON_DAYS = 28
 ACTIVE = ("pending", "confirmed")
 
@@ -157,19 +158,27 @@ def _daily_active(t) -> DataFrame:
 
 
 def _seasonal_forecast(t, daily: DataFrame, as_of, target_start, target_end) -> DataFrame:
-    """Forecast ``[target_start, target_end]`` from the weeks of play before ``as_of``."""
+    """Forecast ``[target_start, target_end]`` from all days of play up to ``as_of``.
+
+    Recent days weigh more, so the forecast follows trends without cutting the history.
+    """
     venues = t["slots"].where(F.col("venue_id").isNotNull()).select("venue_id").distinct()
-    hist_start = F.date_sub(as_of, 7 * HISTORY_WEEKS - 1)
-    hist = (_venue_days(venues, hist_start, as_of).join(daily, ["venue_id", "day"], "left")
-            .withColumn("bookings", F.coalesce(F.col("bookings"), F.lit(0)).cast("double")))
+    known = daily.where(F.col("day") <= as_of)
+    start = known.agg(F.coalesce(F.min("day"), as_of)).first()[0]
+    hist = (_venue_days(venues, F.lit(start), as_of).join(known, ["venue_id", "day"], "left")
+            .withColumn("bookings", F.coalesce(F.col("bookings"), F.lit(0)).cast("double"))
+            .withColumn("weight", F.pow(F.lit(0.5), F.datediff(as_of, "day") / (7.0 * HALF_LIFE_WEEKS))))
     hist = with_best_offer(hist, t["offers"], "venue_id", "day")
-    has_offer = F.col("best_offer_id").isNotNull()
+    offered = F.col("best_offer_id").isNotNull()
+
+    def mean(where=F.lit(True)):
+        return (F.sum(F.when(where, F.col("bookings") * F.col("weight")))
+                / F.sum(F.when(where, F.col("weight"))))
+
     # One number: mean daily bookings on offer days over days without an offer.
-    lift = hist.agg((F.avg(F.when(has_offer, F.col("bookings")))
-                     / F.avg(F.when(~has_offer, F.col("bookings"))))).first()[0]
-    lift = min(max(lift if lift is not None else 1.0, 0.5), 2.0)
-    weekday = (hist.groupBy("venue_id", F.dayofweek("day").alias("_dow"))
-                   .agg(F.avg("bookings").alias("weekday_mean")))
+    lift = hist.agg(F.try_divide(mean(offered), mean(~offered))).first()[0]
+    lift = 1.0 if lift is None else lift
+    weekday = hist.groupBy("venue_id", F.dayofweek("day").alias("_dow")).agg(mean().alias("weekday_mean"))
     target = _venue_days(venues, target_start, target_end)
     target = with_best_offer(target, t["offers"], "venue_id", "day")
     out = target.withColumn("_dow", F.dayofweek("day")).join(weekday, ["venue_id", "_dow"], "left")
@@ -188,10 +197,10 @@ def _history_end(t):
 def demand_forecast(spark: SparkSession, source, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Expected active bookings per venue and day of play for the days after the history.
 
-    The history ends on the last day a booking was made. For each venue the forecast
-    is the mean active bookings on the same weekday over the preceding weeks of play,
-    scaled by the measured uplift on days an offer applies. Bookings already made for
-    a forecast day are shown beside it; the forecast never falls below them.
+    The history ends on the last day a booking was made. For each venue the forecast is the
+    mean active bookings on the same weekday, recent weeks counting more, scaled by the
+    measured uplift on days an offer applies. Bookings already made for a forecast day are
+    shown beside it; the forecast never falls below them.
     """
     t = load_tables(spark, source)
     end = _history_end(t)

@@ -73,6 +73,87 @@ def price_drift(spark: SparkSession, source) -> DataFrame:
         F.sum(gap).cast("decimal(20,2)").alias("total_gap"))
 
 
+VENUE_PRICE_INDEX_SQL = f"""
+WITH {_QUOTE_CTE},
+made AS (SELECT DISTINCT booking_id, created_at FROM bookings)
+SELECT venue_id, CAST(date_trunc('month', created_at) AS DATE) AS month, COUNT(*) AS compared,
+  CAST(floor(abs(SUM(stored)) * 100 / COUNT(*) + 0.5) * sign(SUM(stored)) / 100 AS DECIMAL(10,2))
+    AS mean_stored,
+  CAST(floor(abs(SUM(final_price)) * 100 / COUNT(*) + 0.5) * sign(SUM(final_price)) / 100
+       AS DECIMAL(10,2)) AS mean_quoted,
+  CAST(SUM(stored) AS DOUBLE) / NULLIF(CAST(SUM(final_price) AS DOUBLE), 0) AS price_index
+FROM quoted JOIN made USING (booking_id)
+WHERE venue_id IS NOT NULL AND stored IS NOT NULL AND final_price IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def venue_price_index(spark: SparkSession, source) -> DataFrame:
+    """Per venue and month of booking, the mean price charged against the mean of today's quotes.
+
+    An index of 1 means that prices were, in total, as quoted today.
+    """
+    t = load_tables(spark, source)
+    b = t.once("bookings", "slot_id", "booking_date", "final_price", "created_at")
+    q = quote(b, t["slots"], t["pricing_rules"], t["offers"])
+    q = q.where(F.col("venue_id").isNotNull() & F.col("final_price").isNotNull()
+                & F.col("quoted_price").isNotNull())
+    sums = q.groupBy("venue_id", F.trunc("created_at", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("compared"), F.sum("final_price").alias("_stored"),
+        F.sum("quoted_price").alias("_quoted"))
+
+    def mean(total):
+        return F.round(F.col(total) / F.col("compared"), 2).cast("decimal(10,2)")
+
+    index = F.try_divide(F.col("_stored").cast("double"), F.col("_quoted").cast("double"))
+    return sums.select("venue_id", "month", "compared", mean("_stored").alias("mean_stored"),
+                       mean("_quoted").alias("mean_quoted"), index.alias("price_index"))
+
+
+WINDOW_START = datetime.date(2026, 7, 1)
+WINDOW_END = datetime.date(2026, 8, 31)
+
+FREE_SLOTS_SQL = """
+WITH d AS (SELECT CAST(d AS DATE) AS day
+           FROM range(DATE '2026-07-01', DATE '2026-09-01', INTERVAL 1 DAY) t(d)),
+free AS (SELECT s.*, d.day FROM slots s CROSS JOIN d WHERE s.venue_id IS NOT NULL
+         AND NOT EXISTS (SELECT 1 FROM bookings b WHERE b.slot_id = s.slot_id AND b.booking_date = d.day)),
+rules AS (SELECT venue_id, lower(day_type) AS dt, COUNT(*) AS n, CAST(round(max(price)) AS BIGINT) AS price
+          FROM pricing_rules WHERE venue_id IS NOT NULL GROUP BY 1, 2),
+best AS (SELECT v.venue_id, d.day, o.offer_id, o.discount_percent,
+           row_number() OVER (PARTITION BY v.venue_id, d.day
+                              ORDER BY o.discount_percent DESC, o.offer_id) AS rn
+         FROM (SELECT DISTINCT venue_id FROM slots WHERE venue_id IS NOT NULL) v CROSS JOIN d
+         JOIN offers o ON (o.venue_id = v.venue_id OR o.venue_id IS NULL)
+          AND d.day BETWEEN o.valid_from AND o.valid_to)
+SELECT f.slot_id, f.day, f.venue_id, f.start_time, f.end_time,
+  CAST(CASE WHEN r.n = 1 THEN r.price * (100 - COALESCE(best.discount_percent, 0)) / 100.0 END
+       AS DECIMAL(10,2)) AS price,
+  best.offer_id
+FROM free f
+LEFT JOIN rules r ON r.venue_id = f.venue_id
+  AND r.dt = CASE WHEN dayofweek(f.day) IN (0, 6) THEN 'weekend' ELSE 'weekday' END
+LEFT JOIN best ON best.venue_id = f.venue_id AND best.day = f.day AND best.rn = 1
+"""
+
+
+def free_slots(spark: SparkSession, source, start: datetime.date = WINDOW_START,
+               end: datetime.date = WINDOW_END) -> DataFrame:
+    """Every slot no booking holds on each day in ``[start, end]``, with today's price and offer.
+
+    A cancelled booking still holds its slot, since a slot and day can be stored only once.
+    """
+    t = load_tables(spark, source)
+    slots = t["slots"].where(F.col("venue_id").isNotNull())
+    days = slots.select("slot_id", "start_time", "end_time",
+                        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("booking_date"))
+    held = t["bookings"].where(F.col("booking_date").between(start, end)).select("slot_id", "booking_date")
+    free = days.join(held, ["slot_id", "booking_date"], "left_anti")
+    q = quote(free, slots, t["pricing_rules"], t["offers"])
+    return q.select("slot_id", F.col("booking_date").alias("day"), "venue_id", "start_time", "end_time",
+                    F.col("quoted_price").alias("price"), F.col("quote_offer_id").alias("offer_id"))
+
+
 CALENDAR_START = datetime.date(2025, 1, 1)
 CALENDAR_END = datetime.date(2026, 8, 31)
 
@@ -94,7 +175,7 @@ def offer_calendar(spark: SparkSession, source, start: datetime.date = CALENDAR_
     """For every venue and day in ``[start, end]``, the best applying offer (days without one are absent).
 
     Each venue row generates its own days (no join is needed for the calendar), then
-    the offer lookup runs as equi-joins on month buckets.
+    the offer lookup runs as equi-joins on the day.
     """
     t = load_tables(spark, source)
     days = F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY")))

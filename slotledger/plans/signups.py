@@ -190,6 +190,24 @@ REFERRAL_SCHEMA = T.StructType([
 ])
 
 
+def registration_wallets(spark: SparkSession, source) -> DataFrame:
+    """The wallets and bonus credits that registering all sign-ups creates, one row per account.
+
+    Wallets and credits are numbered from 1 in sign-up order; accounts with neither are absent.
+    """
+    t = load_tables(spark, source)
+    made = (registration(t["users"], t["roles"]).where(F.col("wallet") | (F.col("bonus") > 0))
+            .join(t["users"].select("user_id", "created_at"), "user_id")
+            .select("user_id", "created_at", "wallet", "bonus")).checkpoint()
+    order = ["created_at", "user_id"]
+    wallets = assign_ids(made.where("wallet"), order, "wallet_id").select(
+        "user_id", "wallet_id", F.col("bonus").cast("int").alias("balance"))
+    credits = assign_ids(made.where("bonus > 0"), order, "txn_id").select(
+        "user_id", "txn_id", F.col("bonus").alias("credit"), F.lit(BONUS_DESCRIPTION).alias("description"))
+    return wallets.join(credits, "user_id", "full_outer").select(
+        "user_id", "wallet_id", "balance", "txn_id", "credit", "description")
+
+
 def register_users(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
     """Replay the users table as sign-ups into an empty system and store the outcome.
 
