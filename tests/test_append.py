@@ -1,6 +1,7 @@
 """Bulk insert: defaults, screening, unique keys across stored and new rows, ids."""
 
 import datetime
+import random
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,3 +45,30 @@ def test_omitted_balance_defaults_to_zero_but_explicit_null_stays(spark):
     explicit = spark.createDataFrame([(1, 2, None)], "seq long, user_id long, amount int")
     after, _ = append_rows(t, "wallets", explicit, "seq", AS_OF)
     assert [r.amount for r in after.where("wallet_id = 6").collect()] == [None]
+
+
+def test_batch_rows_are_screened_as_if_inserted_one_at_a_time(spark):
+    """Accounts with their ids: keys of rejected rows stay free, parents must be accepted earlier."""
+    rng = random.Random(7)
+    rows = []
+    for seq in range(120):
+        parent = rng.choice([None, None, rng.randrange(1, 90), 500])
+        rows.append((seq, rng.randrange(1, 90), str(rng.randrange(60)), f"{rng.choice('aA')}{rng.randrange(60)}@x",
+                     "pw", 2, parent))
+    # Made-up accounts for the test; passwords are placeholders.
+    t = make_tables(spark, roles=[(2, "user")],
+                    users=[(500, "Old", "59", "pw", "a59@x", 2, None, None, T0)])
+    batch = spark.createDataFrame(rows, "seq long, user_id long, phone string, email string, "
+                                        "password string, role_id long, referred_by long")
+    ids, phones, emails, want = {500}, {"59"}, {"a59@x"}, {}
+    for seq, user, phone, email, _, _, parent in rows:
+        want[seq] = ("foreign_key:referred_by" if parent not in (None, user) and parent not in ids
+                     else "unique:users_pkey" if user in ids else "unique:users_phone" if phone in phones
+                     else "unique:users_email" if email.lower() in emails else None)
+        if want[seq] is None:
+            ids.add(user)
+            phones.add(phone)
+            emails.add(email.lower())
+    after, outcomes = append_rows(t, "users", batch, "seq", AS_OF)
+    assert {r.seq: r.reason for r in outcomes.collect()} == want
+    assert {r.user_id for r in after.collect()} == ids
