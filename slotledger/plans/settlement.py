@@ -17,8 +17,8 @@ unconfirmed:
 Each new balance is rounded to whole units half away from zero.
 
 How it runs: the wallet guard is not a running sum (a rejected payment consumes
-nothing, and every step rounds), so each account's events are folded in order, one
-account per group, with Arrow-batched pandas. Accounts interact only through rewards,
+nothing, and every step rounds), so each account's events are folded in order, with
+Arrow-batched pandas, on partitions that may end inside an account. Accounts interact only through rewards,
 which flow from a payer to its referrer. The fold therefore runs in rounds: round one
 assumes no rewards, each later round feeds the previous round's rewards in as timed
 credits, and the rounds stop when the reward set repeats (at most the depth of the
@@ -50,6 +50,8 @@ TOPUP_DESCRIPTION = "Wallet Top-up"
 
 # Event kinds, in the order they apply at equal times.
 TOPUP, PAYMENT, REWARD = "topup", "payment", "reward"
+# State after a piece of an account that goes on in the next partition.
+CARRIED = "carried"
 
 FOLD_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -91,10 +93,13 @@ class _Account:
         self.first_booking = int(first_booking) if self.confirmed else None
 
 
-def fold_sorted(batches, once: bool = False):
-    """Fold account events that arrive sorted by (user_id, chunk, t, rank, id).
+def fold_sorted(batches, once: bool = False, pieces: dict | None = None, last: dict | None = None):
+    """Fold account events that arrive sorted by account and time.
 
-    A fold unit is one account, or one time chunk of a large account (``chunk``).
+    ``pieces`` lists the pieces of accounts that are divided between partitions, by account
+    and ``part``, with the state they open in, or None for those that don't fold now.
+    ``last`` names each such account's last part; earlier ones end in a ``CARRIED`` row with
+    the part as id.
 
     With ``once`` a referrer is rewarded only by the payment that confirms the payer's
     first booking, not by further payments on that booking.
@@ -103,10 +108,11 @@ def fold_sorted(batches, once: bool = False):
     (balance and confirmed-booking count), so memory does not grow with an account's
     history. Emits one row per event and a closing balance row per account.
     """
-    acct = None
+    acct, opening_state = None, ()
+    pieces, last = pieces or {}, last or {}
     for pdf in batches:
         users = pdf["user_id"].to_numpy()
-        chunks = pdf["chunk"].to_numpy()
+        parts = pdf["part"].to_numpy()
         ids = pdf["id"].to_numpy()
         kinds = pdf["kind"].to_numpy()
         cents = pdf["cents"].to_numpy()
@@ -126,17 +132,25 @@ def fold_sorted(batches, once: bool = False):
             rows.append((u, i, k, ok, reason, rew, bal, None, None, None))
 
         def close(a):
-            rows.append((a.user, None, "closing", None, None, None, a.balance, a.has_wallet,
-                         a.confirmed, a.first_booking))
+            part = a.unit[1]
+            goes_on = last.get(a.user, part) != part
+            if pieces.get(a.unit, True):
+                rows.append((a.user, part if goes_on else None, CARRIED if goes_on else "closing", None, None,
+                             None, a.balance, a.has_wallet, a.confirmed, a.first_booking))
 
         for n in range(len(users)):
             user = int(users[n])
-            unit = (user, int(chunks[n]))
+            unit = (user, int(parts[n]))
             if acct is None or acct.unit != unit:
                 if acct is not None:
                     close(acct)
                 acct = _Account(user, unit, bool(has_wallet[n]), bool(has_opening[n]), opening[n],
                                 init_confirmed[n], init_first[n])
+                opening_state = pieces.get(unit, ())
+                if opening_state:
+                    acct.balance, acct.confirmed, acct.first_booking = opening_state
+            if opening_state is None:
+                continue
             kind, eid = kinds[n], int(ids[n])
             amount = int(cents[n]) if has_amount[n] else None
             if kind == TOPUP:
@@ -167,11 +181,13 @@ def fold_sorted(batches, once: bool = False):
                 if pays_wallet and acct.balance is not None:
                     acct.balance = None if amount is None else _units(acct.balance * 100 - amount)
                 emit(user, eid, kind, True, None, rewarded, acct.balance)
-        yield _frame(rows)
+        if rows:
+            yield _frame(rows)
     if acct is not None:
         rows = []
         close(acct)
-        yield _frame(rows)
+        if rows:
+            yield _frame(rows)
 
 
 _DTYPES = {"user_id": "Int64", "id": "Int64", "accepted": "boolean", "rewarded_user": "Int64",
@@ -231,199 +247,116 @@ def settlement_events(payments: DataFrame, topups: DataFrame, bookings: DataFram
 
 
 # ---------------------------------------------------------------------------
-# Large accounts: time chunks folded in parallel
+# Folding in order, on every partition at once
 
-# Accounts with more events than this (and no referrer) are split into time chunks.
-HOT_ACCOUNT_EVENTS = 200_000
-# Target number of events per chunk of a large account.
-CHUNK_EVENTS = 50_000
+# The order in which events apply; accounts follow one another.
+EVENT_ORDER = ("user_id", "t", "rank", "id")
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
-    T.StructField("chunk", T.IntegerType()),
+    T.StructField("part", T.IntegerType()),
     T.StructField("delta", T.LongType()),
     T.StructField("need", T.LongType()),
     T.StructField("nullifies", T.BooleanType()),
     T.StructField("first_paid_booking", T.LongType()),
     T.StructField("other_booking", T.BooleanType()),
-])
-
-PLAN_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("chunk", T.IntegerType()),
-    T.StructField("mode", T.StringType()),
+    T.StructField("refers_itself", T.BooleanType()),
     T.StructField("balance", T.LongType()),
-    T.StructField("has_balance", T.BooleanType()),
     T.StructField("confirmed", T.IntegerType()),
     T.StructField("first_booking", T.LongType()),
-    T.StructField("has_wallet", T.BooleanType()),
 ])
 
 
 def summarize_sorted(batches):
-    """Summarise each (account, chunk) assuming every wallet payment in it is accepted.
+    """Summarise each (account, part) assuming every wallet payment in it is accepted.
 
     ``delta`` is the whole-unit balance change, and ``need`` the smallest opening
     balance for which that assumption holds: every wallet payment is covered, and no
     step takes the balance below zero before rounding (so each step's rounding does not
     depend on the balance). A wallet payment with no amount makes the balance unknown
-    (NULL) from there on, after which nothing constrains the chunk.
+    (NULL) from there on, after which nothing constrains the part. The last three
+    columns are the account's state before its first event.
     """
     cur = None
     for pdf in batches:
-        users, chunks = pdf["user_id"].to_numpy(), pdf["chunk"].to_numpy()
+        users, parts = pdf["user_id"].to_numpy(), pdf["part"].to_numpy()
         kinds, cents = pdf["kind"].to_numpy(), pdf["cents"].to_numpy()
         has_amount, wallet = pdf["has_amount"].to_numpy(), pdf["is_wallet"].to_numpy()
         bookings = pdf["booking_id"].to_numpy()
+        itself = pdf["has_referrer"].to_numpy() & (pdf["referrer"].to_numpy() == users)
         out = []
         for n in range(len(users)):
-            unit = (int(users[n]), int(chunks[n]))
-            if cur is None or cur[0] != unit:
+            unit = (int(users[n]), int(parts[n]))
+            if cur is None or cur["unit"] != unit:
                 if cur is not None:
-                    out.append(_summary_row(cur))
-                cur = [unit, 0, None, False, None, False]
+                    out.append(cur)
+                row = pdf.iloc[n]
+                start = _Account(unit[0], unit, bool(row["has_wallet"]), bool(row["has_opening"]),
+                                 row["opening"], row["confirmed"], row["first_booking"])
+                cur = {"unit": unit, "user_id": unit[0], "part": unit[1], "delta": 0, "need": None,
+                       "nullifies": False, "first_paid_booking": None, "other_booking": False,
+                       "refers_itself": False, "balance": start.balance, "confirmed": start.confirmed,
+                       "first_booking": start.first_booking}
             kind = kinds[n]
             if kind == PAYMENT:
                 booking = int(bookings[n])
-                if cur[4] is None:
-                    cur[4] = booking
-                elif booking != cur[4]:
-                    cur[5] = True
-            if cur[3]:
+                cur["refers_itself"] |= bool(itself[n])
+                if cur["first_paid_booking"] is None:
+                    cur["first_paid_booking"] = booking
+                elif booking != cur["first_paid_booking"]:
+                    cur["other_booking"] = True
+            if cur["nullifies"]:
                 continue
-            delta = cur[1]
-            if kind == TOPUP:
-                x = int(cents[n])
-                bound = -(x // 100) - delta
-                cur[2] = bound if cur[2] is None else max(cur[2], bound)
-                cur[1] = delta + (x + 50) // 100
-            elif kind == REWARD:
-                cur[1] = delta + REFERRAL_REWARD
-            elif bool(wallet[n]):
+            if kind == REWARD:
+                cur["delta"] += REFERRAL_REWARD
+            elif kind == TOPUP or wallet[n]:
                 if not has_amount[n]:
-                    cur[3] = True
+                    cur["nullifies"] = kind == PAYMENT
                     continue
-                a = int(cents[n])
-                bound = -((-a) // 100) - delta
-                cur[2] = bound if cur[2] is None else max(cur[2], bound)
-                cur[1] = delta + (50 - a) // 100
-        yield _summary_frame(out)
+                change = int(cents[n]) if kind == TOPUP else -int(cents[n])
+                bound = -(change // 100) - cur["delta"]
+                cur["need"] = bound if cur["need"] is None else max(cur["need"], bound)
+                cur["delta"] += (change + 50) // 100
+        if out:
+            yield _summary_frame(out)
     if cur is not None:
-        yield _summary_frame([_summary_row(cur)])
-
-
-def _summary_row(cur):
-    (user, chunk), delta, need, nullifies, first, other = cur
-    return (user, chunk, delta, need, nullifies, first, other)
+        yield _summary_frame([cur])
 
 
 def _summary_frame(rows) -> pd.DataFrame:
-    cols = list(zip(*rows)) if rows else [[] for _ in SUMMARY_SCHEMA.fields]
-    types = {"user_id": "Int64", "chunk": "Int32", "delta": "Int64", "need": "Int64",
-             "nullifies": "boolean", "first_paid_booking": "Int64", "other_booking": "boolean"}
-    return pd.DataFrame({f.name: pd.array(list(v), dtype=types[f.name])
-                         for f, v in zip(SUMMARY_SCHEMA.fields, cols)})
+    types = {"long": "Int64", "integer": "Int32", "boolean": "boolean"}
+    return pd.DataFrame({f.name: pd.array([r[f.name] for r in rows], dtype=types[f.dataType.typeName()])
+                         for f in SUMMARY_SCHEMA.fields})
 
 
-def plan_account(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Scan one large account's chunk summaries in time order.
+def foldable_pieces(waiting: list[dict], states: dict) -> dict:
+    """The pieces of divided accounts that can fold now: ``(user, part)`` to opening state.
 
-    Gives each chunk its opening state while the opening balance clears the chunk's
-    ``need`` (such chunks fold in parallel). From the first chunk that does not, the
-    rest of the account is folded in order from that chunk's opening state.
+    ``waiting`` holds summaries in order, ``states`` the state in which each account's next
+    piece opens. As long as that balance covers what a piece needs, its summary gives the
+    state after it, and the piece after it can fold at the same time. Otherwise the state
+    after it is known only once it is folded.
     """
-    pdf = pdf.sort_values("chunk")
-    first = pdf.iloc[0]
-    user, has_wallet = int(first["user_id"]), bool(first["has_wallet"])
-    balance = (int(first["opening"]) if has_wallet and not pd.isna(first["opening"])
-               and bool(first["has_opening"]) else None)
-    confirmed = int(first["confirmed"])
-    booking = int(first["first_booking"]) if confirmed else None
-    rows, slow = [], False
-    for chunk, delta, need, nullifies, paid, other in zip(
-            pdf["chunk"], pdf["delta"], pdf["need"], pdf["nullifies"], pdf["first_paid_booking"],
-            pdf["other_booking"]):
-        if slow:
+    ready, held = {}, set()
+    for piece in waiting:
+        user = piece["user_id"]
+        if user in held:
             continue
-        if balance is None or pd.isna(need) or balance >= int(need):
-            rows.append((user, int(chunk), "fast", balance, balance is not None, confirmed, booking,
-                         has_wallet))
-            if balance is not None:
-                balance = None if bool(nullifies) else balance + int(delta)
-            if not pd.isna(paid):
-                if confirmed == 0:
-                    confirmed, booking = 1, int(paid)
-                if confirmed == 1 and (bool(other) or int(paid) != booking):
-                    confirmed = 2
-        else:
-            slow = True
-            rows.append((user, int(chunk), "slow", balance, True, confirmed, booking, has_wallet))
-    if not slow:
-        rows.append((user, -1, "final", balance, balance is not None, confirmed, booking, has_wallet))
-    types = {"user_id": "Int64", "chunk": "Int32", "balance": "Int64", "has_balance": "boolean",
-             "confirmed": "Int32", "first_booking": "Int64", "has_wallet": "boolean"}
-    cols = list(zip(*rows))
-    return pd.DataFrame({f.name: (pd.array(list(v), dtype=types[f.name]) if f.name in types
-                                  else list(v)) for f, v in zip(PLAN_SCHEMA.fields, cols)})
-
-
-def _sorted_units(events: DataFrame) -> DataFrame:
-    return (events.repartition(F.xxhash64("user_id", "chunk"))
-                  .sortWithinPartitions("user_id", "chunk", "t", "rank", "id"))
-
-
-def _with_state(events: DataFrame, plan: DataFrame) -> DataFrame:
-    """Events with the opening state the plan assigns to their unit."""
-    return events.drop("opening", "has_opening", "confirmed", "first_booking", "has_wallet").join(
-        plan.select("user_id", "chunk",
-                    F.coalesce(F.col("balance"), F.lit(0)).alias("opening"),
-                    F.col("has_balance").alias("has_opening"), "has_wallet", "confirmed",
-                    F.coalesce(F.col("first_booking"), F.lit(0)).alias("first_booking")),
-        ["user_id", "chunk"])
-
-
-def fold_large(events: DataFrame, sizes: DataFrame, chunk_events: int) -> DataFrame:
-    """Fold large accounts (no referrer) chunk by chunk.
-
-    Events are cut into time chunks of about ``chunk_events``. Each chunk is summarised
-    in parallel; a scan over one account's summaries (a few rows per chunk) fixes every
-    chunk's opening balance as long as chunks keep the balance clear of their guards,
-    and those chunks fold in parallel. The remaining suffix, if any, folds in order.
-    The results equal folding the whole account in order.
-    """
-    micros = F.unix_micros("t")
-    pieces = F.ceil(F.col("_n") / F.lit(chunk_events))
-    width = F.floor((F.unix_micros("_t1") - F.unix_micros("_t0")) / pieces) + 1
-    # Clamped at both ends: reward events of later rounds may fall outside the span.
-    chunk = F.greatest(F.lit(0), F.least(F.floor((micros - F.unix_micros("_t0")) / width),
-                                         pieces - 1)).cast("int")
-    ev = (events.drop("chunk").join(sizes.select("user_id", "_n", "_t0", "_t1"), "user_id")
-                .withColumn("chunk", chunk).drop("_n", "_t0", "_t1")).checkpoint()
-    summaries = _sorted_units(ev).mapInPandas(summarize_sorted, SUMMARY_SCHEMA)
-    openings = (ev.groupBy("user_id")
-                  .agg(F.first("has_wallet").alias("has_wallet"), F.first("opening").alias("opening"),
-                       F.first("has_opening").alias("has_opening"),
-                       F.first("confirmed").alias("confirmed"),
-                       F.first("first_booking").alias("first_booking")))
-    plan = (summaries.join(openings, "user_id").groupBy("user_id")
-                     .applyInPandas(plan_account, PLAN_SCHEMA)).checkpoint()
-    fast = _with_state(ev, plan.where(F.col("mode") == "fast"))
-    first_slow = plan.where(F.col("mode") == "slow").select(
-        "user_id", F.col("chunk").alias("_from"), "balance", "has_balance", "confirmed",
-        "first_booking", "has_wallet")
-    rest = (ev.join(first_slow.select("user_id", "_from"), "user_id")
-              .where(F.col("chunk") >= F.col("_from")).drop("_from")
-              .withColumn("chunk", F.lit(-1)))
-    rest = _with_state(rest, first_slow.withColumn("chunk", F.lit(-1)).drop("_from"))
-    fast_rows = (_sorted_units(fast).mapInPandas(fold_sorted, FOLD_SCHEMA)
-                 .where(F.col("kind") != "closing"))
-    rest_rows = _sorted_units(rest).mapInPandas(fold_sorted, FOLD_SCHEMA)
-    closing = plan.where(F.col("mode") == "final").select(
-        "user_id", F.lit(None).cast("long").alias("id"), F.lit("closing").alias("kind"),
-        F.lit(None).cast("boolean").alias("accepted"), F.lit(None).cast("string").alias("reason"),
-        F.lit(None).cast("long").alias("rewarded_user"), "balance", "has_wallet", "confirmed",
-        "first_booking")
-    return fast_rows.unionByName(rest_rows).unionByName(closing)
+        balance, confirmed, booking = ready[user, piece["part"]] = states[user]
+        if balance is not None and ((piece["need"] is not None and balance < piece["need"])
+                                    or (piece["refers_itself"] and confirmed < 2)):
+            held.add(user)
+            continue
+        if balance is not None:
+            balance = None if piece["nullifies"] else balance + piece["delta"]
+        paid = piece["first_paid_booking"]
+        if paid is not None:
+            if confirmed == 0:
+                confirmed, booking = 1, paid
+            if piece["other_booking"] or paid != booking:
+                confirmed = 2
+        states[user] = balance, confirmed, booking
+    return ready
 
 
 def _with_openings(events: DataFrame, openings: DataFrame) -> DataFrame:
@@ -440,44 +373,43 @@ def _with_openings(events: DataFrame, openings: DataFrame) -> DataFrame:
         F.coalesce(F.col("opening"), F.lit(0)).alias("opening"),
         F.col("opening").isNotNull().alias("has_opening"),
         F.coalesce(F.col("confirmed"), F.lit(0)).alias("confirmed"),
-        F.coalesce(F.col("first_booking"), F.lit(0)).alias("first_booking"),
-        F.lit(0).alias("chunk"))
+        F.coalesce(F.col("first_booking"), F.lit(0)).alias("first_booking"))
 
 
-def _fold_units(events: DataFrame, once: bool = False) -> DataFrame:
-    """Hash-partition by account, sort each partition by time, and stream it through the fold.
+def _fold(events: DataFrame, once: bool = False, partitions: int | None = None) -> DataFrame:
+    """Fold every account; returns checkpointed rows of ``FOLD_SCHEMA``.
 
-    The fold needs every event of an account in one sorted run. Partitioning by a hash
-    expression of the account (rather than the bare column) forces one exchange over
-    the whole input: Spark may otherwise skip a repartition when the inputs of a union
-    already report partitioning on the account, leaving one account's rows apart.
+    Events are sorted over all partitions, whose ends may fall inside an account, so an
+    account of any size is spread like all others. At most one account for each end is
+    divided; only the summaries and states of its pieces, a few rows for each partition,
+    pass through the driver.
     """
-    ordered = (events.repartition(F.xxhash64("user_id", "chunk"))
-                     .sortWithinPartitions("user_id", "chunk", "t", "rank", "id"))
-    fold = functools.partial(fold_sorted, once=once) if once else fold_sorted
-    return ordered.mapInPandas(fold, FOLD_SCHEMA)
-
-
-def large_accounts(events: DataFrame, hot_events: int | None = None) -> DataFrame | None:
-    """Accounts with more than ``hot_events`` events and no referrer, with their event
-    count and time span; ``None`` when there are none."""
-    hot_events = HOT_ACCOUNT_EVENTS if hot_events is None else hot_events
-    sizes = events.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(F.col("has_referrer").cast("int")).alias("_ref"),
-        F.min("t").alias("_t0"), F.max("t").alias("_t1"))
-    hot = sizes.where((F.col("_n") > hot_events) & (F.col("_ref") == 0)).checkpoint()
-    return None if hot.isEmpty() else hot
-
-
-def _fold(events: DataFrame, once: bool = False, hot: DataFrame | None = None,
-          chunk_events: int | None = None) -> DataFrame:
-    """Fold every account; the ``hot`` accounts go through ``fold_large``."""
-    if hot is None:
-        return _fold_units(events, once)
-    normal = _fold_units(events.join(hot.select("user_id"), "user_id", "left_anti"), once)
-    large = fold_large(events.join(hot.select("user_id"), "user_id", "left_semi"), hot,
-                       chunk_events or CHUNK_EVENTS)
-    return normal.unionByName(large)
+    split = (partitions, *EVENT_ORDER) if partitions else EVENT_ORDER
+    laid = (events.repartitionByRange(*split).sortWithinPartitions(*EVENT_ORDER)
+                  .withColumn("part", F.spark_partition_id()).checkpoint())
+    ends = laid.groupBy("part").agg(F.array_distinct(F.array(F.min("user_id"), F.max("user_id"))).alias("ends"))
+    divided = [r["user_id"] for r in ends.select(F.explode("ends").alias("user_id")).groupBy("user_id").count()
+                                         .where("count > 1").collect()]
+    waiting, states, last = [], {}, {}
+    if divided:
+        rows = laid.where(F.col("user_id").isin(divided)).mapInPandas(summarize_sorted, SUMMARY_SCHEMA).collect()
+        waiting = sorted((r.asDict() for r in rows), key=lambda r: (r["user_id"], r["part"]))
+    for piece in waiting:
+        states.setdefault(piece["user_id"], (piece["balance"], piece["confirmed"], piece["first_booking"]))
+        last[piece["user_id"]] = piece["part"]
+    folded, left, pieces = [], laid, [(p["user_id"], p["part"]) for p in waiting]
+    while True:
+        ready = foldable_pieces(waiting, states)
+        fold = functools.partial(fold_sorted, once=once, pieces={p: ready.get(p) for p in pieces}, last=last)
+        done = left.mapInPandas(fold, FOLD_SCHEMA).checkpoint()
+        folded.append(done.where(F.col("kind") != CARRIED))
+        waiting = [p for p in waiting if (p["user_id"], p["part"]) not in ready]
+        if not waiting:
+            return functools.reduce(DataFrame.unionByName, folded)
+        for r in done.where(F.col("kind") == CARRIED).orderBy("id").collect():
+            states[r["user_id"]] = r["balance"], r["confirmed"], r["first_booking"]
+        left = laid.where(F.col("user_id").isin(list({p["user_id"] for p in waiting}))
+                          & F.col("part").isin(list({p["part"] for p in waiting})))
 
 
 def _reward_events(folded: DataFrame, events: DataFrame) -> DataFrame:
@@ -497,21 +429,22 @@ def _reward_events(folded: DataFrame, events: DataFrame) -> DataFrame:
                         F.col("user_id").alias("payer")))
 
 
-def fold_all(events: DataFrame, openings: DataFrame,
-             once: bool = False, hot_events: int | None = None,
-             chunk_events: int | None = None) -> DataFrame:
+def fold_all(events: DataFrame, openings: DataFrame, once: bool = False,
+             partitions: int | None = None) -> DataFrame:
     """Fold every account, repeating until the set of cross-account rewards is stable.
 
     Round one folds all accounts without rewards. Each later round refolds only the
     accounts whose incoming rewards changed, and only the rewards those accounts pay
-    out can change in turn, so the work shrinks round by round.
+    out can change in turn, so the work shrinks round by round. At the end each account
+    keeps the rows of the last round that folded it. ``partitions`` is how many pieces
+    the events are cut into (default: Spark's choice).
     """
     spark = events.sparkSession
     checkpoint_dir(spark)
     base = _with_openings(events, openings).checkpoint()
-    hot = large_accounts(base, hot_events)
-    folded = _fold(base, once, hot, chunk_events).checkpoint()
-    rewards = _reward_events(folded, base).checkpoint()
+    refolded = _fold(base, once, partitions)
+    folded, turns = [refolded.withColumn("_round", F.lit(0))], []
+    rewards = _reward_events(refolded, base).checkpoint()
     applied = rewards.limit(0)
     while True:
         key = ["id", "user_id"]
@@ -519,25 +452,29 @@ def fold_all(events: DataFrame, openings: DataFrame,
                        .unionByName(applied.select(*key).exceptAll(rewards.select(*key))))
         changed = diff.select("user_id").distinct().checkpoint()
         if changed.isEmpty():
-            return folded
+            break
         inputs = base.join(changed, "user_id", "left_semi").unionByName(
             _with_openings(rewards.join(changed, "user_id", "left_semi").drop("payer"), openings))
-        refolded = _fold(inputs, once, hot, chunk_events).checkpoint()
-        folded = folded.join(changed, "user_id", "left_anti").unionByName(refolded).checkpoint()
+        refolded = _fold(inputs, once, partitions)
+        turns.append(changed.withColumn("_last", F.lit(len(folded))))
+        folded.append(refolded.withColumn("_round", F.lit(len(folded))))
         applied = rewards
         payers = changed.select(F.col("user_id").alias("payer"))
         rewards = (rewards.join(payers, "payer", "left_anti")
                           .unionByName(_reward_events(refolded, base))).checkpoint()
+    if not turns:
+        return folded[0].drop("_round")
+    last = functools.reduce(DataFrame.unionByName, turns).groupBy("user_id").agg(F.max("_last").alias("_last"))
+    return (functools.reduce(DataFrame.unionByName, folded).join(last, "user_id", "left")
+            .where(F.col("_round") == F.coalesce("_last", F.lit(0))).drop("_round", "_last").checkpoint())
 
 
-def settle(t, once: bool = False, hot_events: int | None = None,
-           chunk_events: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def settle(t, once: bool = False, partitions: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(outcomes, folded, events)`` for the tables in ``t``."""
     payments = t.once("payments")
     events, decided = settlement_events(payments, t.once("topups"), t.once("bookings"),
                                         t["users"], t["wallets"])
-    folded = fold_all(events, _opening_balances(t["wallets"]), once=once,
-                      hot_events=hot_events, chunk_events=chunk_events)
+    folded = fold_all(events, _opening_balances(t["wallets"]), once=once, partitions=partitions)
     from_fold = folded.where(F.col("kind") == PAYMENT).select(
         F.col("id").alias("payment_id"), "accepted", "reason", "rewarded_user")
     return from_fold.unionByName(decided), folded, events

@@ -156,16 +156,17 @@ def _fold_rows(folded):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_chunked_fold_of_large_accounts_equals_the_ordered_fold(spark, folder):
+def test_accounts_divided_between_partitions_equal_the_ordered_fold(spark, folder):
     from slotledger.sources.tables import load_tables
     t = load_tables(spark, data_dir(folder))
-    _, ordered, _ = settlement.settle(t)
-    _, chunked, _ = settlement.settle(t, hot_events=5, chunk_events=3)
-    assert _fold_rows(chunked) == _fold_rows(ordered)
+    _, ordered, _ = settlement.settle(t, partitions=1)
+    _, divided, _ = settlement.settle(t, partitions=40)
+    assert _fold_rows(divided) == _fold_rows(ordered)
 
 
-def test_chunked_fold_runs_low_then_loses_track_of_the_balance(spark):
-    users = [(1, "Ann", None, "x", "a@x", 2, None, None, T0)]
+@pytest.mark.parametrize("referrer", [None, 1, 2])
+def test_divided_account_runs_low_then_loses_track_of_the_balance(spark, referrer):
+    users = [(1, "Ann", None, "x", "a@x", 2, referrer, None, T0), (2, "Bo", None, "x", "b@x", 2, None, None, T0)]
     bookings = [(b, 1, b, datetime.date(2025, 7, 1), Decimal("1"), "pending", None, T0)
                 for b in range(1, 13)]
     amounts = ["30", "30", "30.50", "20", "5", "60", "10", None, "99", "0.49", "1", "2"]
@@ -174,9 +175,9 @@ def test_chunked_fold_runs_low_then_loses_track_of_the_balance(spark):
     # A negative top-up and a top-up landing between payments.
     topups = [(1, 1, Decimal("-3.50"), _at(15)), (2, 1, Decimal("40.49"), _at(35))]
     t = make_tables(spark, users=users, bookings=bookings, payments=payments, topups=topups,
-                    wallets=[(1, 1, 100)])
-    _, ordered, _ = settlement.settle(t)
-    _, chunked, _ = settlement.settle(t, hot_events=2, chunk_events=2)
-    assert _fold_rows(chunked) == _fold_rows(ordered)
+                    wallets=[(1, 1, 20 if referrer == 1 else 100)])
+    _, ordered, _ = settlement.settle(t, partitions=1)
+    _, divided, _ = settlement.settle(t, partitions=7)
+    assert _fold_rows(divided) == _fold_rows(ordered)
     refused = [r.id for r in ordered.where("kind = 'payment' AND NOT accepted").collect()]
     assert refused
