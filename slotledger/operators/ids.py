@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from slotledger.session import checkpoint_dir
 
@@ -14,26 +13,23 @@ def assign_ids(df: DataFrame, order_cols, id_col: str, base=0) -> DataFrame:
 
     ``order_cols`` must identify a row (end them with a unique column). The rows are
     range-partitioned on the order and checkpointed so that the partition layout is
-    fixed; each partition numbers its rows locally, and a per-partition offset (one
-    count per partition, a few hundred numbers at most) turns those into global ids.
+    fixed. Spark numbers the rows of each partition as it writes them, and an offset for
+    each partition (one row each) turns those numbers into global ids.
     ``base`` is a number or a one-row, one-column DataFrame (for example the current
     maximum id).
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(df.sparkSession)
     if isinstance(base, DataFrame):
         base = base.first()[0]
     base = int(base or 0)
     ranged = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_at", F.monotonically_increasing_id())
                 .checkpoint())
-    counts = {r["_part"]: r["count"] for r in ranged.groupBy("_part").count().collect()}
-    offsets, running = [], base
-    for part in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(part, 0)
-    if not offsets:
-        return ranged.drop("_part").withColumn(id_col, F.lit(None).cast("long"))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1)
-    return ranged.withColumn(id_col, (offset + local).cast("long")).drop("_part")
+    # The upper bits of such a number name the partition, the lower 33 the row within it.
+    part, row = F.shiftright("_at", 33), F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = ranged.groupBy(part.alias("_part")).count().orderBy("_part").toPandas()
+    counts["_offset"] = base + counts["count"].cumsum() - counts["count"]
+    offsets = df.sparkSession.createDataFrame(
+        list(zip(counts["_part"].tolist(), counts["_offset"].tolist())), "_part long, _offset long")
+    return (ranged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+                  .withColumn(id_col, F.col("_offset") + row + 1).drop("_part", "_offset", "_at"))

@@ -2,7 +2,7 @@
 
 Both estimates are mergeable sketches that Spark builds per partition and combines
 after the shuffle, so a venue with a large share of bookings never gathers its raw
-values in one task: HyperLogLog++ for distinct customers, and the Greenwald-Khanna
+values in one task: HyperLogLog for distinct customers, and the Greenwald-Khanna
 style summary behind ``percentile_approx`` for price quantiles.
 """
 
@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from slotledger.operators.facts import bookings_once
 from slotledger.sources.tables import load_tables
 
-# Relative standard deviation of the HyperLogLog++ sketch; 1% keeps every group well
-# inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# log2 of the most registers a distinct-count sketch grows to; 14 gives an error of about
+# 0.7%, well inside a 5% bound. Small groups keep small sketches.
+DISTINCT_REGISTERS = 14
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_customers(spark: SparkSession, source, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, source, registers: int = DISTINCT_REGISTERS) -> DataFrame:
     """Estimated distinct customers per venue and month of play.
 
     The set of (venue, month) rows is exact; only the count is estimated. Repeated
@@ -33,7 +33,7 @@ def approx_distinct_customers(spark: SparkSession, source, rsd: float = DISTINCT
                       .select("slot_id", "user_id", F.trunc("booking_date", "month").alias("month")))
     s = t["slots"].where(F.col("venue_id").isNotNull()).select("slot_id", "venue_id")
     return (b.join(s, "slot_id").groupBy("venue_id", "month")
-             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("customers")))
+             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(registers))).cast("double").alias("customers")))
 
 
 def approx_price_quantiles(spark: SparkSession, source,

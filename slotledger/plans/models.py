@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from slotledger.functions import canon, is_weekend, start_hour
 from slotledger.operators.facts import bookings_once, payments_by_booking
 from slotledger.operators.offers import with_best_offer
+from slotledger.session import checkpoint_dir
 from slotledger.sources.tables import load_tables
 
 # ---------------------------------------------------------------------------
@@ -55,22 +56,20 @@ def booking_features(t) -> DataFrame:
         F.coalesce(F.greatest(age, F.lit(0)), F.lit(0)).cast("double").alias("account_age_days"))
 
 
-def with_account_history(rows: DataFrame, history: DataFrame, base_rate: float) -> DataFrame:
+def with_account_history(rows: DataFrame, history: DataFrame, base_rate: float,
+                         own: bool = False) -> DataFrame:
     """Add each account's count of resolved bookings and smoothed cancellation rate.
 
-    ``history`` holds resolved bookings (``booking_id, user_id, label``). A booking that
-    is itself in the history is left out of its own statistics.
+    ``history`` holds resolved bookings (``user_id, label``). With ``own``, ``rows`` are
+    those bookings themselves, and each is left out of its own statistics.
     """
     stats = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_c"))
-    own = history.select("booking_id", "user_id", F.lit(1.0).alias("_self_n"),
-                         F.col("label").alias("_self_c"))
-    r = rows.join(stats, "user_id", "left").join(own, ["booking_id", "user_id"], "left")
-    n = F.coalesce(F.col("_n"), F.lit(0)) - F.coalesce(F.col("_self_n"), F.lit(0.0))
-    c = F.coalesce(F.col("_c"), F.lit(0.0)) - F.coalesce(F.col("_self_c"), F.lit(0.0))
+    known = F.lit(own) & F.col("user_id").isNotNull()
+    n = F.coalesce(F.col("_n"), F.lit(0)) - known.cast("double")
+    c = F.coalesce(F.col("_c"), F.lit(0.0)) - F.when(known, F.col("label")).otherwise(0.0)
     rate = (c + F.lit(RATE_PRIOR * base_rate)) / (n + F.lit(RATE_PRIOR))
-    return (r.withColumn("user_history", F.log1p(n).cast("double"))
-             .withColumn("user_cancel_rate", rate.cast("double"))
-             .drop("_n", "_c", "_self_n", "_self_c"))
+    return (rows.join(stats, "user_id", "left").withColumn("user_history", F.log1p(n).cast("double"))
+                .withColumn("user_cancel_rate", rate.cast("double")).drop("_n", "_c"))
 
 
 def _pipeline() -> Pipeline:
@@ -87,8 +86,8 @@ def _resolved(features: DataFrame) -> DataFrame:
 
 def _fit(train: DataFrame):
     base = train.agg(F.avg("label")).first()[0] or 0.0
-    history = train.select("booking_id", "user_id", "label")
-    model = _pipeline().fit(with_account_history(train, history, base))
+    history = train.select("user_id", "label")
+    model = _pipeline().fit(with_account_history(train, history, base, own=True))
     return model, history, base
 
 
@@ -104,7 +103,8 @@ def cancellation_risk(spark: SparkSession, source) -> DataFrame:
     age and the account's own smoothed cancellation history as features.
     """
     t = load_tables(spark, source)
-    feats = booking_features(t).cache()
+    checkpoint_dir(spark)
+    feats = booking_features(t).checkpoint()
     model, history, base = _fit(_resolved(feats))
     pending = with_account_history(feats.where(F.col("status") == "pending"), history, base)
     scored = model.transform(pending)
@@ -118,7 +118,8 @@ def cancellation_holdout(spark: SparkSession, source, train_share: float = 0.8)
     rate, and the number of held-out bookings.
     """
     t = load_tables(spark, source)
-    resolved = _resolved(booking_features(t)).cache()
+    checkpoint_dir(spark)
+    resolved = _resolved(booking_features(t)).checkpoint()
     cut = resolved.select(F.unix_micros("created_at").cast("double").alias("_t")) \
                   .approxQuantile("_t", [train_share], 0.001)[0]
     is_train = F.unix_micros("created_at") <= F.lit(cut)
