@@ -192,16 +192,27 @@ def _first_model(words: Words) -> Model:
 
 
 def train(documents: DataFrame, words: Words, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch over all texts. A task sends one array of the model's size, in slices that Spark sums."""
+    """Baum-Welch over all texts, which are turned into word classes once and stored for all rounds.
+
+    A task sends one array of the model's size, in slices that Spark sums.
+    """
     model, slice_ = _first_model(words), 2_048
     prior = model.emit.mean(axis=1, keepdims=True)
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for chunk in chunks(batch["text"], TEXT_CHARS // 4):
+                _, kinds, bounds, _ = words.encode(chunk)
+                yield pd.DataFrame({"kinds": [kinds.astype(np.int16).tobytes()], "bounds": [bounds.astype(np.int64).tobytes()]})
+
+    if words.texts:
+        sequences = documents.select("text").mapInPandas(encoded, "kinds binary, bounds binary").checkpoint()
     for _ in range(rounds if words.texts else 0):
         def gathered(batches: Iterator[pd.DataFrame], model: Model = model) -> Iterator[pd.DataFrame]:
             total = 0.0
             for batch in batches:
-                for chunk in chunks(batch["text"], TEXT_CHARS // 4):
-                    _, kinds, bounds, _ = words.encode(chunk)
-                    total = total + model.expected(kinds, bounds)
+                for kinds, bounds in zip(batch["kinds"], batch["bounds"]):
+                    total = total + model.expected(np.frombuffer(kinds, np.int16).astype(np.int64), np.frombuffer(bounds, np.int64))
             if isinstance(total, np.ndarray):
                 parts = [total[i:i + slice_].astype(np.float32) for i in range(0, len(total), slice_)]
                 yield pd.DataFrame({"slice": range(len(parts)), "sums": parts})
@@ -209,7 +220,7 @@ def train(documents: DataFrame, words: Words, rounds: int = ROUNDS) -> Model:
         def added(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
             return pd.DataFrame({"slice": [key[0]], "sums": [np.sum(np.stack(parts["sums"]), axis=0, dtype=np.float64)]})
 
-        rows = (documents.select("text").mapInPandas(gathered, "slice int, sums array<float>")
+        rows = (sequences.mapInPandas(gathered, "slice int, sums array<float>")
                 .groupBy("slice").applyInPandas(added, "slice int, sums array<double>").toPandas())
         sums = np.concatenate(rows.sort_values("slice")["sums"].to_list())
         start, move = sums[:STATES] + 1, sums[STATES:STATES * (STATES + 1)].reshape(STATES, STATES) + 1
