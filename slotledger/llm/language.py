@@ -68,18 +68,23 @@ class Dictionaries:
 
 
 def learn(documents: DataFrame, texts: int = DICTIONARY_TEXTS, chars: int = DICTIONARY_CHARS) -> Dictionaries:
-    """Dictionaries from the columns ``text`` and ``lang``, at most ``texts`` rows for each language.
+    """Dictionaries from the columns ``text`` and ``lang``, at most ``texts`` different texts for each language.
 
-    Rows are picked by a hash of the text. Rows with a null or blank text or language are
-    left out; without any row no language is learned and every text is ``UNKNOWN``.
+    Texts are picked by their hash, so copies of one text take a single place. Rows with a null
+    or blank text or language are left out; without any row no language is learned and every
+    text is ``UNKNOWN``.
     """
     known = documents.where("lang IS NOT NULL AND text IS NOT NULL AND length(trim(text)) > 0")
     middle = F.greatest(F.lit(1), (F.length("text") / 2 - chars / 2).cast("int"))
-    snippets = known.select("lang", F.xxhash64("text").alias("pick"), F.substring("text", middle, F.lit(chars)).alias("snippet"))
+    pick = F.xxhash64("text").alias("pick")
     common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
-    order = Window.partitionBy("lang").orderBy("pick", "snippet")
-    rows = (snippets.join(F.broadcast(common), "lang").withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= texts).orderBy("lang", F.desc("place")).toPandas())
+    order = Window.partitionBy("lang").orderBy("pick")
+    # Hashes alone are sorted out first; only the texts that they pick are moved.
+    picked = (known.select("lang", pick).distinct().join(F.broadcast(common), "lang")
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts))
+    rows = (known.select("lang", pick, F.substring("text", middle, F.lit(chars)).alias("snippet"))
+            .join(F.broadcast(picked), ["lang", "pick"]).groupBy("lang", "place").agg(F.min("snippet").alias("snippet"))
+            .orderBy("lang", F.desc("place")).toPandas())
     return Dictionaries({language: "\n".join(part["snippet"]).lower().encode() for language, part in rows.groupby("lang")})
 
 

@@ -146,6 +146,12 @@ def test_held_out_toxicity_and_language(spark):
     assert (spoken["lang_pred"] == spoken["lang"]).mean() > 0.95
 
 
+def test_copies_take_one_place_in_a_dictionary(spark):
+    texts = ["ein haus am see", "der hund im wald", "die katze auf dem dach"]
+    documents = spark.createDataFrame([(t, "de") for t in texts * 5], "text string, lang string")
+    assert sorted(language.learn(documents, texts=3).content["de"].decode().split("\n")) == sorted(texts)
+
+
 def test_quality_parts_labelled_documents(spark):
     folder, labels = _split(spark, "labels")
     rows = quality.document_quality(spark, folder).toPandas().merge(labels, on="doc_id").query("not base_failed")
