@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotledger.llm.text import part_of, read_table
+from slotledger.session import checkpoint_dir
 
 #: Labelled texts that one dictionary is made of, and characters taken from the middle of each, at most.
 DICTIONARY_TEXTS, DICTIONARY_CHARS = 200, 1_000
-#: Languages told apart, at most (those with the most texts).
+#: Languages whose dictionaries have full size; if there are more, all get smaller ones, so that memory is bounded.
 LANGUAGES = 200
 #: A text is compressed in parts of this many bytes: in longer ones its own repeats hide the dictionary's help.
 PIECE = 1024
@@ -70,17 +71,22 @@ class Dictionaries:
 def learn(documents: DataFrame, texts: int = DICTIONARY_TEXTS, chars: int = DICTIONARY_CHARS) -> Dictionaries:
     """Dictionaries from the columns ``text`` and ``lang``, at most ``texts`` different texts for each language.
 
-    Texts are picked by their hash, so copies of one text take a single place. Rows with a null
+    Texts are picked by their hash, so copies of one text take a single place. Beyond ``LANGUAGES``
+    languages, each has fewer texts and, once it is down to one, a shorter one. Rows with a null
     or blank text or language are left out; without any row no language is learned and every
     text is ``UNKNOWN``.
     """
     known = documents.where("lang IS NOT NULL AND text IS NOT NULL AND length(trim(text)) > 0")
-    middle = F.greatest(F.lit(1), (F.length("text") / 2 - chars / 2).cast("int"))
     pick = F.xxhash64("text").alias("pick")
-    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
+    checkpoint_dir(documents.sparkSession)
+    hashes = known.select("lang", pick).distinct().checkpoint()
+    share = min(1.0, LANGUAGES / max(1, hashes.select("lang").distinct().count()))
+    texts, chars = max(1, int(texts * share)), max(1, int(chars * min(1.0, texts * share)))
+    middle = F.greatest(F.lit(1), (F.length("text") / 2 - chars / 2).cast("int"))
+    # Hashes are spread evenly, so the lowest ones of a language lie in a small part of their range.
+    low = F.col("pick") / 2.0**64 + 0.5 <= (2 * texts + 100) / F.col("count")
     order = Window.partitionBy("lang").orderBy("pick")
-    # Hashes alone are sorted out first; only the texts that they pick are moved.
-    picked = (known.select("lang", pick).distinct().join(F.broadcast(common), "lang")
+    picked = (hashes.join(F.broadcast(hashes.groupBy("lang").count()), "lang").where(low)
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts))
     rows = (known.select("lang", pick, F.substring("text", middle, F.lit(chars)).alias("snippet"))
             .join(F.broadcast(picked), ["lang", "pick"]).groupBy("lang", "place").agg(F.min("snippet").alias("snippet"))

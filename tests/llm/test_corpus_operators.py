@@ -152,6 +152,15 @@ def test_copies_take_one_place_in_a_dictionary(spark):
     assert sorted(language.learn(documents, texts=3).content["de"].decode().split("\n")) == sorted(texts)
 
 
+def test_every_language_gets_a_dictionary(spark, monkeypatch):
+    monkeypatch.setattr(language, "LANGUAGES", 2)
+    documents = spark.createDataFrame([(f"{name} {i} " * 9, name) for name in "abcdefgh" for i in range(6)], "text string, lang string")
+    for texts, chars in ((4, 20), (1, 20)):
+        content = language.learn(documents, texts, chars).content
+        assert sorted(content) == list("abcdefgh")
+        assert sum(len(c.replace(b"\n", b"")) for c in content.values()) <= 2 * texts * chars
+
+
 def test_quality_parts_labelled_documents(spark):
     folder, labels = _split(spark, "labels")
     rows = quality.document_quality(spark, folder).toPandas().merge(labels, on="doc_id").query("not base_failed")
