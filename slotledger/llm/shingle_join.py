@@ -1,9 +1,9 @@
 """Near-duplicate join of texts on the Jaccard similarity of their word shingles.
 
-Candidates come from a MinHash LSH forest. Each tree labels a document with a row of minimum
-hashes; documents that share the first ``k`` of them lie below the same node of the tree's
-prefix trie. The matched prefix starts at its full length and is shortened until the trees
-together find similar pairs with the wanted recall. All candidates of a neighbourhood are then
+Candidates come from MinHash banding. Each tree gives a document one node, a hash of its first
+``k`` minimum hashes, and documents that share a node in any tree are candidates. ``k`` is the
+longest prefix at which the trees together find similar pairs with the wanted recall; it follows
+from the similarity and is the same for all documents. All candidates of a neighbourhood are then
 compared exactly, in blocks, so that neither pairs nor large groups pass through one task.
 """
 
@@ -21,7 +21,7 @@ from slotledger.operators.graph import connected_components
 from slotledger.session import checkpoint_dir
 
 SHINGLE, SIMILARITY = 5, 0.8
-#: Trees of the forest, hashes in a full label, and the share of similar pairs to find at least.
+#: Trees, hashes in the longest prefix, and the share of similar pairs to find at least.
 TREES, DEPTH, RECALL = 24, 12, 0.999
 #: Texts of a neighbourhood compared together; larger ones are compared block by block.
 BLOCK = 512
@@ -55,7 +55,7 @@ def shingles(texts: list[str], width: int = SHINGLE) -> tuple[np.ndarray, np.nda
 
 
 def _labels(runs: np.ndarray, bounds: np.ndarray, trees: int, length: int) -> np.ndarray:
-    """The trie node of every text in every tree: a hash of the first ``length`` minimum hashes."""
+    """The node of every text in every tree: a hash of the first ``length`` minimum hashes."""
     heads = bounds[:-1]
     seeds = mixed(np.arange(1, 2 * trees * length + 1, dtype=np.uint64)).reshape(trees, length, 2)
     out = np.zeros((len(heads), trees), np.uint64)
