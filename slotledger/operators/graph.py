@@ -1,7 +1,7 @@
 """Iterative graph jobs on DataFrames: pointer doubling and connected components.
 
-Both run as a short loop of joins and aggregates with a checkpoint per round (to cut
-lineage), never collecting the graph on the driver.
+Both run as a short loop of joins and aggregates whose state is stored after each round,
+never collecting the graph on the driver.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotledger.operators.rounds import Rounds
 from slotledger.session import checkpoint_dir
 
 
@@ -22,14 +23,13 @@ def follow_to_end(nodes: DataFrame) -> DataFrame:
     finishes means every unfinished walk circles (it entered a cycle of two or more
     nodes); those are returned with ``end`` NULL.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
+    rounds = Rounds(nodes.sparkSession, "walks")
     done = F.col("next").isNull()
-    state = nodes.select(
+    state = rounds.store(nodes.select(
         "node", F.col("next").alias("jump"),
         F.when(done, F.lit(0)).otherwise(F.lit(1)).alias("steps"),
         F.when(done, F.col("node")).alias("end"),
-        F.when(done, F.col("stop")).alias("stop")).checkpoint()
+        F.when(done, F.col("stop")).alias("stop")))
     pending = state.where(F.col("jump").isNotNull()).count()
     while pending:
         hop = state.select(F.col("node").alias("jump"), F.col("jump").alias("_hj"),
@@ -37,11 +37,11 @@ def follow_to_end(nodes: DataFrame) -> DataFrame:
                            F.col("stop").alias("_hstop"))
         moving = F.col("jump").isNotNull()
         lands = moving & F.col("_hj").isNull()
-        state = (state.join(hop, "jump", "left").select(
+        state = rounds.store(state.join(hop, "jump", "left").select(
             "node", F.when(moving, F.col("_hj")).alias("jump"),
             F.when(moving, F.col("steps") + F.col("_hs")).otherwise(F.col("steps")).alias("steps"),
             F.when(lands, F.col("_he")).otherwise(F.col("end")).alias("end"),
-            F.when(lands, F.col("_hstop")).otherwise(F.col("stop")).alias("stop"))).checkpoint()
+            F.when(lands, F.col("_hstop")).otherwise(F.col("stop")).alias("stop")))
         still = state.where(F.col("jump").isNotNull()).count()
         if still == pending:
             break
@@ -77,21 +77,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph of ``(node, key)`` edges.
 
     Returns ``node, component`` where the component is the smallest node id reachable
-    through shared keys. Labels alternate between keys (the minimum label of their
-    nodes) and nodes (the minimum label of their keys) until nothing changes; both
-    steps are partial aggregates, so a key shared by a large share of the nodes is
-    still reduced map-side.
+    through shared keys. In each round every node takes the smallest label among the nodes
+    that share a key with it, then the label that the node of that name has (labels are
+    node ids), so labels travel along a chain in doubling strides. All steps are partial
+    aggregates or joins, so a key shared by a large share of the nodes is still reduced
+    map-side.
     """
     spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = edges.select("node", "key").distinct().checkpoint()
-    labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    e = Rounds(spark, "edges").store(edges.select("node", "key").distinct())
+    rounds = Rounds(spark, "components")
+    labels = rounds.store(e.select("node").distinct().withColumn("label", F.col("node")))
     while True:
         key_label = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("_kl"))
-        new = (e.join(key_label, "key").groupBy("node").agg(F.min("_kl").alias("_nl"))
-                .join(labels, "node")
-                .select("node", F.least("label", "_nl").alias("label"),
-                        (F.col("_nl") < F.col("label")).alias("_changed"))).checkpoint()
-        if new.where("_changed").isEmpty():
-            return new.select("node", F.col("label").alias("component"))
-        labels = new.select("node", "label")
+        lower = e.join(key_label, "key").groupBy("node").agg(F.min("_kl").alias("_nl"))
+        there = labels.select(F.col("node").alias("_nl"), F.col("label").alias("_tl"))
+        labels = rounds.store(lower.join(there, "_nl").join(labels, "node").select(
+            "node", F.col("_tl").alias("label"), (F.col("_tl") < F.col("label")).alias("_changed")))
+        if labels.where("_changed").isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+        labels = labels.drop("_changed")

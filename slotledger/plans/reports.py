@@ -464,13 +464,16 @@ def offer_impact(spark: SparkSession, source) -> DataFrame:
     t = load_tables(spark, source)
     b = bookings_once(t, confirmed_only=True, columns=("offer_id", "final_price"))
     with_offer = F.col("offer_id").isNotNull()
+
     price = F.col("final_price")
     # One pass computes both sides, so an empty side still yields its row.
-    agg = b.agg(
-        F.round(F.avg(F.when(with_offer, price)), 2).alias("avg_with"),
-        F.count(F.when(with_offer, F.lit(1))).alias("n_with"),
-        F.round(F.avg(F.when(~with_offer, price)), 2).alias("avg_without"),
-        F.count(F.when(~with_offer, F.lit(1))).alias("n_without"))
+    sums = b.agg(*[f for name, side in (("with", with_offer), ("without", ~with_offer)) for f in (
+        (F.sum(F.when(side, price)) * 100).cast("long").alias(f"cents_{name}"),
+        F.count(F.when(side, price)).alias(f"priced_{name}"), F.count(F.when(side, F.lit(1))).alias(f"n_{name}"))])
+    # The mean in whole cents, rounded once; a rounded average would be rounded twice.
+    agg = sums.select("n_with", "n_without", *[F.expr(
+        f"CASE WHEN priced_{name} > 0 THEN CAST(sign(cents_{name}) * ((2 * abs(cents_{name}) + priced_{name}) div (2 * priced_{name})) "
+        f"AS DECIMAL(18,0)) / 100 END").alias(f"avg_{name}") for name in ("with", "without")])
     return agg.select(F.inline(F.array(
         F.struct(F.lit("With Offer").alias("booking_type"),
                  F.col("avg_with").cast("decimal(14,2)").alias("avg_price_paid"),

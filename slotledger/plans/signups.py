@@ -7,13 +7,15 @@ order into an empty system, but runs as a handful of set-based rounds:
    ``too_long`` (name or email over 100 characters, phone over 15) and
    ``unknown_role``.
 2. The rest depend on earlier decisions: ``duplicate_email`` (an accepted earlier
-   email, case ignored), ``duplicate_phone`` (an accepted earlier equal phone) and
+   email), ``duplicate_phone`` (an accepted earlier phone; case is ignored in both) and
    ``unknown_referrer`` (the referrer is not an accepted earlier sign-up or the row
-   itself). A row is decided once every earlier row sharing its email or phone is
-   decided and its referrer is; each round decides all such rows together, so the
-   earliest undecided row is always decided and the rounds end. Rounds are
-   checkpointed, and each keeps per-key minima as partial aggregates, so a phone or
-   email shared by many rows never gathers in one task.
+   itself). Each round points every open row at one earlier open row that it depends on,
+   and notes what follows if that one is accepted or rejected. Links are then doubled: a
+   row takes over the link of the row it points at, so a chain of referrals is decided in
+   as many steps as its length has binary digits. The earliest open row is decided in
+   every round, so the rounds end. Rounds are stored, and each keeps per-key minima
+   as partial aggregates, so a phone or email shared by many rows never gathers in one
+   task. Reasons are found at the end, when all accepted rows are known.
 
 Accepted customers (role 2) get a wallet. A referred row whose stored code equals its
 referrer's stored code (case ignored) earns a sign-up bonus of 50, credited to its
@@ -28,6 +30,7 @@ from pyspark.sql import types as T
 
 from slotledger.functions import referral_code_for
 from slotledger.operators.ids import assign_ids
+from slotledger.operators.rounds import Rounds
 from slotledger.session import checkpoint_dir, new_run_dir
 from slotledger.sources.snapshot import write_version
 from slotledger.sources.tables import load_tables
@@ -35,6 +38,9 @@ from slotledger.sources.tables import load_tables
 SIGNUP_BONUS = 50
 BONUS_DESCRIPTION = "Signup bonus from referral"
 
+# What is known of a sign-up; PRIOR ones were accepted by earlier batches.
+OPEN, ACCEPTED, REJECTED, PRIOR = "U", "A", "R", "P"
+
 REFERRAL_CODES_SQL = """
 SELECT user_id,
   CASE WHEN referral_code IS NOT NULL THEN referral_code
@@ -88,60 +94,75 @@ def screen_signups(users: DataFrame, roles: DataFrame, accepted_before: DataFram
     u = users.join(known_roles, "role_id", "left")
     u = u.withColumn("_static", _static_reason(roles))
     rejected = u.where(F.col("_static").isNotNull()).select(
-        "user_id", F.lit("R").alias("status"), F.col("_static").alias("reason"))
+        "user_id", F.lit(REJECTED).alias("status"), F.col("_static").alias("reason"))
     order = F.struct("created_at", "user_id")
     cand = u.where(F.col("_static").isNull()).select(
-        "user_id", order.alias("o"), F.lower("email").alias("ekey"), F.col("phone").alias("pkey"),
-        F.col("referred_by").alias("ref"), F.lit("U").alias("status"),
-        F.lit(None).cast("string").alias("reason"))
+        "user_id", order.alias("o"), F.lower("email").alias("ekey"), F.lower("phone").alias("pkey"),
+        F.when(F.col("referred_by") != F.col("user_id"), F.col("referred_by")).alias("ref"), F.lit(OPEN).alias("status"))
     if accepted_before is not None:
         # Accounts of earlier batches precede every row of this one.
         first = F.lit("0001-01-01 00:00:00").cast("timestamp")
         prior = accepted_before.select(
-            "user_id", F.struct(first.alias("created_at"), "user_id").alias("o"),
-            F.lower("email").alias("ekey"),
-            F.col("phone").alias("pkey"), F.lit(None).cast("long").alias("ref"),
-            F.lit("P").alias("status"), F.lit(None).cast("string").alias("reason"))
+            "user_id", F.struct(first.alias("created_at"), "user_id").alias("o"), F.lower("email").alias("ekey"),
+            F.lower("phone").alias("pkey"), F.lit(None).cast("long").alias("ref"), F.lit(PRIOR).alias("status"))
         cand = cand.unionByName(prior)
-    state = cand.checkpoint()
-    # The earliest undecided row is decided in every round, so this ends.
-    while not state.where(F.col("status") == "U").isEmpty():
-        state = _decide_round(state).checkpoint()
-    decided = state.where(F.col("status") != "P").select("user_id", "status", "reason")
+    rounds = Rounds(spark, "signups")
+    state = rounds.store(cand)
+    while not state.where(F.col("status") == OPEN).isEmpty():
+        state = rounds.store(_decide_round(state))
+    decided = _checked(state, state.where(F.col("status") != PRIOR)).select(
+        "user_id", F.col("status").alias("status"), F.when(F.col("status") == REJECTED,
+            F.when(F.col("_ae") < F.col("o"), "duplicate_email").when(F.col("_ap") < F.col("o"), "duplicate_phone")
+             .otherwise("unknown_referrer")).alias("reason"))
     out = decided.unionByName(rejected)
-    return out.select("user_id", (F.col("status") == "A").alias("accepted"), "reason")
+    return out.select("user_id", (F.col("status") == ACCEPTED).alias("accepted"), "reason")
+
+
+def _checked(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the first accepted and open holder of their email and phone, and their referrer's place and status."""
+    accepted, live = F.col("status").isin(ACCEPTED, PRIOR), state.where(F.col("status") != REJECTED)
+    for key, name in (("ekey", "e"), ("pkey", "p")):
+        holders = live.where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.min(F.when(accepted, F.col("o"))).alias(f"_a{name}"),
+            F.min(F.when(F.col("status") == OPEN, F.col("o"))).alias(f"_u{name}"))
+        rows = rows.join(holders, key, "left")
+    return rows.join(state.select(F.col("user_id").alias("ref"), F.col("o").alias("_ro"), F.col("status").alias("_rs")), "ref", "left")
 
 
 def _decide_round(state: DataFrame) -> DataFrame:
-    """One round: decide every undecided row whose earlier neighbours are all decided."""
-    accepted = F.col("status").isin("A", "P")
-    live = state.where(F.col("status") != "R")
-    by_email = live.groupBy("ekey").agg(
-        F.min(F.when(accepted, F.col("o"))).alias("_ae"),
-        F.min(F.when(F.col("status") == "U", F.col("o"))).alias("_ue"))
-    by_phone = live.where(F.col("pkey").isNotNull()).groupBy("pkey").agg(
-        F.min(F.when(accepted, F.col("o"))).alias("_ap"),
-        F.min(F.when(F.col("status") == "U", F.col("o"))).alias("_up"))
-    refs = state.select(F.col("user_id").alias("ref"), F.col("o").alias("_ro"),
-                        F.col("status").alias("_rs"))
-    open_rows = (state.where(F.col("status") == "U")
-                      .join(by_email, "ekey", "left").join(by_phone, "pkey", "left")
-                      .join(refs, "ref", "left"))
-    o = F.col("o")
-    self_ref = F.col("ref") == F.col("user_id")
-    ref_ok = F.col("_rs").isin("A", "P") & (F.col("_ro") < o)
-    ref_bad = F.col("_rs").isNull() | (F.col("_ro") > o) | (F.col("_rs") == "R")
-    status = (F.when(F.col("_ae") < o, "R").when(F.col("_ue") < o, "U")
-               .when(F.col("_ap") < o, "R").when(F.col("_up") < o, "U")
-               .when(F.col("ref").isNull() | self_ref, "A")
-               .when(ref_bad, "R").when(ref_ok, "A").otherwise("U"))
-    reason = (F.when(F.col("_ae") < o, "duplicate_email").when(F.col("_ue") < o, None)
-               .when(F.col("_ap") < o, "duplicate_phone").when(F.col("_up") < o, None)
-               .when(F.col("ref").isNull() | self_ref, None)
-               .when(ref_bad, "unknown_referrer"))
-    decided_now = open_rows.select("user_id", "o", "ekey", "pkey", "ref", status.alias("status"),
-                                   reason.cast("string").alias("reason"))
-    return state.where(F.col("status") != "U").unionByName(decided_now)
+    """One round: what open rows can know from decided ones, then from each other along their links."""
+    o, ref = F.col("o"), F.col("ref")
+    waits_email, waits_phone = F.coalesce(F.col("_ue") < o, F.lit(False)), F.coalesce(F.col("_up") < o, F.lit(False))
+    waits_key = waits_email | waits_phone
+    lost = ((F.col("_ae") < o) | F.coalesce(F.col("_ap") < o, F.lit(False))
+            | (ref.isNotNull() & (F.col("_rs").isNull() | (F.col("_rs") == REJECTED) | (F.col("_ro") > o))))
+    waits_ref = ref.isNotNull() & (F.col("_rs") == OPEN)
+    # A row falls with its referrer, or with the success of an earlier holder of its email or phone.
+    status = F.when(lost, REJECTED).when(waits_ref | waits_key, OPEN).otherwise(ACCEPTED)
+    link = F.when(status == OPEN, F.when(waits_ref, ref).when(waits_email, F.col("_ue.user_id")).otherwise(F.col("_up.user_id")))
+    rounds = Rounds(state.sparkSession, "signup-links")
+    links = rounds.store(_checked(state, state.where(F.col("status") == OPEN)).select(
+        "user_id", "o", "ekey", "pkey", "ref", link.alias("link"),
+        F.when(link.isNull(), status).when(~waits_ref, REJECTED).when(waits_key, OPEN).otherwise(ACCEPTED).alias("if_accepted"),
+        F.when(link.isNull(), status).when(waits_ref, REJECTED).otherwise(OPEN).alias("if_rejected")))
+    while not links.where(F.col("link").isNotNull()).isEmpty():
+        links = rounds.store(_doubled(links))
+    return state.where(F.col("status") != OPEN).unionByName(
+        links.select("user_id", "o", "ekey", "pkey", "ref", F.col("if_accepted").alias("status")))
+
+
+def _doubled(links: DataFrame) -> DataFrame:
+    """Every row linked to where its link's row is linked, with what follows from there."""
+    there = links.select(F.col("user_id").alias("link"), F.col("link").alias("_next"),
+                         F.col("if_accepted").alias("_accepted"), F.col("if_rejected").alias("_rejected"))
+
+    def follows(column: str) -> F.Column:
+        return (F.when(F.col("link").isNull() | (F.col(column) == ACCEPTED), F.col("if_accepted"))
+                 .when(F.col(column) == REJECTED, F.col("if_rejected")).otherwise(OPEN))
+
+    return links.join(there, "link", "left").select(
+        "user_id", "o", "ekey", "pkey", "ref", F.col("_next").alias("link"),
+        follows("_accepted").alias("if_accepted"), follows("_rejected").alias("if_rejected"))
 
 
 def bonuses(users: DataFrame, decisions: DataFrame, codes: DataFrame,

@@ -40,7 +40,7 @@ def register_serial(users: pd.DataFrame, roles: pd.DataFrame) -> dict:
             reason = "unknown_role"
         elif r["email"].lower() in emails:
             reason = "duplicate_email"
-        elif r["phone"] is not None and r["phone"] in phones:
+        elif r["phone"] is not None and r["phone"].lower() in phones:
             reason = "duplicate_phone"
         elif r["referred_by"] is not None and int(r["referred_by"]) != uid \
                 and int(r["referred_by"]) not in accepted_codes:
@@ -50,7 +50,7 @@ def register_serial(users: pd.DataFrame, roles: pd.DataFrame) -> dict:
         if ok:
             emails.add(r["email"].lower())
             if r["phone"] is not None:
-                phones.add(r["phone"])
+                phones.add(r["phone"].lower())
             accepted_codes[uid] = code
             ref = r["referred_by"]
             if ref is not None:

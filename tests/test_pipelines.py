@@ -33,6 +33,24 @@ def test_settlement_matches_serial_model(spark, folder, tmp_path):
     assert got == want
 
 
+def test_phones_collide_ignoring_case(spark, tmp_path):
+    users = [(1, "Ann", "ext-1a", "x", "a@x", 2, None, None, T0), (2, "Bo", "EXT-1A", "x", "b@x", 2, None, None, T0)]
+    t = make_tables(spark, users=users, roles=[(2, "user")])
+    got = {r.user_id: r.reason for r in signups.register_users(spark, t, out_root=str(tmp_path)).collect()}
+    assert got == {1: None, 2: "duplicate_phone"}
+
+
+def test_long_referral_chains_are_decided_in_few_steps(spark, monkeypatch):
+    """Each account refers the next; one reuses a phone, so it and all after it fall, in a second round."""
+    users = [(i, "Ann", "1" if i in (1, 700) else None, "x", f"{i}@x", 2, i - 1 if i > 1 else None, None, _at(i)) for i in range(1, 1001)]
+    t = make_tables(spark, users=users, roles=[(2, "user")])
+    steps, doubled = [], signups._doubled
+    monkeypatch.setattr(signups, "_doubled", lambda links: steps.append(1) or doubled(links))
+    got = {r.user_id: r.reason for r in signups.screen_signups(t["users"], t["roles"]).collect()}
+    assert got == {i: None if i < 700 else "duplicate_phone" if i == 700 else "unknown_referrer" for i in range(1, 1001)}
+    assert len(steps) <= 2 * 10
+
+
 def test_referral_code_rules(spark):
     t0 = datetime.datetime(2025, 1, 1, tzinfo=datetime.timezone.utc)
     users = [(1, "Ada King Noel", None, "x", "a@x", 2, None, None, t0),

@@ -24,6 +24,14 @@ def test_empty_tables_give_the_documented_single_rows(spark):
     assert rows_of(R.offer_impact(spark, t)) == [("With Offer", None, 0), ("Without Offer", None, 0)]
 
 
+def test_mean_price_is_rounded_once(spark):
+    """0.00499995 is under half a cent, but rounded to six decimals first it would be a whole one."""
+    free = [_booking(i, 3, "confirmed", "0.01" if i < 99_999 else "0") for i in range(200_000)]
+    offered = [_booking(200_000, 3, "confirmed", "-0.01", 1), _booking(200_001, 3, "confirmed", "0", 1)]
+    got = rows_of(R.offer_impact(spark, _tables(spark, bookings=free + offered)))
+    assert got == [("With Offer", -0.01, 2), ("Without Offer", 0.0, 200_000)]
+
+
 def test_status_share_counts_null_status_in_the_denominator(spark):
     t = _tables(spark, bookings=[_booking(1, 3, "confirmed", "10"), _booking(2, 3, None, "10")])
     assert rows_of(R.status_mix(spark, t)) == [("confirmed", 1, "50.0%")]
