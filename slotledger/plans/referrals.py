@@ -26,29 +26,38 @@ def invalid_referrals(referrals: DataFrame, users: DataFrame) -> DataFrame:
     return unknown[0].unionByName(unknown[1]).unionByName(bad_status).distinct()
 
 
+def with_rewards(referrals: DataFrame, outcomes: DataFrame, t) -> DataFrame:
+    """``referrals`` (``referral_id, referrer_id, referred_user_id``) with what settled payments earned them.
+
+    Each rewarded payment on a booking of the referred account adds 100. Adds
+    ``reward_amount``, ``status`` and ``rewarded_at``.
+    """
+    payers = t.once("bookings", "user_id").select("booking_id", F.col("user_id").alias("referred_user_id"))
+    earned = (outcomes.where(F.col("rewarded_user").isNotNull()).select("payment_id")
+              .join(t.once("payments", "booking_id", "created_at"), "payment_id")
+              .join(payers, "booking_id").groupBy("referred_user_id")
+              .agg((F.count(F.lit(1)) * REFERRAL_REWARD).cast("int").alias("_earned"),
+                   F.min("created_at").alias("rewarded_at")))
+    reward = F.coalesce("_earned", F.lit(0))
+    return referrals.join(earned, "referred_user_id", "left").select(
+        "referral_id", "referrer_id", "referred_user_id", reward.alias("reward_amount"),
+        F.when(reward > 0, "rewarded").otherwise("pending").alias("status"), "rewarded_at")
+
+
 def close_referrals(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
     """Every referral with the rewards that payments of the referred account earned.
 
-    A referral is a sign-up that got a bonus, numbered in sign-up order. Each rewarded payment
-    on a booking of the referred account adds 100. Writes the referrals table, and beside it
-    the rows that break its references or statuses; returns the table read back.
+    A referral is a sign-up that got a bonus, numbered in sign-up order. Writes the referrals
+    table, and beside it the rows that break its references or statuses; returns the table
+    read back.
     """
     t = load_tables(spark, source)
     signed = (registration(t["users"], t["roles"]).where("bonus > 0").select("user_id")
               .join(t["users"].select("user_id", "referred_by", "created_at"), "user_id"))
-    numbered = assign_ids(signed, ["created_at", "user_id"], "referral_id")
+    numbered = assign_ids(signed, ["created_at", "user_id"], "referral_id").select(
+        "referral_id", F.col("referred_by").alias("referrer_id"), F.col("user_id").alias("referred_user_id"))
     outcomes, _, _ = settle(t)
-    payers = t.once("bookings", "user_id").select("booking_id", "user_id")
-    earned = (outcomes.where(F.col("rewarded_user").isNotNull()).select("payment_id")
-              .join(t.once("payments", "booking_id", "created_at"), "payment_id")
-              .join(payers, "booking_id").groupBy("user_id")
-              .agg((F.count(F.lit(1)) * REFERRAL_REWARD).cast("int").alias("_earned"),
-                   F.min("created_at").alias("rewarded_at")))
-    reward = F.coalesce("_earned", F.lit(0))
-    referrals = numbered.join(earned, "user_id", "left").select(
-        "referral_id", F.col("referred_by").alias("referrer_id"), F.col("user_id").alias("referred_user_id"),
-        reward.alias("reward_amount"),
-        F.when(reward > 0, "rewarded").otherwise("pending").alias("status"), "rewarded_at").checkpoint()
+    referrals = with_rewards(numbered, outcomes, t).checkpoint()
     folder = write_version(spark, {"referrals": referrals,
                                    "invalid_referrals": invalid_referrals(referrals, t["users"])},
                            new_run_dir(spark, "close_referrals", out_root))

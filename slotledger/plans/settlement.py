@@ -38,6 +38,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotledger.functions import booking_status, payment_method
+from slotledger.operators import balances
+from slotledger.operators.balances import SEVERAL, Ways, closing_state
 from slotledger.operators.ids import assign_ids
 from slotledger.session import checkpoint_dir, new_run_dir
 from slotledger.sources.snapshot import write_version
@@ -69,6 +71,7 @@ FOLD_SCHEMA = T.StructType([
 # The per-account fold runs in Python workers; shipping this module by value lets
 # executors run it without the package being installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(balances)
 
 
 def _units(cents: int) -> int:
@@ -80,7 +83,7 @@ class _Account:
     """Running state of one account: balance and confirmed-booking progress.
 
     ``confirmed`` counts distinct confirmed bookings up to 2 (only "exactly one"
-    matters), and ``first_booking`` is the first one confirmed.
+    matters), and ``first_booking`` is the first one confirmed, kept while it is the only one.
     """
     __slots__ = ("user", "unit", "has_wallet", "balance", "first_booking", "confirmed")
 
@@ -136,7 +139,7 @@ def fold_sorted(batches, once: bool = False, pieces: dict | None = None, last: d
             goes_on = last.get(a.user, part) != part
             if pieces.get(a.unit, True):
                 rows.append((a.user, part if goes_on else None, CARRIED if goes_on else "closing", None, None,
-                             None, a.balance, a.has_wallet, a.confirmed, a.first_booking))
+                             None, a.balance, a.has_wallet, a.confirmed, a.first_booking if a.confirmed == 1 else None))
 
         for n in range(len(users)):
             user = int(users[n])
@@ -264,11 +267,15 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("balance", T.LongType()),
     T.StructField("confirmed", T.IntegerType()),
     T.StructField("first_booking", T.LongType()),
+    T.StructField("ways", T.BinaryType()),
 ])
 
 
 def summarize_sorted(batches):
-    """Summarise each (account, part) assuming every wallet payment in it is accepted.
+    """Summarise what each (account, part) makes of the balance it opens with.
+
+    ``ways`` is the table of ``operators.balances``, which covers all balances at which an
+    account runs low. The other columns assume that every wallet payment is accepted.
 
     ``delta`` is the whole-unit balance change, and ``need`` the smallest opening
     balance for which that assumption holds: every wallet payment is covered, and no
@@ -289,14 +296,14 @@ def summarize_sorted(batches):
             unit = (int(users[n]), int(parts[n]))
             if cur is None or cur["unit"] != unit:
                 if cur is not None:
-                    out.append(cur)
+                    out.append(_packed(cur))
                 row = pdf.iloc[n]
                 start = _Account(unit[0], unit, bool(row["has_wallet"]), bool(row["has_opening"]),
                                  row["opening"], row["confirmed"], row["first_booking"])
                 cur = {"unit": unit, "user_id": unit[0], "part": unit[1], "delta": 0, "need": None,
                        "nullifies": False, "first_paid_booking": None, "other_booking": False,
                        "refers_itself": False, "balance": start.balance, "confirmed": start.confirmed,
-                       "first_booking": start.first_booking}
+                       "first_booking": start.first_booking, "ways": Ways()}
             kind = kinds[n]
             if kind == PAYMENT:
                 booking = int(bookings[n])
@@ -306,7 +313,13 @@ def summarize_sorted(batches):
                 elif booking != cur["first_paid_booking"]:
                     cur["other_booking"] = True
             if cur["nullifies"]:
+                if kind == PAYMENT:
+                    cur["ways"].pay(booking, None)
                 continue
+            if kind == PAYMENT:
+                cur["ways"].pay(booking, int(cents[n]) if wallet[n] and has_amount[n] else None)
+            elif kind == REWARD or has_amount[n]:
+                cur["ways"].credit(REFERRAL_REWARD * 100 if kind == REWARD else int(cents[n]))
             if kind == REWARD:
                 cur["delta"] += REFERRAL_REWARD
             elif kind == TOPUP or wallet[n]:
@@ -320,42 +333,61 @@ def summarize_sorted(batches):
         if out:
             yield _summary_frame(out)
     if cur is not None:
-        yield _summary_frame([cur])
+        yield _summary_frame([_packed(cur)])
+
+
+def _packed(summary: dict) -> dict:
+    return summary | {"ways": summary["ways"].packed()}
 
 
 def _summary_frame(rows) -> pd.DataFrame:
-    types = {"long": "Int64", "integer": "Int32", "boolean": "boolean"}
+    types = {"long": "Int64", "integer": "Int32", "boolean": "boolean", "binary": "object"}
     return pd.DataFrame({f.name: pd.array([r[f.name] for r in rows], dtype=types[f.dataType.typeName()])
                          for f in SUMMARY_SCHEMA.fields})
 
 
+def state_after(piece: dict, state: tuple) -> tuple | None:
+    """The state after a piece that opens in ``state``, from its summary; None if only folding it tells.
+
+    A state is a balance (None: unknown), how many bookings are confirmed, and the first.
+    """
+    balance, confirmed, booking = state
+    if balance is not None and piece["refers_itself"] and confirmed < SEVERAL:
+        return None
+    if balance is None or piece["need"] is None or balance >= piece["need"]:
+        paid = piece["first_paid_booking"]
+        found = 0 if paid is None else SEVERAL if piece["other_booking"] else 1
+        closing = None if balance is None or piece["nullifies"] else balance + piece["delta"]
+    else:
+        way = closing_state(piece["ways"], balance)
+        if way is None:
+            return None
+        closing, found, paid = way
+        closing = None if piece["nullifies"] else closing
+    if confirmed == 0 or found == 0:
+        return (closing, found, paid) if confirmed == 0 else (closing, confirmed, booking)
+    return closing, SEVERAL if SEVERAL in (confirmed, found) or paid != booking else 1, booking
+
+
 def foldable_pieces(waiting: list[dict], states: dict) -> dict:
     """The pieces of divided accounts that can fold now: ``(user, part)`` to opening state.
 
     ``waiting`` holds summaries in order, ``states`` the state in which each account's next
-    piece opens. As long as that balance covers what a piece needs, its summary gives the
-    state after it, and the piece after it can fold at the same time. Otherwise the state
-    after it is known only once it is folded.
+    piece opens. The summaries give the state after a piece, also of one that refuses
+    payments, so that all pieces of an account usually fold at the same time. A piece that
+    opens with a balance too high for its table and too low to cover it is folded before
+    the next one opens, as is one in which an account may reward itself.
     """
     ready, held = {}, set()
     for piece in waiting:
         user = piece["user_id"]
-        if user in held:
-            continue
-        balance, confirmed, booking = ready[user, piece["part"]] = states[user]
-        if balance is not None and ((piece["need"] is not None and balance < piece["need"])
-                                    or (piece["refers_itself"] and confirmed < 2)):
-            held.add(user)
-            continue
-        if balance is not None:
-            balance = None if piece["nullifies"] else balance + piece["delta"]
-        paid = piece["first_paid_booking"]
-        if paid is not None:
-            if confirmed == 0:
-                confirmed, booking = 1, paid
-            if piece["other_booking"] or paid != booking:
-                confirmed = 2
-        states[user] = balance, confirmed, booking
+        if user not in held:
+            ready[user, piece["part"]] = states[user]
+            after = state_after(piece, states[user])
+            if after is None:
+                held.add(user)
+            else:
+                states[user] = after
     return ready
 
 
@@ -568,9 +600,11 @@ def closing_wallets(wallets: DataFrame, folded: DataFrame, entries: DataFrame) -
                          "user_id")
     replayed = (steps.repartition("wallet_id").sortWithinPartitions("wallet_id", *LEDGER_ORDER)
                      .select("wallet_id", "_opening", "_cents")
-                     .mapInPandas(replay_wallets, "wallet_id long, _replayed long"))
+                     .mapInPandas(replay_wallets, "wallet_id long, _replayed long")
+                     .withColumn("_moved", F.lit(True)))
+    # A further wallet of an account without ledger rows keeps its amount.
     amount = (F.when(F.col("_settled") & (F.col("wallet_id") == F.col("_first")), F.col("_closing"))
-               .when(F.col("_settled"), F.col("_replayed")).otherwise(F.col("amount")))
+               .when(F.col("_moved"), F.col("_replayed")).otherwise(F.col("amount")))
     return w.join(replayed, "wallet_id", "left").select("wallet_id", "user_id",
                                                         amount.cast("long").alias("amount"))
 
@@ -593,19 +627,11 @@ def confirmed_statuses(bookings: DataFrame, settled: DataFrame) -> DataFrame:
     return bookings.join(paid, "booking_id", "left").withColumn("status", status).drop("_confirmed")
 
 
-def settle_payments(spark: SparkSession, source, out_root: str | None = None,
-                    once: bool = False) -> DataFrame:
-    """Replay payments and top-ups against wallet balances and store every effect.
-
-    Writes a new version with the payments and their accepted flag, booking statuses
-    after confirmation, closing wallet balances, the ledger with reward credits, debits
-    and top-up credits appended, and the rejected payments with their reason; returns
-    ``payment_id, accepted, reason, rewarded_user`` read back from it.
-    """
-    t = load_tables(spark, source)
+def settled_tables(t, once: bool = False) -> dict[str, DataFrame]:
+    """All tables that settling the payments and top-ups of ``t`` changes or makes."""
     outcomes, folded, _ = settle(t, once)
     outcomes = outcomes.checkpoint()
-    payments = t.once("payments").join(outcomes, "payment_id")
+    payments = t.once("payments").join(outcomes, "payment_id").checkpoint()
     entries = ledger_entries(outcomes, t.once("payments"), t.once("topups"), t.once("bookings"),
                              t["users"]).checkpoint()
     base = t["wallet_transactions"].agg(F.coalesce(F.max("txn_id"), F.lit(0)))
@@ -613,11 +639,24 @@ def settle_payments(spark: SparkSession, source, out_root: str | None = None,
     ledger = t["wallet_transactions"].unionByName(
         appended.select("txn_id", "user_id", "amount", "type", "description", "created_at"))
     wallets = closing_wallets(t["wallets"], folded, entries)
-    folder = write_version(spark, {
+    return {
         "payment_outcomes": outcomes, "payments": payments,
         "bookings": confirmed_statuses(t.once("bookings"), payments),
         "wallets": wallets.withColumn("amount", F.col("amount").cast("int")),
         "wallet_transactions": ledger,
         "rejected_payments": outcomes.where(~F.col("accepted")).select("payment_id", "reason"),
-    }, new_run_dir(spark, "settle_payments", out_root))
+    }
+
+
+def settle_payments(spark: SparkSession, source, out_root: str | None = None,
+                    once: bool = False) -> DataFrame:
+    """Replay payments and top-ups against wallet balances and store every effect.
+
+    Writes a new version with the payments and their accepted flag, booking statuses
+    after confirmation, closing wallet balances, the ledger with reward credits, debits
+    and top-up credits appended, and the rejected payments with their reason; returns
+    ``payment_id, accepted, reason, rewarded_user`` read back from it.
+    """
+    t = load_tables(spark, source)
+    folder = write_version(spark, settled_tables(t, once), new_run_dir(spark, "settle_payments", out_root))
     return spark.read.parquet(f"{folder}/payment_outcomes.parquet").select(*SETTLEMENT_COLUMNS)

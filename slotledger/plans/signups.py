@@ -229,16 +229,9 @@ def registration_wallets(spark: SparkSession, source) -> DataFrame:
         "user_id", "wallet_id", "balance", "txn_id", "credit", "description")
 
 
-def register_users(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
-    """Replay the users table as sign-ups into an empty system and store the outcome.
-
-    Writes a new version with the accepted users (stored codes), wallets (balance 0
-    plus any bonus), pending referrals, bonus credits in the ledger and the rejected
-    sign-ups with their reason; returns the per-sign-up outcome read back from it.
-    """
-    t = load_tables(spark, source)
-    users = t["users"]
-    result = registration(users, t["roles"]).checkpoint()
+def registered_tables(users: DataFrame, roles: DataFrame) -> dict[str, DataFrame]:
+    """All tables that registering ``users`` in an empty system makes."""
+    result = registration(users, roles).checkpoint()
     full = users.join(result.select("user_id", "accepted", "wallet", "bonus",
                                     F.col("referral_code").alias("_stored")), "user_id")
     accepted = full.where("accepted")
@@ -258,8 +251,18 @@ def register_users(spark: SparkSession, source, out_root: str | None = None) ->
         F.col("referral_id").alias("txn_id"), "user_id", F.col("bonus").alias("amount"),
         F.lit("credit").alias("type"), F.lit(BONUS_DESCRIPTION).alias("description"), "created_at")
     rejected = result.where(~F.col("accepted")).select("user_id", "reason")
-    folder = write_version(spark, {
-        "users": stored_users, "wallets": wallets, "referrals": referrals,
-        "wallet_transactions": ledger, "rejected_signups": rejected, "signup_outcomes": result,
-    }, new_run_dir(spark, "register_users", out_root))
+    return {"users": stored_users, "wallets": wallets, "referrals": referrals,
+            "wallet_transactions": ledger, "rejected_signups": rejected, "signup_outcomes": result}
+
+
+def register_users(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:
+    """Replay the users table as sign-ups into an empty system and store the outcome.
+
+    Writes a new version with the accepted users (stored codes), wallets (balance 0
+    plus any bonus), pending referrals, bonus credits in the ledger and the rejected
+    sign-ups with their reason; returns the per-sign-up outcome read back from it.
+    """
+    t = load_tables(spark, source)
+    folder = write_version(spark, registered_tables(t["users"], t["roles"]),
+                           new_run_dir(spark, "register_users", out_root))
     return spark.read.parquet(f"{folder}/signup_outcomes.parquet")

@@ -11,13 +11,17 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.sources.schema import CLUSTER_KEYS, SCHEMAS
 
 MARKER = "_COMPLETE"
+# Tables of a version that are written at the same time.
+WRITERS = 4
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -60,10 +64,14 @@ def write_table(df: DataFrame, folder: str, table: str) -> str:
 
 
 def write_version(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> str:
-    """Write all ``frames`` into a new version folder under ``root``; marker last."""
+    """Write all ``frames`` into a new version folder under ``root``; marker last.
+
+    Tables are written side by side, so that small ones don't leave the cluster idle.
+    """
     folder = new_version_dir(root)
-    for table, df in frames.items():
-        write_table(df, folder, table)
+    write = inheritable_thread_target(spark)(lambda table: write_table(frames[table], folder, table))
+    with ThreadPoolExecutor(WRITERS) as pool:
+        list(pool.map(write, frames))
     write_marker(spark, folder)
     return folder
 

@@ -24,6 +24,7 @@ from slotledger.plans.settlement import (
     SETTLEMENT_COLUMNS,
     TOPUP,
     _opening_balances,
+    closing_wallets,
     fold_all,
     ledger_entries,
     settlement_events,
@@ -57,6 +58,13 @@ ACCOUNT_SCHEMA = T.StructType([
     T.StructField("first_booking", T.LongType()),
 ])
 
+# Balances of wallets whose account had events, one row per wallet and batch.
+WALLET_SCHEMA = T.StructType([
+    T.StructField("wallet_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("amount", T.LongType()),
+])
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("position", T.LongType()),
     T.StructField("user_id", T.LongType()),
@@ -86,6 +94,13 @@ def money_events(payments: DataFrame, topups: DataFrame) -> DataFrame:
     return p.unionByName(t)
 
 
+def current_wallets(spark: SparkSession, wallets: DataFrame, folder: str, before: int | None = None) -> DataFrame:
+    """Every wallet with its balance after the batches numbered below ``before`` (all by default)."""
+    changed = latest_per_key(read_batches(spark, f"{folder}/wallets", WALLET_SCHEMA, before=before), ["wallet_id"])
+    stored = wallets.select("wallet_id", "user_id", F.col("amount").cast("long").alias("amount"))
+    return stored.join(changed, "wallet_id", "left_anti").unionByName(changed)
+
+
 def settle_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
                  batch_id: int) -> None:
     """Settle one micro-batch against the account states of earlier ones, once."""
@@ -118,9 +133,11 @@ def settle_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
     last = read_last_batch(spark, f"{folder}/last_position", POSITION_SCHEMA, before=batch_id)
     base = last.agg(F.coalesce(F.max("position"), F.lit(0)).alias("position")).first()[0]
     entries = ledger_entries(outcomes, payments, topups, dims["bookings"], dims["users"])
+    moved = current_wallets(spark, dims["wallets"], folder, batch_id).join(accounts.select("user_id"), "user_id", "left_semi")
     ledger = assign_ids(entries, LEDGER_ORDER, "position", base).select(*LEDGER_COLUMNS)
     position = ledger.agg(F.coalesce(F.max("position"), F.lit(base)).cast("long").alias("position"))
     write_batch(accounts, f"{folder}/accounts", batch_id)
+    write_batch(closing_wallets(moved, folded, entries), f"{folder}/wallets", batch_id)
     write_batch(confirmed, f"{folder}/confirmed_bookings", batch_id)
     write_batch(ledger, f"{folder}/ledger", batch_id)
     write_batch(position, f"{folder}/last_position", batch_id)
@@ -128,6 +145,7 @@ def settle_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
     # Written last: finished outcomes mark the whole batch as done.
     write_batch(outcomes, f"{folder}/outcomes", batch_id)
     compact(spark, f"{folder}/accounts", ACCOUNT_SCHEMA, batch_id, keys=["user_id"])
+    compact(spark, f"{folder}/wallets", WALLET_SCHEMA, batch_id, keys=["wallet_id"])
     compact(spark, f"{folder}/seen", SEEN_SCHEMA, batch_id)
 
 
@@ -171,3 +189,13 @@ def stream_ledger(spark: SparkSession, source, folder: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Settle what is available now as ``stream_settlement`` does; return the ledger so far."""
     return read_ledger(spark, _settle_available(spark, str(source), folder, max_files_per_trigger))
+
+
+def stream_wallet_balances(spark: SparkSession, source, folder: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Settle what is available now as ``stream_settlement`` does; return the balance of every wallet.
+
+    Each wallet of an account takes every change and carries its own balance from batch to batch.
+    """
+    out = _settle_available(spark, str(source), folder, max_files_per_trigger)
+    return current_wallets(spark, read_table(spark, str(source), "wallets"), out)

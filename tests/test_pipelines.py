@@ -3,6 +3,7 @@
 import datetime
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 import pytest
 from serial_models import referral_code, register_serial, settle_serial
@@ -199,3 +200,21 @@ def test_divided_account_runs_low_then_loses_track_of_the_balance(spark, referre
     assert _fold_rows(divided) == _fold_rows(ordered)
     refused = [r.id for r in ordered.where("kind = 'payment' AND NOT accepted").collect()]
     assert refused
+
+
+def test_hot_account_that_keeps_running_low_folds_in_one_pass(spark, monkeypatch):
+    """An account refused in every part: no part waits for the one before."""
+    draw = np.random.default_rng(6)
+    users = [(1, "Ann", None, "x", "a@x", 2, None, None, T0)]
+    bookings = [(b, 1, b, datetime.date(2025, 7, 1), Decimal("1"), "pending", None, T0) for b in range(1, 601)]
+    payments = [(b, b, Decimal(int(draw.integers(100, 90_000))) / 100, "paid", "WALLET" if b % 5 else "UPI", _at(b)) for b in range(1, 601)]
+    topups = [(i, 1, Decimal(int(draw.integers(-500, 40_000))) / 100, _at(4 * i)) for i in range(1, 150)]
+    t = make_tables(spark, users=users, bookings=bookings, payments=payments, topups=topups, wallets=[(1, 1, 50)])
+    passes, ready = [], settlement.foldable_pieces
+    monkeypatch.setattr(settlement, "foldable_pieces", lambda *a: passes.append(1) or ready(*a))
+    _, divided, _ = settlement.settle(t, partitions=12)
+    assert len(passes) == 1
+    _, ordered, _ = settlement.settle(t, partitions=1)
+    assert _fold_rows(divided) == _fold_rows(ordered)
+    by_part = [r.id // 60 for r in ordered.where("kind = 'payment' AND NOT accepted").collect()]
+    assert len(set(by_part)) >= 10

@@ -14,10 +14,11 @@ from decimal import Decimal
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from serial_models import register_serial, settle_serial
 from support import data_dir, duck_rows, make_tables, rows_of
 
-from slotledger.plans import intake
+from slotledger.plans import intake, settlement
 from slotledger.streaming import expiry, monitors
 from slotledger.streaming import intake as stream_intake
 from slotledger.streaming import settlement as stream_settlement
@@ -107,6 +108,27 @@ def test_settlement_stream_restart_equals_batch(spark, landing, tmp_path):
                                 frames["users"], frames["wallets"])
 
 
+def test_streamed_balances_of_further_wallets(spark, landing, tmp_path):
+    """Two wallets of one account each carry their own balance over two micro-batches."""
+    at = [T0 + datetime.timedelta(hours=h) for h in range(6)]
+    t = make_tables(spark, users=[(1, "Ann", None, "x", "a@x", 2, None, None, T0)],
+                    bookings=[(b, 1, b, None, None, "pending", None, T0) for b in (1, 2, 3)],
+                    wallets=[(1, 1, 100), (2, 1, 7), (3, 2, 5), (4, None, 9)],
+                    payments=[(1, 1, Decimal("60.50"), "paid", "WALLET", at[0]), (2, 2, Decimal("70"), "paid", "WALLET", at[3]),
+                              (3, 3, Decimal("1"), "paid", "UPI", at[5])],
+                    topups=[(1, 1, Decimal("20.25"), at[1]), (2, 1, Decimal("30"), at[4])])
+    for name in ("users", "bookings", "wallets"):
+        t[name].write.parquet(str(landing / f"{name}.parquet"))
+    out, late = str(tmp_path / "run"), F.col("created_at") > at[2]
+    for rows, want in ((~late, {1: 60, 2: -34, 3: 5, 4: 9}), (late, {1: 90, 2: -4, 3: 5, 4: 9})):
+        for name in ("payments", "topups"):
+            t[name].where(rows).coalesce(1).write.mode("append").parquet(str(landing / f"{name}.parquet"))
+        got = stream_settlement.stream_wallet_balances(spark, str(landing), out)
+        assert {r.wallet_id: r.amount for r in got.collect()} == want
+    whole = settlement.wallet_closing_balances(spark, t).collect()
+    assert {r.wallet_id: r.amount for r in whole} == want
+
+
 def test_booking_stream_keeps_held_slots_across_restart(spark, landing, tmp_path):
     src = data_dir("sf0.001")
     _copy_dims(src, landing, ["users", "slots", "pricing_rules", "offers"])
