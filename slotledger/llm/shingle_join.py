@@ -1,19 +1,23 @@
 """Near-duplicate join of texts on the Jaccard similarity of their word shingles.
 
-Candidates come from MinHash banding. Each tree gives a document one node, a hash of its first
-``k`` minimum hashes, and documents that share a node in any tree are candidates. ``k`` is the
-longest prefix at which the trees together find similar pairs with the wanted recall; it follows
-from the similarity and is the same for all documents. All candidates of a neighbourhood are then
-compared exactly, in blocks, so that neither pairs nor large groups pass through one task.
+Candidates come from a forest of MinHash signatures. Each tree puts texts that agree in their
+first minimum hashes into one node. The texts of a node are sorted by the rest of their
+signatures, as in a prefix trie, so that the texts around each one share the longest prefixes
+with it. A crowded node is sorted in several orders: as many as it takes to bring similar texts
+close to each other with the wanted recall, at whatever prefix they still share. Texts that meet
+there and agree in most of their signatures form areas, and all texts of an area are compared
+exactly, in blocks. Texts that merely share a template are neighbours of a few others each, so
+the work grows with the number of texts and not with the square of a group's size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.llm.text import chunks, free_name, mixed, read_table, span_hashes, windows, word_hashes
@@ -23,7 +27,11 @@ from slotledger.session import checkpoint_dir
 SHINGLE, SIMILARITY = 5, 0.8
 #: Trees, hashes in the longest prefix, and the share of similar pairs to find at least.
 TREES, DEPTH, RECALL = 24, 12, 0.999
-#: Texts of a neighbourhood compared together; larger ones are compared block by block.
+#: Texts after each one in a sorted node that it is held against.
+NEAR = 32
+#: Share of similar pairs that the orders of a crowded node bring close to each other.
+CLOSE = 0.9
+#: Texts of an area compared together; larger ones are compared block by block.
 BLOCK = 512
 
 
@@ -54,46 +62,102 @@ def shingles(texts: list[str], width: int = SHINGLE) -> tuple[np.ndarray, np.nda
     return runs, np.concatenate(([0], np.cumsum(counts)))
 
 
-def _labels(runs: np.ndarray, bounds: np.ndarray, trees: int, length: int) -> np.ndarray:
-    """The node of every text in every tree: a hash of the first ``length`` minimum hashes."""
+def signatures(runs: np.ndarray, bounds: np.ndarray, trees: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The node of every text in every tree, and one byte of each of its minimum hashes."""
     heads = bounds[:-1]
     seeds = mixed(np.arange(1, 2 * trees * length + 1, dtype=np.uint64)).reshape(trees, length, 2)
-    out = np.zeros((len(heads), trees), np.uint64)
+    nodes = np.zeros((len(heads), trees), np.uint64)
+    marks = np.zeros((len(heads), trees, length), np.uint8)
     for tree in range(trees):
         for level in range(length):
             flip, factor = seeds[tree, level]
             lowest = np.minimum.reduceat((runs ^ flip) * (factor | np.uint64(1)), heads)
-            out[:, tree] = mixed(out[:, tree] + lowest + np.uint64(tree + 1))
-    return out
+            nodes[:, tree] = mixed(nodes[:, tree] + lowest + np.uint64(tree + 1))
+            marks[:, tree, level] = mixed(lowest) & np.uint64(255)
+    return nodes, marks.reshape(len(heads), -1)
 
 
-def sketches(documents: DataFrame, trees: int = TREES, length: int | None = None) -> DataFrame:
-    """``doc_id``, a 128-bit digest of the words (``high, low``) and the ``nodes`` of each text.
+def sketch(text: Column, trees: int = TREES, length: int | None = None) -> Column:
+    """A 128-bit digest of the words (``high, low``), the ``nodes`` and the ``marks`` of each text.
 
-    Texts without words have an empty digest and no nodes.
+    Texts without words have an empty digest, no nodes and no marks.
     """
     length = length or prefix_length(trees=trees)
 
-    def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sketched(chunk: list[str]) -> pd.DataFrame:
+        hashes, bounds = word_hashes(chunk)
+        high = span_hashes(hashes, bounds[:-1], bounds[1:])
+        low = span_hashes(mixed(hashes + np.uint64(1)), bounds[:-1], bounds[1:])
+        runs, edges = shingles(chunk)
+        some = np.flatnonzero(np.diff(edges))
+        nodes, marks = [[] for _ in chunk], [b""] * len(chunk)
+        if len(some):
+            found, bytes_found = signatures(runs, np.append(edges[some], edges[-1]), trees, length)
+            for i, row, mark in zip(some.tolist(), found.view(np.int64), bytes_found):
+                nodes[i], marks[i] = row, mark.tobytes()
+        return pd.DataFrame({"high": high.view(np.int64), "low": low.view(np.int64), "nodes": nodes, "marks": marks})
+
+    @F.pandas_udf("high long, low long, nodes array<long>, marks binary")
+    def found(texts: pd.Series) -> pd.DataFrame:
+        return pd.concat([sketched(c) for c in chunks(texts)] or [sketched([])], ignore_index=True)
+
+    return found(text)
+
+
+def _groups(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first row that each of ``n`` rows is connected to by the pairs ``a, b``."""
+    group = np.arange(n)
+    while True:
+        lower = group.copy()
+        np.minimum.at(lower, a, group[b])
+        np.minimum.at(lower, b, group[a])
+        lower = lower[lower]
+        if (lower == group).all():
+            return group
+        group = lower
+
+
+def likely_pairs(nodes: DataFrame, similarity: float, length: int, trees: int = TREES) -> DataFrame:
+    """Texts of the same tree nodes that are probably similar, as edges ``node, key`` between their ids.
+
+    ``nodes`` has ``id, key, size, marks``: a text, one of its nodes, the node's number of texts
+    and the text's marks. Edges connect the texts; they don't list every pair.
+    """
+    count = trees * length
+    # Pairs that are just similar enough agree in this share of their marks or more, but for one in ten thousand.
+    least = similarity - 3.7 * math.sqrt(similarity * (1 - similarity) / count)
+    # Each shared hash more halves the texts around a pair of half the similarity; a similar pair shares it more often.
+    near = F.pow(F.least(F.lit(1.0), F.lit(NEAR) / F.col("size")), F.lit(math.log(similarity, 0.5)))
+    orders = F.when(F.col("size") <= NEAR, 1).otherwise(F.ceil(F.log(F.lit(1 - CLOSE)) / F.log1p(-near))).cast("int")
+    turned = (F.pmod(F.xxhash64("key", "order"), F.lit(count)) + 1).cast("int")
+    laid = (nodes.withColumn("order", F.explode(F.sequence(F.lit(1), orders))).withColumn("turn", turned)
+            .select("key", "order", F.expr("concat(substring(marks, turn), substring(marks, 1, turn - 1))").alias("marks"), "id"))
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
         for batch in batches:
-            done = 0
-            for chunk in chunks(batch["text"]):
-                hashes, bounds = word_hashes(chunk)
-                high = span_hashes(hashes, bounds[:-1], bounds[1:])
-                low = span_hashes(mixed(hashes + np.uint64(1)), bounds[:-1], bounds[1:])
-                runs, edges = shingles(chunk)
-                some = np.flatnonzero(np.diff(edges))
-                nodes = [[] for _ in chunk]
-                if len(some):
-                    found = _labels(runs, np.append(edges[some], edges[-1]), trees, length).view(np.int64)
-                    for i, row in zip(some.tolist(), found):
-                        nodes[i] = row
-                ids = batch["doc_id"].iloc[done:done + len(chunk)].to_numpy()
-                done += len(chunk)
-                yield pd.DataFrame({"doc_id": ids, "high": high.view(np.int64), "low": low.view(np.int64), "nodes": nodes})
-
-    return documents.select("doc_id", "text").where("doc_id IS NOT NULL").mapInPandas(
-        sketched, "doc_id long, high long, low long, nodes array<long>")
+            # The end of a batch is read again with the next one.
+            rows = batch if last is None else pd.concat((last, batch), ignore_index=True)
+            last = rows.iloc[-NEAR:]
+            keys, ids = rows["key"].to_numpy() ^ (rows["order"].to_numpy().astype(np.int64) << 40), rows["id"].to_numpy()
+            marks = np.frombuffer(b"".join(rows["marks"]), np.uint8).reshape(len(rows), count)
+            first, second = [], []
+            for gap in range(1, min(NEAR, len(rows) - 1) + 1):
+                at = np.flatnonzero(keys[gap:] == keys[:-gap])
+                if not len(at):
+                    break
+                at = at[(marks[at] == marks[at + gap]).sum(axis=1) >= least * count]
+                first.append(at)
+                second.append(at + gap)
+            if first:
+                group = _groups(len(rows), np.concatenate(first), np.concatenate(second))
+                joined = np.flatnonzero(group != np.arange(len(rows)))
+                heads = np.unique(group[joined])
+                yield pd.DataFrame({"node": ids[np.concatenate((joined, heads))], "key": ids[np.concatenate((group[joined], heads))]})
+
+    # Rows are dealt by their place in the sorted nodes, so a node of any size is spread over tasks.
+    order = ["key", "order", "marks", "id"]
+    return laid.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compared, "node long, key long").distinct()
 
 
 def _linked(texts: list[str], weights: np.ndarray, block: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -132,16 +196,21 @@ def _linked(texts: list[str], weights: np.ndarray, block: np.ndarray, similarity
         group = lower
 
 
-def _compared(neighbours: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """Exact comparison within neighbourhoods: ``id, links, other`` for every block pair.
+def _row(documents: DataFrame) -> Column:
+    """A key for each different row of id and text; ids may be missing or repeated."""
+    return F.xxhash64("doc_id", "text")
+
 
-    ``neighbours`` has ``id, component, copies, blocks``. A text goes to all pairs of blocks
+def _compared(areas: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+    """Exact comparison within areas: ``id, links, other`` for every block pair.
+
+    ``areas`` has ``id, component, copies, blocks``. A text goes to all pairs of blocks
     that its own block is part of.
     """
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
-    texts = documents.select(F.col("doc_id").alias("id"), "text")
-    dealt = (neighbours.join(texts, "id").withColumn("own", own).withColumn("other", other)
+    texts = documents.select(_row(documents).alias("id"), "text")
+    dealt = (areas.join(texts, "id").withColumn("own", own).withColumn("other", other)
              .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other"))
              .withColumn("side", (F.col("own") == F.col("second")).cast("int"))
              .select("component", "first", "second", "id", "side", "copies", "text"))
@@ -170,45 +239,61 @@ def _compared(neighbours: DataFrame, documents: DataFrame, similarity: float) ->
         compared, "id long, links long, other long")
 
 
-def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Class and number of links of every document: ``doc_id, class_id, links``.
-
-    Two documents are linked if their shingle sets have at least this Jaccard similarity.
-    ``links`` counts the others that a document is linked to, copies included. ``class_id`` is
-    the smallest id that can be reached over links. Documents without words have no links and
-    are their own class. Rows that repeat an id count as copies if their texts agree, and are
-    put in one class in any case. Rows without an id are left out.
-    """
+def _classes(documents: DataFrame, similarity: float) -> DataFrame:
+    """``row, doc_id, first, class_id, links`` for every row; ``first`` is the row that stands for its class."""
     checkpoint_dir(documents.sparkSession)
     length = prefix_length(similarity)
-    sketched = sketches(documents, TREES, length).checkpoint()
+    sketched = documents.select(_row(documents).alias("row"), "doc_id", sketch(F.col("text"), TREES, length).alias("s")).select(
+        "row", "doc_id", "s.*").checkpoint()
     words = F.size("nodes") > 0
+    # The row with the smallest id stands for all rows of the same words; rows without an id come last.
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
     texts = (sketched.where(words).groupBy("high", "low")
-             .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("nodes").alias("nodes")).checkpoint())
-    nodes = texts.select("id", "copies", F.explode("nodes").alias("key"))
-    met = nodes.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("key")
-    edges = nodes.join(met, "key").select(F.col("id").alias("node"), "key")
-    areas = connected_components(edges).select(F.col("node").alias("id"), "component")
+             .agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.first("nodes").alias("nodes"), F.first("marks").alias("marks"))
+             .withColumn("id", F.col("place.row")).checkpoint())
+    nodes = texts.select("id", "marks", F.explode("nodes").alias("key"))
+    met = texts.select(F.explode("nodes").alias("key")).groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    pairs = likely_pairs(nodes.join(met, "key").checkpoint(), similarity, length)
+    areas = connected_components(pairs).select(F.col("node").alias("id"), "component")
     blocks = areas.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    counts = texts.groupBy("id").agg(F.max("copies").alias("copies"))
-    found = _compared(areas.join(blocks, "component").join(counts, "id"), documents, similarity).checkpoint()
+    found = _compared(areas.join(blocks, "component").join(texts.select("id", "copies"), "id"), documents, similarity).checkpoint()
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     joined = found.where("id <> other")
-    pairs = joined.select(F.col("id").alias("node"), F.col("other").alias("key")).unionByName(
+    edges = joined.select(F.col("id").alias("node"), F.col("other").alias("key")).unionByName(
         joined.select(F.col("other").alias("node"), F.col("other").alias("key")))
-    classes = connected_components(pairs).select(F.col("node").alias("id"), F.col("component").alias("class_id"))
-    known = texts.select("high", "low", "id", "copies").join(links, "id", "left").join(classes, "id", "left")
-    alone = sketched.where(~words).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("links"))
-    return sketched.where(words).select("doc_id", "high", "low").join(known, ["high", "low"]).select(
-        "doc_id", F.coalesce("class_id", "id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")).unionByName(alone)
+    classes = connected_components(edges).select(F.col("node").alias("id"), "component")
+    known = texts.select("high", "low", "id", "place", "copies").join(links, "id", "left").join(classes, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    firsts = known.groupBy("component").agg(F.min("place").alias("first"))
+    known = known.join(firsts, "component").select(
+        "high", "low", F.col("first.row").alias("first"), F.col("first.doc_id").alias("class_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    alone = sketched.where(~words).select("row", "doc_id", F.col("row").alias("first"), F.col("doc_id").alias("class_id"),
+                                          F.lit(0).cast("long").alias("links"))
+    return sketched.where(words).select("row", "doc_id", "high", "low").join(known, ["high", "low"]).drop("high", "low").unionByName(alone)
+
+
+def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Class and number of links of every row: ``doc_id, class_id, links``.
+
+    Two rows are linked if their shingle sets have at least this Jaccard similarity.
+    ``links`` counts the others that a row is linked to, copies included. ``class_id`` is
+    the smallest id that can be reached over links. Rows without words have no links and
+    are their own class. Ids may repeat or be missing: every row is compared for itself, and
+    a class in which no row has an id has none either.
+    """
+    return _classes(documents, similarity).select("doc_id", "class_id", "links")
 
 
 def without_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each class, columns unchanged; repeated rows and rows without an id go too."""
-    key = free_name(documents, "kept_id")
-    kept = (near_duplicates(documents, similarity).where("doc_id = class_id").select(F.col("doc_id").alias(key)).distinct())
-    return documents.join(kept, documents["doc_id"] == kept[key], "left_semi").dropDuplicates(["doc_id"])
+    """One row of each class, columns unchanged: the one with the smallest id.
+
+    Rows with the same id and text count as one, also without words.
+    """
+    key, row = free_name(documents, "kept_row"), free_name(documents, "row")
+    kept = _classes(documents, similarity).where("row = first").select(F.col("row").alias(key)).distinct()
+    keyed = documents.withColumn(row, _row(documents))
+    return keyed.join(kept, keyed[row] == kept[key], "left_semi").dropDuplicates([row]).drop(row)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,6 +99,33 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept.columns == documents.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_rows_without_or_with_repeated_ids_are_compared_and_kept(spark):
+    words = [" ".join(f"{letter}{i}" for i in range(40)) for letter in "abcd"]
+    rows = [(1, words[0]), (1, words[1]), (None, words[2]), (None, words[2] + " x"), (7, words[1] + " x"), (None, words[3]), (None, ""), (9, None),
+            (1, words[0])]
+    documents = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, row int")
+    got = sorted(shingle_join.near_duplicates(documents).collect(), key=repr)
+    want = [(1, 1, 1), (1, 1, 1), (1, 1, 1), (None, None, 1), (None, None, 1), (7, 1, 1), (None, None, 0), (None, None, 0), (9, 9, 0)]
+    assert [tuple(r) for r in got] == sorted(map(tuple, want), key=lambda r: f"Row(doc_id={r[0]}, class_id={r[1]}, links={r[2]})")
+    kept = shingle_join.without_near_duplicates(documents)
+    texts = sorted((r.text or "" for r in kept.collect()), key=str)
+    assert kept.columns == documents.columns and len(texts) == 6
+    assert [t for t in texts if t][0] == words[0] and words[1] in texts and words[3] in texts
+
+
+def test_texts_of_one_template_stay_apart_and_similar_ones_among_them_meet(spark):
+    """Half of each text is the same everywhere; a few pairs differ by one word."""
+    draw = np.random.default_rng(9)
+    common = [f"c{i}" for i in range(70)]
+    texts = [" ".join(common + [f"w{x}" for x in draw.integers(0, 10**6, 36)]) for _ in range(1500)]
+    pairs = {i: i + 750 for i in range(0, 750, 15)}
+    for a, b in pairs.items():
+        texts[b] = texts[a] + " end"
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in shingle_join.near_duplicates(documents).where("links > 0").collect()}
+    assert found == {a: a for a in pairs} | {b: a for a, b in pairs.items()}
+
+
 def test_neighbours_equal_brute_force(spark):
     vectors = np.random.default_rng(7).normal(size=(900, 6)).round(1)
     vectors[100:160] = vectors[100]  # ties go to the smaller id
