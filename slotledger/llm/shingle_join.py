@@ -125,7 +125,7 @@ def likely_pairs(nodes: DataFrame, similarity: float, length: int, trees: int =
     """
     count = trees * length
     # Pairs that are just similar enough agree in this share of their marks or more, but for one in ten thousand.
-    least = similarity - 3.7 * math.sqrt(similarity * (1 - similarity) / count)
+    agreeing = similarity - 3.7 * math.sqrt(similarity * (1 - similarity) / count)
     # Each shared hash more halves the texts around a pair of half the similarity; a similar pair shares it more often.
     near = F.pow(F.least(F.lit(1.0), F.lit(NEAR) / F.col("size")), F.lit(math.log(similarity, 0.5)))
     orders = F.when(F.col("size") <= NEAR, 1).otherwise(F.ceil(F.log(F.lit(1 - CLOSE)) / F.log1p(-near))).cast("int")
@@ -146,14 +146,16 @@ def likely_pairs(nodes: DataFrame, similarity: float, length: int, trees: int =
                 at = np.flatnonzero(keys[gap:] == keys[:-gap])
                 if not len(at):
                     break
-                at = at[(marks[at] == marks[at + gap]).sum(axis=1) >= least * count]
+                at = at[(marks[at] == marks[at + gap]).sum(axis=1) >= agreeing * count]
                 first.append(at)
                 second.append(at + gap)
             if first:
                 group = _groups(len(rows), np.concatenate(first), np.concatenate(second))
-                joined = np.flatnonzero(group != np.arange(len(rows)))
-                heads = np.unique(group[joined])
-                yield pd.DataFrame({"node": ids[np.concatenate((joined, heads))], "key": ids[np.concatenate((group[joined], heads))]})
+                # Named by its smallest id, a group has mostly the same name in every node, so few edges differ.
+                least = np.full(len(rows), np.iinfo(np.int64).max)
+                np.minimum.at(least, group, ids)
+                several = np.bincount(group, minlength=len(rows))[group] > 1
+                yield pd.DataFrame({"node": ids[several], "key": least[group][several]}).drop_duplicates()
 
     # Rows are dealt by their place in the sorted nodes, so a node of any size is spread over tasks.
     order = ["key", "order", "marks", "id"]
@@ -251,9 +253,10 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
     texts = (sketched.where(words).groupBy("high", "low")
              .agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.first("nodes").alias("nodes"), F.first("marks").alias("marks"))
              .withColumn("id", F.col("place.row")).checkpoint())
-    nodes = texts.select("id", "marks", F.explode("nodes").alias("key"))
-    met = texts.select(F.explode("nodes").alias("key")).groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    pairs = likely_pairs(nodes.join(met, "key").checkpoint(), similarity, length)
+    nodes = texts.select("id", F.explode("nodes").alias("key"))
+    met = nodes.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    shared = nodes.join(met, "key").join(texts.select("id", "marks"), "id").checkpoint()
+    pairs = likely_pairs(shared, similarity, length)
     areas = connected_components(pairs).select(F.col("node").alias("id"), "component")
     blocks = areas.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     found = _compared(areas.join(blocks, "component").join(texts.select("id", "copies"), "id"), documents, similarity).checkpoint()
