@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 from slotledger.llm.text import part_of, read_table
 from slotledger.session import checkpoint_dir
 
-#: Labelled texts that one dictionary is made of, and characters taken from the middle of each, at most.
-DICTIONARY_TEXTS, DICTIONARY_CHARS = 200, 1_000
-#: Languages whose dictionaries have full size; if there are more, all get smaller ones, so that memory is bounded.
-LANGUAGES = 200
+#: Labelled texts that one dictionary is made of, at most.
+DICTIONARY_TEXTS = 60
 #: A text is compressed in parts of this many bytes: in longer ones its own repeats hide the dictionary's help.
 PIECE = 1024
 #: Bytes by which the second smallest must be larger; below it a prediction is rejected.
@@ -68,11 +66,10 @@ class Dictionaries:
         return sizes[0][1], 1 / (1 + math.exp(-min(margin, 50) / 4)), margin < NARROW
 
 
-def learn(documents: DataFrame, texts: int = DICTIONARY_TEXTS, chars: int = DICTIONARY_CHARS) -> Dictionaries:
-    """Dictionaries from the columns ``text`` and ``lang``, at most ``texts`` different texts for each language.
+def learn(documents: DataFrame, texts: int = DICTIONARY_TEXTS) -> Dictionaries:
+    """Dictionaries from the columns ``text`` and ``lang``, of ``texts`` different whole texts for each language at most.
 
-    Texts are picked by their hash, so copies of one text take a single place. Beyond ``LANGUAGES``
-    languages, each has fewer texts and, once it is down to one, a shorter one. Rows with a null
+    Texts are picked by their hash, so copies of one text take a single place. Rows with a null
     or blank text or language are left out; without any row no language is learned and every
     text is ``UNKNOWN``.
     """
@@ -80,22 +77,18 @@ def learn(documents: DataFrame, texts: int = DICTIONARY_TEXTS, chars: int = DICT
     pick = F.xxhash64("text").alias("pick")
     checkpoint_dir(documents.sparkSession)
     hashes = known.select("lang", pick).distinct().checkpoint()
-    share = min(1.0, LANGUAGES / max(1, hashes.select("lang").distinct().count()))
-    texts, chars = max(1, int(texts * share)), max(1, int(chars * min(1.0, texts * share)))
-    middle = F.greatest(F.lit(1), (F.length("text") / 2 - chars / 2).cast("int"))
     # Hashes are spread evenly, so the lowest ones of a language lie in a small part of their range.
     low = F.col("pick") / 2.0**64 + 0.5 <= (2 * texts + 100) / F.col("count")
     order = Window.partitionBy("lang").orderBy("pick")
-    picked = (hashes.join(F.broadcast(hashes.groupBy("lang").count()), "lang").where(low)
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts))
-    rows = (known.select("lang", pick, F.substring("text", middle, F.lit(chars)).alias("snippet"))
-            .join(F.broadcast(picked), ["lang", "pick"]).groupBy("lang", "place").agg(F.min("snippet").alias("snippet"))
-            .orderBy("lang", F.desc("place")).toPandas())
-    return Dictionaries({language: "\n".join(part["snippet"]).lower().encode() for language, part in rows.groupby("lang")})
+    picked = (hashes.join(hashes.groupBy("lang").count(), "lang").where(low)
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts).select("lang", "pick", "place"))
+    rows = (known.select("lang", pick, "text").join(F.broadcast(picked), ["lang", "pick"])
+            .groupBy("lang", "place").agg(F.min("text").alias("text")).orderBy("lang", F.desc("place")).toPandas())
+    return Dictionaries({language: "\n".join(part["text"]).lower().encode() for language, part in rows.groupby("lang")})
 
 
 def with_language(df: DataFrame, dictionaries: Dictionaries, text: str = "text") -> DataFrame:
-    """``df`` with ``lang_pred``, ``score`` and ``rejected`` for the whole of ``text``."""
+    """``df`` with ``lang_pred``, ``score`` and ``rejected`` for the whole of ``text``; columns of these names are replaced."""
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predicted(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([dictionaries.predict(t) for t in texts], columns=["lang_pred", "score", "rejected"])

@@ -90,7 +90,7 @@ def copies(documents: DataFrame, seed: int = 17, weights: tuple[float, ...] = WE
     odds = F.col("chance") / (1 - F.col("chance"))
     rank = (draw / (1 - draw)) / odds
     cells = BINS**DIGITS
-    ranked = (_same_source(documents, F.broadcast(targets)).withColumn("whole", F.floor(ratio))
+    ranked = (_same_source(documents, targets).withColumn("whole", F.floor(ratio))
               .withColumn("chance", ratio - F.col("whole"))
               # Odds lie between 0 and infinity; odds / (1 + odds) between 0 and 1.
               .withColumn("cell", F.when(F.col("chance") > 0, F.least(
@@ -102,7 +102,7 @@ def copies(documents: DataFrame, seed: int = 17, weights: tuple[float, ...] = WE
     for digit in range(DIGITS):
         width = BINS ** (DIGITS - 1 - digit)
         among = _same_source(ranked.where("chance > 0").withColumn("prefix", F.floor(F.col("cell") / (width * BINS))),
-                             F.broadcast(edge), "prefix")
+                             edge, "prefix")
         sums = among.groupBy("source", "wanted", F.floor(F.col("cell") / width).alias("next")).agg(
             F.sum("size").alias("words"))
         before = F.sum("words").over(Window.partitionBy("source").orderBy("next")) - F.col("words")
@@ -117,7 +117,7 @@ def copies(documents: DataFrame, seed: int = 17, weights: tuple[float, ...] = WE
     among = ranked.withColumnRenamed("cell", "edge")
     fits = F.when(F.col("running") <= F.col("wanted"), F.struct("rank", "doc_id"))
     words = F.when(F.col("running") <= F.col("wanted"), F.col("running"))
-    cut = (_same_source(among, F.broadcast(edge), "edge").withColumn("running", F.sum("size").over(ordered))
+    cut = (_same_source(among, edge, "edge").withColumn("running", F.sum("size").over(ordered))
            .groupBy("source", "edge", "wanted").agg(F.max(fits).alias("cut"), F.max(words).alias("words"))
            .select("source", "edge", "cut", (F.col("wanted") - F.coalesce("words", F.lit(0))).alias("gap"),
                    F.expr("filter(array(cut.doc_id), x -> false)").alias("closing"))).checkpoint()
@@ -127,7 +127,7 @@ def copies(documents: DataFrame, seed: int = 17, weights: tuple[float, ...] = WE
     miss = F.abs(F.col("size") - F.col("gap"))
     # Each round fills most of what is left, so a few rounds settle every source.
     while not cut.where(F.col("gap") > 0).isEmpty():
-        judged = _same_source(ranked.where("chance > 0"), F.broadcast(cut.where("gap > 0")))
+        judged = _same_source(ranked.where("chance > 0"), cut.where("gap > 0"))
         best = (judged.where(~taken & (miss < F.col("gap"))).groupBy("source")
                 .agg(F.min(F.struct(miss.alias("miss"), "rank", "doc_id", "size")).alias("best")))
         left = F.col("gap") - F.col("best.size")
@@ -136,7 +136,7 @@ def copies(documents: DataFrame, seed: int = 17, weights: tuple[float, ...] = WE
             F.when(left > F.lit(CLOSE) * F.col("gap"), left).otherwise(0.0).alias("gap"),
             F.when(F.col("best").isNull(), F.col("closing"))
              .otherwise(F.concat("closing", F.array("best.doc_id"))).alias("closing")).checkpoint()
-    return _with_nulls(ranked, F.broadcast(cut)).select(
+    return _with_nulls(ranked, cut).select(
         "doc_id", "source", "size", "source_size", "target",
         (F.col("whole") + F.when(F.col("chance") > 0, taken.cast("int")).otherwise(0)).alias("copies"))
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.llm.text import free_name, labelled_sample, part_of, read_table
+from slotledger.session import checkpoint_dir
 
 #: Labelled documents that the lexicon is learned from, at most.
 TRAINING_ROWS = 24_000
@@ -95,10 +96,14 @@ class Lexicon:
                 found[start] = max(found.get(start, 0.0), weight)
             else:
                 excused.append((start, end))
-        for start, end in excused:
-            for at in [a for a in found if start <= a < end]:
-                del found[at]
-        return sum(found.values())
+        # Entries and exceptions are walked once, by their starts.
+        total, reach, excused = 0.0, -1, sorted(excused, reverse=True)
+        for at in sorted(found):
+            while excused and excused[-1][0] <= at:
+                reach = max(reach, excused.pop()[1])
+            if at >= reach:
+                total += found[at]
+        return total
 
     def score(self, text: str | None) -> float:
         """From 0 to 1; ``THRESHOLD`` where the weight for each word reaches ``density``."""
@@ -155,7 +160,8 @@ def learn(documents: DataFrame, labels: DataFrame, label: str = "toxic", rows: i
     chance explains; its weight is the logarithm of that ratio. With no labelled toxic
     documents the lexicon is empty and every score is 0.
     """
-    sample = labelled_sample(documents, labels, label, rows)
+    checkpoint_dir(documents.sparkSession)
+    sample = labelled_sample(documents, labels, label, rows).checkpoint()
     totals = {r["label"] > 0: r["n"] for r in sample.where("text IS NOT NULL").groupBy("label").agg(
         F.count("*").alias("n")).collect()}
     toxic, clean = totals.get(True, 0), totals.get(False, 0)
@@ -200,7 +206,7 @@ def _best_density(sample: DataFrame, lexicon: Lexicon) -> float:
 
 
 def with_toxicity(df: DataFrame, lexicon: Lexicon, column: str = "score", text: str = "text") -> DataFrame:
-    """``df`` with the score of ``text`` in ``column``; null and empty texts score 0."""
+    """``df`` with the score of ``text`` in ``column``, which is replaced if there; null and empty texts score 0."""
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
         return pd.Series([lexicon.score(t) for t in texts], dtype="float64")

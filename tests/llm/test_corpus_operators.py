@@ -179,13 +179,30 @@ def test_copies_take_one_place_in_a_dictionary(spark):
     assert sorted(language.learn(documents, texts=3).content["de"].decode().split("\n")) == sorted(texts)
 
 
-def test_every_language_gets_a_dictionary(spark, monkeypatch):
-    monkeypatch.setattr(language, "LANGUAGES", 2)
-    documents = spark.createDataFrame([(f"{name} {i} " * 9, name) for name in "abcdefgh" for i in range(6)], "text string, lang string")
-    for texts, chars in ((4, 20), (1, 20)):
-        content = language.learn(documents, texts, chars).content
-        assert sorted(content) == list("abcdefgh")
-        assert sum(len(c.replace(b"\n", b"")) for c in content.values()) <= 2 * texts * chars
+def test_dictionaries_hold_whole_texts_of_every_language(spark):
+    texts = {(f"{name} {i} " * 900, name) for name in "abcdefgh" for i in range(6)}
+    content = language.learn(spark.createDataFrame(sorted(texts), "text string, lang string"), 4).content
+    assert sorted(content) == list("abcdefgh")
+    for name, words in content.items():
+        held = words.decode().split("\n")
+        assert len(held) == 4 and {(t, name) for t in held} <= texts
+
+
+def _weight(lexicon, words):
+    """The heaviest entry at each place that no exception covers, one pair at a time."""
+    spans = [(i, i + len(e)) for e in lexicon.exceptions for i in range(len(words)) if words.startswith(e, i)]
+    found = {i: max((w for e, w in lexicon.entries.items() if words.startswith(e, i)), default=0) for i in range(len(words))}
+    return sum(w for i, w in found.items() if not any(a <= i < b - 1 for a, b in spans))
+
+
+def test_toxic_weights_equal_a_search_of_all_places_also_in_long_texts():
+    lexicon = toxicity.Lexicon({" bad": 2.0, " bad ": 3.0, " worse ": 1.0}, frozenset({" badge ", " not bad ", " bad luck "}))
+    draw = np.random.default_rng(3)
+    for _ in range(60):
+        words = toxicity.folded(" ".join(draw.choice(["bad", "badge", "not", "luck", "worse", "b4d", "fine"], 14)))
+        assert np.isclose(lexicon.weigh(words), _weight(lexicon, words))
+    long = toxicity.folded("bad badge not bad luck " * 100_000)
+    assert lexicon.weigh(long) == 100_000 * lexicon.weigh(toxicity.folded("bad badge not bad luck fine"))
 
 
 def test_quality_parts_labelled_documents(spark):
@@ -231,9 +248,12 @@ def test_empty_tables_and_odd_texts(spark):
     vocabulary = token_counts.read_vocabulary("byte_bpe_50k.json")
     for documents, n in ((odd, len(ODD)), (none, 0)):
         assert toxicity.without_toxic(documents, lexicon).columns == documents.columns
-        assert toxicity.with_toxicity(documents, lexicon).count() == n
-        assert quality.with_measures(documents, model).count() == n
-        assert language.with_language(documents, words).count() == n
+        assert [r.score for r in toxicity.with_toxicity(documents, lexicon).collect()] == [0.0] * n
+        measured = quality.with_measures(documents, model).orderBy("doc_id").collect()
+        assert [r.n_words for r in measured] == [len(WORD.findall(t or "")) for t in ODD[:n]]
+        assert [r.word_chars for r in measured] == [sum(map(len, WORD.findall(t or ""))) for t in ODD[:n]]
+        assert [r.n_symbols for r in measured] == [len(re.findall(r"[#*$%&|<>]", t or "")) for t in ODD[:n]]
+        assert [r.lang_pred for r in language.with_language(documents, words).collect()] == ["und"] * n
         assert shingle_join.near_duplicates(documents).count() == n
         assert mixing.mix(documents).columns == documents.columns
         assert packing.pack_texts(documents, vocabulary).select("doc_id").distinct().count() == n
