@@ -28,8 +28,8 @@ from slotledger.session import checkpoint_dir
 STATES, ROUNDS = 6, 4
 #: Words that are a class of their own, classes of the other words, and words whose counts travel with the model.
 FREQUENT, ENDINGS, LISTED = 8_192, 512, 150_000
-#: In training, texts are cut into runs of this many words; scores use whole texts.
-RUN = 128
+#: In training, the words of a text are taken in runs of this many, side by side.
+RUN = 256
 #: Characters of text handled at once, and distinct words that a task counts before it hands them on.
 TEXT_CHARS, HELD_WORDS = 6_000_000, 400_000
 #: Added to each word's count.
@@ -154,29 +154,79 @@ class Model:
         return out[np.argsort(order)]
 
     def expected(self, kinds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Expected starts, moves and emissions over all runs, one after the other in one array."""
-        begins = np.concatenate([np.arange(a, b, RUN) for a, b in zip(bounds[:-1], bounds[1:])])
-        sizes = np.minimum(RUN, np.repeat(bounds[1:], -(-np.diff(bounds) // RUN)) - begins)
+        """Expected starts, moves and emissions over all texts, one after the other in one array.
+
+        Texts advance side by side in runs of ``RUN`` words, each of which opens and closes with
+        what the rest of its text implies, so the result is that of undivided texts.
+        """
+        runs = -(-np.diff(bounds) // RUN)
+        firsts = np.cumsum(runs) - runs
+        begins = np.repeat(bounds[:-1] - firsts * RUN, runs) + np.arange(runs.sum()) * RUN
+        sizes = np.minimum(RUN, np.repeat(bounds[1:], runs) - begins)
+        before, opening, closing = self._edges(kinds, begins, sizes, firsts, runs)
         order = np.argsort(-sizes, kind="stable")
         begins, sizes = begins[order], sizes[order]
+        before, opening, closing = before[order], opening[order], closing[order]
         active = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left").tolist()
         forward, scales = [], []
         for t, n in enumerate(active):
-            state = (forward[-1][:n] @ self.move if t else self.start) * self.emit[kinds[begins[:n] + t]]
+            state = (forward[-1][:n] @ self.move if t else opening) * self.emit[kinds[begins[:n] + t]]
             scales.append(state.sum(axis=1, keepdims=True))
             forward.append(state / scales[-1])
         moves, shares = np.zeros_like(self.move), np.zeros((len(kinds), len(self.start)))
-        back = np.ones((active[-1], len(self.start)))
+        back = closing[:0]
         for t in range(len(active) - 1, -1, -1):
-            n = active[t]
-            back = np.concatenate((back, np.ones((n - len(back), back.shape[1]))))
+            n, ended = active[t], len(back)
+            if ended < n:
+                last = closing[ended:n]
+                back = np.concatenate((back, last / (forward[t][ended:] * last).sum(axis=1, keepdims=True)))
             shares[begins[:n] + t] = forward[t] * back
-            if t:
-                ahead = self.emit[kinds[begins[:n] + t]] * back / scales[t]
-                moves += forward[t - 1][:n].T @ ahead
-                back = ahead @ self.move.T
+            ahead = self.emit[kinds[begins[:n] + t]] * back / scales[t]
+            moves += (forward[t - 1][:n] if t else before).T @ ahead
+            back = ahead @ self.move.T
         emits = np.stack([np.bincount(kinds, s, minlength=len(self.emit)) for s in shares.T], axis=1)
-        return np.concatenate((shares[begins].sum(axis=0), (self.move * moves).ravel(), emits.ravel()))
+        return np.concatenate((shares[bounds[:-1]].sum(axis=0), (self.move * moves).ravel(), emits.ravel()))
+
+    def _edges(self, kinds: np.ndarray, begins: np.ndarray, sizes: np.ndarray, firsts: np.ndarray,
+               runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What each run takes from its text: the states before it (0 at a text's start), the
+        states expected for its first word, and how likely each last state makes all that follows.
+        """
+        before = np.zeros((len(begins), len(self.start)))
+        opening, closing = np.tile(self.start, (len(begins), 1)), np.ones_like(before)
+        divided = np.flatnonzero(np.repeat(runs, runs) > 1)
+        if len(divided):
+            through = np.zeros((len(begins), *self.move.shape))
+            through[divided] = self._through(kinds, begins[divided], sizes[divided])
+        for k in range(1, runs.max(initial=0)):
+            at = firsts[runs > k] + k
+            state = (opening[at - 1, None] @ through[at - 1])[:, 0]
+            before[at] = state / state.sum(axis=1, keepdims=True)
+            opening[at] = before[at] @ self.move
+        for k in range(runs.max(initial=0) - 1, 0, -1):
+            at = firsts[runs > k] + k
+            ahead = (through[at] @ closing[at, :, None])[..., 0] @ self.move.T
+            closing[at - 1] = ahead / ahead.sum(axis=1, keepdims=True)
+        return before, opening, closing
+
+    def _through(self, kinds: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each run, how states at its first word lead to states at its last, up to a factor."""
+        order = np.argsort(-sizes, kind="stable")
+        begins, sizes = begins[order], sizes[order]
+        # By first state, run and last state: long rows for numpy.
+        out = np.eye(len(self.start))[:, None] * self.emit[kinds[begins]]
+        for t in range(1, sizes[0]):
+            n = np.searchsorted(-sizes, -t, side="left")
+            step = out[:, :n] @ self.move
+            step *= self.emit[kinds[begins[:n] + t]]
+            if t % 8 == 0:  # long before the numbers get too small
+                step /= step.sum(axis=(0, 2))[:, None]
+            if n == len(begins):
+                out = step
+            else:
+                out[:, :n] = step
+        out /= out.sum(axis=(0, 2))[:, None]
+        return out.transpose(1, 0, 2)[np.argsort(order)]
 
 
 def _first_model(words: Words) -> Model:

@@ -234,6 +234,25 @@ def test_forward_recursion_equals_the_sum_over_all_paths():
     assert np.isclose(got[0], np.log10(total))
 
 
+def test_expected_counts_equal_the_sum_over_all_paths(monkeypatch):
+    draw = np.random.default_rng(4)
+    norm = lambda a, axis: a / a.sum(axis=axis, keepdims=True)
+    model = markov.Model(norm(draw.random(2), 0), norm(draw.random((2, 2)), 1), norm(draw.random((3, 2)), 0))
+    bounds = np.array([0, 8, 9, 13, 16])
+    kinds = draw.integers(0, 3, bounds[-1])
+    start, move, emit = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2))
+    for text in np.split(kinds, bounds[1:-1]):
+        paths = list(np.ndindex(*(2,) * len(text)))
+        odds = np.array([model.start[p[0]] * np.prod(model.emit[text, p]) * np.prod(model.move[p[:-1], p[1:]]) for p in paths])
+        for path, share in zip(paths, odds / odds.sum()):
+            start[path[0]] += share
+            np.add.at(move, (path[:-1], path[1:]), share)
+            np.add.at(emit, (text, path), share)
+    for run in (1, 3, 4, 100):  # however texts are divided
+        monkeypatch.setattr(markov, "RUN", run)
+        assert np.allclose(model.expected(kinds, bounds), np.concatenate((start, move.ravel(), emit.ravel())))
+
+
 def test_markov_scores_beat_word_shares_on_unseen_texts(spark):
     folder, _ = _split(spark, "labels")
     rows = markov.document_likelihoods(spark, folder).toPandas().query("held_out")
