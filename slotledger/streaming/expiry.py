@@ -12,6 +12,10 @@ late to count: a booking may arrive long after its payment. A hold is decided on
 newer than its end by the ``lateness`` have arrived, which leaves delayed payments time to
 come in, or when the feeds are known to have ended. Applying a cancellation only changes a
 booking that is still pending.
+
+An open hold is one that no payment so far has saved, so only new payments matter to it. A new
+hold is compared with all payments and cancellations so far; they are stored by block of
+booking ids, and a batch opens only the blocks of the bookings that arrive in it.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from slotledger.sources.tables import read_table
 from slotledger.streaming.sinks import (
     batch_written,
     compact,
+    in_parts_of,
     read_batches,
     read_last_batch,
     run_available,
@@ -37,6 +42,9 @@ from slotledger.streaming.sources import read_stream
 HOLD_MINUTES = 10
 LATENESS = "4 days"
 
+# Booking ids stored together in one part of the payment times and cancellations.
+ID_BLOCK = 1_000_000
+
 BOOKING, PAYMENT = "booking", "payment"
 
 CANCEL_SCHEMA = T.StructType([
@@ -51,9 +59,21 @@ PAID_SCHEMA = T.StructType([
     T.StructField("booking_id", T.LongType()),
     T.StructField("paid_at", T.TimestampType()),
 ])
+BLOCK = T.StructField("id_block", T.LongType())
 CLOCK_SCHEMA = T.StructType([T.StructField("newest", T.TimestampType())])
 
 
+def in_blocks(df: DataFrame) -> DataFrame:
+    """``df`` with the block of its ``booking_id``."""
+    return df.withColumn("id_block", F.floor(F.col("booking_id") / ID_BLOCK))
+
+
+def _stored(spark: SparkSession, folder: str, schema: T.StructType, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of the batches before ``batch_id``, from the id blocks of the ``arrived`` bookings."""
+    rows = read_batches(spark, folder, T.StructType([*schema.fields, BLOCK]), before=batch_id)
+    return rows.where(in_parts_of(in_blocks(arrived), "id_block")).select(*schema.names)
+
+
 def hold_events(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     """Bookings and payments in one shape: ``kind, booking_id, at``."""
     b = bookings.select(F.lit(BOOKING).alias("kind"), "booking_id", F.col("created_at").alias("at"))
@@ -85,11 +105,11 @@ def expire_batch(batch: DataFrame, bookings_table: DataFrame, folder: str, batch
     clock = (read_last_batch(spark, f"{folder}/clock", CLOCK_SCHEMA, before=batch_id)
              .unionByName(payments.select(F.col("at").alias("newest")))
              .agg(F.max("newest").alias("newest"))).checkpoint()
-    cancelled = read_batches(spark, f"{folder}/cancellations", CANCEL_SCHEMA, before=batch_id)
+    cancelled = _stored(spark, f"{folder}/cancellations", CANCEL_SCHEMA, arrived, batch_id)
     holds = (read_last_batch(spark, f"{folder}/open", CANCEL_SCHEMA, before=batch_id)
              .unionByName(arrived).distinct()
              .join(cancelled.select("booking_id"), "booking_id", "left_anti"))
-    times = (read_batches(spark, f"{folder}/paid", PAID_SCHEMA, before=batch_id).drop("batch")
+    times = (_stored(spark, f"{folder}/paid", PAID_SCHEMA, arrived, batch_id)
              .unionByName(paid).groupBy("booking_id").agg(F.min("paid_at").alias("paid_at")))
     newest = clock.first()[0]
     due = (F.col("cancel_at") + F.expr(f"INTERVAL {lateness}") < F.lit(newest) if newest
@@ -99,13 +119,13 @@ def expire_batch(batch: DataFrame, bookings_table: DataFrame, folder: str, batch
                    .select("booking_id", "cancel_at", due.alias("_due"))).checkpoint()
     expired = unpaid.where("_due").drop("_due")
     write_batch(clock, f"{folder}/clock", batch_id)
-    write_batch(paid, f"{folder}/paid", batch_id)
+    write_batch(in_blocks(paid), f"{folder}/paid", batch_id, by="id_block")
     write_batch(unpaid.where("NOT _due").drop("_due"), f"{folder}/open", batch_id)
-    write_batch(expired, f"{folder}/cancellations", batch_id)
+    write_batch(in_blocks(expired), f"{folder}/cancellations", batch_id, by="id_block")
     # Written last: finished status changes mark the whole batch as done.
     write_batch(apply_cancellations(expired, bookings_table), f"{folder}/status_changes", batch_id)
-    compact(spark, f"{folder}/paid", PAID_SCHEMA, batch_id)
-    compact(spark, f"{folder}/cancellations", CANCEL_SCHEMA, batch_id)
+    for name, schema in (("paid", PAID_SCHEMA), ("cancellations", CANCEL_SCHEMA)):
+        compact(spark, f"{folder}/{name}", T.StructType([*schema.fields, BLOCK]), batch_id, by="id_block")
 
 
 def read_cancellations(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,9 @@ per ``booking_id`` is exact.
 Held slots are state kept as a table beside the stream's checkpoint: every batch adds
 its new holders under its own batch folder, and its outcomes last. A replayed batch
 reads only the slots held before it, so it gives the same outcomes as an uninterrupted
-run. Each batch looks up only the held
-slots its own requests touch (a semi-join on the batch's keys), so the set-based
-resolution stays proportional to the batch.
+run. Held slots are stored by day of play: a batch opens only the days that its requests
+ask for, and of those takes only the slots they touch (a semi-join on the batch's keys), so
+its work follows the batch and not the age of the stream.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from slotledger.sources.tables import read_table
 from slotledger.streaming.sinks import (
     batch_written,
     compact,
+    in_parts_of,
     read_batches,
     run_available,
     stream_folders,
@@ -53,6 +54,14 @@ HELD_SCHEMA = T.StructType([
 ])
 
 
+def slots_held(spark: SparkSession, folder: str, requests: DataFrame, batch_id: int) -> DataFrame:
+    """Slots that batches before ``batch_id`` hold, among those that ``requests`` ask for."""
+    keys = requests.select("slot_id", "booking_date").distinct()
+    return (read_batches(spark, f"{folder}/held", HELD_SCHEMA, before=batch_id).drop("batch")
+            .where(in_parts_of(requests, "booking_date"))
+            .join(keys, ["slot_id", "booking_date"], "left_semi"))
+
+
 def place_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
                 batch_id: int) -> None:
     """Decide one micro-batch of requests against the slots already held, once."""
@@ -61,9 +70,7 @@ def place_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
     checkpoint_dir(spark)
     priced = check_and_price(batch, dims["users"], dims["slots"], dims["pricing_rules"],
                              dims["offers"]).checkpoint()
-    keys = priced.select("slot_id", "booking_date").distinct()
-    held = (read_batches(spark, f"{folder}/held", HELD_SCHEMA, before=batch_id).drop("batch")
-            .join(keys, ["slot_id", "booking_date"], "left_semi"))
+    held = slots_held(spark, folder, priced, batch_id)
     decided = resolve_conflicts(priced, held).checkpoint()
     new_holders = (decided.where(F.col("accepted") & F.col("slot_id").isNotNull()
                                  & F.col("booking_date").isNotNull())
@@ -72,10 +79,10 @@ def place_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
                           .select("slot_id", "booking_date", F.col("booking_id").alias("holder_id"),
                                   "status")
                           .dropDuplicates(["slot_id", "booking_date"]))
-    write_batch(new_holders, f"{folder}/held", batch_id)
+    write_batch(new_holders, f"{folder}/held", batch_id, by="booking_date")
     # Written last: finished outcomes mark the whole batch as done.
     write_batch(decided.select(*OUTCOME_SCHEMA.names), f"{folder}/outcomes", batch_id)
-    compact(spark, f"{folder}/held", HELD_SCHEMA, batch_id)
+    compact(spark, f"{folder}/held", HELD_SCHEMA, batch_id, by="booking_date")
 
 
 def run_booking_stream(requests: DataFrame, dims: dict, folder: str, checkpoint: str):

@@ -6,13 +6,16 @@ leaves finished outputs as they are and writes the missing ones anew. While batc
 processed, state is read from the batches below N only, so a replay sees exactly what the
 first attempt saw. For aggregates in update mode, the current value of a key is its row
 from the latest batch.
+
+State that is looked up by key may be stored in parts (``by``), such as days of play. A batch
+then opens only the parts that its own rows name (``in_parts_of``), however old the stream is.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,27 +24,33 @@ from slotledger.sources.snapshot import write_marker
 
 BATCH_MARKER = "_BATCH_COMPLETE"
 COMPACT_EVERY = 20
+# Parts of a stored state that a batch names one by one; a batch that touches more reads all.
+LISTED_PARTS = 2_000
 
 
 def _finished(spark: SparkSession, folder: str, kind: str) -> dict[int, str]:
     """Finished folders of a ``kind`` (``batch`` or ``compact``) by batch number."""
-    pattern = f"{folder.rstrip('/')}/{kind}=*/run-*/{BATCH_MARKER}"
+    pattern = f"{folder.rstrip('/')}/{kind}=*/run?*/{BATCH_MARKER}"
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     runs = sorted(st.getPath().getParent().toString() for st in (fs.globStatus(jpath) or []))
     return {int(run.split("/")[-2].split("=")[1]): run for run in runs}
 
 
-def _write_run(df: DataFrame, folder: str) -> None:
-    target = f"{folder}/run-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(target)
+def _write_run(df: DataFrame, folder: str, by: str | None = None) -> None:
+    # Spark finds the parts below ``run=...`` only if all folders above are named like columns.
+    target = f"{folder}/run{'=' if by else '-'}{uuid.uuid4().hex[:12]}"
+    if by:
+        df.repartition(by).write.partitionBy(by).parquet(target)
+    else:
+        df.write.parquet(target)
     write_marker(df.sparkSession, target, BATCH_MARKER)
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, unless an earlier attempt finished them."""
+def write_batch(df: DataFrame, folder: str, batch_id: int, by: str | None = None) -> None:
+    """Write one micro-batch's rows, in parts by column ``by``, unless an earlier attempt finished them."""
     if not batch_written(df.sparkSession, folder, batch_id):
-        _write_run(df, f"{folder.rstrip('/')}/batch={batch_id}")
+        _write_run(df, f"{folder.rstrip('/')}/batch={batch_id}", by)
 
 
 def batch_written(spark: SparkSession, folder: str, batch_id: int) -> bool:
@@ -63,13 +72,22 @@ def read_batches(spark: SparkSession, folder: str, schema, before: int | None =
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     rows = spark.createDataFrame([], with_batch)
     if compactions:
-        rows = rows.unionByName(spark.read.schema(with_batch).parquet(compactions[upto]))
+        rows = rows.unionByName(spark.read.schema(with_batch).parquet(compactions[upto]).select(*with_batch.names))
     if paths:
-        rows = rows.unionByName(spark.read.schema(schema).option("basePath", folder).parquet(*paths)
-                                     .withColumn("batch", F.col("batch").cast("long")))
+        rows = rows.unionByName(spark.read.schema(with_batch).option("basePath", folder).parquet(*paths)
+                                     .select(*with_batch.names))
     return rows
 
 
+def in_parts_of(batch: DataFrame, part: str) -> Column:
+    """Condition on the column ``part`` of a stored state: the values that ``batch`` has.
+
+    It holds literals, so Spark leaves out the folders of other parts before it reads.
+    """
+    found = batch.select(part).where(F.col(part).isNotNull()).distinct().limit(LISTED_PARTS + 1).collect()
+    return F.col(part).isin([row[0] for row in found]) if len(found) <= LISTED_PARTS else F.lit(True)
+
+
 def read_last_batch(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
     """Rows of the newest finished batch below ``before``, for state rewritten every batch."""
     done = {n: p for n, p in _finished(spark, folder, "batch").items() if before is None or n < before}
@@ -78,7 +96,7 @@ def read_last_batch(spark: SparkSession, folder: str, schema, before: int | None
 
 
 def compact(spark: SparkSession, folder: str, schema, batch_id: int, keys=None,
-            every: int = COMPACT_EVERY) -> None:
+            every: int = COMPACT_EVERY, by: str | None = None) -> None:
     """Every ``every`` batches, rewrite a state folder as one compaction.
 
     With ``keys`` only the latest row per key is kept (for updated states); otherwise
@@ -91,7 +109,7 @@ def compact(spark: SparkSession, folder: str, schema, batch_id: int, keys=None,
     if keys:
         last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
         rows = rows.join(last, [*keys, "batch"])
-    _write_run(rows, f"{folder.rstrip('/')}/compact={batch_id}")
+    _write_run(rows, f"{folder.rstrip('/')}/compact={batch_id}", by)
 
 
 def latest_per_key(df: DataFrame, keys) -> DataFrame:
