@@ -29,6 +29,8 @@ from slotledger.sources.schema import (
     ENUMS,
     FOREIGN_KEYS,
     PRIMARY_KEYS,
+    REFERRAL_ENUMS,
+    REFERRAL_FOREIGN_KEYS,
     REQUIRED,
     SCHEMAS,
     UNIQUE_KEYS,
@@ -68,7 +70,7 @@ def screen_rows(batch: DataFrame, table: str, existing: dict, seq: str) -> DataF
     for t, col, width in WIDTHS:
         if t == table:
             reasons.append(F.when(F.char_length(col) > width, F.lit(f"too_long:{col}")))
-    for (t, col), allowed in ENUMS.items():
+    for (t, col), allowed in (ENUMS | REFERRAL_ENUMS).items():
         if t == table:
             bad = F.col(col).isNotNull() & ~F.lower(F.col(col)).isin(*[a.lower() for a in allowed])
             reasons.append(F.when(bad, F.lit(f"enum:{col}")))
@@ -76,7 +78,7 @@ def screen_rows(batch: DataFrame, table: str, existing: dict, seq: str) -> DataF
         reasons.append(F.when(~F.col("rating").between(1, 5), F.lit("range:rating")))
     b = batch.withColumn("reason", _first_failure(reasons))
     parents = []
-    for child, col, parent, pkey in FOREIGN_KEYS:
+    for child, col, parent, pkey in FOREIGN_KEYS + REFERRAL_FOREIGN_KEYS:
         if child != table:
             continue
         keys = (existing[parent].select(F.col(pkey).alias("_fk")).distinct()

@@ -202,13 +202,7 @@ def registration(users: DataFrame, roles: DataFrame, prior: DataFrame | None = N
                     "bonus"))
 
 
-REFERRAL_SCHEMA = T.StructType([
-    T.StructField("referral_id", T.LongType(), False),
-    T.StructField("referrer_id", T.LongType(), True),
-    T.StructField("referred_user_id", T.LongType(), True),
-    T.StructField("reward_amount", T.IntegerType(), True),
-    T.StructField("status", T.StringType(), True),
-])
+REFERRAL_SCHEMA = SCHEMAS["referrals"]
 
 
 def registration_wallets(spark: SparkSession, source) -> DataFrame:

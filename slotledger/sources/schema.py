@@ -1,4 +1,4 @@
-"""Declared schemas and constraints of the twelve tables.
+"""Declared schemas and constraints of the tables.
 
 Every table is read with its declared schema, never an inferred one. Ids are
 ``bigint``; money is ``decimal(10,2)``; wallet balances are whole units (``int``);
@@ -50,9 +50,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "reviews": _schema(
         ("review_id", L, False), ("user_id", L, True), ("venue_id", L, True), ("rating", I, True),
         ("comment", S, True), ("created_at", TS, True)),
+    "referrals": _schema(
+        ("referral_id", L, False), ("referrer_id", L, True), ("referred_user_id", L, True),
+        ("reward_amount", I, True), ("status", S, True)),
 }
 
-TABLE_NAMES = tuple(SCHEMAS)
+# The exported tables. Referrals follow from them, so only jobs that need them read them.
+TABLE_NAMES = tuple(name for name in SCHEMAS if name != "referrals")
 
 # Tables whose feeds may deliver the same row twice; equal ids mean identical rows.
 REPEATING_TABLES = ("bookings", "payments", "topups")
@@ -105,6 +109,14 @@ FOREIGN_KEYS = (
     ("payments", "booking_id", "bookings", "booking_id"),
 )
 
+# The same for referrals, whose table need not exist.
+REFERRAL_STATUSES = ("pending", "rewarded")
+REFERRAL_ENUMS = {("referrals", "status"): REFERRAL_STATUSES}
+REFERRAL_FOREIGN_KEYS = (
+    ("referrals", "referrer_id", "users", "user_id"),
+    ("referrals", "referred_user_id", "users", "user_id"),
+)
+
 # Unique keys beyond the primary keys: (table, constraint name, columns).
 UNIQUE_KEYS = (
     ("users", "users_phone", ("phone",)),
@@ -128,4 +140,5 @@ CLUSTER_KEYS = {
     "wallet_transactions": ("user_id", "txn_id"),
     "topups": ("user_id", "topup_id"),
     "reviews": ("venue_id", "review_id"),
+    "referrals": ("referrer_id", "referral_id"),
 }
