@@ -68,3 +68,28 @@ def test_wallets_and_referrals_follow_registration(spark, folder):
     assert [r.referred_user_id for r in closed] == with_bonus
     assert all((r.status == "rewarded") == (r.reward_amount > 0) == (r.rewarded_at is not None)
                for r in closed)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stored_referrals_are_brought_in_line(spark, tmp_path, folder):
+    t = load_tables(spark, data_dir(folder))
+    due = referrals.due_referrals(t)
+    rows = [r.asDict() for r in referrals.reconciled(t["referrals"], due).collect()]
+    stored = {r.referral_id: r.asDict() for r in t["referrals"].collect()}
+    pair = lambda r: (r["referrer_id"], r["referred_user_id"])
+    wanted = {pair(r): (r["reward_amount"], r["status"]) for r in due.collect()}
+    first = {}
+    for key in sorted(stored):
+        first.setdefault(pair(stored[key]), key)
+    for r in rows:
+        if r["referral_id"] in stored:
+            old, match = stored[r["referral_id"]], pair(r) in wanted and first[pair(r)] == r["referral_id"]
+            same = match and (old["reward_amount"], (old["status"] or "").strip().lower()) == wanted[pair(r)]
+            assert r["action"] == ("kept" if same else "corrected" if match else "removed")
+        else:
+            assert r["action"] == "added" and r["referral_id"] > max(stored)
+    left = [r for r in rows if r["action"] != "removed"]
+    assert {pair(r): (r["reward_amount"], r["status"]) for r in left} == wanted and len(left) == len(wanted)
+    assert len({r["referral_id"] for r in rows}) == len(rows) == len(stored) + sum(r["action"] == "added" for r in rows)
+    again = spark.createDataFrame([{c: r[c] for c in t["referrals"].columns} for r in left], t["referrals"].schema)
+    assert {r.action for r in referrals.reconciled(again, due).collect()} == {"kept"}
