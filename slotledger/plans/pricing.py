@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from slotledger.operators.offers import with_best_offer
 from slotledger.operators.pricing import quote
@@ -184,3 +185,57 @@ def offer_calendar(spark: SparkSession, source, start: datetime.date = CALENDAR_
     return (best.where(F.col("best_offer_id").isNotNull())
                 .select("venue_id", "day", F.col("best_offer_id").alias("offer_id"),
                         F.col("best_discount").alias("discount_percent")))
+
+
+OFFER_UPLIFT_SQL = """
+WITH b AS (SELECT DISTINCT b.booking_id, b.booking_date AS day, s.venue_id FROM bookings b JOIN slots s ON s.slot_id = b.slot_id
+           WHERE b.booking_date IS NOT NULL AND s.venue_id IS NOT NULL),
+d AS (SELECT venue_id, day, COUNT(*) AS n FROM b GROUP BY 1, 2),
+o AS (SELECT offer_id, venue_id, valid_from, valid_to, valid_to - valid_from + 1 AS days FROM offers WHERE valid_to >= valid_from),
+c AS (SELECT o.offer_id, o.venue_id IS NULL OR o.venue_id = d.venue_id AS own, d.day >= o.valid_from AS ran, d.n
+      FROM o JOIN d ON d.day <= o.valid_to AND o.valid_from - d.day <= o.days),
+s AS (SELECT o.offer_id, COALESCE(SUM(n) FILTER (WHERE own AND ran), 0) AS during,
+        COALESCE(SUM(n) FILTER (WHERE own AND NOT ran), 0) AS before,
+        COALESCE(SUM(n) FILTER (WHERE NOT own AND ran), 0) AS other_during,
+        COALESCE(SUM(n) FILTER (WHERE NOT own AND NOT ran), 0) AS other_before
+      FROM o LEFT JOIN c ON c.offer_id = o.offer_id GROUP BY 1)
+SELECT *, (during / NULLIF(before, 0)) / (NULLIF(other_during, 0) / NULLIF(other_before, 0)) AS uplift FROM s
+"""
+
+
+def offer_uplift(spark: SparkSession, source) -> DataFrame:
+    """Growth of bookings at an offer's venue while it ran, against growth at all other venues.
+
+    Bookings played from ``valid_from`` to ``valid_to`` are compared with those of the equally many
+    days before, whatever offer they carry. An offer for all venues has no others to compare with.
+    Counts of a span are differences of running totals by day, so that a long offer costs no
+    more than a short one.
+    """
+    t = load_tables(spark, source)
+    # Days are numbers here: the days before a very long offer may reach beyond the calendar.
+    daily = (t.once("bookings", "slot_id", "booking_date").where("booking_date IS NOT NULL")
+             .join(t["slots"].where("venue_id IS NOT NULL").select("slot_id", "venue_id"), "slot_id")
+             .groupBy("venue_id", F.unix_date("booking_date").alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    everywhere = daily.groupBy("day").agg(F.sum("n").alias("n")).withColumn("venue_id", F.lit(None).cast("long"))
+    start, end = F.unix_date("valid_from"), F.unix_date("valid_to")
+    # How the running total of each day counts towards the bookings during and before the offer.
+    days = [(end, 1, 0), (start - 1, -1, 1), (start * 2 - end - 2, 0, -1)]
+    edges = t["offers"].where("valid_to >= valid_from").select("offer_id", F.inline(F.array(*[
+        F.struct(venue.alias("venue_id"), F.lit(own).alias("own"), day.alias("day"), F.lit(during).alias("during"),
+                 F.lit(before).alias("before"))
+        for venue, own in ((F.col("venue_id"), True), (F.lit(None).cast("long"), False)) for day, during, before in days])))
+    asked = edges.select("venue_id", "day", F.lit(0).cast("long").alias("n"))
+    so_far = Window.partitionBy("venue_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = (daily.unionByName(everywhere).unionByName(asked).groupBy("venue_id", "day").agg(F.sum("n").alias("n"))
+              .select(F.col("venue_id").alias("_venue"), F.col("day").alias("_day"), F.sum("n").over(so_far).alias("total")))
+    met = edges.join(totals, F.col("venue_id").eqNullSafe(F.col("_venue")) & (F.col("day") == F.col("_day")))
+
+    def count(weight: str, own: bool) -> F.Column:
+        return F.sum(F.when(F.col("own") == own, F.col(weight) * F.col("total")))
+
+    counts = met.groupBy("offer_id").agg(
+        count("during", True).alias("during"), count("before", True).alias("before"),
+        (count("during", False) - count("during", True)).alias("other_during"),
+        (count("before", False) - count("before", True)).alias("other_before"))
+    elsewhere = F.nullif(F.try_divide("other_during", "other_before"), F.lit(0.0))
+    return counts.withColumn("uplift", F.try_divide(F.try_divide("during", "before"), elsewhere))
