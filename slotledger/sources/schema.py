@@ -142,3 +142,12 @@ CLUSTER_KEYS = {
     "reviews": ("venue_id", "review_id"),
     "referrals": ("referrer_id", "referral_id"),
 }
+
+# Further columns that rows are looked up by, one value at a time. Stored files carry Bloom
+# filters for them, since their values lie scattered over all files.
+LOOKUP_KEYS = {
+    "users": ("email", "phone", "referral_code"),
+    "bookings": ("user_id", "slot_id"),
+    "payments": ("payment_id",),
+    "reviews": ("user_id",),
+}

@@ -4,7 +4,8 @@ A snapshot is a folder ``<root>/v-<time>-<id>/`` holding one Parquet dataset per
 and a ``_COMPLETE`` marker written last. Readers take the newest folder that has a
 marker, so a job that dies half-way leaves no visible partial version, and earlier
 versions are never touched. Each table is range-partitioned and sorted by its access
-keys, so Parquet min/max statistics let lookups by those keys skip most files.
+keys, so Parquet min/max statistics let lookups by those keys skip most files. Bloom
+filters do the same for single values of the other columns that rows are looked up by.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotledger.sources.schema import CLUSTER_KEYS, SCHEMAS
+from slotledger.sources.schema import CLUSTER_KEYS, LOOKUP_KEYS, SCHEMAS
 
 MARKER = "_COMPLETE"
 # Tables of a version that are written at the same time.
@@ -59,7 +60,10 @@ def clustered(df: DataFrame, table: str) -> DataFrame:
 
 def write_table(df: DataFrame, folder: str, table: str) -> str:
     path = f"{folder.rstrip('/')}/{table}.parquet"
-    clustered(df, table).write.mode("errorifexists").parquet(path)
+    # Adaptive filters are as large as the values in a file need.
+    blooms = {f"parquet.bloom.filter.enabled#{key}": "true" for key in LOOKUP_KEYS.get(table, ()) if key in df.columns}
+    blooms["parquet.bloom.filter.adaptive.enabled"] = "true"
+    clustered(df, table).write.mode("errorifexists").options(**blooms).parquet(path)
     return path
 
 
