@@ -17,13 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.llm.pretokens import split
-from slotledger.llm.text import WHITE, chunks, free_name, labelled_sample, mixed, read_table, windows, word_hashes
-from slotledger.session import checkpoint_dir
+from slotledger.llm.text import WHITE, chunks, free_name, mixed, read_table, windows, word_hashes
 
 #: Buckets that n-grams are hashed into.
 BUCKETS = 1 << 15
-#: Trusted documents that the target multinomial is estimated from, at most.
-TRUSTED_ROWS = 24_000
 #: N-grams drawn from the corpus that are added to the trusted ones, so that rare buckets stay neutral.
 PRIOR = 200
 #: Share of the trusted documents in the lower tail, from which the threshold is set.
@@ -82,23 +79,32 @@ class Likeness:
         return total / np.maximum(np.bincount(owner, minlength=len(texts)), 1)
 
 
-def learn(documents: DataFrame, labels: DataFrame, label: str = "quality", rows: int = TRUSTED_ROWS) -> Likeness:
-    """Likeness to documents labelled 1, of which at most ``rows`` are taken.
+def learn(documents: DataFrame, labels: DataFrame, label: str = "quality") -> Likeness:
+    """Likeness to all documents labelled 1.
 
-    The raw multinomial covers every text of ``documents``. Without trusted documents all
-    ratios are 0 and every document reaches the threshold.
+    The raw multinomial covers every text of ``documents``, the target every trusted one, and
+    the threshold follows from the scores of all trusted documents. Without trusted documents
+    all ratios are 0 and every document reaches the threshold.
     """
-    checkpoint_dir(documents.sparkSession)
-    trusted = labelled_sample(documents, labels.where(F.col(label) == 1), label, rows).checkpoint()
-    target, raw = ngram_counts(trusted), ngram_counts(documents)
+    trusted = labels.where(F.col(label) == 1).select("doc_id").distinct()
+    # Labels grow with the corpus, so they are never copied to every executor to meet the texts.
+    target = ngram_counts(documents.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi"))
     if not target.any():
         return Likeness(np.zeros(BUCKETS))
+    raw = ngram_counts(documents)
     # The prior of a bucket is its share in the corpus, so unseen n-grams count little.
     share = (raw + 0.5) / (raw + 0.5).sum()
     model = Likeness(np.log((target + PRIOR * share) / (target.sum() + PRIOR)) - np.log(share))
-    tail, middle = with_measures(trusted, model).agg(
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.concatenate([model.scores(c) for c in chunks(texts)] or [np.zeros(0)]))
+
+    # Texts are scored where they lie; only ids and scores meet the labels.
+    scored = documents.select("doc_id", score("text").alias("score")).join(trusted, "doc_id", "left_semi")
+    tail, middle = scored.agg(
         F.percentile_approx("score", F.array(F.lit(TAIL), F.lit(0.5)), F.lit(10_000))).first()[0]
-    # As far below the tail as the tail lies below the middle: good documents vary beyond the sample.
+    # As far below the tail as the tail lies below the middle: good documents vary beyond those known.
     return Likeness(model.ratio, 2 * tail - middle)
 
 

@@ -278,3 +278,15 @@ def test_empty_tables_and_odd_texts(spark):
         assert packing.pack_texts(documents, vocabulary).select("doc_id").distinct().count() == n
         counts, listed = markov.learn_words(documents)
         assert markov.score_texts(odd, counts, listed, markov.train(documents, listed)).count() == len(ODD)
+
+
+def test_all_trusted_documents_count_however_many_there_are(spark):
+    """One trusted text in 30,000 differs; its pieces count as often as they occur."""
+    documents = spark.range(30_000).selectExpr("id AS doc_id", "IF(id = 17, 'zebra', 'plain words') AS text").unionByName(
+        spark.createDataFrame([(-1, "other noise")], "doc_id long, text string"))
+    model = quality.learn(documents, documents.where("doc_id >= 0").selectExpr("doc_id", "1 AS quality"))
+    target = quality.ngram_counts(documents.where("doc_id >= 0"))
+    raw = quality.ngram_counts(documents)
+    share = (raw + 0.5) / (raw + 0.5).sum()
+    want = np.log((target + quality.PRIOR * share) / (target.sum() + quality.PRIOR)) - np.log(share)
+    assert np.allclose(model.ratio, want, atol=1e-12)
