@@ -78,7 +78,7 @@ def copies(documents: DataFrame, seed: int = 17, weights: tuple[float, ...] = WE
     """How often the mix takes each document.
 
     ``documents`` has ``doc_id, source, size``. Returns these with ``source_size, target,
-    copies``. Random numbers are hashes of ``doc_id`` and ``seed``, so reruns agree. Repeated
+    copies``. Random numbers are hashes of ``doc_id`` and ``seed``, so reruns agree, also in the order of rows. Repeated
     rows share one random number and are taken alike, unless the last words run out among them.
     Rows without words count nothing and are taken as often as others of their rank.
     """
@@ -138,7 +138,8 @@ def copies(documents: DataFrame, seed: int = 17, weights: tuple[float, ...] = WE
              .otherwise(F.concat("closing", F.array("best.doc_id"))).alias("closing")).checkpoint()
     return _with_nulls(ranked, cut).select(
         "doc_id", "source", "size", "source_size", "target",
-        (F.col("whole") + F.when(F.col("chance") > 0, taken.cast("int")).otherwise(0)).alias("copies"))
+        (F.col("whole") + F.when(F.col("chance") > 0, taken.cast("int")).otherwise(0)).alias("copies")).orderBy(
+            "doc_id", "source", "size", "copies")
 
 
 def _with_nulls(left: DataFrame, right: DataFrame) -> DataFrame:
