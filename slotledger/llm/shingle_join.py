@@ -1,13 +1,11 @@
 """Near-duplicate join of texts on the Jaccard similarity of their word shingles.
 
 Candidates come from a forest of MinHash signatures. Each tree puts texts that agree in their
-first minimum hashes into one node. The texts of a node are sorted by the rest of their
-signatures, as in a prefix trie, so that the texts around each one share the longest prefixes
-with it. A crowded node is sorted in several orders: as many as it takes to bring similar texts
-close to each other with the wanted recall, at whatever prefix they still share. Texts that meet
-there and agree in most of their signatures form areas, and all texts of an area are compared
-exactly, in blocks. Texts that merely share a template are neighbours of a few others each, so
-the work grows with the number of texts and not with the square of a group's size.
+first minimum hashes into one node. Every text of a node is held against every other one by the
+rest of their signatures; a crowded node is cut into blocks, whose pairs are spread over tasks.
+Texts that agree in most of their signatures form areas, and all texts of an area are compared
+exactly, in blocks. A text that was found to belong to an area is not held against it again, so
+a large group of near copies costs little more than one pass over it.
 """
 
 from __future__ import annotations
@@ -27,10 +25,10 @@ from slotledger.session import checkpoint_dir
 SHINGLE, SIMILARITY = 5, 0.8
 #: Trees, hashes in the longest prefix, and the share of similar pairs to find at least.
 TREES, DEPTH, RECALL = 24, 12, 0.999
-#: Texts after each one in a sorted node that it is held against.
-NEAR = 32
-#: Share of similar pairs that the orders of a crowded node bring close to each other.
-CLOSE = 0.9
+#: Texts of a node that are held against each other together with those of other nodes.
+SMALL = 32
+#: Texts in each block of a crowded node.
+CROWD = 2048
 #: Texts of an area compared together; larger ones are compared block by block.
 BLOCK = 512
 
@@ -117,49 +115,77 @@ def _groups(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         group = lower
 
 
+def _areas(marks: np.ndarray, least: float) -> np.ndarray:
+    """The first row that each row is connected to, over rows that agree in ``least`` marks or more."""
+    group, left, rest = np.arange(len(marks)), np.arange(len(marks)), np.ascontiguousarray(marks.T)
+    while len(left):
+        first, reached = left[0], [left[0]]
+        left, rest = left[1:], rest[:, 1:]
+        while reached and len(left):
+            alike = (rest == marks[reached.pop()][:, None]).sum(axis=0, dtype=np.uint16) >= least
+            if alike.any():
+                group[left[alike]] = first
+                reached.extend(left[alike])
+                left, rest = left[~alike], rest[:, ~alike]
+    return group
+
+
+def _named(ids: np.ndarray, group: np.ndarray) -> pd.DataFrame:
+    """Edges from each row that has company in its group to the group's smallest id."""
+    # Named by its smallest id, a group has mostly the same name in every node, so few edges differ.
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, group, ids)
+    several = np.bincount(group, minlength=len(ids))[group] > 1
+    return pd.DataFrame({"node": ids[several], "key": least[group][several]}).drop_duplicates()
+
+
 def likely_pairs(nodes: DataFrame, similarity: float, length: int, trees: int = TREES) -> DataFrame:
     """Texts of the same tree nodes that are probably similar, as edges ``node, key`` between their ids.
 
     ``nodes`` has ``id, key, size, marks``: a text, one of its nodes, the node's number of texts
-    and the text's marks. Edges connect the texts; they don't list every pair.
+    and the text's marks. All texts of a node are held against each other, whatever its size.
+    Edges connect the texts; they don't list every pair.
     """
     count = trees * length
     # Pairs that are just similar enough agree in this share of their marks or more, but for one in ten thousand.
-    agreeing = similarity - 3.7 * math.sqrt(similarity * (1 - similarity) / count)
-    # Each shared hash more halves the texts around a pair of half the similarity; a similar pair shares it more often.
-    near = F.pow(F.least(F.lit(1.0), F.lit(NEAR) / F.col("size")), F.lit(math.log(similarity, 0.5)))
-    orders = F.when(F.col("size") <= NEAR, 1).otherwise(F.ceil(F.log(F.lit(1 - CLOSE)) / F.log1p(-near))).cast("int")
-    turned = (F.pmod(F.xxhash64("key", "order"), F.lit(count)) + 1).cast("int")
-    laid = (nodes.withColumn("order", F.explode(F.sequence(F.lit(1), orders))).withColumn("turn", turned)
-            .select("key", "order", F.expr("concat(substring(marks, turn), substring(marks, 1, turn - 1))").alias("marks"), "id"))
+    agreeing = (similarity - 3.7 * math.sqrt(similarity * (1 - similarity) / count)) * count
+
+    def matrix(marks: pd.Series) -> np.ndarray:
+        return np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), count)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
         for batch in batches:
             # The end of a batch is read again with the next one.
             rows = batch if last is None else pd.concat((last, batch), ignore_index=True)
-            last = rows.iloc[-NEAR:]
-            keys, ids = rows["key"].to_numpy() ^ (rows["order"].to_numpy().astype(np.int64) << 40), rows["id"].to_numpy()
-            marks = np.frombuffer(b"".join(rows["marks"]), np.uint8).reshape(len(rows), count)
+            last = rows.iloc[-SMALL:]
+            keys, marks = rows["key"].to_numpy(), matrix(rows["marks"])
             first, second = [], []
-            for gap in range(1, min(NEAR, len(rows) - 1) + 1):
+            for gap in range(1, min(SMALL, len(rows))):
                 at = np.flatnonzero(keys[gap:] == keys[:-gap])
                 if not len(at):
                     break
-                at = at[(marks[at] == marks[at + gap]).sum(axis=1) >= agreeing * count]
+                at = at[(marks[at] == marks[at + gap]).sum(axis=1) >= agreeing]
                 first.append(at)
                 second.append(at + gap)
             if first:
-                group = _groups(len(rows), np.concatenate(first), np.concatenate(second))
-                # Named by its smallest id, a group has mostly the same name in every node, so few edges differ.
-                least = np.full(len(rows), np.iinfo(np.int64).max)
-                np.minimum.at(least, group, ids)
-                several = np.bincount(group, minlength=len(rows))[group] > 1
-                yield pd.DataFrame({"node": ids[several], "key": least[group][several]}).drop_duplicates()
-
-    # Rows are dealt by their place in the sorted nodes, so a node of any size is spread over tasks.
-    order = ["key", "order", "marks", "id"]
-    return laid.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compared, "node long, key long").distinct()
+                yield _named(rows["id"].to_numpy(), _groups(len(rows), np.concatenate(first), np.concatenate(second)))
+
+    def crowded(rows: pd.DataFrame) -> pd.DataFrame:
+        return _named(rows["id"].to_numpy(), _areas(matrix(rows["marks"]), agreeing))
+
+    edges = "node long, key long"
+    small = (nodes.where(F.col("size") <= SMALL).select("key", "id", "marks").repartition("key")
+             .sortWithinPartitions("key").mapInPandas(compared, edges))
+    # Each block meets every other one, and its own texts with it; a single block meets itself.
+    blocks = F.ceil(F.col("size") / CROWD).cast("int")
+    large = (nodes.where(F.col("size") > SMALL).withColumn("blocks", blocks)
+             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .where("own <> other OR blocks = 1")
+             .select("key", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "id", "marks")
+             .groupBy("key", "first", "second").applyInPandas(crowded, edges))
+    return small.unionByName(large).distinct()
 
 
 def _linked(texts: list[str], weights: np.ndarray, block: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:

@@ -20,6 +20,7 @@ from slotledger.llm import (
     token_counts,
     toxicity,
 )
+from slotledger.operators.graph import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Made up for the tests: odd white space, contractions, digits, scripts and special strings.
@@ -290,3 +291,20 @@ def test_all_trusted_documents_count_however_many_there_are(spark):
     share = (raw + 0.5) / (raw + 0.5).sum()
     want = np.log((target + quality.PRIOR * share) / (target.sum() + quality.PRIOR)) - np.log(share)
     assert np.allclose(model.ratio, want, atol=1e-12)
+
+
+def test_every_similar_pair_of_a_crowded_node_is_found(spark):
+    """Most marks of all texts come from one template; each text has one partner that shares more."""
+    draw = np.random.default_rng(3)
+    length, pairs = shingle_join.prefix_length(), 1500
+    count = shingle_join.TREES * length
+    common = draw.integers(0, 256, count)
+    first = np.where(draw.random((pairs, count)) < 0.7, common, draw.integers(0, 256, (pairs, count)))
+    second = np.where(draw.random((pairs, count)) < 0.7, first, draw.integers(0, 256, (pairs, count)))
+    marks = np.concatenate((first, second)).astype(np.uint8)
+    agree = (marks[:pairs] == marks[pairs:]).mean(axis=1)
+    nodes = spark.createDataFrame([(i, 5, len(marks), bytearray(m.tobytes())) for i, m in enumerate(marks)],
+                                  "id long, key long, size long, marks binary")
+    found = {r.node: r.component for r in connected_components(
+        shingle_join.likely_pairs(nodes, shingle_join.SIMILARITY, length)).collect()}
+    assert all(i in found and found[i] == found.get(i + pairs) for i in np.flatnonzero(agree > 0.69).tolist())
