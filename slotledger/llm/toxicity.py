@@ -145,8 +145,9 @@ def _document_counts(rows: DataFrame, kinds, limit: int = 0) -> pd.DataFrame:
             for text, label in zip(batch["text"], batch["label"]):
                 counts[int(label > 0)].update(kinds(folded(text)))
             for label, found in counts.items():
-                yield pd.DataFrame({"part": list(found), "toxic": [n * label for n in found.values()],
-                                    "clean": [n * (1 - label) for n in found.values()]})
+                if found:  # a frame without rows has no text column that Spark can read
+                    yield pd.DataFrame({"part": list(found), "toxic": [n * label for n in found.values()],
+                                        "clean": [n * (1 - label) for n in found.values()]})
 
     counted_rows = rows.where("text IS NOT NULL").mapInPandas(counted, "part string, toxic long, clean long")
     sums = counted_rows.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))

@@ -206,6 +206,15 @@ def test_toxic_weights_equal_a_search_of_all_places_also_in_long_texts():
     assert lexicon.weigh(long) == 100_000 * lexicon.weigh(toxicity.folded("bad badge not bad luck fine"))
 
 
+def test_lexicon_is_learned_where_most_partitions_hold_no_toxic_text(spark):
+    # Made up: ten insults behind many clean texts.
+    texts = ["a good day to all"] * 190 + ["you rotten scoundrel"] * 10
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(20, "doc_id")
+    labels = documents.selectExpr("doc_id", "IF(text LIKE '%scoundrel', 1, 0) AS toxic")
+    lexicon = toxicity.learn(documents, labels)
+    assert " scoundrel " in lexicon.entries and lexicon.score(texts[-1]) >= toxicity.THRESHOLD > lexicon.score(texts[0])
+
+
 def test_quality_parts_labelled_documents(spark):
     folder, labels = _split(spark, "labels")
     rows = quality.document_quality(spark, folder).toPandas().merge(labels, on="doc_id").query("not base_failed")
