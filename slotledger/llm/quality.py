@@ -21,6 +21,8 @@ from slotledger.llm.text import WHITE, chunks, free_name, mixed, read_table, win
 
 #: Buckets that n-grams are hashed into.
 BUCKETS = 1 << 15
+#: Neighbouring buckets whose sums travel in one row.
+SLICE = 1 << 11
 #: N-grams drawn from the corpus that are added to the trusted ones, so that rare buckets stay neutral.
 PRIOR = 200
 #: Share of the trusted documents in the lower tail, from which the threshold is set.
@@ -47,22 +49,29 @@ def hashed_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def ngram_counts(documents: DataFrame) -> np.ndarray:
     """How often each bucket occurs in the column ``text``, summed in Spark.
 
-    Every task adds up its own texts first, so that at most ``BUCKETS`` rows leave it and
-    ``BUCKETS`` sums reach the driver, whatever the size of the corpus.
+    Every task adds up its own texts and sends one array of ``BUCKETS`` sums, in slices that
+    other tasks add as they arrive. ``BUCKETS`` sums reach the driver, whatever the size of the corpus.
     """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 total += np.bincount(hashed_ngrams(chunk)[0], minlength=BUCKETS)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": used, "n": total[used]})
-
-    sums = (documents.select("text").where("text IS NOT NULL").mapInPandas(counted, "bucket long, n long")
-            .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
-    out = np.zeros(BUCKETS)
-    out[sums["bucket"].to_numpy(np.int64)] = sums["n"]
-    return out
+        if total.any():
+            yield pd.DataFrame({"slice": range(BUCKETS // SLICE), "sums": list(total.reshape(-1, SLICE))})
+
+    def added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for place, part in zip(batch["slice"], batch["sums"]):
+                sums[place] = sums.get(place, 0) + part
+        if sums:
+            yield pd.DataFrame({"slice": list(sums), "sums": list(sums.values())})
+
+    schema = "slice int, sums array<long>"
+    rows = (documents.select("text").where("text IS NOT NULL").mapInPandas(counted, schema)
+            .repartition("slice").mapInPandas(added, schema).toPandas())
+    return np.concatenate(rows.sort_values("slice")["sums"].to_list() or [np.zeros(BUCKETS)]).astype(float)
 
 
 @dataclass

@@ -290,6 +290,17 @@ def test_empty_tables_and_odd_texts(spark):
         assert markov.score_texts(odd, counts, listed, markov.train(documents, listed)).count() == len(ODD)
 
 
+def test_ngram_sums_are_those_of_all_texts_and_take_few_rows_from_each_task(spark, monkeypatch):
+    texts = [t for t in ODD if t] * 5 + [f"word{i} and {i % 7}" for i in range(3000)]
+    documents = _documents(spark, [None, *texts]).repartition(12)
+    want = np.bincount(quality.hashed_ngrams(texts)[0], minlength=quality.BUCKETS)
+    frames, plain = [], type(documents).mapInPandas
+    monkeypatch.setattr(type(documents), "mapInPandas", lambda *a, **k: frames.append(plain(*a, **k)) or frames[-1])
+    assert quality.ngram_counts(documents).tolist() == want.tolist()
+    assert frames[0].count() <= 12 * 16
+    assert quality.ngram_counts(documents.limit(0)).tolist() == [0] * quality.BUCKETS
+
+
 def test_all_trusted_documents_count_however_many_there_are(spark):
     """One trusted text in 30,000 differs; its pieces count as often as they occur."""
     documents = spark.range(30_000).selectExpr("id AS doc_id", "IF(id = 17, 'zebra', 'plain words') AS text").unionByName(
