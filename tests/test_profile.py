@@ -1,0 +1,17 @@
+import datetime
+from decimal import Decimal
+
+from slotledger.plans import checks
+from tests.support import make_tables
+
+T0 = datetime.datetime(2025, 7, 1, tzinfo=datetime.timezone.utc)
+
+
+def test_profile_holds_one_column_at_a_time(spark):
+    tables = make_tables(spark, payments=[(p, p, Decimal("3"), "paid", "CARD", T0) for p in range(1, 4)],
+                         bookings=[(b, 1, b, T0.date(), Decimal("1"), "pending", None, T0) for b in range(1, 4)])
+    profile = checks.table_profile(spark, tables)
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    rows = {(r.table_name, r.column_name): (r.rows, r.nulls, r.distinct_values) for r in profile.collect()}
+    assert rows["payments", "amount"] == (3, 0, 1) and rows["bookings", "offer_id"] == (3, 3, 0)
+    assert rows["reviews", "rating"] == (0, 0, 0)
