@@ -98,9 +98,11 @@ def valid_snapshot(spark: SparkSession, source, out_root: str | None = None) ->
     frames, held = {}, []
     for table, left in out.items():
         key = PRIMARY_KEYS[table]
-        rows, keys = t.once(table), left.withColumnRenamed("row_key", key)
-        frames[table] = rows.join(keys, key, "left_anti").select(*rows.columns)
-        held.append(rows.join(keys, key).select(
+        rows = t.once(table)
+        # Looked up once for both outputs; writing a clustered table reads its rows twice.
+        marked = rows.join(left.withColumnRenamed("row_key", key), key, "left").checkpoint()
+        frames[table] = marked.where(F.col("distance").isNull()).select(*rows.columns)
+        held.append(marked.where(F.col("distance").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col(key).alias("row_key"), "distance",
             F.to_json(F.struct(*rows.columns)).alias("row")))
     frames["quarantine"] = reduce(DataFrame.unionByName, held)
