@@ -63,7 +63,9 @@ def with_account_history(rows: DataFrame, history: DataFrame, base_rate: float,
     ``history`` holds resolved bookings (``user_id, label``). With ``own``, ``rows`` are
     those bookings themselves, and each is left out of its own statistics.
     """
-    stats = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_c"))
+    # Checkpointed, so that Spark can divide the rows of an account with very many bookings: it
+    # does not do so where an aggregate feeds the join.
+    stats = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_c")).checkpoint()
     known = F.lit(own) & F.col("user_id").isNotNull()
     n = F.coalesce(F.col("_n"), F.lit(0)) - known.cast("double")
     c = F.coalesce(F.col("_c"), F.lit(0.0)) - F.when(known, F.col("label")).otherwise(0.0)

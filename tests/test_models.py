@@ -41,3 +41,11 @@ def test_demand_forecast_covers_every_venue_for_the_horizon(spark):
               .select("venue_id").distinct().count())
     assert fc.count() == venues * models.HORIZON_DAYS
     assert fc.where(F.col("forecast_bookings") < F.col("already_booked")).isEmpty()
+
+
+def test_history_of_one_account_can_be_divided(spark):
+    """The join takes its rows straight from a shuffle on both sides, as Spark needs to divide a key."""
+    rows = spark.createDataFrame([(1, float(i % 2)) for i in range(50)], "user_id long, label double")
+    joined = models.with_account_history(rows, rows, 0.5, own=True)
+    assert "Aggregate" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert {round(r.user_history, 6) for r in joined.collect()} == {3.912023}
