@@ -62,15 +62,16 @@ class Ways:
             self.balance, self.confirmed, self.booking = states[:, order[new]]
 
     def packed(self) -> bytes:
-        """The table as a few kilobytes."""
+        """The table as a few kilobytes: neighbours differ by little, mostly by the same."""
         self._met(1)
-        return zlib.compress(np.concatenate((self.way, self.balance, self.confirmed, self.booking)).tobytes(), 1)
+        table = np.concatenate((self.way, self.balance, self.confirmed, self.booking))
+        return zlib.compress(np.diff(table, prepend=0).tobytes(), 1)
 
 
 def closing_state(packed: bytes, balance: int) -> tuple[int, int, int] | None:
     """Balance, confirmed bookings and the first of them at the end; None for a balance that wasn't followed."""
     if not LOWEST <= balance < HIGHEST:
         return None
-    table = np.frombuffer(zlib.decompress(packed), np.int64)
+    table = np.cumsum(np.frombuffer(zlib.decompress(packed), np.int64))
     ways = HIGHEST - LOWEST
     return tuple(table[ways:].reshape(3, -1)[:, table[balance - LOWEST]].tolist())

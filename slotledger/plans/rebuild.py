@@ -45,7 +45,7 @@ def rebuilt_tables(t, as_of: datetime.datetime = DEFAULT_AS_OF, minutes: int = H
     outcomes = placed.select("booking_id", "accepted", "reason").join(left, "booking_id", "left")
     return {
         "users": users, "wallets": settled["wallets"], "bookings": bookings, "payments": settled["payments"],
-        "referrals": with_rewards(signed["referrals"], settled["payment_outcomes"], opened),
+        "referrals": with_rewards(signed["referrals"], settled["payment_outcomes"]),
         "wallet_transactions": settled["wallet_transactions"], "booking_outcomes": outcomes,
         "rejected_signups": signed["rejected_signups"], "rejected_payments": settled["rejected_payments"],
         "rejected_bookings": placed.where(~F.col("accepted")).select("booking_id", "reason"),

@@ -27,16 +27,13 @@ def invalid_referrals(referrals: DataFrame, users: DataFrame) -> DataFrame:
     return unknown[0].unionByName(unknown[1]).unionByName(bad_status).distinct()
 
 
-def with_rewards(referrals: DataFrame, outcomes: DataFrame, t) -> DataFrame:
+def with_rewards(referrals: DataFrame, outcomes: DataFrame) -> DataFrame:
     """``referrals`` (``referral_id, referrer_id, referred_user_id``) with what settled payments earned them.
 
     Each rewarded payment on a booking of the referred account adds 100. Adds
     ``reward_amount``, ``status`` and ``rewarded_at``.
     """
-    payers = t.once("bookings", "user_id").select("booking_id", F.col("user_id").alias("referred_user_id"))
-    earned = (outcomes.where(F.col("rewarded_user").isNotNull()).select("payment_id")
-              .join(t.once("payments", "booking_id", "created_at"), "payment_id")
-              .join(payers, "booking_id").groupBy("referred_user_id")
+    earned = (outcomes.where(F.col("rewarded_user").isNotNull()).groupBy(F.col("payer").alias("referred_user_id"))
               .agg((F.count(F.lit(1)) * REFERRAL_REWARD).cast("int").alias("_earned"),
                    F.min("created_at").alias("rewarded_at")))
     reward = F.coalesce("_earned", F.lit(0))
@@ -52,7 +49,7 @@ def due_referrals(t) -> DataFrame:
     numbered = assign_ids(signed, ["created_at", "user_id"], "referral_id").select(
         "referral_id", F.col("referred_by").alias("referrer_id"), F.col("user_id").alias("referred_user_id"))
     outcomes, _, _ = settle(t)
-    return with_rewards(numbered, outcomes, t).checkpoint()
+    return with_rewards(numbered, outcomes).checkpoint()
 
 
 def close_referrals(spark: SparkSession, source, out_root: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ Each new balance is rounded to whole units half away from zero.
 
 How it runs: the wallet guard is not a running sum (a rejected payment consumes
 nothing, and every step rounds), so each account's events are folded in order, with
-Arrow-batched pandas, on partitions that may end inside an account. Accounts interact only through rewards,
+Arrow batches, on partitions that may end inside an account. Accounts interact only through rewards,
 which flow from a payer to its referrer. The fold therefore runs in rounds: round one
 assumes no rewards, each later round feeds the previous round's rewards in as timed
 credits, and the rounds stop when the reward set repeats (at most the depth of the
@@ -32,6 +32,7 @@ import functools
 import sys
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +53,21 @@ TOPUP_DESCRIPTION = "Wallet Top-up"
 
 # Event kinds, in the order they apply at equal times.
 TOPUP, PAYMENT, REWARD = "topup", "payment", "reward"
+# A payment that names no known booking.
+UNBOOKED = "unbooked"
 # State after a piece of an account that goes on in the next partition.
 CARRIED = "carried"
-
+# Stands for a missing time, which comes before all others.
+NO_TIME = -2**63
+
+# What the fold hands on of each event, so that its results need no join with the events.
+EVENT_FIELDS = [
+    T.StructField("t", T.LongType()),
+    T.StructField("cents", T.LongType()),
+    T.StructField("has_amount", T.BooleanType()),
+    T.StructField("booking_id", T.LongType()),
+    T.StructField("is_wallet", T.BooleanType()),
+]
 FOLD_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("id", T.LongType()),
@@ -66,6 +79,7 @@ FOLD_SCHEMA = T.StructType([
     T.StructField("has_wallet", T.BooleanType()),
     T.StructField("confirmed", T.IntegerType()),
     T.StructField("first_booking", T.LongType()),
+    *EVENT_FIELDS,
 ])
 
 # The per-account fold runs in Python workers; shipping this module by value lets
@@ -113,98 +127,88 @@ def fold_sorted(batches, once: bool = False, pieces: dict | None = None, last: d
     """
     acct, opening_state = None, ()
     pieces, last = pieces or {}, last or {}
-    for pdf in batches:
-        users = pdf["user_id"].to_numpy()
-        parts = pdf["part"].to_numpy()
-        ids = pdf["id"].to_numpy()
-        kinds = pdf["kind"].to_numpy()
-        cents = pdf["cents"].to_numpy()
-        has_amount = pdf["has_amount"].to_numpy()
-        bookings = pdf["booking_id"].to_numpy()
-        wallet = pdf["is_wallet"].to_numpy()
-        refs = pdf["referrer"].to_numpy()
-        has_ref = pdf["has_referrer"].to_numpy()
-        has_wallet = pdf["has_wallet"].to_numpy()
-        has_opening = pdf["has_opening"].to_numpy()
-        opening = pdf["opening"].to_numpy()
-        init_confirmed = pdf["confirmed"].to_numpy()
-        init_first = pdf["first_booking"].to_numpy()
-        rows = []
-
-        def emit(u, i, k, ok, reason, rew, bal):
-            rows.append((u, i, k, ok, reason, rew, bal, None, None, None))
-
-        def close(a):
-            part = a.unit[1]
-            goes_on = last.get(a.user, part) != part
-            if pieces.get(a.unit, True):
-                rows.append((a.user, part if goes_on else None, CARRIED if goes_on else "closing", None, None,
-                             None, a.balance, a.has_wallet, a.confirmed, a.first_booking if a.confirmed == 1 else None))
 
-        for n in range(len(users)):
-            user = int(users[n])
-            unit = (user, int(parts[n]))
-            if acct is None or acct.unit != unit:
+    def closed(a):
+        part = a.unit[1]
+        goes_on = last.get(a.user, part) != part
+        if not pieces.get(a.unit, True):
+            return []
+        return [{"user_id": a.user, "id": part if goes_on else None, "kind": CARRIED if goes_on else "closing",
+                 "balance": a.balance, "has_wallet": a.has_wallet, "confirmed": a.confirmed,
+                 "first_booking": a.first_booking if a.confirmed == 1 else None}]
+
+    for batch in batches:
+        values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        events = zip(*(values[name].tolist() for name in (
+            "user_id", "part", "kind", "cents", "has_amount", "booking_id", "is_wallet", "referrer", "has_referrer")))
+        places, accepted, rewarded, balance_after, ends = [], [], [], [], []
+        for n, (user, part, kind, cents, has_amount, booking, pays_wallet, referrer, has_referrer) in enumerate(events):
+            if acct is None or acct.user != user or acct.unit[1] != part:
                 if acct is not None:
-                    close(acct)
-                acct = _Account(user, unit, bool(has_wallet[n]), bool(has_opening[n]), opening[n],
-                                init_confirmed[n], init_first[n])
+                    ends += closed(acct)
+                unit = (user, part)
+                acct = _Account(user, unit, *(values[name][n].item() for name in (
+                    "has_wallet", "has_opening", "opening", "confirmed", "first_booking")))
                 opening_state = pieces.get(unit, ())
                 if opening_state:
                     acct.balance, acct.confirmed, acct.first_booking = opening_state
             if opening_state is None:
                 continue
-            kind, eid = kinds[n], int(ids[n])
-            amount = int(cents[n]) if has_amount[n] else None
+            balance, passes, reward = acct.balance, True, None
             if kind == TOPUP:
-                if acct.balance is not None and amount is not None:
-                    acct.balance = _units(acct.balance * 100 + amount)
-                emit(user, eid, kind, True, None, None, acct.balance)
+                if balance is not None and has_amount:
+                    balance = _units(balance * 100 + cents)
             elif kind == REWARD:
-                if acct.balance is not None:
-                    acct.balance += REFERRAL_REWARD
-                emit(user, eid, kind, True, None, None, acct.balance)
+                if balance is not None:
+                    balance += REFERRAL_REWARD
+            elif pays_wallet and balance is not None and has_amount and cents > balance * 100:
+                passes = False
             else:
-                pays_wallet = bool(wallet[n])
-                if (pays_wallet and acct.balance is not None and amount is not None
-                        and amount > acct.balance * 100):
-                    emit(user, eid, kind, False, "insufficient_balance", None, acct.balance)
-                    continue
-                booking = int(bookings[n])
                 first_now = acct.confirmed == 0
                 if first_now:
                     acct.first_booking, acct.confirmed = booking, 1
                 elif acct.confirmed == 1 and booking != acct.first_booking:
                     acct.confirmed = 2
-                rewarded = None
-                if has_ref[n] and acct.confirmed == 1 and (first_now or not once):
-                    rewarded = int(refs[n])
-                    if rewarded == user and acct.balance is not None:
-                        acct.balance += REFERRAL_REWARD
-                if pays_wallet and acct.balance is not None:
-                    acct.balance = None if amount is None else _units(acct.balance * 100 - amount)
-                emit(user, eid, kind, True, None, rewarded, acct.balance)
-        if rows:
-            yield _frame(rows)
-    if acct is not None:
-        rows = []
-        close(acct)
-        if rows:
-            yield _frame(rows)
-
-
-_DTYPES = {"user_id": "Int64", "id": "Int64", "accepted": "boolean", "rewarded_user": "Int64",
-           "balance": "Int64", "has_wallet": "boolean", "confirmed": "Int32",
-           "first_booking": "Int64"}
-
-
-def _frame(rows) -> pd.DataFrame:
-    cols = list(zip(*rows)) if rows else [[] for _ in FOLD_SCHEMA.fields]
-    data = {}
-    for field, values in zip(FOLD_SCHEMA.fields, cols):
-        dtype = _DTYPES.get(field.name)
-        data[field.name] = pd.array(list(values), dtype=dtype) if dtype else list(values)
-    return pd.DataFrame(data)
+                if has_referrer and acct.confirmed == 1 and (first_now or not once):
+                    reward = referrer
+                    if reward == user and balance is not None:
+                        balance += REFERRAL_REWARD
+                if pays_wallet and balance is not None:
+                    balance = _units(balance * 100 - cents) if has_amount else None
+            acct.balance = balance
+            places.append(n)
+            accepted.append(passes)
+            rewarded.append(reward)
+            balance_after.append(balance)
+        if places:
+            rows = batch if len(places) == batch.num_rows else batch.take(pa.array(places))
+            reasons = [None if passes else "insufficient_balance" for passes in accepted]
+            yield _folded({name: rows[name] for name in ("user_id", "id", "kind", *(f.name for f in EVENT_FIELDS))}
+                          | {"accepted": accepted, "reason": reasons, "rewarded_user": rewarded,
+                             "balance": balance_after}, len(places))
+        if ends:
+            yield _closings(ends)
+    if acct is not None and (ends := closed(acct)):
+        yield _closings(ends)
+
+
+_ARROW_TYPES = {"long": pa.int64(), "integer": pa.int32(), "boolean": pa.bool_(), "string": pa.string()}
+
+
+def _folded(columns: dict, rows: int) -> pa.RecordBatch:
+    """Rows of ``FOLD_SCHEMA``; columns that are not given are NULL."""
+    arrays = []
+    for field in FOLD_SCHEMA.fields:
+        kind, values = _ARROW_TYPES[field.dataType.typeName()], columns.get(field.name)
+        if values is None:
+            arrays.append(pa.nulls(rows, kind))
+        else:
+            arrays.append(values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind))
+    return pa.RecordBatch.from_arrays(arrays, FOLD_SCHEMA.names)
+
+
+def _closings(rows: list[dict]) -> pa.RecordBatch:
+    return _folded({name: [row[name] for row in rows] for name in rows[0]}, len(rows))
 
 
 def _opening_balances(wallets: DataFrame) -> DataFrame:
@@ -216,37 +220,49 @@ def _opening_balances(wallets: DataFrame) -> DataFrame:
                         F.lit(0).alias("confirmed"), F.lit(None).cast("long").alias("first_booking"))
 
 
-def settlement_events(payments: DataFrame, topups: DataFrame, bookings: DataFrame,
-                      users: DataFrame, wallets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(events, decided)``: foldable account events, and payments decided without a fold.
+def accounts_at_start(users: DataFrame, openings: DataFrame) -> DataFrame:
+    """What the fold knows of each account before its first event: ``openings`` and the referrer."""
+    return users.select("user_id", F.col("referred_by").alias("referrer")).join(openings, "user_id", "full")
+
+
+def _cents(amount="amount") -> list:
+    return [F.coalesce((F.col(amount) * 100).cast("long"), F.lit(0)).alias("cents"),
+            F.col(amount).isNotNull().alias("has_amount")]
+
+
+def settlement_events(payments: DataFrame, topups: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Payments and top-ups as events of the paying account, each once.
 
-    ``decided`` holds payments naming no booking (rejected) and payments on bookings
-    without a user (accepted: no wallet, no referrer).
+    Payments that no account's state decides have no ``user_id``: those naming no booking (kind
+    ``UNBOOKED``, rejected) and those on bookings without a user (accepted: no wallet, no referrer).
     """
-    owners = (bookings.select("booking_id", F.col("user_id").alias("payer")).distinct()
+    p = payments.select(
+        "booking_id", "payment_id", *_cents(), F.coalesce(F.unix_micros("created_at"), F.lit(NO_TIME)).alias("t"),
+        F.coalesce(payment_method("payment_method") == "WALLET", F.lit(False)).alias("is_wallet"))
+    # Copies of a payment name the same booking, so one shuffle serves to drop them and to find the payer.
+    owners = (bookings.select("booking_id", "user_id").repartition("booking_id").distinct()
                       .withColumn("_known", F.lit(True)))
-    p = payments.join(owners, "booking_id", "left")
-    has_booking = F.col("booking_id").isNotNull() & F.col("_known").isNotNull()
-    unknown = p.where(~has_booking).select(
-        "payment_id", F.lit(False).alias("accepted"), F.lit("unknown_booking").alias("reason"),
-        F.lit(None).cast("long").alias("rewarded_user"))
-    orphan = p.where(has_booking & F.col("payer").isNull()).select(
-        "payment_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"),
-        F.lit(None).cast("long").alias("rewarded_user"))
-    refs = users.select(F.col("user_id").alias("payer"), F.col("referred_by").alias("referrer"))
-    pay_events = (p.where(has_booking & F.col("payer").isNotNull()).join(refs, "payer", "left")
-                   .select(F.col("payer").alias("user_id"), F.col("created_at").alias("t"),
-                           F.lit(1).alias("rank"), F.col("payment_id").alias("id"),
-                           F.lit(PAYMENT).alias("kind"), "amount", "booking_id",
-                           F.coalesce(payment_method("payment_method") == "WALLET", F.lit(False))
-                            .alias("is_wallet"), "referrer"))
+    named = p.where(F.col("booking_id").isNotNull()).repartition("booking_id").distinct().join(owners, "booking_id", "left")
+    unnamed = (p.where(F.col("booking_id").isNull()).distinct()
+                .withColumns({"user_id": F.lit(None).cast("long"), "_known": F.lit(None).cast("boolean")}))
+    pay_events = named.unionByName(unnamed).select(
+        "user_id", "t", F.lit(1).alias("rank"), F.col("payment_id").alias("id"),
+        F.when(F.col("_known"), F.lit(PAYMENT)).otherwise(F.lit(UNBOOKED)).alias("kind"), "cents", "has_amount",
+        F.coalesce("booking_id", F.lit(0)).alias("booking_id"), "is_wallet")
     top_events = (topups.where(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
-                  .select("user_id", F.col("created_at").alias("t"), F.lit(0).alias("rank"),
-                          F.col("topup_id").alias("id"), F.lit(TOPUP).alias("kind"), "amount",
-                          F.lit(None).cast("long").alias("booking_id"), F.lit(False).alias("is_wallet"),
-                          F.lit(None).cast("long").alias("referrer")))
-    events = pay_events.unionByName(top_events)
-    return events, unknown.unionByName(orphan)
+                  .select("user_id", F.coalesce(F.unix_micros("created_at"), F.lit(NO_TIME)).alias("t"),
+                          F.lit(0).alias("rank"), F.col("topup_id").alias("id"), F.lit(TOPUP).alias("kind"),
+                          *_cents(), F.lit(0).cast("long").alias("booking_id"), F.lit(False).alias("is_wallet")))
+    return pay_events.unionByName(top_events)
+
+
+def _decided(events: DataFrame) -> DataFrame:
+    """The payments without a paying account, as the fold would return them."""
+    known = F.col("kind") == PAYMENT
+    values = {"kind": F.lit(PAYMENT), "accepted": known, "reason": F.when(~known, F.lit("unknown_booking"))}
+    return events.where(F.col("user_id").isNull()).select(
+        *[values.get(f.name, F.col(f.name) if f.name == "id" or f in EVENT_FIELDS else F.lit(None))
+          .cast(f.dataType).alias(f.name) for f in FOLD_SCHEMA.fields])
 
 
 # ---------------------------------------------------------------------------
@@ -254,6 +270,8 @@ def settlement_events(payments: DataFrame, topups: DataFrame, bookings: DataFram
 
 # The order in which events apply; accounts follow one another.
 EVENT_ORDER = ("user_id", "t", "rank", "id")
+# Events that one task folds at most, and at least while some of the cluster's cores have no task.
+MOST_EVENTS, LEAST_EVENTS = 200_000, 5_000
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -391,14 +409,11 @@ def foldable_pieces(waiting: list[dict], states: dict) -> dict:
     return ready
 
 
-def _with_openings(events: DataFrame, openings: DataFrame) -> DataFrame:
-    """Events with the account's opening balance, in the flat, NULL-free form the fold reads."""
-    e = events.join(openings, "user_id", "left")
+def _with_openings(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Events with the account's state at the start, in the flat, NULL-free form the fold reads."""
+    e = events.join(accounts, "user_id", "left")
     return e.select(
-        "user_id", "t", "rank", "id", "kind",
-        F.coalesce((F.col("amount") * 100).cast("long"), F.lit(0)).alias("cents"),
-        F.col("amount").isNotNull().alias("has_amount"),
-        F.coalesce(F.col("booking_id"), F.lit(0)).alias("booking_id"), "is_wallet",
+        "user_id", "t", "rank", "id", "kind", "cents", "has_amount", "booking_id", "is_wallet",
         F.coalesce(F.col("referrer"), F.lit(0)).alias("referrer"),
         F.col("referrer").isNotNull().alias("has_referrer"),
         F.coalesce(F.col("has_wallet"), F.lit(False)).alias("has_wallet"),
@@ -408,7 +423,13 @@ def _with_openings(events: DataFrame, openings: DataFrame) -> DataFrame:
         F.coalesce(F.col("first_booking"), F.lit(0)).alias("first_booking"))
 
 
-def _fold(events: DataFrame, once: bool = False, partitions: int | None = None) -> DataFrame:
+def _pieces_for(events: DataFrame) -> int:
+    """Into how many pieces to cut ``events``, so that one account's many events keep all cores busy."""
+    count = events.count()
+    return max(1, -(-count // MOST_EVENTS), min(events.sparkSession.sparkContext.defaultParallelism, count // LEAST_EVENTS))
+
+
+def _fold(events: DataFrame, once: bool, partitions: int) -> DataFrame:
     """Fold every account; returns checkpointed rows of ``FOLD_SCHEMA``.
 
     Events are sorted over all partitions, whose ends may fall inside an account, so an
@@ -416,8 +437,7 @@ def _fold(events: DataFrame, once: bool = False, partitions: int | None = None)
     divided; only the summaries and states of its pieces, a few rows for each partition,
     pass through the driver.
     """
-    split = (partitions, *EVENT_ORDER) if partitions else EVENT_ORDER
-    laid = (events.repartitionByRange(*split).sortWithinPartitions(*EVENT_ORDER)
+    laid = (events.repartitionByRange(partitions, *EVENT_ORDER).sortWithinPartitions(*EVENT_ORDER)
                   .withColumn("part", F.spark_partition_id()).checkpoint())
     ends = laid.groupBy("part").agg(F.array_distinct(F.array(F.min("user_id"), F.max("user_id"))).alias("ends"))
     divided = [r["user_id"] for r in ends.select(F.explode("ends").alias("user_id")).groupBy("user_id").count()
@@ -433,7 +453,7 @@ def _fold(events: DataFrame, once: bool = False, partitions: int | None = None)
     while True:
         ready = foldable_pieces(waiting, states)
         fold = functools.partial(fold_sorted, once=once, pieces={p: ready.get(p) for p in pieces}, last=last)
-        done = left.mapInPandas(fold, FOLD_SCHEMA).checkpoint()
+        done = left.mapInArrow(fold, FOLD_SCHEMA).checkpoint()
         folded.append(done.where(F.col("kind") != CARRIED))
         waiting = [p for p in waiting if (p["user_id"], p["part"]) not in ready]
         if not waiting:
@@ -444,39 +464,40 @@ def _fold(events: DataFrame, once: bool = False, partitions: int | None = None)
                           & F.col("part").isin(list({p["part"] for p in waiting})))
 
 
-def _reward_events(folded: DataFrame, events: DataFrame) -> DataFrame:
+def _reward_events(folded: DataFrame) -> DataFrame:
     """Rewards paid to other accounts, as timed credit events of the referrer.
 
     ``payer`` records the account whose payment paid the reward.
     """
     paid = folded.where((F.col("kind") == PAYMENT) & F.col("rewarded_user").isNotNull()
                         & (F.col("rewarded_user") != F.col("user_id")))
-    times = events.where(F.col("kind") == PAYMENT).select("id", "t")
-    return (paid.join(times, "id")
-                .select(F.col("rewarded_user").alias("user_id"), "t", F.lit(1).alias("rank"), "id",
-                        F.lit(REWARD).alias("kind"),
-                        F.lit(REFERRAL_REWARD).cast("decimal(10,2)").alias("amount"),
-                        F.lit(None).cast("long").alias("booking_id"), F.lit(False).alias("is_wallet"),
-                        F.lit(None).cast("long").alias("referrer"),
-                        F.col("user_id").alias("payer")))
+    return paid.select(F.col("rewarded_user").alias("user_id"), "t", F.lit(1).alias("rank"), "id",
+                       F.lit(REWARD).alias("kind"), F.lit(REFERRAL_REWARD * 100).cast("long").alias("cents"),
+                       F.lit(True).alias("has_amount"), F.lit(0).cast("long").alias("booking_id"),
+                       F.lit(False).alias("is_wallet"), F.col("user_id").alias("payer"))
 
 
-def fold_all(events: DataFrame, openings: DataFrame, once: bool = False,
+def fold_all(events: DataFrame, accounts: DataFrame, once: bool = False,
              partitions: int | None = None) -> DataFrame:
     """Fold every account, repeating until the set of cross-account rewards is stable.
 
     Round one folds all accounts without rewards. Each later round refolds only the
     accounts whose incoming rewards changed, and only the rewards those accounts pay
     out can change in turn, so the work shrinks round by round. At the end each account
-    keeps the rows of the last round that folded it. ``partitions`` is how many pieces
-    the events are cut into (default: Spark's choice).
+    keeps the rows of the last round that folded it. Payments without a paying account
+    are returned with the rest. ``partitions`` is how many pieces
+    the events are cut into (default: by their number).
     """
     spark = events.sparkSession
     checkpoint_dir(spark)
-    base = _with_openings(events, openings).checkpoint()
-    refolded = _fold(base, once, partitions)
+    accounts = accounts.checkpoint()
+    base = _with_openings(events, accounts).checkpoint()
+    decided = _decided(base)
+    events = base.where(F.col("user_id").isNotNull())
+    partitions = partitions or _pieces_for(events)
+    refolded = _fold(events, once, partitions)
     folded, turns = [refolded.withColumn("_round", F.lit(0))], []
-    rewards = _reward_events(refolded, base).checkpoint()
+    rewards = _reward_events(refolded).checkpoint()
     applied = rewards.limit(0)
     while True:
         key = ["id", "user_id"]
@@ -486,30 +507,36 @@ def fold_all(events: DataFrame, openings: DataFrame, once: bool = False,
         if changed.isEmpty():
             break
         inputs = base.join(changed, "user_id", "left_semi").unionByName(
-            _with_openings(rewards.join(changed, "user_id", "left_semi").drop("payer"), openings))
+            _with_openings(rewards.join(changed, "user_id", "left_semi").drop("payer"), accounts))
         refolded = _fold(inputs, once, partitions)
         turns.append(changed.withColumn("_last", F.lit(len(folded))))
         folded.append(refolded.withColumn("_round", F.lit(len(folded))))
         applied = rewards
         payers = changed.select(F.col("user_id").alias("payer"))
         rewards = (rewards.join(payers, "payer", "left_anti")
-                          .unionByName(_reward_events(refolded, base))).checkpoint()
+                          .unionByName(_reward_events(refolded))).checkpoint()
     if not turns:
-        return folded[0].drop("_round")
+        return folded[0].drop("_round").unionByName(decided)
     last = functools.reduce(DataFrame.unionByName, turns).groupBy("user_id").agg(F.max("_last").alias("_last"))
     return (functools.reduce(DataFrame.unionByName, folded).join(last, "user_id", "left")
-            .where(F.col("_round") == F.coalesce("_last", F.lit(0))).drop("_round", "_last").checkpoint())
+            .where(F.col("_round") == F.coalesce("_last", F.lit(0))).drop("_round", "_last").checkpoint().unionByName(decided))
+
+
+def outcomes_of(folded: DataFrame) -> DataFrame:
+    """One row per payment: ``SETTLEMENT_COLUMNS``, and what later steps need of the payment."""
+    amount = F.when(F.col("has_amount"), (F.col("cents").cast("decimal(12,0)") / 100).cast("decimal(10,2)"))
+    return folded.where(F.col("kind") == PAYMENT).select(
+        F.col("id").alias("payment_id"), "accepted", "reason", "rewarded_user", F.col("user_id").alias("payer"),
+        "booking_id", amount.alias("amount"), "is_wallet",
+        F.when(F.col("t") != NO_TIME, F.timestamp_micros("t")).alias("created_at"))
 
 
 def settle(t, once: bool = False, partitions: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(outcomes, folded, events)`` for the tables in ``t``."""
-    payments = t.once("payments")
-    events, decided = settlement_events(payments, t.once("topups"), t.once("bookings"),
-                                        t["users"], t["wallets"])
-    folded = fold_all(events, _opening_balances(t["wallets"]), once=once, partitions=partitions)
-    from_fold = folded.where(F.col("kind") == PAYMENT).select(
-        F.col("id").alias("payment_id"), "accepted", "reason", "rewarded_user")
-    return from_fold.unionByName(decided), folded, events
+    events = settlement_events(t["payments"], t.once("topups"), t["bookings"])
+    accounts = accounts_at_start(t["users"], _opening_balances(t["wallets"]))
+    folded = fold_all(events, accounts, once=once, partitions=partitions)
+    return outcomes_of(folded), folded, events
 
 
 SETTLEMENT_COLUMNS = ("payment_id", "accepted", "reason", "rewarded_user")
@@ -519,26 +546,23 @@ LEDGER_ORDER = ("created_at", "_rank", "_event", "_step")
 LEDGER_ROW = "struct<user_id:bigint,amount:decimal(10,2),type:string,description:string,_step:int>"
 
 
-def ledger_entries(outcomes: DataFrame, payments: DataFrame, topups: DataFrame,
-                   bookings: DataFrame, users: DataFrame) -> DataFrame:
+def ledger_entries(outcomes: DataFrame, topups: DataFrame, users: DataFrame) -> DataFrame:
     """The ledger rows that settled events append, with the columns of ``LEDGER_ORDER``.
 
     A top-up with a user and an amount credits its user. An accepted payment first credits
     the referrer it rewards, then, if paid from the wallet, debits the payer (also when the
     booking names none).
     """
-    payers = bookings.select("booking_id", F.col("user_id").alias("_payer")).distinct()
-    names = users.select(F.col("user_id").alias("_payer"), F.col("name").alias("_name"))
-    paid = (payments.join(outcomes.where("accepted").select("payment_id", "rewarded_user"), "payment_id")
-                    .join(payers, "booking_id").join(names, "_payer", "left"))
-    reward = F.when(F.col("rewarded_user").isNotNull(), F.struct(
+    names = users.select(F.col("user_id").alias("payer"), F.col("name").alias("_name"))
+    paid = outcomes.where("accepted")
+    rewards = paid.where(F.col("rewarded_user").isNotNull()).join(names, "payer", "left").select("*", F.struct(
         "rewarded_user", F.lit(REFERRAL_REWARD), F.lit("credit"),
-        F.concat(F.lit(REWARD_DESCRIPTION), "_name"), F.lit(0)).cast(LEDGER_ROW))
-    debit = F.when(payment_method("payment_method") == "WALLET", F.struct(
-        "_payer", "amount", F.lit("debit"), F.lit(DEBIT_DESCRIPTION), F.lit(1)).cast(LEDGER_ROW))
-    from_payments = paid.select(
+        F.concat(F.lit(REWARD_DESCRIPTION), "_name"), F.lit(0)).cast(LEDGER_ROW).alias("_entry"))
+    debits = paid.where("is_wallet").select("*", F.struct(
+        "payer", "amount", F.lit("debit"), F.lit(DEBIT_DESCRIPTION), F.lit(1)).cast(LEDGER_ROW).alias("_entry"))
+    from_payments = DataFrame.unionByName(*[rows.select(
         "payment_id", F.lit(None).cast("long").alias("topup_id"), "created_at", F.lit(1).alias("_rank"),
-        F.col("payment_id").alias("_event"), F.inline(F.array_compact(F.array(reward, debit))))
+        F.col("payment_id").alias("_event"), "_entry.*") for rows in (rewards, debits)])
     credited = topups.where(F.col("user_id").isNotNull() & F.col("amount").isNotNull())
     from_topups = credited.select(
         F.lit(None).cast("long").alias("payment_id"), "topup_id", "created_at", F.lit(0).alias("_rank"),
@@ -556,7 +580,7 @@ def settlement_ledger(spark: SparkSession, source) -> DataFrame:
     """Every ledger row that settling all payments and top-ups appends, numbered in order."""
     t = load_tables(spark, source)
     outcomes, _, _ = settle(t)
-    entries = ledger_entries(outcomes, t.once("payments"), t.once("topups"), t.once("bookings"), t["users"])
+    entries = ledger_entries(outcomes, t.once("topups"), t["users"])
     return assign_ids(entries, LEDGER_ORDER, "position").select(*LEDGER_COLUMNS)
 
 
@@ -613,7 +637,7 @@ def wallet_closing_balances(spark: SparkSession, source) -> DataFrame:
     """Balance of every wallet after all payments, rewards and top-ups are settled."""
     t = load_tables(spark, source)
     outcomes, folded, _ = settle(t)
-    entries = ledger_entries(outcomes, t.once("payments"), t.once("topups"), t.once("bookings"), t["users"])
+    entries = ledger_entries(outcomes, t.once("topups"), t["users"])
     return closing_wallets(t["wallets"], folded, entries)
 
 
@@ -630,10 +654,8 @@ def confirmed_statuses(bookings: DataFrame, settled: DataFrame) -> DataFrame:
 def settled_tables(t, once: bool = False) -> dict[str, DataFrame]:
     """All tables that settling the payments and top-ups of ``t`` changes or makes."""
     outcomes, folded, _ = settle(t, once)
-    outcomes = outcomes.checkpoint()
-    payments = t.once("payments").join(outcomes, "payment_id").checkpoint()
-    entries = ledger_entries(outcomes, t.once("payments"), t.once("topups"), t.once("bookings"),
-                             t["users"]).checkpoint()
+    payments = t.once("payments").join(outcomes.select(*SETTLEMENT_COLUMNS), "payment_id").checkpoint()
+    entries = ledger_entries(outcomes, t.once("topups"), t["users"])
     base = t["wallet_transactions"].agg(F.coalesce(F.max("txn_id"), F.lit(0)))
     appended = assign_ids(entries, LEDGER_ORDER, "txn_id", base)
     ledger = t["wallet_transactions"].unionByName(
@@ -641,7 +663,7 @@ def settled_tables(t, once: bool = False) -> dict[str, DataFrame]:
     wallets = closing_wallets(t["wallets"], folded, entries)
     return {
         "payment_outcomes": outcomes, "payments": payments,
-        "bookings": confirmed_statuses(t.once("bookings"), payments),
+        "bookings": confirmed_statuses(t.once("bookings"), outcomes),
         "wallets": wallets.withColumn("amount", F.col("amount").cast("int")),
         "wallet_transactions": ledger,
         "rejected_payments": outcomes.where(~F.col("accepted")).select("payment_id", "reason"),
@@ -658,5 +680,9 @@ def settle_payments(spark: SparkSession, source, out_root: str | None = None,
     ``payment_id, accepted, reason, rewarded_user`` read back from it.
     """
     t = load_tables(spark, source)
-    folder = write_version(spark, settled_tables(t, once), new_run_dir(spark, "settle_payments", out_root))
+    tables = settled_tables(t, once)
+    tables["payment_outcomes"] = tables["payment_outcomes"].select(*SETTLEMENT_COLUMNS)
+    # Clustering reads a table twice: once for the bounds of its files.
+    tables["bookings"] = tables["bookings"].checkpoint()
+    folder = write_version(spark, tables, new_run_dir(spark, "settle_payments", out_root))
     return spark.read.parquet(f"{folder}/payment_outcomes.parquet").select(*SETTLEMENT_COLUMNS)

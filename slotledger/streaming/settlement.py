@@ -24,9 +24,11 @@ from slotledger.plans.settlement import (
     SETTLEMENT_COLUMNS,
     TOPUP,
     _opening_balances,
+    accounts_at_start,
     closing_wallets,
     fold_all,
     ledger_entries,
+    outcomes_of,
     settlement_events,
 )
 from slotledger.session import checkpoint_dir
@@ -119,20 +121,15 @@ def settle_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
     from_wallets = _opening_balances(dims["wallets"]).join(states.select("user_id"), "user_id",
                                                            "left_anti")
     openings = states.unionByName(from_wallets)
-    events, decided = settlement_events(payments, topups, dims["bookings"], dims["users"],
-                                        dims["wallets"])
-    folded = fold_all(events, openings)
-    outcomes = (folded.where(F.col("kind") == PAYMENT)
-                      .select(F.col("id").alias("payment_id"), "accepted", "reason", "rewarded_user")
-                      .unionByName(decided)).checkpoint()
+    folded = fold_all(settlement_events(payments, topups, dims["bookings"]), accounts_at_start(dims["users"], openings))
+    outcomes = outcomes_of(folded)
     accounts = folded.where(F.col("kind") == "closing").select(
         "user_id", F.coalesce(F.col("has_wallet"), F.lit(False)).alias("has_wallet"),
         F.col("balance").alias("opening"), "confirmed", "first_booking")
-    confirmed = (outcomes.where("accepted").join(payments, "payment_id")
-                         .select("booking_id").distinct())
+    confirmed = outcomes.where("accepted").select("booking_id").distinct()
     last = read_last_batch(spark, f"{folder}/last_position", POSITION_SCHEMA, before=batch_id)
     base = last.agg(F.coalesce(F.max("position"), F.lit(0)).alias("position")).first()[0]
-    entries = ledger_entries(outcomes, payments, topups, dims["bookings"], dims["users"])
+    entries = ledger_entries(outcomes, topups, dims["users"])
     moved = current_wallets(spark, dims["wallets"], folder, batch_id).join(accounts.select("user_id"), "user_id", "left_semi")
     ledger = assign_ids(entries, LEDGER_ORDER, "position", base).select(*LEDGER_COLUMNS)
     position = ledger.agg(F.coalesce(F.max("position"), F.lit(base)).cast("long").alias("position"))
@@ -143,7 +140,7 @@ def settle_batch(spark: SparkSession, batch: DataFrame, dims: dict, folder: str,
     write_batch(position, f"{folder}/last_position", batch_id)
     write_batch(fresh.select("kind", "id").distinct(), f"{folder}/seen", batch_id)
     # Written last: finished outcomes mark the whole batch as done.
-    write_batch(outcomes, f"{folder}/outcomes", batch_id)
+    write_batch(outcomes.select(*SETTLEMENT_COLUMNS), f"{folder}/outcomes", batch_id)
     compact(spark, f"{folder}/accounts", ACCOUNT_SCHEMA, batch_id, keys=["user_id"])
     compact(spark, f"{folder}/wallets", WALLET_SCHEMA, batch_id, keys=["wallet_id"])
     compact(spark, f"{folder}/seen", SEEN_SCHEMA, batch_id)
