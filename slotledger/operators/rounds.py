@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from slotledger.session import new_run_dir
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once and read back, so that plans know its true size.
+
+    A checkpoint keeps the estimate of the plan that made it, so joining even a few checkpointed
+    keys shuffles the other side.
+    """
+    path = new_run_dir(df.sparkSession, f"rounds/{job}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Rounds:
     """Stores the state of a loop after each round and drops the one before.
 

@@ -42,6 +42,7 @@ from slotledger.functions import booking_status, payment_method
 from slotledger.operators import balances
 from slotledger.operators.balances import SEVERAL, Ways, closing_state
 from slotledger.operators.ids import assign_ids
+from slotledger.operators.rounds import stored
 from slotledger.session import checkpoint_dir, new_run_dir
 from slotledger.sources.snapshot import write_version
 from slotledger.sources.tables import load_tables
@@ -503,7 +504,7 @@ def fold_all(events: DataFrame, accounts: DataFrame, once: bool = False,
         key = ["id", "user_id"]
         diff = (rewards.select(*key).exceptAll(applied.select(*key))
                        .unionByName(applied.select(*key).exceptAll(rewards.select(*key))))
-        changed = diff.select("user_id").distinct().checkpoint()
+        changed = stored(diff.select("user_id").distinct(), "settlement")
         if changed.isEmpty():
             break
         inputs = base.join(changed, "user_id", "left_semi").unionByName(
